@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from fleetmeter.functions.clock import date_literal, month_of
 from fleetmeter.functions.numbers import or_zero, ratio
 from fleetmeter.models.overworkers import is_overworker, overworker_score, read_workloads
-from fleetmeter.models.staging import clean_trips, read_staged, trip_date
+from fleetmeter.models.staging import clean_trips, has_both_tracts, read_staged, trip_date
 from fleetmeter.operators.lineage import materialize
 from fleetmeter.operators.periods import ROLLING_MONTHS, every_date, latest_date
 from fleetmeter.sources.schemas import DROPOFF_TRACT, PICKUP_TRACT, START
-from fleetmeter.sources.tables import read_table
+from fleetmeter.sources.tables import read_trips
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 HLL_PRECISION = 14
@@ -129,12 +129,12 @@ def approx_busiest_routes(trips: DataFrame) -> DataFrame:
 
 def run_approx_active_taxis(spark: SparkSession, data_dir: str) -> DataFrame:
     """`approx_active_taxis` of a data folder. Copies cannot change a sketch, so they are not even removed."""
-    return approx_active_taxis(clean_trips(read_table(spark, data_dir, "taxi_trips")))
+    return approx_active_taxis(clean_trips(read_trips(spark, data_dir)))
 
 
 def run_approx_trip_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """`approx_trip_quantiles` of a data folder."""
-    return approx_trip_quantiles(read_staged(spark, data_dir, *TRIP_MEASURES))
+    return approx_trip_quantiles(read_staged(spark, data_dir))
 
 
 def run_approx_overworker_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,4 +144,4 @@ def run_approx_overworker_scores(spark: SparkSession, data_dir: str) -> DataFram
 
 def run_approx_busiest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """`approx_busiest_routes` of a data folder."""
-    return approx_busiest_routes(read_staged(spark, data_dir, PICKUP_TRACT, DROPOFF_TRACT))
+    return approx_busiest_routes(read_staged(spark, data_dir, where=has_both_tracts()))

@@ -15,9 +15,14 @@ SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = HOURS_PER_DAY * SECONDS_PER_HOUR
 
 
-def whole_minutes(earlier: str, later: str) -> Column:
+def whole_minutes_sql(earlier: str, later: str) -> str:
     """Minutes from one timestamp column to another, truncated toward zero."""
-    return F.expr(f"bigint(CAST({later} - {earlier} AS INTERVAL MINUTE))")
+    return f"bigint(CAST({later} - {earlier} AS INTERVAL MINUTE))"
+
+
+def whole_minutes(earlier: str, later: str) -> Column:
+    """`whole_minutes_sql` as a column."""
+    return F.expr(whole_minutes_sql(earlier, later))
 
 
 def whole_seconds(earlier: str, later: str) -> Column:
@@ -25,9 +30,9 @@ def whole_seconds(earlier: str, later: str) -> Column:
     return F.expr(f"bigint({later} - {earlier})")
 
 
-def second_of_day(timestamp: str) -> Column:
-    """Whole seconds since midnight."""
-    return whole_seconds(f"CAST(date({timestamp}) AS TIMESTAMP_NTZ)", timestamp)
+def share_of_day(timestamp: str) -> Column:
+    """How much of its day has passed, from 0 at midnight up to 1."""
+    return whole_seconds(f"CAST(date({timestamp}) AS TIMESTAMP_NTZ)", timestamp) / SECONDS_PER_DAY
 
 
 def minutes(count: int) -> Column:

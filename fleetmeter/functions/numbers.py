@@ -16,16 +16,21 @@ def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def exact_sum(*amounts: str, where: str | None = None) -> Column:
+def exact_sum_sql(*amounts: str, where: str | None = None) -> str:
     """Aggregate: the exact sum of the named columns over a group's rows, as a double; null without values.
 
-    Whole units and millionths are added as two bigints. That is as exact as a wide decimal, but stays in
-    primitive arithmetic, where a decimal of over 18 digits is rebuilt from bytes for every row.
+    Whole units and millionths are added as two bigints. That is as exact as a wide decimal and several times
+    faster, because a decimal of over 18 digits is rebuilt from bytes for every row.
     """
     only = f" FILTER (WHERE {where})" if where else ""
     units = " + ".join(f"bigint({amount})" for amount in amounts)
     millionths = " + ".join(f"bigint(rint(({amount} - bigint({amount})) * 1e6))" for amount in amounts)
-    return F.expr(f"double(sum({units}){only} + sum({millionths}){only} * 0.000001BD)")
+    return f"((sum({units}){only} * 1e6 + sum({millionths}){only}) / 1e6)"
+
+
+def exact_sum(*amounts: str, where: str | None = None) -> Column:
+    """`exact_sum_sql` as a column."""
+    return F.expr(exact_sum_sql(*amounts, where=where))
 
 
 def _millionths_sql(amounts: Iterable[str]) -> str:
@@ -33,9 +38,14 @@ def _millionths_sql(amounts: Iterable[str]) -> str:
     return " + ".join(f"rint({amount} * 1e6)" for amount in amounts)
 
 
-def row_total(*amounts: str) -> Column:
+def row_total_sql(*amounts: str) -> str:
     """The sum of the named columns within one row, free of the binary noise of 0.1 + 0.2."""
-    return F.expr(f"({_millionths_sql(amounts)}) / 1e6")
+    return f"(({_millionths_sql(amounts)}) / 1e6)"
+
+
+def row_total(*amounts: str) -> Column:
+    """`row_total_sql` as a column."""
+    return F.expr(row_total_sql(*amounts))
 
 
 def total_is_positive_sql(*amounts: str) -> str:

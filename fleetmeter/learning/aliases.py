@@ -50,4 +50,4 @@ def company_alias_groups(trips: DataFrame) -> DataFrame:
 
 def run_company_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """`company_alias_groups` of a data folder."""
-    return company_alias_groups(read_staged(spark, data_dir, "taxi_company"))
+    return company_alias_groups(read_staged(spark, data_dir))

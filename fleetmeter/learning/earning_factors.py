@@ -103,4 +103,4 @@ def taxi_earning_factors(trips: DataFrame, penalty: float = PENALTY) -> DataFram
 
 def run_taxi_earning_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """`taxi_earning_factors` of a data folder."""
-    return taxi_earning_factors(read_staged(spark, data_dir, "taxi_id", PICKUP_AREA, *EARNINGS))
+    return taxi_earning_factors(read_staged(spark, data_dir))

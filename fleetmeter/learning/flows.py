@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmeter.functions.numbers import or_zero, ratio
-from fleetmeter.models.staging import read_staged
+from fleetmeter.models.staging import has_both_tracts, read_staged
 from fleetmeter.operators.graphs import stationary_distribution
 from fleetmeter.operators.lineage import materialize
 from fleetmeter.sources.schemas import DROPOFF_TRACT, PICKUP_TRACT
@@ -66,4 +66,4 @@ def area_flow_rank(trips: DataFrame) -> DataFrame:
 
 def run_area_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """`area_flow_rank` of a data folder."""
-    return area_flow_rank(read_staged(spark, data_dir, PICKUP_TRACT, DROPOFF_TRACT))
+    return area_flow_rank(read_staged(spark, data_dir, where=has_both_tracts()))

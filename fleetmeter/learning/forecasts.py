@@ -153,4 +153,4 @@ def run_forecast_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_forecast_area_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """`forecast_area_demand` of a data folder's latest week."""
     holidays, areas = (read_table(spark, data_dir, name) for name in ("holidays", "community_areas"))
-    return forecast_area_demand(read_staged(spark, data_dir, PICKUP_AREA), holidays, areas)
+    return forecast_area_demand(read_staged(spark, data_dir), holidays, areas)

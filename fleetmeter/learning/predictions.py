@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from fleetmeter.functions.clock import date_literal, date_of
 from fleetmeter.functions.numbers import or_zero, ratio
 from fleetmeter.models.sessions import SESSION_START, read_work_sessions
-from fleetmeter.models.staging import REVENUE, read_staged, records_tips
+from fleetmeter.models.staging import clean_trips, records_tips, stage_trips
 from fleetmeter.operators.lineage import materialize
 from fleetmeter.operators.periods import latest_date
 from fleetmeter.operators.ranking import count_values, medians
 from fleetmeter.sources.schemas import START
+from fleetmeter.sources.tables import read_trips
 
 HELD_OUT_DAYS = 28
 # The trips a fare band needs before its own tip rate weighs as much as the overall one.
@@ -25,19 +26,22 @@ def _is_held_out(rows: DataFrame, column: str, days: int) -> Column:
     return date_of(column) > F.date_sub(date_literal(latest_date(rows, column)), days)
 
 
-def predict_tips(trips: DataFrame, held_out_days: int = HELD_OUT_DAYS) -> DataFrame:
+def predict_tips(raw: DataFrame, held_out_days: int = HELD_OUT_DAYS) -> DataFrame:
     """The tip to expect on each recent trip whose payment records tips.
 
     It is the fare times the median tip rate of earlier trips with a like fare; the median, because it has the
     least absolute error. The taxi is deliberately no input, so that its tips can be judged against the result.
     """
-    is_held_out = _is_held_out(trips, START, held_out_days)
+    is_held_out = _is_held_out(clean_trips(raw), START, held_out_days)
     # Some meters book the fare under extras.
     base = F.when(F.col("fare") > 0, F.col("fare")).otherwise(F.greatest("extras", F.lit(0)))
-    paid = trips.where(records_tips()).withColumns({"base": base, "fare_band": F.floor(F.log2(base + 1))})
+
+    def paid(in_dates: Column) -> DataFrame:
+        trips = stage_trips(raw, where=records_tips() & in_dates)
+        return trips.withColumns({"base": base, "fare_band": F.floor(F.log2(base + 1))})
 
     all_bands = -1
-    rates = paid.where(~is_held_out).select(
+    rates = paid(~is_held_out).select(
         F.explode(F.array("fare_band", F.lit(all_bands))).alias("fare_band"),
         (F.rint(or_zero(ratio("tips", "base")) * 1000) / 1000).alias("value"),
     )
@@ -47,9 +51,10 @@ def predict_tips(trips: DataFrame, held_out_days: int = HELD_OUT_DAYS) -> DataFr
     trust = ratio("group_rows", F.col("group_rows") + BAND_PRIOR_TRIPS)
     tip = F.col("base") * (overall + or_zero(trust * (F.col("rate") - overall)))
     return (
-        paid.where(is_held_out)
+        paid(is_held_out)
         .join(F.broadcast(bands), "fare_band", "left")
-        .select("unique_key", "taxi_id", START, "fare", "tips", F.when(tip < 0, 0.0).otherwise(tip).alias("predicted_tips"))
+        .withColumn("predicted_tips", F.when(tip < 0, 0.0).otherwise(tip))
+        .select("unique_key", "taxi_id", START, "fare", "tips", "predicted_tips")
     )
 
 
@@ -100,7 +105,7 @@ def predict_long_shifts(sessions: DataFrame, held_out_days: int = HELD_OUT_DAYS)
 
 def run_predict_tips(spark: SparkSession, data_dir: str) -> DataFrame:
     """`predict_tips` of a data folder."""
-    return predict_tips(read_staged(spark, data_dir, "taxi_id", "payment_type", *REVENUE))
+    return predict_tips(read_trips(spark, data_dir))
 
 
 def run_predict_long_shifts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetmeter.functions.numbers import comparable, exact_sum, ratio, row_total
-from fleetmeter.models.staging import EARNINGS, read_staged
+from fleetmeter.models.staging import EARNINGS
 from fleetmeter.operators.lineage import materialize
-from fleetmeter.operators.periods import latest_period
-from fleetmeter.reports.earnings import flag_efficient, run_efficient_earners
+from fleetmeter.reports.earnings import flag_efficient_trips
 from fleetmeter.sources.schemas import PICKUP_AREA, START
-from fleetmeter.sources.tables import read_table
+from fleetmeter.sources.tables import read_table, read_trips
 
 WINDOW_HOURS = 4
 RECOMMENDATIONS = 3
@@ -39,10 +38,8 @@ def _circles() -> Column:
     )
 
 
-def recommend_zones_and_shifts(
-    trips: DataFrame, segments: DataFrame, areas: DataFrame, count: int = RECOMMENDATIONS
-) -> DataFrame:
-    """Up to `count` pairs of pickup area and four-hour window for each taxi that picked up in the latest months.
+def recommend_zones_and_shifts(flagged_trips: DataFrame, areas: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
+    """Up to `count` pairs of pickup area and four-hour window for each taxi among `flag_efficient_trips`.
 
     A taxi's habits are the district and window in which it picks up most. It is pointed to where efficient
     earners with the same habits make the best typical trip, and to wider circles where those have too little
@@ -50,10 +47,10 @@ def recommend_zones_and_shifts(
     Only pairs that beat the fleet's typical trip are recommended.
     """
     window = (F.floor(F.hour(START) / WINDOW_HOURS) * WINDOW_HOURS).cast("int").alias("window_start_hour")
-    recent = trips.where(latest_period(trips, START).covers(START) & (row_total(*EARNINGS) > 0))
     cells = materialize(
-        recent.withColumn("log_earnings", F.log(row_total(*EARNINGS)))
-        .groupBy("taxi_id", F.col(PICKUP_AREA).alias("community_area"), window)
+        flagged_trips.where(row_total(*EARNINGS) > 0)
+        .withColumn("log_earnings", F.log(row_total(*EARNINGS)))
+        .groupBy("taxi_id", "is_efficient", F.col(PICKUP_AREA).alias("community_area"), window)
         .agg(F.count("*").alias("trips"), exact_sum("log_earnings").alias("log_earnings"))
         .join(areas.select("community_area", "area_name", "district"), "community_area")
     )
@@ -76,8 +73,7 @@ def recommend_zones_and_shifts(
     advantage = (F.col("log_earnings") - F.col("trips") * fleet_log) / (F.col("trips") + PRIOR_TRIPS)
     best_first = [F.desc("advantage"), *_PLACE_AND_TIME]
     advice = (
-        flag_efficient(cells, segments)
-        .join(taxis, "taxi_id")
+        cells.join(taxis, "taxi_id")
         .select("*", _circles())
         .where(F.col("is_efficient") | (F.col("circle") == len(CIRCLES) - 1))
         .groupBy("circle", "habits", *_PLACE_AND_TIME)
@@ -112,6 +108,5 @@ def recommend_zones_and_shifts(
 
 def run_recommend_zones_and_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """`recommend_zones_and_shifts` of a data folder."""
-    trips = read_staged(spark, data_dir, "taxi_id", PICKUP_AREA, *EARNINGS)
-    segments = run_efficient_earners(spark, data_dir)
-    return recommend_zones_and_shifts(trips, segments, read_table(spark, data_dir, "community_areas"))
+    trips = flag_efficient_trips(read_trips(spark, data_dir))
+    return recommend_zones_and_shifts(trips, read_table(spark, data_dir, "community_areas"))

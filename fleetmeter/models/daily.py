@@ -1,43 +1,89 @@
 """Daily metrics: trips, distance, time and money per taxi and day."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetmeter.functions.numbers import exact_sum, ratio, row_total
-from fleetmeter.functions.text import trim
-from fleetmeter.models.staging import EARNINGS, REVENUE, read_staged, trip_date
+from fleetmeter.functions.numbers import exact_sum_sql, row_total_sql
+from fleetmeter.functions.text import trim, trim_sql
+from fleetmeter.models.staging import EARNINGS, REVENUE, clean_trips, slice_taxi_days
+from fleetmeter.operators.copies import drop_copies, repeats_previous
 from fleetmeter.sources.schemas import END, START
-from fleetmeter.sources.tables import read_table
+from fleetmeter.sources.tables import read_table, read_trips
 
 TAXI_DAY = ("taxi_id", "trip_date")
-DAILY_INPUTS = ("taxi_id", END, "trip_seconds", "trip_miles", *REVENUE, "taxi_company")
 
+# Each figure's source column and how it is combined. All of them can be combined again from partial results.
+_FIGURES = {
+    "taxi_company": ("taxi_company", "min({})".format),
+    "total_trips": ("new_keys", "sum({})".format),
+    "total_miles": ("trip_miles", exact_sum_sql),
+    "max_trip_miles": ("trip_miles", "max({})".format),
+    "total_seconds": ("trip_seconds", "sum({})".format),
+    "max_trip_seconds": ("trip_seconds", "max({})".format),
+    "first_trip_start_datetime": (START, "min({})".format),
+    "last_trip_end_datetime": (END, "max({})".format),
+    **{f"total_{charge}": (charge, exact_sum_sql) for charge in REVENUE},
+}
 _PER_TRIP = ("revenue", "driver_earnings", *REVENUE, "seconds", "miles")
 
 
-def taxi_days(trips: DataFrame) -> DataFrame:
-    """The daily metrics without their calendar context, for jobs that need no holidays.
+def _sorted_by_key(trips: DataFrame) -> DataFrame:
+    """Sliced trips without their copies and with new_keys 1 in one row per key and taxi-day, in a single shuffle."""
+    by_key = Window.partitionBy(*TAXI_DAY, "slice").orderBy("unique_key", "content_hash")
+    return trips.withColumns(
+        {
+            "is_copy": repeats_previous(by_key, "unique_key", "content_hash"),
+            "new_keys": F.when(repeats_previous(by_key, "unique_key"), 0).otherwise(1),
+        }
+    ).where("is_copy IS NOT TRUE")
+
+
+def _beside_their_keys(trips: DataFrame) -> DataFrame:
+    """The trips without their copies, and one further row with new_keys 1 per key and taxi-day.
+
+    Nothing is sorted by taxi-day, so this also serves streams, and trips among which one key abounds.
+    """
+    keys = trips.select(*TAXI_DAY, "unique_key").distinct().withColumn("new_keys", F.lit(1))
+    return drop_copies(trips).unionByName(keys, allowMissingColumns=True)
+
+
+def _add_up(trips: DataFrame, first_by: tuple[str, ...] = ()) -> DataFrame:
+    """The figures per taxi-day, if asked by way of subtotals per `first_by` columns."""
+    figures = {name: combine(source) for name, (source, combine) in _FIGURES.items()}
+    if first_by:
+        subtotals = (F.expr(f"{figure} AS {name}") for name, figure in figures.items() if name not in first_by)
+        trips = trips.groupBy(*TAXI_DAY, *first_by).agg(*subtotals)
+        figures = {name: combine(name) for name, (_, combine) in _FIGURES.items()}
+    return trips.groupBy(*TAXI_DAY).agg(*(F.expr(f"{figure} AS {name}") for name, figure in figures.items()))
+
+
+def _daily_totals(raw: DataFrame) -> DataFrame:
+    trips = clean_trips(raw)
+    if not raw.isStreaming:
+        slicing = slice_taxi_days(raw, F.expr(f"pmod(hash({trim_sql('unique_key')}), 1000000) / 1e6"))
+        if slicing.is_even:
+            # Spark hashes only aggregates without text, so the company is a key until few rows are left.
+            return _add_up(_sorted_by_key(trips.withColumn("slice", slicing.number)), ("slice", "taxi_company"))
+    return _add_up(_beside_their_keys(trips))
+
+
+def taxi_days(raw: DataFrame) -> DataFrame:
+    """The daily metrics of raw trips, staged on the way, without their calendar context.
 
     A key that is repeated within a taxi-day counts as one trip, while all its rows enter the sums. A taxi
     that drove for several companies that day is listed under the first in code point order.
     """
-    totals = trips.groupBy("taxi_id", trip_date()).agg(
-        F.min("taxi_company").alias("taxi_company"),
-        F.count_distinct("unique_key").alias("total_trips"),
-        exact_sum("trip_miles").alias("total_miles"),
-        F.max("trip_miles").alias("max_trip_miles"),
-        F.sum("trip_seconds").alias("total_seconds"),
-        F.max("trip_seconds").alias("max_trip_seconds"),
-        F.min(START).alias("first_trip_start_datetime"),
-        F.max(END).alias("last_trip_end_datetime"),
-        *(exact_sum(charge).alias(charge) for charge in REVENUE),
+    charges = [f"total_{charge}" for charge in REVENUE]
+    return (
+        _daily_totals(raw)
+        .selectExpr(
+            f"* EXCEPT ({', '.join(charges)})",
+            f"{row_total_sql(*charges)} AS total_revenue",
+            f"{row_total_sql(*(f'total_{charge}' for charge in EARNINGS))} AS total_driver_earnings",
+            *charges,
+        )
+        .selectExpr("*", *(f"total_{name} / total_trips AS {name}_per_trip" for name in _PER_TRIP))
     )
-    return totals.select(
-        *(name for name in totals.columns if name not in REVENUE),
-        row_total(*REVENUE).alias("total_revenue"),
-        row_total(*EARNINGS).alias("total_driver_earnings"),
-        *(F.col(charge).alias(f"total_{charge}") for charge in REVENUE),
-    ).withColumns({f"{name}_per_trip": ratio(f"total_{name}", "total_trips") for name in _PER_TRIP})
 
 
 def holiday_calendar(holidays: DataFrame) -> DataFrame:
@@ -48,28 +94,27 @@ def holiday_calendar(holidays: DataFrame) -> DataFrame:
 def with_holidays(rows: DataFrame, holidays: DataFrame) -> DataFrame:
     """Add holiday_name and the 0/1 flag is_holiday by trip_date. The broadcast has at most one row per date."""
     calendar = holiday_calendar(holidays).withColumnRenamed("holiday_date", "trip_date")
-    return rows.join(F.broadcast(calendar), "trip_date", "left").withColumn(
-        "is_holiday", F.col("holiday_name").isNotNull().cast("int")
+    return rows.join(F.broadcast(calendar), "trip_date", "left").selectExpr(
+        "*", "int(holiday_name IS NOT NULL) AS is_holiday"
     )
 
 
-def daily_metrics(trips: DataFrame, holidays: DataFrame) -> DataFrame:
+def daily_metrics(raw: DataFrame, holidays: DataFrame) -> DataFrame:
     """One row per taxi and start date of the staged trips, with weekday, holiday and company."""
-    days = taxi_days(trips)
-    return with_holidays(days, holidays).select(
+    return with_holidays(taxi_days(raw), holidays).selectExpr(
         *TAXI_DAY,
-        F.date_format("trip_date", "EEEE").alias("day_of_week"),
+        "date_format(trip_date, 'EEEE') AS day_of_week",
         "is_holiday",
         "holiday_name",
-        *(name for name in days.columns if name not in TAXI_DAY),
+        "* EXCEPT (taxi_id, trip_date, is_holiday, holiday_name)",
     )
 
 
 def read_taxi_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """`taxi_days` of a data folder's trips."""
-    return taxi_days(read_staged(spark, data_dir, *DAILY_INPUTS))
+    return taxi_days(read_trips(spark, data_dir))
 
 
 def read_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """`daily_metrics` of a data folder's trips and holidays."""
-    return daily_metrics(read_staged(spark, data_dir, *DAILY_INPUTS), read_table(spark, data_dir, "holidays"))
+    return daily_metrics(read_trips(spark, data_dir), read_table(spark, data_dir, "holidays"))

@@ -4,68 +4,76 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmeter.functions.clock import SECONDS_PER_HOUR
-from fleetmeter.functions.numbers import comparable, exact_sum, ratio
-from fleetmeter.models.daily import read_taxi_days
+from fleetmeter.functions.numbers import comparable, exact_sum
+from fleetmeter.models.daily import taxi_days
+from fleetmeter.models.staging import latest_trips
 from fleetmeter.operators.periods import ROLLING_MONTHS, Period, latest_period
-from fleetmeter.operators.ranking import with_ranks
+from fleetmeter.operators.ranking import dense_rank, with_ranks
+from fleetmeter.sources.tables import read_trips
 
 RANKED_MEASURES = ("total_revenue", "total_driver_earnings", "total_tips", "tips_per_trip")
 TOP_RANKS = 100
 
 _HEADLINE_AMOUNTS = ("fare", "tips", "revenue", "driver_earnings")
 _ALL_AMOUNTS = ("fare", "tips", "extras", "tolls", "revenue", "driver_earnings")
+# Each unit that amounts are divided by, the column that counts it, and those amounts.
+_RATES = (
+    ("trip", "total_trips", (*_ALL_AMOUNTS, "miles")),
+    ("active_day", "active_days", _HEADLINE_AMOUNTS),
+    ("mile", "total_miles", _ALL_AMOUNTS),
+)
 
 
 def period_earnings(daily: DataFrame, period: Period) -> DataFrame:
     """Each taxi's totals in the period and their ratios per trip, active day and mile: the mart before ranking."""
-    totals = (
+    return (
         daily.where(period.covers("trip_date"))
         .groupBy("taxi_id")
         .agg(
             F.min("trip_date").alias("first_active_date"),
             F.max("trip_date").alias("last_active_date"),
             F.count("*").alias("active_days"),
-            (F.sum("total_seconds") / SECONDS_PER_HOUR).alias("total_trip_hours"),
+            F.sum("total_seconds").alias("total_seconds"),
             F.sum("total_trips").alias("total_trips"),
             *(exact_sum(f"total_{name}").alias(f"total_{name}") for name in (*_ALL_AMOUNTS, "miles")),
         )
-    )
-    rates = [
-        ratio(f"total_{name}", divisor).alias(f"{name}_per_{unit}")
-        for unit, divisor, names in (
-            ("trip", "total_trips", (*_ALL_AMOUNTS, "miles")),
-            ("active_day", "active_days", _HEADLINE_AMOUNTS),
-            ("mile", "total_miles", _ALL_AMOUNTS),
+        .selectExpr(
+            "taxi_id",
+            "first_active_date",
+            "last_active_date",
+            "active_days",
+            "total_miles",
+            f"total_seconds / {SECONDS_PER_HOUR} AS total_trip_hours",
+            "total_trips",
+            *(f"total_{name}" for name in _HEADLINE_AMOUNTS),
+            *(
+                f"try_divide(total_{name}, {units}) AS {name}_per_{unit}"
+                for unit, units, names in _RATES
+                for name in names
+            ),
+            *(f"try_divide(total_tips, total_{name}) AS tips_pct_of_{name}" for name in ("fare", "driver_earnings")),
         )
-        for name in names
-    ]
-    return totals.select(
-        *period.columns(),
-        "taxi_id",
-        "first_active_date",
-        "last_active_date",
-        "active_days",
-        "total_miles",
-        "total_trip_hours",
-        "total_trips",
-        *(f"total_{name}" for name in _HEADLINE_AMOUNTS),
-        *rates,
-        *(ratio("total_tips", f"total_{name}").alias(f"tips_pct_of_{name}") for name in ("fare", "driver_earnings")),
+        .select(*period.columns(), "*")
     )
 
 
 def rank_earnings(earnings: DataFrame, *measures: str, within: tuple[str, ...] = ()) -> DataFrame:
-    """Add the dense rank rank_by_<measure>, highest first, for each of the named columns."""
-    return with_ranks(earnings, {f"rank_by_{name}": comparable(name) for name in measures}, within)
+    """Add the dense rank rank_by_<measure>, highest first, for the named columns or else for the mart's four."""
+    ranks = {f"rank_by_{name}": dense_rank(comparable(name)) for name in measures or RANKED_MEASURES}
+    return with_ranks(earnings, ranks, within)
+
+
+def top_earners(daily: DataFrame, months: int = ROLLING_MONTHS) -> DataFrame:
+    """One row for every taxi that was active in the latest `months` months of the stored daily metrics."""
+    return rank_earnings(period_earnings(daily, latest_period(daily, "trip_date", months)))
 
 
-def top_earners(
-    daily: DataFrame, months: int = ROLLING_MONTHS, ranked_by: tuple[str, ...] = RANKED_MEASURES
-) -> DataFrame:
-    """One row for every taxi that was active in the latest `months` months of the daily metrics."""
-    return rank_earnings(period_earnings(daily, latest_period(daily, "trip_date", months)), *ranked_by)
+def latest_earnings(raw: DataFrame, months: int = ROLLING_MONTHS) -> DataFrame:
+    """`period_earnings` of the latest `months` months straight from raw trips."""
+    recent, period = latest_trips(raw, months)
+    return period_earnings(taxi_days(recent), period)
 
 
 def read_top_earners(spark: SparkSession, data_dir: str, *ranked_by: str) -> DataFrame:
-    """`top_earners` of a data folder's trips, with all four rankings or only the named ones."""
-    return top_earners(read_taxi_days(spark, data_dir), ranked_by=ranked_by or RANKED_MEASURES)
+    """The earners mart of a data folder's trips, with all four rankings or only the named ones."""
+    return rank_earnings(latest_earnings(read_trips(spark, data_dir)), *ranked_by)

@@ -10,7 +10,7 @@ from fleetmeter.functions.numbers import comparable
 from fleetmeter.models.sessions import SESSION_START, read_work_sessions
 from fleetmeter.operators.lineage import materialize
 from fleetmeter.operators.periods import ROLLING_MONTHS, latest_period
-from fleetmeter.operators.ranking import percent_rank, with_ranks
+from fleetmeter.operators.ranking import Rank, dense_rank, percent_rank, ranker_for
 
 # The score's weights, and the share of long shifts from which a taxi is listed.
 HOURS_WEIGHT = 0.5
@@ -55,9 +55,9 @@ def latest_workloads(sessions: DataFrame, *figures: Column, months: int = ROLLIN
     return workloads(sessions.where(period.covers(SESSION_START)), (), *figures).select(*period.columns(), "*")
 
 
-def with_hours_percentile(loads: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Add the share of the group's other taxis that worked strictly fewer hours; unknown hours are fewest."""
-    return with_ranks(loads, {HOURS_PERCENTILE: F.col("total_working_hours")}, within, percent_rank)
+def hours_percentile() -> dict[str, Rank]:
+    """The share of the other taxis that worked strictly fewer hours; unknown hours are fewest."""
+    return {HOURS_PERCENTILE: percent_rank(F.col("total_working_hours"))}
 
 
 def is_overworker() -> Column:
@@ -65,10 +65,10 @@ def is_overworker() -> Column:
     return (F.col("long_shift_pct") >= MIN_LONG_SHIFT_SHARE) & (F.col("short_break_count") > 0)
 
 
-def overworker_score(hours_percentile: str = HOURS_PERCENTILE) -> Column:
+def overworker_score(percentile: str = HOURS_PERCENTILE) -> Column:
     """The weighted score of a workload, between 0 and 1."""
     return (
-        HOURS_WEIGHT * F.col(hours_percentile)
+        HOURS_WEIGHT * F.col(percentile)
         + LONG_SHIFT_WEIGHT * F.col("long_shift_pct")
         + SHORT_BREAK_WEIGHT * F.col("short_break_pct")
     )
@@ -76,18 +76,21 @@ def overworker_score(hours_percentile: str = HOURS_PERCENTILE) -> Column:
 
 def rank_overworkers(loads: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Keep, score and rank each group's overworkers. Their percentile is taken among all its taxis."""
-    scored = with_hours_percentile(loads, within).where(is_overworker()).withColumn("overworker_score", overworker_score())
-    return with_ranks(scored, {"overworker_rank": comparable("overworker_score")}, within)
+    loads = materialize(loads)
+    add_ranks = ranker_for(loads)
+    scored = add_ranks(loads, hours_percentile(), within).withColumn("overworker_score", overworker_score())
+    rank = dense_rank(comparable("overworker_score"))
+    return add_ranks(scored.where(is_overworker()), {"overworker_rank": rank}, within)
 
 
 def top_overworkers(sessions: DataFrame, months: int = ROLLING_MONTHS) -> DataFrame:
-    """One row for every overworker of the latest `months` months of the work sessions."""
+    """One row for every overworker of the latest `months` months of the stored work sessions."""
     return rank_overworkers(latest_workloads(sessions, months=months))
 
 
 def read_workloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """`latest_workloads` of a data folder's trips."""
-    return latest_workloads(materialize(read_work_sessions(spark, data_dir)))
+    return latest_workloads(materialize(read_work_sessions(spark, data_dir).drop("session_id")))
 
 
 def read_top_overworkers(spark: SparkSession, data_dir: str) -> DataFrame:

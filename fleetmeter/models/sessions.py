@@ -1,17 +1,19 @@
 """Work sessions: the stretches in which a taxi was at work, as far as its trips show."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from fleetmeter.functions.clock import whole_minutes
-from fleetmeter.models.staging import read_staged
-from fleetmeter.operators.sessionize import number_parts, session_parts
+from fleetmeter.functions.clock import share_of_day, whole_minutes_sql
+from fleetmeter.functions.numbers import row_total
+from fleetmeter.models.staging import EARNINGS, REVENUE, clean_trips, slice_taxi_days
+from fleetmeter.operators.crowding import Slicing
+from fleetmeter.operators.sessionize import TripSequence, merge_parts
 from fleetmeter.sources.schemas import END, START
+from fleetmeter.sources.tables import read_trips
 
 SESSION_START = "session_start_timestamp"
-SESSION_INPUTS = ("taxi_id", END)
 
 
 @dataclass(frozen=True)
@@ -31,51 +33,57 @@ class ShiftRules:
 STANDARD_RULES = ShiftRules()
 
 
-def long_shift_flag(limit_hours: Column | int) -> Column:
-    """1 for a session that is known to be longer than the limit, else 0."""
-    return F.when(F.col("session_duration_hours") > limit_hours, 1).otherwise(0)
-
-
-def summarize_sessions(members: DataFrame, rules: ShiftRules, *figures: Column) -> DataFrame:
-    """One row per session of trips or parts that know their session, with any further aggregates."""
-    return (
-        members.groupBy("taxi_id", "session_id")
-        .agg(
-            F.min(START).alias(SESSION_START),
-            F.max(END).alias("session_end_timestamp"),
-            *figures,
-            F.max("rest_start").alias("rest_start"),
-        )
-        .withColumns(
-            {
-                "session_duration_hours": whole_minutes(SESSION_START, "session_end_timestamp") / 60,
-                "break_before_session_hours": whole_minutes("rest_start", SESSION_START) / 60,
-            }
-        )
-        .withColumns(
-            {
-                "is_short_break": F.when(F.col("break_before_session_hours") < rules.short_break_hours, 1).otherwise(0),
-                "is_long_shift": long_shift_flag(rules.long_shift_hours),
-            }
-        )
-        .drop("rest_start")
+def slice_by_time(trips: DataFrame) -> Slicing:
+    """Plan to cut the crowded taxi-days of raw or cleaned trips into equal spans of time."""
+    return slice_taxi_days(trips, share_of_day(START))
+
+
+def trip_sequence(raw: DataFrame, *tie_breakers: str) -> TripSequence:
+    """The staged trips, with their revenue and earnings, in driving order.
+
+    The `tie_breakers` columns order those trips of a taxi that are equal in start and end.
+    """
+    priced = clean_trips(raw).withColumns({"revenue": row_total(*REVENUE), "earnings": row_total(*EARNINGS)})
+    return TripSequence(priced, slice_by_time(raw), tie_breakers)
+
+
+def describe_sessions(sessions: DataFrame, rules: ShiftRules, amounts: Sequence[str] = ()) -> DataFrame:
+    """Turn rows like those of `merge_parts` into the model's columns, keeping the named `amounts`."""
+    return sessions.selectExpr(
+        "taxi_id",
+        "session_id",
+        f"{START} AS {SESSION_START}",
+        f"{END} AS session_end_timestamp",
+        "trips AS total_trips",
+        *amounts,
+        f"{whole_minutes_sql(START, END)} / 60 AS session_duration_hours",
+        f"{whole_minutes_sql('rest_start', START)} / 60 AS break_before_session_hours",
+    ).selectExpr(
+        "*",
+        f"IF(break_before_session_hours < {rules.short_break_hours}, 1, 0) AS is_short_break",
+        f"IF(session_duration_hours > {rules.long_shift_hours}, 1, 0) AS is_long_shift",
     )
 
 
-def sessions_from_parts(parts: DataFrame, rules: ShiftRules = STANDARD_RULES) -> DataFrame:
-    """The sessions of the taxis whose parts are given in full."""
-    return summarize_sessions(number_parts(parts, rules.gap_minutes), rules, F.sum("trips").alias("total_trips"))
+def sessions_from_parts(parts: DataFrame, rules: ShiftRules, amounts: Sequence[str] = ()) -> DataFrame:
+    """The sessions of the taxis whose parts are given in full, with the sums of the parts' `amounts`."""
+    return describe_sessions(merge_parts(parts, rules.gap_minutes, amounts), rules, amounts)
+
+
+def cut_sessions(trips: TripSequence, rules: ShiftRules = STANDARD_RULES, amounts: Sequence[str] = ()) -> DataFrame:
+    """The sessions of a sequence of trips, with the sums of the named trip columns."""
+    return sessions_from_parts(trips.parts(rules.gap_minutes, amounts), rules, amounts)
 
 
-def work_sessions(trips: DataFrame, rules: ShiftRules = STANDARD_RULES) -> DataFrame:
-    """One row per taxi and session, numbered from 1, with its length, the break before it and two flags.
+def work_sessions(raw: DataFrame, rules: ShiftRules = STANDARD_RULES) -> DataFrame:
+    """One row per taxi and session of the staged trips, numbered from 1, with its length, break and two flags.
 
     The break is measured from the end of the directly preceding trip, not the latest end so far. After a
     trip without an end it is unknown, which opens a session; overlapping trips stay in theirs.
     """
-    return sessions_from_parts(session_parts(trips, rules.gap_minutes), rules)
+    return cut_sessions(trip_sequence(raw), rules)
 
 
 def read_work_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """`work_sessions` of a data folder's trips."""
-    return work_sessions(read_staged(spark, data_dir, *SESSION_INPUTS))
+    return work_sessions(read_trips(spark, data_dir))

@@ -1,15 +1,16 @@
-"""Staged trips: the raw source cleaned, filtered and freed of copies. Every other model reads them."""
-
-from collections.abc import Sequence
+"""Staged trips: the raw source cleaned, filtered and freed of copies. Every other model starts from these rules."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmeter.functions.clock import date_of
 from fleetmeter.functions.numbers import total_is_positive_sql
-from fleetmeter.functions.text import company_name_sql, has_text_sql, trim_sql
-from fleetmeter.sources.schemas import START, TRIPS
-from fleetmeter.sources.tables import read_table
+from fleetmeter.functions.text import company_name_sql, has_text_sql, trim, trim_sql
+from fleetmeter.operators.copies import COPY_NUMBER_SQL, drop_copies, fingerprint_sql, with_fingerprint
+from fleetmeter.operators.crowding import Slicing, plan_slices
+from fleetmeter.operators.periods import ROLLING_MONTHS, Period, latest_period
+from fleetmeter.sources.schemas import DROPOFF_TRACT, PICKUP_TRACT, START, TRIPS
+from fleetmeter.sources.tables import read_trips
 
 # What the passenger pays, and the part of it that stays with the person driving.
 REVENUE = ("fare", "tips", "tolls", "extras")
@@ -26,6 +27,8 @@ RULES = {
     "too_short": "trip_seconds > 30",
     "no_charges": total_is_positive_sql(*REVENUE),
 }
+STAGED_COLUMNS = ["taxi_company" if name == "company" else name for name in TRIPS.names]
+
 _ALL_RULES = " AND ".join(RULES.values())
 _TRIMMED = ("unique_key", "taxi_id", "payment_type", "pickup_location", "dropoff_location")
 
@@ -50,12 +53,12 @@ def is_valid_trip() -> Column:
 
 def trip_date() -> Column:
     """The date a trip counts on, that of its start."""
-    return date_of(START).alias("trip_date")
+    return F.expr(f"date({START}) AS trip_date")
 
 
 def start_hour() -> Column:
     """The hour of the day in which a trip starts."""
-    return F.hour(START).alias("start_hour")
+    return F.expr(f"hour({START}) AS start_hour")
 
 
 def records_tips() -> Column:
@@ -63,42 +66,47 @@ def records_tips() -> Column:
     return F.upper("payment_type").isin(*TIP_RECORDING_PAYMENTS)
 
 
-def clean_trips(raw: DataFrame) -> DataFrame:
-    """The valid raw trips with trimmed text, zero for missing charges and a standard company name."""
-    return raw.where(_ALL_RULES).selectExpr(*_CLEANED_COLUMNS)
+def has_both_tracts() -> Column:
+    """Whether neither end of a trip has its census tract hidden."""
+    return F.col(PICKUP_TRACT).isNotNull() & F.col(DROPOFF_TRACT).isNotNull()
 
 
-def narrow_trips(cleaned: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The key, the start and the named columns of cleaned trips, with all others folded into a 64-bit digest.
+def clean_trips(raw: DataFrame) -> DataFrame:
+    """The valid raw trips with trimmed text, zero for missing charges and a standard company name.
 
-    Narrow rows are equal when the whole rows are. The digest only has to tell apart rows that agree in
-    everything kept, the key included, so a collision is out of practical reach.
+    Copies are still among them. The fingerprint that gives them away and the trip_date come along.
     """
-    kept = list(dict.fromkeys(["unique_key", START, *columns]))
-    # xxhash64 skips nulls, so without the flags a value could move into a null neighbour unnoticed.
-    others = ", ".join(f"{name}, isnull({name})" for name in cleaned.columns if name not in kept)
-    return cleaned.selectExpr(*kept, f"xxhash64({others or 0}) AS digest")
+    return with_fingerprint(raw.where(_ALL_RULES).selectExpr(*_CLEANED_COLUMNS)).select("*", trip_date())
 
 
-def drop_copies(cleaned: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    """Keep one of each set of cleaned trips that are equal in every column.
+def stage_trips(raw: DataFrame, where: Column | None = None) -> DataFrame:
+    """One row per valid, distinct trip. Rows that share a unique_key but differ elsewhere all stay.
 
-    A plain distinct() shuffles all 23 columns however few are used afterwards, so callers that need only
-    some `columns` name them and get narrow trips. Copies collapse before the shuffle either way.
+    A condition on the staged columns given as `where` is applied before the shuffle.
     """
-    return narrow_trips(cleaned, columns).distinct().drop("digest") if columns else cleaned.distinct()
-
-
-def stage_trips(raw: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    """One row per valid, distinct trip. Rows that share a unique_key but differ elsewhere all stay."""
-    return drop_copies(clean_trips(raw), columns)
+    cleaned = clean_trips(raw)
+    return drop_copies(cleaned if where is None else cleaned.where(where)).selectExpr(*STAGED_COLUMNS)
 
 
 def staging_view_sql(source: str) -> str:
     """`stage_trips` as the text of a view over the named catalog table."""
-    return f"SELECT DISTINCT {', '.join(_CLEANED_COLUMNS)} FROM {source} WHERE {_ALL_RULES}"
+    cleaned = f"SELECT {', '.join(_CLEANED_COLUMNS)} FROM {source} WHERE {_ALL_RULES}"
+    fingerprinted = f"SELECT *, {', '.join(fingerprint_sql(STAGED_COLUMNS))} FROM ({cleaned})"
+    numbered = f"SELECT *, {COPY_NUMBER_SQL} AS copy_number FROM ({fingerprinted})"
+    return f"SELECT {', '.join(STAGED_COLUMNS)} FROM ({numbered}) WHERE copy_number = 1"
+
+
+def slice_taxi_days(trips: DataFrame, position: Column) -> Slicing:
+    """Plan how to cut the crowded taxi-days of raw or cleaned trips; raw ones are cheaper to count."""
+    return plan_slices(trips, [trim("taxi_id"), date_of(START)], position)
+
+
+def latest_trips(raw: DataFrame, months: int = ROLLING_MONTHS) -> tuple[DataFrame, Period]:
+    """The raw trips of the rolling period that ends with the latest valid trip, and that period."""
+    period = latest_period(raw.where(_ALL_RULES), START, months)
+    return raw.where(period.covers(START)), period
 
 
-def read_staged(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The staged trips of a data folder: all columns, or the named ones beside the key and the start."""
-    return stage_trips(read_table(spark, data_dir, "taxi_trips"), columns)
+def read_staged(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
+    """`stage_trips` of a data folder."""
+    return stage_trips(read_trips(spark, data_dir), where)

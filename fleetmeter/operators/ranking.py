@@ -1,117 +1,150 @@
-"""Exact ranks, percentiles and medians that never sort a table, or a large group, in one task.
+"""Exact ranks, percentiles and medians that never sort a large table, or a large group, in one task.
 
 Rows are first counted per distinct value, so a value held by a third of them becomes one row. The values
 are then cut into narrow bands on a fixed logarithmic scale. Each band is ordered by itself, and only the
 bands' totals, whose number the range of a double limits, are accumulated per group.
+
+That takes several shuffles, so a table that has been counted and found small is ranked with plain windows.
 """
 
 import sys
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetmeter.functions.numbers import or_zero, ratio
 from fleetmeter.operators.lineage import materialize
 
+# What one task sorts in a fraction of a second.
+MAX_WINDOW_ROWS = 100_000
+
 # A band spans 0.4% of the size of its values.
 _BANDS_PER_E_FOLD = 256
 
 
+@dataclass(frozen=True)
+class Rank:
+    """A `formula` over the place of a row's `value` in its group, as `value_order` gives it. Null is lowest."""
+
+    value: Column
+    formula: str
+
+
+def dense_rank(value: Column) -> Rank:
+    """Highest value first, from 1; ties share a rank and none is skipped."""
+    return Rank(value, "values_above + 1")
+
+
+def percent_rank(value: Column) -> Rank:
+    """The share of the group's other rows that are strictly lower; 0 for a lone row."""
+    return Rank(value, "rows_below / greatest(group_rows - 1, 1)")
+
+
+def mean_rank(value: Column) -> Rank:
+    """Lowest value first, from 1; ties get the mean of their positions."""
+    return Rank(value, "rows_below + (value_rows + 1) / 2")
+
+
+def share_below(value: Column) -> Rank:
+    """The share of the group's rows that are strictly lower."""
+    return Rank(value, "rows_below / group_rows")
+
+
+def share_up_to(value: Column) -> Rank:
+    """The share of the group's rows that are lower or equal."""
+    return Rank(value, "(rows_below + value_rows) / group_rows")
+
+
+def count_values(rows: DataFrame, within: Sequence[str]) -> DataFrame:
+    """The input of `value_order` for rows that have a `value` column."""
+    return rows.groupBy(*within, "value").agg(F.expr("count(*) AS value_rows"))
+
+
 def value_order(counts: DataFrame, within: Sequence[str]) -> DataFrame:
     """Place each distinct value among the values of its group.
 
     `counts` has one row per group and `value`, none of them null, and the number of rows that hold it in
     `value_rows`. Added are `rows_below`, `values_above` and the group's size, `group_rows`.
     """
-    band = F.signum("value").cast("int") * F.floor(F.log1p(F.abs(F.col("value").cast("double"))) * _BANDS_PER_E_FOLD)
-    banded = counts.withColumn("band", band)
-
-    group = Window.partitionBy(*within)
-    upward = group.orderBy("band").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    banded = counts.selectExpr("*", f"int(signum(value)) * floor(log1p(abs(value)) * {_BANDS_PER_E_FOLD}) AS band")
+    group = f"PARTITION BY {', '.join(within)}"
+    so_far = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+    upward, in_band = f"{group} ORDER BY band {so_far}", f"{group}, band ORDER BY value"
     bands = (
         banded.groupBy(*within, "band")
-        .agg(F.sum("value_rows").alias("band_rows"), F.count("value_rows").alias("band_values"))
-        .select(
+        .agg(F.expr("sum(value_rows) AS band_rows"), F.expr("count(value_rows) AS band_values"))
+        .selectExpr(
             *within,
             "band",
-            (F.sum("band_rows").over(upward) - F.col("band_rows")).alias("rows_below_band"),
-            (F.sum("band_values").over(group) - F.sum("band_values").over(upward) + F.col("band_values")).alias(
-                "values_from_band"
-            ),
-            F.sum("band_rows").over(group).alias("group_rows"),
+            f"sum(band_rows) OVER ({upward}) - band_rows AS rows_below_band",
+            f"sum(band_values) OVER ({group}) - sum(band_values) OVER ({upward}) + band_values AS values_from_band",
+            f"sum(band_rows) OVER ({group}) AS group_rows",
         )
     )
-
-    in_band = Window.partitionBy(*within, "band").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    return banded.join(bands, [*within, "band"]).select(
+    return banded.join(bands, [*within, "band"]).selectExpr(
         *counts.columns,
-        (F.col("rows_below_band") + F.sum("value_rows").over(in_band) - F.col("value_rows")).alias("rows_below"),
-        (F.col("values_from_band") - F.row_number().over(in_band)).alias("values_above"),
+        f"rows_below_band + sum(value_rows) OVER ({in_band} {so_far}) - value_rows AS rows_below",
+        f"values_from_band - row_number() OVER ({in_band}) AS values_above",
         "group_rows",
     )
 
 
-def count_values(rows: DataFrame, within: Sequence[str]) -> DataFrame:
-    """The input of `value_order` for rows that have a `value` column."""
-    return rows.groupBy(*within, "value").agg(F.count("*").alias("value_rows"))
-
-
-def dense_rank() -> Column:
-    """Highest value first, from 1; ties share a rank and none is skipped."""
-    return F.col("values_above") + 1
-
-
-def percent_rank() -> Column:
-    """The share of the group's other rows that are strictly lower; 0 for a lone row."""
-    return or_zero(ratio("rows_below", F.col("group_rows") - 1))
-
-
-def mean_rank() -> Column:
-    """Lowest value first, from 1; ties get the mean of their positions."""
-    return F.col("rows_below") + (F.col("value_rows") + 1) / 2
-
-
-def with_ranks(
-    rows: DataFrame,
-    measures: Mapping[str, Column],
-    within: Sequence[str] = (),
-    method: Callable[[], Column] = dense_rank,
-) -> DataFrame:
-    """Add one column per entry of `measures`: the rank of that number among the rows of the same group.
-
-    All measures share one pass. Null is the lowest value. The rows must be distinct, and the group
-    columns not null.
-    """
+def rank_in_bands(rows: DataFrame, ranks: Mapping[str, Rank], within: Sequence[str] = ()) -> DataFrame:
+    """Add the named ranks to a table of any size. The rows must be distinct, and the group columns not null."""
     rows = materialize(rows)
     cells = [
         F.struct(
             F.lit(name).alias("measure"),
-            F.coalesce(measure.cast("double"), F.lit(-sys.float_info.max)).alias("value"),
+            F.coalesce(rank.value.cast("double"), F.lit(-sys.float_info.max)).alias("value"),
         )
-        for name, measure in measures.items()
+        for name, rank in ranks.items()
     ]
     stacked = rows.select("*", F.inline(F.array(*cells)))
     groups = [*within, "measure"]
-    ranks = value_order(count_values(stacked, groups), groups).select(*groups, "value", method().alias("rank"))
-    ranked = stacked.join(ranks, [*groups, "value"])
-    if len(measures) == 1:
-        return ranked.select(*rows.columns, F.col("rank").alias(*measures))
-    return ranked.groupBy(*rows.columns).agg(
-        *(F.max(F.when(F.col("measure") == name, F.col("rank"))).alias(name) for name in measures)
+    results = [f"max({rank.formula}) FILTER (WHERE measure = '{name}') AS {name}" for name, rank in ranks.items()]
+    return (
+        stacked.join(value_order(count_values(stacked, groups), groups), [*groups, "value"])
+        .groupBy(*rows.columns)
+        .agg(*map(F.expr, results))
     )
 
 
+def rank_in_windows(rows: DataFrame, ranks: Mapping[str, Rank], within: Sequence[str] = ()) -> DataFrame:
+    """Add the named ranks to a small table, sorting each group in one task."""
+    group = Window.partitionBy(*within)
+    for name, rank in ranks.items():
+        upward = group.orderBy(rank.value)
+        place = {
+            "rows_below": F.rank().over(upward) - 1,
+            "value_rows": F.count("*").over(upward.rangeBetween(Window.currentRow, Window.currentRow)),
+            "values_above": F.dense_rank().over(group.orderBy(rank.value.desc())).cast("long") - 1,
+            "group_rows": F.count("*").over(group),
+        }
+        needed = {term: column for term, column in place.items() if term in rank.formula}
+        rows = rows.withColumns(needed).selectExpr(f"* EXCEPT ({', '.join(needed)})", f"{rank.formula} AS {name}")
+    return rows
+
+
+def ranker_for(rows: DataFrame) -> Callable[..., DataFrame]:
+    """The way of ranking that suits the counted size of a stored or materialized table, and any part of it."""
+    return rank_in_windows if rows.count() <= MAX_WINDOW_ROWS else rank_in_bands
+
+
+def with_ranks(rows: DataFrame, ranks: Mapping[str, Rank], within: Sequence[str] = ()) -> DataFrame:
+    """Add one column per entry of `ranks`, taken among the rows that agree in the `within` columns."""
+    rows = materialize(rows)
+    return ranker_for(rows)(rows, ranks, within)
+
+
 def medians(counts: DataFrame, within: Sequence[str], name: str) -> DataFrame:
     """The exact median per group, the mean of both middle values for an even count, and `group_rows`.
 
     `counts` is as for `value_order`. Spark's own median() would hold a whole group in one task's memory.
     """
-    half = F.col("group_rows") / 2
-    middle = (F.col("rows_below") <= half) & (F.col("rows_below") + F.col("value_rows") >= half)
     return (
         value_order(counts, within)
-        .where(middle)
+        .where("group_rows / 2 BETWEEN rows_below AND rows_below + value_rows")
         .groupBy(*within, "group_rows")
-        .agg(((F.min("value") + F.max("value")) / 2).alias(name))
+        .agg(F.expr(f"(min(value) + max(value)) / 2 AS {name}"))
     )

@@ -3,171 +3,162 @@
 A trip opens a session if its break, the whole minutes since the end of the directly preceding trip, is
 unknown or longer than a gap. That looks like a window per taxi, but one id may hold a third of all trips:
 
-1. A taxi's trips are cut into *slices* of time, one per day, more on crowded days.
-2. Each slice is sorted by itself and cut into *parts* at its inner breaks. Part 0 starts with the slice and
-   may continue an earlier session; every other part opens one.
-3. One summary row per slice is passed through a window per taxi, which *links* neighbouring slices and
-   gives each the number of its first session.
+1. A taxi's trips are sorted in *slices* of time, one per day, more on crowded days. This is their only shuffle.
+2. Each slice is cut into *parts* at its inner breaks. Part 0 starts with the slice and may continue an earlier
+   session; every other part opens one.
+3. Only a slice's first and last part can reach across its borders, so only those two pass through a window
+   per taxi, which *links* them to their neighbours and counts the sessions before them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fleetmeter.functions.clock import SECONDS_PER_DAY, date_of, second_of_day, whole_minutes
-from fleetmeter.functions.numbers import or_zero
+from fleetmeter.functions.clock import whole_minutes_sql
+from fleetmeter.functions.numbers import exact_sum
+from fleetmeter.operators.copies import drop_copies, repeats_previous
+from fleetmeter.operators.crowding import Slicing
 from fleetmeter.sources.schemas import END, START
 
-SLICE_ROWS = 250_000
-
 _SLICE = ["taxi_id", "trip_date", "slice"]
-_DAY_SLOTS = 1 << 18
+_HASHES = ("key_hash", "content_hash")
+
+
+def _opens_session_sql(gap_minutes: int) -> str:
+    return f"(previous_end IS NULL OR {whole_minutes_sql('previous_end', START)} > {gap_minutes})"
 
 
-def _opens_session(previous_end: str, start: str, gap_minutes: int) -> Column:
-    return F.col(previous_end).isNull() | (whole_minutes(previous_end, start) > gap_minutes)
+def _so_far(order: WindowSpec) -> WindowSpec:
+    return order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _opening(position: Column, start: str, previous_end: str) -> Column:
-    return F.struct(position.alias("position"), F.col(start).alias("start"), F.col(previous_end).alias("previous_end"))
+def _aggregates(figures: Mapping[str, str], amounts: Sequence[str]) -> list[Column]:
+    return [
+        *(F.expr(f"{figure} AS {name}") for name, figure in figures.items()),
+        *(exact_sum(amount).alias(amount) for amount in amounts),
+    ]
 
 
-def _with_slices(trips: DataFrame, slice_rows: int) -> DataFrame:
-    """Add trip_date and slice, cutting taxi-days of over `slice_rows` trips into equal spans of time.
+class TripSequence:
+    """Cleaned trips without their copies, each taxi's ordered by start, end (null first) and any `tie_breakers`.
 
-    Crowded days are looked up in a fixed number of hash slots, which bounds the broadcast. A quiet day that
-    shares a slot with a crowded one is merely cut finer than it needs to be.
+    `slicing` must cut taxi-days by the time of day at which trips start.
     """
-    dated = trips.withColumn("trip_date", date_of(START))
-    slot = F.pmod(F.xxhash64("taxi_id", "trip_date"), F.lit(_DAY_SLOTS))
-    crowded = (
-        dated.groupBy("taxi_id", "trip_date")
-        .count()
-        .where(F.col("count") > slice_rows)
-        .groupBy(slot.alias("slot"))
-        .agg(F.ceil(F.max("count") / slice_rows).alias("slices"))
-    )
-    span = F.when(F.col("slices").isNotNull(), F.floor(second_of_day(START) * F.col("slices") / SECONDS_PER_DAY))
-    return dated.join(F.broadcast(crowded), slot == F.col("slot"), "left").select(
-        *dated.columns, or_zero(span).alias("slice")
-    )
 
+    def __init__(self, trips: DataFrame, slicing: Slicing, tie_breakers: Sequence[str] = ()):
+        if not slicing.is_even:
+            trips = drop_copies(trips)
+        self._order = Window.partitionBy(*_SLICE).orderBy(START, END, *tie_breakers, *_HASHES)
+        self._trips = (
+            trips.withColumn("slice", slicing.number)
+            .withColumns(
+                {"is_copy": repeats_previous(self._order, *_HASHES), "previous_end": F.lag(END).over(self._order)}
+            )
+            .where("is_copy IS NOT TRUE")
+        )
 
-def _cut_slices(trips: DataFrame, gap_minutes: int, tie_breakers: Sequence[str], slice_rows: int) -> DataFrame:
-    """Give each trip its position, predecessor, part and latest opening, all within its own slice."""
-    in_order = Window.partitionBy(*_SLICE).orderBy(START, F.asc_nulls_first(END), *tie_breakers)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    opens = (F.col("position") > 1) & _opens_session("previous_end", START, gap_minutes)
-    return (
-        _with_slices(trips, slice_rows)
-        .withColumns(
-            {
-                "position": F.row_number().over(in_order).cast("long"),
-                "previous_end": F.lag(END).over(in_order),
-                "next_start": F.lead(START).over(in_order),
-            }
+    def parts(self, gap_minutes: int, amounts: Sequence[str] = ()) -> DataFrame:
+        """The parts of sessions that lie within one slice, with the sums of the named `amounts`.
+
+        A taxi-day's parts depend on no other day, so a stored copy can be refreshed one taxi-day at a time.
+        """
+        return _summarize_parts(self._cut(gap_minutes), amounts)
+
+    def with_sessions(self, gap_minutes: int) -> DataFrame:
+        """Every trip with previous_end, session_id, trip_in_session, session_start and rest_start.
+
+        rest_start is the trip end from which the break before the session is measured.
+        """
+        cut = self._cut(gap_minutes)
+        session = _so_far(Window.partitionBy("taxi_id", "lane", "number").orderBy("trip_date", "slice", "part"))
+        # Positions count from the start of the slice, so that of an opening in an earlier slice is below 1.
+        inherited = F.struct(
+            F.first(START).over(session).alias(START),
+            F.first("previous_end").over(session).alias("previous_end"),
+            (F.col("trips") - F.sum("trips").over(session) + 1).alias("position"),
         )
-        .withColumn("opening", F.when(opens, _opening(F.col("position"), START, "previous_end")))
-        .withColumns(
+        first_parts = (
+            _link(_summarize_parts(cut, ()), gap_minutes)
+            .select(*_SLICE, "part", "number", F.col("previous_end").alias("end_before"), inherited.alias("inherited"))
+            .where("part = 0")
+            .drop("part")
+        )
+        opening = F.expr(f"last(IF(opens, struct({START}, previous_end, position), NULL), true)")
+        # The trips are already partitioned and sorted by slice, so a merge join moves only the other side.
+        return (
+            cut.withColumn("opening", opening.over(_so_far(self._order)))
+            .join(first_parts.hint("merge"), _SLICE)
+            .withColumn("opening", F.coalesce("opening", "inherited"))
+            .withColumns(
+                {
+                    "previous_end": F.expr("IF(position = 1, end_before, previous_end)"),
+                    "session_id": F.expr("number + part"),
+                    "trip_in_session": F.expr("position - opening.position + 1"),
+                    "session_start": F.col(f"opening.{START}"),
+                    "rest_start": F.col("opening.previous_end"),
+                }
+            )
+        )
+
+    def _cut(self, gap_minutes: int) -> DataFrame:
+        """Give each trip its position and part within its slice. Only a slice's first trip has a null is_copy."""
+        opens = f"is_copy IS NOT NULL AND {_opens_session_sql(gap_minutes)} AS opens"
+        return self._trips.selectExpr("*", opens).withColumns(
             {
-                "part": F.count("opening").over(so_far),
-                "inner_opening": F.last("opening", ignorenulls=True).over(so_far),
+                "position": F.row_number().over(self._order).cast("long"),
+                "part": F.count_if("opens").over(_so_far(self._order)),
             }
         )
-    )
-
-
-def _summarize_parts(cut: DataFrame) -> DataFrame:
-    return cut.groupBy(*_SLICE, "part").agg(
-        F.min(START).alias(START),
-        F.max(END).alias(END),
-        F.count("*").alias("trips"),
-        F.max("opening.previous_end").alias("previous_end"),
-        F.max(F.when(F.col("next_start").isNull(), F.col(END))).alias("closing_end"),
-    )
-
-
-def _link_slices(parts: DataFrame, gap_minutes: int) -> DataFrame:
-    """One row per slice with what it inherits from the taxi's earlier slices.
 
-    That is the end of the trip before it, the number of the session its first trip is in, and that
-    session's opening, whose position is counted from the start of this slice and so may be negative.
-    """
-    slices = parts.groupBy(*_SLICE).agg(
-        F.min(START).alias("first_start"),
-        F.sum("trips").alias("trips"),
-        F.max("closing_end").alias("closing_end"),
-        F.max("part").alias("inner_openings"),
-        F.max(START).alias("last_part_start"),
-        F.max_by("trips", "part").alias("last_part_trips"),
-        F.max_by("previous_end", "part").alias("last_part_previous_end"),
-    )
-    in_order = Window.partitionBy("taxi_id").orderBy("trip_date", "slice")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    neighbours = slices.withColumns(
-        {
-            "end_before": F.lag("closing_end").over(in_order),
-            "trips_before": or_zero(F.sum("trips").over(earlier)),
-        }
-    )
 
-    opens = _opens_session("end_before", "first_start", gap_minutes)
-    first_trip = F.col("trips_before") + 1
-    own_opening = F.when(opens, _opening(first_trip, "first_start", "end_before"))
-    last_opening = F.when(
-        F.col("inner_openings") > 0,
-        _opening(first_trip + F.col("trips") - F.col("last_part_trips"), "last_part_start", "last_part_previous_end"),
-    ).otherwise(own_opening)
-    sessions_before = or_zero(F.sum(opens.cast("int") + F.col("inner_openings")).over(earlier))
-    linked = neighbours.withColumns(
-        {
-            "first_session": sessions_before + opens.cast("int"),
-            "opening": F.coalesce(own_opening, F.last(last_opening, ignorenulls=True).over(earlier)),
-        }
+def _summarize_parts(cut: DataFrame, amounts: Sequence[str]) -> DataFrame:
+    figures = {
+        START: f"min({START})",
+        END: f"max({END})",
+        "trips": "count(*)",
+        "previous_end": "min_by(previous_end, position)",
+        "closing_end": f"max_by({END}, position)",
+    }
+    return (
+        cut.groupBy(*_SLICE, "part")
+        .agg(*_aggregates(figures, amounts))
+        .selectExpr("*", f"part NOT IN (0, max(part) OVER (PARTITION BY {', '.join(_SLICE)})) AS is_inner")
     )
-    inherited = F.col("opening").withField("position", F.col("opening.position") - F.col("trips_before"))
-    return linked.select(*_SLICE, "end_before", "first_session", inherited.alias("inherited_opening"))
 
 
-def session_parts(trips: DataFrame, gap_minutes: int, slice_rows: int = SLICE_ROWS) -> DataFrame:
-    """The parts of sessions that lie within one slice.
+def _link(parts: DataFrame, gap_minutes: int) -> DataFrame:
+    """Add opens, lane and number; the parts of one session agree in the last two.
 
-    A taxi-day's parts depend on no other day, so a stored copy can be refreshed one taxi-day at a time.
+    A taxi's first and last parts share the lane null, in which the number is the session's id. Inner parts
+    are whole sessions already and pass by in a lane per slice, which spares a second pass over the trips.
     """
-    return _summarize_parts(_cut_slices(trips.select("taxi_id", START, END), gap_minutes, (), slice_rows))
-
-
-def number_parts(parts: DataFrame, gap_minutes: int) -> DataFrame:
-    """Give each part its session_id and rest_start, the trip end from which its session's break is measured."""
-    links = _link_slices(parts, gap_minutes).hint("merge")
-    rest_start = F.when(F.col("part") > 0, F.col("previous_end")).otherwise(F.col("inherited_opening.previous_end"))
-    return parts.join(links, _SLICE).select(
-        "taxi_id",
-        (F.col("first_session") + F.col("part")).alias("session_id"),
-        START,
-        END,
-        "trips",
-        rest_start.alias("rest_start"),
+    in_lane = Window.partitionBy("taxi_id", "lane").orderBy("trip_date", "slice", "part")
+    end_before = F.when(F.col("part") == 0, F.lag("closing_end").over(in_lane)).otherwise(F.col("previous_end"))
+    return (
+        parts.selectExpr("*", "IF(is_inner, xxhash64(trip_date, slice), NULL) AS lane")
+        .withColumn("previous_end", end_before)
+        .selectExpr("*", f"{_opens_session_sql(gap_minutes)} AS opens")
+        .withColumn("number", F.expr("sum(IF(part = 0, int(opens), part))").over(_so_far(in_lane)))
     )
 
 
-def with_sessions(
-    trips: DataFrame, gap_minutes: int, tie_breakers: Sequence[str] = (), slice_rows: int = SLICE_ROWS
-) -> DataFrame:
-    """Add previous_end, session_id, trip_in_session, session_start and rest_start to every trip.
+def merge_parts(parts: DataFrame, gap_minutes: int, amounts: Sequence[str] = ()) -> DataFrame:
+    """One row per session of the taxis whose parts are given in full: its id, start, end, trips and rest_start.
 
-    Trips are ordered by start, then end (null first), then the `tie_breakers` columns.
+    The ids take one more shuffle of the sessions, which Spark leaves out where they are not used.
     """
-    cut = _cut_slices(trips, gap_minutes, tie_breakers, slice_rows)
-    # The trips are already partitioned and sorted by slice, so a merge join moves only the links.
-    links = _link_slices(_summarize_parts(cut), gap_minutes).hint("merge")
-    opening = F.coalesce("inner_opening", "inherited_opening")
-    return cut.join(links, _SLICE).select(
-        *trips.columns,
-        F.when(F.col("position") > 1, F.col("previous_end")).otherwise(F.col("end_before")).alias("previous_end"),
-        (F.col("first_session") + F.col("part")).alias("session_id"),
-        (F.col("position") - opening["position"] + 1).alias("trip_in_session"),
-        opening["start"].alias("session_start"),
-        opening["previous_end"].alias("rest_start"),
+    figures = {
+        START: f"min({START})",
+        END: f"max({END})",
+        "trips": "sum(trips)",
+        "rest_start": "max(previous_end) FILTER (WHERE opens)",
+        **{name: f"max({name}) FILTER (WHERE opens)" for name in ("trip_date", "slice", "part")},
+    }
+    id_of_part_0 = f"max(IF(lane IS NULL, number - part, NULL)) OVER (PARTITION BY {', '.join(_SLICE)})"
+    return (
+        _link(parts, gap_minutes)
+        .groupBy("taxi_id", "lane", "number")
+        .agg(*_aggregates(figures, amounts))
+        .selectExpr("taxi_id", f"{id_of_part_0} + part AS session_id", START, END, "trips", "rest_start", *amounts)
     )

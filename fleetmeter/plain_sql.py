@@ -14,6 +14,11 @@ def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def statement_names() -> list[str]:
+    """The names of all statements."""
+    return sorted(_files())
+
+
 def statement(name: str) -> str:
     """The named statement with all those it uses written out."""
     text = _files()[name].read_text(encoding="utf-8")

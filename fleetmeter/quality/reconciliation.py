@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from fleetmeter.functions.numbers import exact_sum, or_zero
 from fleetmeter.functions.text import has_text, trim
-from fleetmeter.models.daily import TAXI_DAY, read_taxi_days
-from fleetmeter.models.sessions import read_work_sessions
-from fleetmeter.models.staging import REVENUE, is_valid_trip, read_staged
+from fleetmeter.models.daily import TAXI_DAY, taxi_days
+from fleetmeter.models.sessions import work_sessions
+from fleetmeter.models.staging import REVENUE, is_valid_trip, stage_trips
 from fleetmeter.operators.lineage import materialize
 from fleetmeter.quality.data_tests import check_model, warn_of_failures
-from fleetmeter.session import side_by_side
-from fleetmeter.sources.tables import read_table
+from fleetmeter.session import together
+from fleetmeter.sources.tables import read_trips
 
 
 def reconcile_layers(raw: DataFrame, staged: DataFrame, daily: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -32,7 +32,9 @@ def reconcile_layers(raw: DataFrame, staged: DataFrame, daily: DataFrame, sessio
             F.sum("total_trips").alias("daily_trips"),
             exact_sum("total_revenue").alias("daily_revenue"),
         ),
-        sessions.groupBy("taxi_id").agg(F.count("*").alias("session_rows"), F.sum("total_trips").alias("session_trips")),
+        sessions.groupBy("taxi_id").agg(
+            F.count("*").alias("session_rows"), F.sum("total_trips").alias("session_trips")
+        ),
     ]
     stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), layers)
     return (
@@ -56,13 +58,11 @@ def reconcile_layers(raw: DataFrame, staged: DataFrame, daily: DataFrame, sessio
 
 def run_reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the layers of a data folder, test the grain of the daily and session rows, and reconcile them."""
-    daily, sessions = side_by_side(
+    raw = read_trips(spark, data_dir)
+    daily, sessions = together(
         spark,
-        materialize,
-        [
-            read_taxi_days(spark, data_dir).select(*TAXI_DAY, "total_trips", "total_revenue"),
-            read_work_sessions(spark, data_dir).select("taxi_id", "session_id", "total_trips"),
-        ],
+        lambda: materialize(taxi_days(raw).select(*TAXI_DAY, "total_trips", "total_revenue")),
+        lambda: materialize(work_sessions(raw).select("taxi_id", "session_id", "total_trips")),
     )
     warn_of_failures(
         [
@@ -70,5 +70,4 @@ def run_reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
             check_model("work_sessions", sessions, unique=("taxi_id", "session_id")),
         ]
     )
-    staged = read_staged(spark, data_dir, "taxi_id", *REVENUE)
-    return reconcile_layers(read_table(spark, data_dir, "taxi_trips"), staged, daily, sessions)
+    return reconcile_layers(raw, stage_trips(raw), daily, sessions)

@@ -9,7 +9,7 @@ from fleetmeter.functions.text import company_name_sql, has_text, trim
 from fleetmeter.models.staging import REVENUE, RULES, is_valid_trip
 from fleetmeter.operators.lineage import materialize
 from fleetmeter.sources.schemas import START
-from fleetmeter.sources.tables import check_files, literal_table, read_table, table_path
+from fleetmeter.sources.tables import check_files, literal_table, read_trips, table_path
 from fleetmeter.storage.warehouse import Warehouse
 
 
@@ -90,16 +90,16 @@ def company_spellings(raw: DataFrame) -> DataFrame:
 def run_validate_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile a data folder's raw trips, after raising SchemaMismatch for any missing or mistyped column."""
     check_files(spark, table_path(data_dir, "taxi_trips"), "taxi_trips")
-    return profile_columns(read_table(spark, data_dir, "taxi_trips"))
+    return profile_columns(read_trips(spark, data_dir))
 
 
 def run_quarantine_rejected_trips(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the rejected trips whole in quarantine.rejected_trips and return the columns the rules look at."""
-    rejected = rejected_trips(read_table(spark, data_dir, "taxi_trips"))
+    rejected = rejected_trips(read_trips(spark, data_dir))
     stored = (warehouse or Warehouse.empty(spark)).replace_table("quarantine", "rejected_trips", rejected)
     return stored.select("unique_key", "taxi_id", START, "trip_seconds", "total_charges", "reason", "rules_broken")
 
 
 def run_company_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """`company_spellings` of a data folder."""
-    return company_spellings(read_table(spark, data_dir, "taxi_trips"))
+    return company_spellings(read_trips(spark, data_dir))

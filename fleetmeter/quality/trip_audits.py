@@ -1,12 +1,13 @@
 """Audits of staged trips: totals that do not add up, clocks that cannot be right, and trips that overlap."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetmeter.functions.clock import date_of, month_of, whole_seconds
 from fleetmeter.functions.numbers import exact_sum, or_zero, row_total
-from fleetmeter.models.staging import REVENUE, read_staged
+from fleetmeter.models.staging import REVENUE, read_staged, stage_trips
 from fleetmeter.sources.schemas import END, START
+from fleetmeter.sources.tables import read_trips
 
 CENT = 0.01
 # Meters round both ends of a trip to the quarter hour, which explains a difference of up to 15 minutes.
@@ -30,18 +31,24 @@ def trip_total_mismatches(trips: DataFrame) -> DataFrame:
     )
 
 
-def suspect_trip_times(trips: DataFrame) -> DataFrame:
-    """The trips whose clock values would distort work sessions, each with its first problem."""
-    problem = (
+def _clock_problem() -> Column:
+    return (
         F.when(F.col(END).isNull(), "missing_end")
         .when(F.col(END) < F.col(START), "end_before_start")
-        .when(F.abs(F.col("clock_seconds") - F.col("trip_seconds")) > ROUNDING_SECONDS, "length_mismatch")
+        .when(F.abs(whole_seconds(START, END) - F.col("trip_seconds")) > ROUNDING_SECONDS, "length_mismatch")
     )
-    return (
-        trips.select("unique_key", "taxi_id", START, END, "trip_seconds")
-        .withColumn("clock_seconds", whole_seconds(START, END))
-        .withColumn("problem", problem)
-        .where(F.col("problem").isNotNull())
+
+
+def suspect_trip_times(raw: DataFrame) -> DataFrame:
+    """The staged trips whose clock values would distort work sessions, each with its first problem."""
+    return stage_trips(raw, where=_clock_problem().isNotNull()).select(
+        "unique_key",
+        "taxi_id",
+        START,
+        END,
+        "trip_seconds",
+        whole_seconds(START, END).alias("clock_seconds"),
+        _clock_problem().alias("problem"),
     )
 
 
@@ -114,14 +121,14 @@ def overlapping_trips(trips: DataFrame) -> DataFrame:
 
 def run_trip_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """`trip_total_mismatches` of a data folder."""
-    return trip_total_mismatches(read_staged(spark, data_dir, "taxi_company", "trip_total", *REVENUE))
+    return trip_total_mismatches(read_staged(spark, data_dir))
 
 
 def run_suspect_trip_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """`suspect_trip_times` of a data folder."""
-    return suspect_trip_times(read_staged(spark, data_dir, "taxi_id", END, "trip_seconds"))
+    return suspect_trip_times(read_trips(spark, data_dir))
 
 
 def run_overlapping_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """`overlapping_trips` of a data folder."""
-    return overlapping_trips(read_staged(spark, data_dir, "taxi_id", END))
+    return overlapping_trips(read_staged(spark, data_dir))

@@ -7,7 +7,7 @@ from fleetmeter.functions.clock import SECONDS_PER_HOUR
 from fleetmeter.functions.numbers import exact_sum, ratio
 from fleetmeter.models.staging import EARNINGS, REVENUE, read_staged, start_hour
 from fleetmeter.operators.lineage import materialize
-from fleetmeter.operators.ranking import medians, with_ranks
+from fleetmeter.operators.ranking import dense_rank, medians, ranker_for
 from fleetmeter.sources.schemas import DROPOFF_AREA, PICKUP_AREA
 from fleetmeter.sources.tables import read_table
 
@@ -43,8 +43,9 @@ def hourly_demand_by_area(trips: DataFrame, areas: DataFrame) -> DataFrame:
 
 def popular_areas(trips: DataFrame, areas: DataFrame) -> DataFrame:
     """All listed or visited areas ranked by pickups, with their drop-offs and the balance of the two."""
+    both_ends = f"stack(2, {PICKUP_AREA}, true, {DROPOFF_AREA}, false) AS (community_area, is_pickup)"
     visits = (
-        trips.selectExpr(*REVENUE, f"stack(2, {PICKUP_AREA}, true, {DROPOFF_AREA}, false) AS (community_area, is_pickup)")
+        trips.selectExpr(*REVENUE, both_ends)
         .where(F.col("community_area").isNotNull())
         .groupBy("community_area")
         .agg(
@@ -64,7 +65,7 @@ def popular_areas(trips: DataFrame, areas: DataFrame) -> DataFrame:
         "pickup_revenue",
         ratio("pickups", every_area.agg(F.sum("pickups")).scalar()).alias("pickup_share"),
     )
-    return with_ranks(figures, {"rank_by_pickups": F.col("pickups")})
+    return ranker_for(every_area)(figures, {"rank_by_pickups": dense_rank(F.col("pickups"))})
 
 
 def area_routes(trips: DataFrame) -> DataFrame:
@@ -101,15 +102,14 @@ def area_routes(trips: DataFrame) -> DataFrame:
 
 def run_hourly_demand_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """`hourly_demand_by_area` of a data folder."""
-    trips = read_staged(spark, data_dir, "taxi_id", PICKUP_AREA, *REVENUE)
-    return hourly_demand_by_area(trips, read_table(spark, data_dir, "community_areas"))
+    return hourly_demand_by_area(read_staged(spark, data_dir), read_table(spark, data_dir, "community_areas"))
 
 
 def run_popular_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """`popular_areas` of a data folder."""
-    return popular_areas(read_staged(spark, data_dir, *ROUTE, *REVENUE), read_table(spark, data_dir, "community_areas"))
+    return popular_areas(read_staged(spark, data_dir), read_table(spark, data_dir, "community_areas"))
 
 
 def run_area_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """`area_routes` of a data folder."""
-    return area_routes(read_staged(spark, data_dir, *ROUTE, "trip_seconds", "trip_miles", *EARNINGS))
+    return area_routes(read_staged(spark, data_dir))

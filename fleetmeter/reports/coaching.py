@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from fleetmeter.functions.numbers import exact_sum, or_zero, ratio
 from fleetmeter.functions.text import has_text, trim
-from fleetmeter.models.daily import DAILY_INPUTS, taxi_days
-from fleetmeter.models.staging import stage_trips
+from fleetmeter.models.daily import taxi_days
 from fleetmeter.operators.joins import broadcast_if_small
 from fleetmeter.operators.lineage import materialize
-from fleetmeter.operators.ranking import count_values, value_order
+from fleetmeter.operators.ranking import share_below, with_ranks
 from fleetmeter.reports.earnings import run_efficient_earners
-from fleetmeter.sources.tables import read_table
+from fleetmeter.sources.tables import read_table, read_trips
 
 COACHED = "coached"
 CONTROL = "control"
@@ -23,14 +22,10 @@ def draw_coaching_pilot(segments: DataFrame, seed: int) -> DataFrame:
 
     Each taxi's lot is a hash of its id and the seed, so the draw does not depend on row order or partitioning.
     """
-    candidates = materialize(
-        segments.where(F.col("segment") == "volume").withColumn("value", F.xxhash64(F.lit(seed), "taxi_id"))
-    )
-    lots = value_order(count_values(candidates, ["segment"]), ["segment"])
-    group = F.when(2 * F.col("rows_below") < F.col("group_rows"), COACHED).otherwise(CONTROL)
-    return candidates.join(lots, ["segment", "value"]).select(
-        "taxi_id", "total_trips", "driver_earnings_per_trip", group.alias("pilot_group")
-    )
+    candidates = segments.where("segment = 'volume'").select("taxi_id", "total_trips", "driver_earnings_per_trip")
+    drawn = with_ranks(candidates, {"drawn_before": share_below(F.xxhash64(F.lit(seed), "taxi_id"))})
+    group = F.when(F.col("drawn_before") < 0.5, COACHED).otherwise(CONTROL)
+    return drawn.select(*candidates.columns, group.alias("pilot_group"))
 
 
 def enrolments(pilot_taxis: DataFrame) -> DataFrame:
@@ -78,5 +73,5 @@ def run_coaching_pilot_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """`coaching_pilot_effect` of a data folder. Only the enrolled taxis' trips are staged."""
     enrolled = materialize(enrolments(read_table(spark, data_dir, "pilot_taxis")))
     ids = broadcast_if_small(enrolled.select(F.col("taxi_id").alias("enrolled_id")), enrolled.count())
-    raw = read_table(spark, data_dir, "taxi_trips").join(ids, trim("taxi_id") == F.col("enrolled_id"), "left_semi")
-    return coaching_pilot_effect(enrolled, taxi_days(stage_trips(raw, DAILY_INPUTS)))
+    raw = read_trips(spark, data_dir).join(ids, trim("taxi_id") == F.col("enrolled_id"), "left_semi")
+    return coaching_pilot_effect(enrolled, taxi_days(raw))

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from fleetmeter.functions.clock import date_of, hours_as_minutes, month_of
 from fleetmeter.functions.numbers import comparable, exact_sum, ratio
-from fleetmeter.models.daily import TAXI_DAY, read_taxi_days
+from fleetmeter.models.daily import TAXI_DAY, read_taxi_days, taxi_days
 from fleetmeter.models.sessions import SESSION_START, read_work_sessions
-from fleetmeter.models.staging import EARNINGS, REVENUE, read_staged, trip_date
+from fleetmeter.models.staging import EARNINGS, REVENUE, clean_trips, latest_trips, read_staged, trip_date
 from fleetmeter.operators.lineage import materialize
-from fleetmeter.operators.periods import latest_period
-from fleetmeter.operators.ranking import count_values, medians, with_ranks
+from fleetmeter.operators.ranking import count_values, dense_rank, medians, ranker_for, with_ranks
+from fleetmeter.sources.tables import read_trips
 
 
 def top_companies(trips: DataFrame) -> DataFrame:
@@ -38,11 +38,16 @@ def top_companies(trips: DataFrame) -> DataFrame:
             "revenue_share": ratio("total_revenue", companies.agg(exact_sum("total_revenue")).scalar()),
         }
     )
-    return with_ranks(named, {"rank_by_revenue": F.col("total_revenue"), "rank_by_trips": F.col("total_trips")})
+    ranks = {f"rank_by_{name}": dense_rank(F.col(f"total_{name}")) for name in ("revenue", "trips")}
+    return ranker_for(companies)(named, ranks)
 
 
-def company_long_shifts(sessions: DataFrame, daily: DataFrame) -> DataFrame:
-    """Companies ranked by their share of long shifts. A session is that of the taxi's company on its start date."""
+def company_long_shifts(sessions: DataFrame, trips: DataFrame) -> DataFrame:
+    """Companies ranked by their share of long shifts. A session is that of the taxi's company on its start date.
+
+    That company is taken from `trips` as the daily metrics take it; they may be cleaned trips or daily rows.
+    """
+    affiliations = trips.groupBy(*TAXI_DAY).agg(F.min("taxi_company").alias("taxi_company"))
     tallies = ("sessions", "long_shift_count", "short_break_count", "minutes", "timed_sessions")
     per_day = sessions.groupBy("taxi_id", date_of(SESSION_START).alias("trip_date")).agg(
         F.count("*").alias("sessions"),
@@ -52,7 +57,7 @@ def company_long_shifts(sessions: DataFrame, daily: DataFrame) -> DataFrame:
         F.count("session_duration_hours").alias("timed_sessions"),
     )
     companies = (
-        per_day.join(daily.select(*TAXI_DAY, "taxi_company"), list(TAXI_DAY))
+        per_day.join(affiliations, list(TAXI_DAY))
         .groupBy("taxi_company", "taxi_id")
         .agg(*(F.sum(name).alias(name) for name in tallies))
         .groupBy("taxi_company")
@@ -67,7 +72,7 @@ def company_long_shifts(sessions: DataFrame, daily: DataFrame) -> DataFrame:
             ratio(F.sum("minutes") / 60, F.sum("timed_sessions")).alias("avg_session_hours"),
         )
     )
-    return with_ranks(companies, {"rank_by_long_shift_pct": F.col("long_shift_pct")})
+    return with_ranks(companies, {"rank_by_long_shift_pct": dense_rank(F.col("long_shift_pct"))})
 
 
 def taxi_company_history(daily: DataFrame) -> DataFrame:
@@ -100,12 +105,11 @@ def taxi_company_history(daily: DataFrame) -> DataFrame:
 
 
 def company_peer_benchmark(daily: DataFrame) -> DataFrame:
-    """Each taxi's daily earnings in the latest months against the exact median of its usual company's taxis."""
+    """Each taxi's earnings per day in a period's daily rows against the median of its usual company's taxis."""
     measure = "driver_earnings_per_active_day"
     most_days_first = F.struct(F.isnull("taxi_company"), -F.col("days"), "taxi_company")
     taxis = materialize(
-        daily.where(latest_period(daily, "trip_date").covers("trip_date"))
-        .groupBy("taxi_id", "taxi_company")
+        daily.groupBy("taxi_id", "taxi_company")
         .agg(F.count("*").alias("days"), exact_sum("total_driver_earnings").alias("earnings"))
         .groupBy("taxi_id")
         .agg(
@@ -117,7 +121,7 @@ def company_peer_benchmark(daily: DataFrame) -> DataFrame:
     members = taxis.where(F.col("taxi_company").isNotNull())
     peer_medians = medians(count_values(members.withColumnRenamed(measure, "value"), company), company, "peer_median")
     benchmarked = (
-        with_ranks(members, {"rank_in_company": comparable(measure)}, company)
+        ranker_for(taxis)(members, {"rank_in_company": dense_rank(comparable(measure))}, company)
         .join(peer_medians, company)
         .select(
             *taxis.columns,
@@ -133,13 +137,17 @@ def company_peer_benchmark(daily: DataFrame) -> DataFrame:
 def revenue_rollup(daily: DataFrame) -> DataFrame:
     """Taxis, trips and revenue by month and company with all subtotals; `level` says what a row is summed over."""
     amounts = ("total_revenue", "total_driver_earnings", "total_tips")
-    sums = [F.sum("total_trips").alias("total_trips"), *(exact_sum(name).alias(name) for name in amounts)]
+    sums = [
+        *(F.sum(name).alias(name) for name in ("taxi_days", "total_trips")),
+        *(exact_sum(name).alias(name) for name in amounts),
+    ]
     level = F.lit(["month_company", "month", "company", "all"])[F.grouping_id()]
     return (
-        daily.groupBy(month_of("trip_date").alias("month"), "taxi_company", "taxi_id")
-        .agg(F.count("*").alias("taxi_days"), *sums)
+        daily.withColumn("taxi_days", F.lit(1))
+        .groupBy(month_of("trip_date").alias("month"), "taxi_company", "taxi_id")
+        .agg(*sums)
         .cube("month", "taxi_company")
-        .agg(level.alias("level"), F.count_distinct("taxi_id").alias("taxis"), F.sum("taxi_days").alias("taxi_days"), *sums)
+        .agg(level.alias("level"), F.count_distinct("taxi_id").alias("taxis"), *sums)
         .select(
             "level",
             "month",
@@ -155,12 +163,12 @@ def revenue_rollup(daily: DataFrame) -> DataFrame:
 
 def run_top_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """`top_companies` of a data folder."""
-    return top_companies(read_staged(spark, data_dir, "taxi_company", "taxi_id", *REVENUE))
+    return top_companies(read_staged(spark, data_dir))
 
 
 def run_company_long_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """`company_long_shifts` of a data folder."""
-    return company_long_shifts(read_work_sessions(spark, data_dir), read_taxi_days(spark, data_dir))
+    return company_long_shifts(read_work_sessions(spark, data_dir), clean_trips(read_trips(spark, data_dir)))
 
 
 def run_taxi_company_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,7 +178,8 @@ def run_taxi_company_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_company_peer_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """`company_peer_benchmark` of a data folder."""
-    return company_peer_benchmark(read_taxi_days(spark, data_dir))
+    recent, _ = latest_trips(read_trips(spark, data_dir))
+    return company_peer_benchmark(taxi_days(recent))
 
 
 def run_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

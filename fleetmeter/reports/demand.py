@@ -9,7 +9,7 @@ from fleetmeter.functions.clock import at_time, date_literal, date_of, is_weeken
 from fleetmeter.functions.numbers import exact_sum, or_zero, ratio, relative_change
 from fleetmeter.models.daily import with_holidays
 from fleetmeter.models.holidays import in_baseline, on_subject_date, read_fleet_days, spread_over_baselines
-from fleetmeter.models.sessions import SESSION_INPUTS, SESSION_START, work_sessions
+from fleetmeter.models.sessions import SESSION_START, read_work_sessions
 from fleetmeter.models.staging import REVENUE, read_staged, start_hour, trip_date
 from fleetmeter.operators.lineage import materialize
 from fleetmeter.operators.periods import every_date, every_hour, latest_date
@@ -70,6 +70,8 @@ def unusual_demand_days(days: DataFrame) -> DataFrame:
     """Every day's trips against its four-week baseline, as a z-score and against the same weekdays only."""
     baseline = in_baseline("total_trips")
     same_weekday = F.weekday("trip_date") == F.weekday("subject_date")
+    # Merging partial results can leave a trace of deviation among equal days, which would blow up the z-score.
+    deviation = F.stddev_samp(baseline) * F.signum(F.max(baseline) - F.min(baseline))
     return (
         spread_over_baselines(days)
         .groupBy("subject_date")
@@ -78,8 +80,8 @@ def unusual_demand_days(days: DataFrame) -> DataFrame:
             on_subject_date("total_trips").alias("total_trips"),
             F.count(baseline).alias("baseline_days"),
             F.avg(baseline).alias("baseline_trips"),
-            F.stddev_samp(baseline).alias("baseline_stddev"),
-            ratio(on_subject_date("total_trips") - F.avg(baseline), F.stddev_samp(baseline)).alias("z_score"),
+            deviation.alias("baseline_stddev"),
+            ratio(on_subject_date("total_trips") - F.avg(baseline), deviation).alias("z_score"),
             F.avg(F.when(same_weekday, baseline)).alias("same_weekday_trips"),
         )
         .where(F.col("total_trips").isNotNull())
@@ -185,10 +187,9 @@ def run_unusual_demand_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_hourly_demand_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """`hourly_demand_curve` of a data folder."""
-    return hourly_demand_curve(read_staged(spark, data_dir, "taxi_id", *REVENUE))
+    return hourly_demand_curve(read_staged(spark, data_dir))
 
 
 def run_hourly_supply_and_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """`hourly_supply_and_demand` of a data folder."""
-    trips = read_staged(spark, data_dir, *SESSION_INPUTS)
-    return hourly_supply_and_demand(trips, work_sessions(trips))
+    return hourly_supply_and_demand(read_staged(spark, data_dir), read_work_sessions(spark, data_dir))

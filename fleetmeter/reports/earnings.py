@@ -1,17 +1,18 @@
 """Who earns most, how they do it, and how the ranking moves."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetmeter.functions.numbers import comparable, exact_sum, ratio
-from fleetmeter.models.daily import read_taxi_days
-from fleetmeter.models.earners import TOP_RANKS, rank_earnings, read_top_earners
-from fleetmeter.models.staging import EARNINGS, read_staged
+from fleetmeter.models.daily import read_taxi_days, taxi_days
+from fleetmeter.models.earners import TOP_RANKS, period_earnings, rank_earnings, read_top_earners
+from fleetmeter.models.staging import EARNINGS, latest_trips, stage_trips
 from fleetmeter.operators.joins import broadcast_if_small
 from fleetmeter.operators.lineage import materialize
-from fleetmeter.operators.periods import ROLLING_MONTHS, in_month_end_periods, latest_period
-from fleetmeter.operators.ranking import count_values, dense_rank, value_order
+from fleetmeter.operators.periods import ROLLING_MONTHS, in_month_end_periods
+from fleetmeter.operators.ranking import dense_rank, share_below, share_up_to, with_ranks
 from fleetmeter.sources.schemas import DROPOFF_AREA, PICKUP_AREA, START
+from fleetmeter.sources.tables import read_trips
 
 UPPER_QUARTILE = 0.75
 
@@ -37,49 +38,41 @@ def efficient_earners(earners: DataFrame, ranks: int = TOP_RANKS) -> DataFrame:
 
     Efficient taxis earn much per trip without making very many trips; volume taxis do the opposite.
     """
-    top = materialize(
-        earners.where(F.col("rank_by_total_driver_earnings") <= ranks).select(
-            "taxi_id",
-            "total_driver_earnings",
-            "driver_earnings_per_trip",
-            "total_trips",
-            "rank_by_total_driver_earnings",
-        )
+    top = earners.where(F.col("rank_by_total_driver_earnings") <= ranks).select(
+        "taxi_id", "total_driver_earnings", "driver_earnings_per_trip", "total_trips", "rank_by_total_driver_earnings"
     )
     per_trip = comparable("driver_earnings_per_trip")
-    measures = top.select(per_trip.alias("per_trip"), "total_trips").unpivot([], None, "measure", "value")
-    order = materialize(value_order(count_values(measures, ["measure"]), ["measure"]))
-
-    def quartile(measure: str) -> Column:
-        reached = F.col("rows_below") + F.col("value_rows") >= UPPER_QUARTILE * F.col("group_rows")
-        return order.where(reached & (F.col("measure") == measure)).agg(F.min("value")).scalar()
-
-    earns_much, drives_much = per_trip >= quartile("per_trip"), F.col("total_trips") > quartile("total_trips")
+    places = {
+        "rank_by_earnings_per_trip": dense_rank(per_trip),
+        "earning_no_more": share_up_to(per_trip),
+        "driving_less": share_below(F.col("total_trips")),
+    }
+    # A value reaches its quartile if enough rows are at or below it, and exceeds it if enough are strictly below.
+    earns_much, drives_much = (F.col(share) >= UPPER_QUARTILE for share in ("earning_no_more", "driving_less"))
     segment = F.when(earns_much & ~drives_much, "efficient").when(drives_much & ~earns_much, "volume")
-    return top.join(order.where(F.col("measure") == "per_trip"), per_trip == F.col("value")).select(
-        *top.columns, dense_rank().alias("rank_by_earnings_per_trip"), segment.otherwise("other").alias("segment")
+    return with_ranks(top, places).select(
+        *top.columns, "rank_by_earnings_per_trip", segment.otherwise("other").alias("segment")
     )
 
 
-def flag_efficient(trips: DataFrame, segments: DataFrame) -> DataFrame:
-    """Add is_efficient to rows with a taxi_id, from the result of `efficient_earners`."""
-    efficient = materialize(
-        segments.where(F.col("segment") == "efficient").select("taxi_id", F.lit(True).alias("is_efficient"))
-    )
-    flagged = trips.join(broadcast_if_small(efficient, efficient.count()), "taxi_id", "left")
+def flag_efficient_trips(raw: DataFrame) -> DataFrame:
+    """The staged trips of the latest months, with is_efficient true for those of the efficient earners."""
+    recent, period = latest_trips(raw)
+    segments = efficient_earners(rank_earnings(period_earnings(taxi_days(recent), period), "total_driver_earnings"))
+    efficient = materialize(segments.where("segment = 'efficient'").selectExpr("taxi_id", "true AS is_efficient"))
+    flagged = stage_trips(recent).join(broadcast_if_small(efficient, efficient.count()), "taxi_id", "left")
     return flagged.fillna({"is_efficient": False})
 
 
-def efficient_earner_patterns(trips: DataFrame, segments: DataFrame) -> DataFrame:
-    """Where and when efficient earners picked up and dropped off in the latest months, beside all other taxis."""
+def efficient_earner_patterns(flagged_trips: DataFrame) -> DataFrame:
+    """Where and when efficient earners pick up and drop off, beside all other taxis."""
     dimensions = (
         f"stack(3, 'pickup_area', {PICKUP_AREA}, 'dropoff_area', {DROPOFF_AREA}, 'start_hour', bigint(hour({START})))"
         " AS (dimension, value)"
     )
     groups = {"efficient": "is_efficient", "other": "NOT is_efficient"}
     counts = (
-        flag_efficient(trips.where(latest_period(trips, START).covers(START)), segments)
-        .selectExpr("is_efficient", *EARNINGS, dimensions)
+        flagged_trips.selectExpr("is_efficient", *EARNINGS, dimensions)
         .where(F.col("value").isNotNull())
         .groupBy("dimension", "value")
         .agg(
@@ -132,8 +125,7 @@ def run_efficient_earners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_efficient_earner_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """`efficient_earner_patterns` of a data folder."""
-    trips = read_staged(spark, data_dir, "taxi_id", PICKUP_AREA, DROPOFF_AREA, *EARNINGS)
-    return efficient_earner_patterns(trips, run_efficient_earners(spark, data_dir))
+    return efficient_earner_patterns(flag_efficient_trips(read_trips(spark, data_dir)))
 
 
 def run_monthly_earner_ranks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,11 +14,11 @@ from fleetmeter.models.holidays import (
     on_subject_date,
     read_fleet_days,
 )
-from fleetmeter.models.staging import REVENUE, read_staged, trip_date
+from fleetmeter.models.staging import REVENUE, clean_trips, read_staged, trip_date
 from fleetmeter.operators.lineage import materialize
 from fleetmeter.operators.periods import latest_date
-from fleetmeter.sources.schemas import PICKUP_AREA, START
-from fleetmeter.sources.tables import read_table
+from fleetmeter.sources.schemas import PICKUP_AREA
+from fleetmeter.sources.tables import read_table, read_trips
 
 # Trips are short below the first distance in miles and long from the second.
 SHORT_TRIP_MILES = 2
@@ -29,13 +29,14 @@ DISTANCE_BANDS = ["unknown", "short", "medium", "long"]
 def holiday_impact_summary(activities: DataFrame) -> DataFrame:
     """Each named holiday's usual effect across the years in the holiday mart, and its worst date."""
     change = F.col("pct_change_trips")
+    worst_first = F.when(change.isNotNull(), F.struct(comparable(change), "trip_date"))
     metrics = ("trips", "active_taxi_count", "driver_earnings", "revenue")
     return activities.groupBy("holiday_name").agg(
         F.count("*").alias("occurrences"),
         F.count(change).alias("compared"),
         F.count_if(change < 0).alias("declines"),
         *(F.avg(f"pct_change_{metric}").alias(f"avg_pct_change_{metric}") for metric in metrics),
-        F.min_by("trip_date", F.when(change.isNotNull(), F.struct(comparable(change), "trip_date"))).alias("worst_date"),
+        F.min_by("trip_date", worst_first).alias("worst_date"),
     )
 
 
@@ -68,9 +69,10 @@ def holiday_baseline_coverage(trips: DataFrame, holidays: DataFrame) -> DataFram
 
 def _per_trip_both_sides(amount: str) -> list[Column]:
     """Aggregates: an amount per trip on the holiday, and over all its baseline days together."""
+    baseline_amount = exact_sum(amount, where="days_back > 0")
     return [
         ratio(on_subject_date(amount), on_subject_date("trips")).alias(f"{amount}_per_trip"),
-        ratio(exact_sum(amount, where="days_back > 0"), F.sum(in_baseline("trips"))).alias(f"baseline_{amount}_per_trip"),
+        ratio(baseline_amount, F.sum(in_baseline("trips"))).alias(f"baseline_{amount}_per_trip"),
     ]
 
 
@@ -180,19 +182,17 @@ def run_holiday_impact_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_holiday_baseline_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """`holiday_baseline_coverage` of a data folder."""
-    return holiday_baseline_coverage(read_staged(spark, data_dir, START), read_table(spark, data_dir, "holidays"))
+    return holiday_baseline_coverage(clean_trips(read_trips(spark, data_dir)), read_table(spark, data_dir, "holidays"))
 
 
 def run_holiday_area_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """`holiday_area_impact` of a data folder."""
-    trips = read_staged(spark, data_dir, PICKUP_AREA, *REVENUE)
-    return holiday_area_impact(trips, read_table(spark, data_dir, "holidays"))
+    return holiday_area_impact(read_staged(spark, data_dir), read_table(spark, data_dir, "holidays"))
 
 
 def run_holiday_trip_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """`holiday_trip_lengths` of a data folder."""
-    trips = read_staged(spark, data_dir, "trip_miles", "fare")
-    return holiday_trip_lengths(trips, read_table(spark, data_dir, "holidays"))
+    return holiday_trip_lengths(read_staged(spark, data_dir), read_table(spark, data_dir, "holidays"))
 
 
 def run_holiday_taxi_earnings(spark: SparkSession, data_dir: str) -> DataFrame:

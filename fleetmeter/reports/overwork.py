@@ -1,7 +1,6 @@
 """Who overworks, for how long they have, whether it pays, and how firm those findings are."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import reduce
 from itertools import product
 
@@ -10,31 +9,29 @@ from pyspark.sql import functions as F
 
 from fleetmeter.functions.clock import date_of
 from fleetmeter.functions.numbers import comparable, or_zero, ratio
-from fleetmeter.models.daily import read_taxi_days
-from fleetmeter.models.earners import TOP_RANKS, period_earnings, read_top_earners
+from fleetmeter.models.earners import TOP_RANKS, latest_earnings, read_top_earners
 from fleetmeter.models.overworkers import (
     HOURS_PERCENTILE,
+    hours_percentile,
     is_overworker,
     rank_overworkers,
     read_top_overworkers,
     read_workloads,
-    with_hours_percentile,
     workloads,
 )
 from fleetmeter.models.sessions import (
-    SESSION_INPUTS,
     SESSION_START,
     STANDARD_RULES,
-    long_shift_flag,
+    ShiftRules,
+    cut_sessions,
     read_work_sessions,
-    work_sessions,
+    trip_sequence,
 )
-from fleetmeter.models.staging import read_staged
 from fleetmeter.operators.lineage import materialize
-from fleetmeter.operators.periods import ROLLING_MONTHS, in_month_end_periods, latest_period
+from fleetmeter.operators.periods import ROLLING_MONTHS, in_month_end_periods
 from fleetmeter.operators.ranking import mean_rank, with_ranks
 from fleetmeter.session import together
-from fleetmeter.sources.tables import literal_table
+from fleetmeter.sources.tables import literal_table, read_trips
 
 INDICATORS = ("total_working_hours", "long_shift_pct", "short_break_pct")
 
@@ -56,7 +53,7 @@ def leading_overworkers(overworkers: DataFrame, ranks: int = TOP_RANKS) -> DataF
 
 def taxi_workload(loads: DataFrame) -> DataFrame:
     """Every taxi's workload with its hours percentile, and whether that makes it an overworker."""
-    return with_hours_percentile(loads).select(
+    return with_ranks(loads, hours_percentile()).select(
         "taxi_id",
         "total_sessions",
         "total_working_hours",
@@ -84,8 +81,9 @@ def overworker_revenue_overlap(overworkers: DataFrame, earners: DataFrame, ranks
 
 def _correlation(x: str, y: str) -> Column:
     """Pearson's r, or null where a side is constant; Spark's corr() raises there under ANSI rules."""
+    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
     r = ratio(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    return F.when(F.abs(r) > 1, F.signum(r)).otherwise(r)
+    return F.when(both_vary, F.greatest(F.least(r, F.lit(1.0)), F.lit(-1.0)))
 
 
 def overwork_revenue_correlation(loads: DataFrame, earnings: DataFrame) -> DataFrame:
@@ -95,14 +93,14 @@ def overwork_revenue_correlation(loads: DataFrame, earnings: DataFrame) -> DataF
         .unpivot(["taxi_id", "total_revenue"], list(INDICATORS), "indicator", "level")
         .where(F.col("level").isNotNull())
     )
-    measures = {"level_rank": comparable("level"), "revenue_rank": comparable("total_revenue")}
+    ranks = {"level_rank": mean_rank(comparable("level")), "revenue_rank": mean_rank(comparable("total_revenue"))}
     found = (
-        with_ranks(pairs, measures, ["indicator"], mean_rank)
+        with_ranks(pairs, ranks, ["indicator"])
         .groupBy("indicator")
         .agg(
             F.count("*").alias("taxis"),
             _correlation("level", "total_revenue").alias("pearson"),
-            _correlation(*measures).alias("spearman"),
+            _correlation(*ranks).alias("spearman"),
         )
     )
     indicators = literal_table(loads.sparkSession, zip(INDICATORS), "indicator string")
@@ -111,7 +109,7 @@ def overwork_revenue_correlation(loads: DataFrame, earnings: DataFrame) -> DataF
 
 def monthly_overworker_ranks(sessions: DataFrame, months: int = ROLLING_MONTHS) -> DataFrame:
     """The overworker ranking as it stood at the end of every month, and how often each taxi had been listed."""
-    in_periods = in_month_end_periods(materialize(sessions), SESSION_START, months)
+    in_periods = in_month_end_periods(materialize(sessions.drop("session_id")), SESSION_START, months)
     period = ["period_start_date", "period_end_date"]
     times_listed = F.row_number().over(Window.partitionBy("taxi_id").orderBy("period_end_date"))
     return rank_overworkers(workloads(in_periods, period), ["period_end_date"]).select(
@@ -125,7 +123,7 @@ def monthly_overworker_ranks(sessions: DataFrame, months: int = ROLLING_MONTHS)
 
 
 def session_threshold_sensitivity(
-    trips: DataFrame, gap_hours: Sequence[int] = (3, 4), long_shift_hours: Sequence[int] = (9, 12)
+    raw: DataFrame, gap_hours: Sequence[int] = (3, 4), long_shift_hours: Sequence[int] = (9, 12)
 ) -> DataFrame:
     """Sessions and overworkers under every pair of limits, and how much of the standard top 100 each pair keeps.
 
@@ -136,11 +134,12 @@ def session_threshold_sensitivity(
     setting = ["gap_hours", "long_shift_hours"]
 
     # The branches differ only after the trips are shuffled into slices, so Spark does that once for all.
-    cuts = [work_sessions(trips, replace(STANDARD_RULES, gap_hours=gap)).withColumn("gap_hours", F.lit(gap)) for gap in gaps]
+    trips = trip_sequence(raw)
+    cuts = [cut_sessions(trips, ShiftRules(gap_hours=gap)).withColumn("gap_hours", F.lit(gap)) for gap in gaps]
     sessions = (
-        materialize(reduce(DataFrame.unionByName, cuts))
+        materialize(reduce(DataFrame.unionByName, cuts).drop("session_id"))
         .withColumn("long_shift_hours", F.explode(F.lit(limits)))
-        .withColumn("is_long_shift", long_shift_flag(F.col("long_shift_hours")))
+        .withColumn("is_long_shift", F.expr("IF(session_duration_hours > long_shift_hours, 1, 0)"))
     )
     history = sessions.groupBy(*setting).agg(
         F.count("*").alias("sessions"),
@@ -164,7 +163,7 @@ def session_threshold_sensitivity(
             F.count_if(is_top & F.col("is_standard_top")).alias("shared_top_100"),
         )
     )
-    settings = literal_table(trips.sparkSession, product(gaps, limits), "gap_hours int, long_shift_hours int")
+    settings = literal_table(raw.sparkSession, product(gaps, limits), "gap_hours int, long_shift_hours int")
     counts = ("sessions", "long_shifts", "short_breaks", "overworkers", "top_100", "shared_top_100")
     return (
         settings.join(history, setting, "left")
@@ -193,9 +192,12 @@ def run_overworker_revenue_overlap(spark: SparkSession, data_dir: str) -> DataFr
 
 def run_overwork_revenue_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """`overwork_revenue_correlation` of a data folder's latest three months."""
-    daily = read_taxi_days(spark, data_dir)
-    earnings = period_earnings(daily, latest_period(daily, "trip_date"))
-    return overwork_revenue_correlation(read_workloads(spark, data_dir), earnings)
+    loads, earnings = together(
+        spark,
+        lambda: read_workloads(spark, data_dir),
+        lambda: materialize(latest_earnings(read_trips(spark, data_dir)).select("taxi_id", "total_revenue")),
+    )
+    return overwork_revenue_correlation(loads, earnings)
 
 
 def run_monthly_overworker_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,4 +207,4 @@ def run_monthly_overworker_ranks(spark: SparkSession, data_dir: str) -> DataFram
 
 def run_session_threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """`session_threshold_sensitivity` of a data folder, for gaps of 3 and 4 and long shifts of 9 and 12 hours."""
-    return session_threshold_sensitivity(read_staged(spark, data_dir, *SESSION_INPUTS))
+    return session_threshold_sensitivity(read_trips(spark, data_dir))

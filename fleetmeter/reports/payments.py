@@ -61,9 +61,9 @@ def tip_patterns(trips: DataFrame) -> DataFrame:
 
 def run_payment_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """`payment_type_mix` of a data folder."""
-    return payment_type_mix(read_staged(spark, data_dir, "payment_type", *REVENUE))
+    return payment_type_mix(read_staged(spark, data_dir))
 
 
 def run_tip_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """`tip_patterns` of a data folder."""
-    return tip_patterns(read_staged(spark, data_dir, "payment_type", PICKUP_AREA, "fare", "tips"))
+    return tip_patterns(read_staged(spark, data_dir, where=records_tips()))

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from fleetmeter.functions.clock import date_literal, date_of, hours_as_minutes
 from fleetmeter.functions.numbers import exact_sum, or_zero
-from fleetmeter.models.daily import read_taxi_days
-from fleetmeter.models.sessions import SESSION_START, read_work_sessions
+from fleetmeter.models.daily import TAXI_DAY, read_taxi_days
+from fleetmeter.models.sessions import SESSION_START, read_work_sessions, work_sessions
+from fleetmeter.models.staging import clean_trips
 from fleetmeter.operators.lineage import materialize
 from fleetmeter.operators.periods import Period, latest_date
+from fleetmeter.session import together
+from fleetmeter.sources.tables import read_trips
 
 WEEK_DAYS = 7
 
@@ -40,6 +43,7 @@ def rolling_week_hours(sessions: DataFrame) -> DataFrame:
 
 def work_streaks(daily: DataFrame) -> DataFrame:
     """Each taxi's runs of consecutive working days, the days off before each, and whether it is still going."""
+    daily = materialize(daily.select(*TAXI_DAY, "total_trips", "total_driver_earnings"))
     in_order = Window.partitionBy("taxi_id").orderBy("trip_date")
     begins_streak = ~F.col("days_off").eqNullSafe(0)
     return (
@@ -59,6 +63,7 @@ def work_streaks(daily: DataFrame) -> DataFrame:
 
 def period_sizes(rows: DataFrame, date_column: str, lengths: Sequence[int] = (1, 3, 6, 12)) -> DataFrame:
     """For each length in months, the latest period of a table with a taxi_id and how many rows and taxis it holds."""
+    rows = materialize(rows.select("taxi_id", date_column))
     end = latest_date(rows, date_column)
     periods = {months: Period.ending(end, months) for months in lengths}
     per_taxi = (
@@ -90,9 +95,12 @@ def run_work_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_rolling_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """`period_sizes` of a data folder's daily metrics and work sessions."""
-    days = period_sizes(read_taxi_days(spark, data_dir), "trip_date")
-    starts = materialize(read_work_sessions(spark, data_dir).select("taxi_id", SESSION_START))
-    sessions = period_sizes(starts, SESSION_START)
+    raw = read_trips(spark, data_dir)
+    days, sessions = together(
+        spark,
+        lambda: period_sizes(clean_trips(raw).select(*TAXI_DAY).distinct(), "trip_date"),
+        lambda: period_sizes(work_sessions(raw), SESSION_START),
+    )
     return days.select(F.lit("daily_metrics").alias("model"), "*").unionByName(
         sessions.withColumn("model", F.lit("work_sessions"))
     )

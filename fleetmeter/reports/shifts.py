@@ -1,26 +1,35 @@
 """Inside the work sessions: the trips they consist of, what each hour earns, and what rest rules would cost."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetmeter.functions.clock import SECONDS_PER_HOUR, hours_as_minutes, minutes, month_of, whole_minutes
-from fleetmeter.functions.numbers import exact_sum, or_zero, ratio, row_total
+from fleetmeter.functions.clock import SECONDS_PER_HOUR, hours_as_minutes, month_of, whole_minutes
+from fleetmeter.functions.numbers import exact_sum, or_zero, ratio
 from fleetmeter.models.overworkers import latest_workloads, rank_overworkers
-from fleetmeter.models.sessions import SESSION_INPUTS, SESSION_START, STANDARD_RULES, ShiftRules, summarize_sessions
-from fleetmeter.models.staging import EARNINGS, REVENUE, read_staged
+from fleetmeter.models.sessions import (
+    SESSION_START,
+    STANDARD_RULES,
+    ShiftRules,
+    cut_sessions,
+    describe_sessions,
+    trip_sequence,
+)
 from fleetmeter.operators.lineage import materialize
-from fleetmeter.operators.sessionize import with_sessions
 from fleetmeter.sources.schemas import END, START
+from fleetmeter.sources.tables import read_trips
 
 # The last shift hour, which also stands for all later ones.
 LAST_SHIFT_HOUR = 24
 
 
-def trip_breaks(trips: DataFrame, rules: ShiftRules = STANDARD_RULES) -> DataFrame:
-    """Every trip with its break since the taxi's previous trip, negative for overlaps, and its place in its session."""
-    timed = trips.select("unique_key", "taxi_id", START, END)
-    return with_sessions(timed, rules.gap_minutes, ["unique_key"]).select(
-        *timed.columns,
+def trip_breaks(raw: DataFrame, rules: ShiftRules = STANDARD_RULES) -> DataFrame:
+    """Every staged trip with its break since the taxi's previous one, negative for overlaps, and its session."""
+    trips = trip_sequence(raw, "unique_key").with_sessions(rules.gap_minutes)
+    return trips.select(
+        "unique_key",
+        "taxi_id",
+        START,
+        END,
         F.col("previous_end").alias("previous_trip_end_timestamp"),
         (whole_minutes("previous_end", START) / 60).alias("break_hours"),
         (F.col("trip_in_session") == 1).alias("is_new_session"),
@@ -29,42 +38,50 @@ def trip_breaks(trips: DataFrame, rules: ShiftRules = STANDARD_RULES) -> DataFra
     )
 
 
-def rest_rule_revenue_cost(trips: DataFrame, rules: ShiftRules = STANDARD_RULES) -> DataFrame:
+def rest_rule_revenue_cost(raw: DataFrame, rules: ShiftRules = STANDARD_RULES) -> DataFrame:
     """Per taxi, the revenue of the latest months that a shift cap and a minimum rest would have put at stake.
 
     The cap is the long-shift limit and the rest the short-break limit. Sessions are not cut anew under them.
     """
-    priced = trips.select("taxi_id", START, END, row_total(*REVENUE).alias("revenue"))
-    judged = with_sessions(priced, rules.gap_minutes, ["revenue"]).withColumns(
-        {
-            "is_over_cap": F.col(START) > F.col("session_start") + minutes(rules.long_shift_hours * 60),
-            "is_in_rest": F.col(START) < F.col("rest_start") + minutes(rules.short_break_hours * 60),
-        }
-    )
-    amounts = {"total_revenue": None, "over_cap_revenue": "is_over_cap", "rest_time_revenue": "is_in_rest"}
-    sessions = summarize_sessions(
-        judged,
-        rules,
-        F.count("*").alias("total_trips"),
-        *(exact_sum("revenue", where=condition).alias(name) for name, condition in amounts.items()),
+    amounts = {
+        "total_revenue": None,
+        "over_cap_revenue": f"{START} > session_start + INTERVAL {rules.long_shift_hours} HOURS",
+        "rest_time_revenue": f"{START} < rest_start + INTERVAL {rules.short_break_hours} HOURS",
+    }
+    totals = (
+        trip_sequence(raw, "revenue")
+        .with_sessions(rules.gap_minutes)
+        .groupBy("taxi_id", "session_id", "rest_start")
+        .agg(
+            F.min(START).alias(START),
+            F.max(END).alias(END),
+            F.count("*").alias("trips"),
+            *(exact_sum("revenue", where=condition).alias(name) for name, condition in amounts.items()),
+        )
     )
-    loads = materialize(latest_workloads(materialize(sessions), *(or_zero(exact_sum(name)).alias(name) for name in amounts)))
+    sessions = materialize(describe_sessions(totals, rules, list(amounts)))
+    loads = latest_workloads(sessions, *(or_zero(exact_sum(name)).alias(name) for name in amounts))
     ranks = rank_overworkers(loads).select("taxi_id", "overworker_rank")
     at_stake = ratio(F.col("over_cap_revenue") + F.col("rest_time_revenue"), "total_revenue")
     return loads.select("taxi_id", *amounts, at_stake.alias("share_at_stake")).join(ranks, "taxi_id", "left")
 
 
-def shift_hour_productivity(trips: DataFrame, rules: ShiftRules = STANDARD_RULES) -> DataFrame:
+def shift_hour_productivity(raw: DataFrame, rules: ShiftRules = STANDARD_RULES) -> DataFrame:
     """Trips and earnings in each successive hour of a session, per trip and per session that lasts so long."""
-    priced = trips.select("taxi_id", START, END, row_total(*EARNINGS).alias("earnings"))
     hour = F.least(F.floor(whole_minutes("session_start", START) / 60), F.lit(LAST_SHIFT_HOUR)).cast("int")
+    session = ["taxi_id", "session_id"]
+    # One pass gives both a row per hour with its totals and a row per session with the last hour it reaches.
     hours = (
-        with_sessions(priced, rules.gap_minutes, ["earnings"])
-        .groupBy("taxi_id", "session_id", hour.alias("hour"))
-        .agg(F.count("*").alias("trips"), exact_sum("earnings").alias("earnings"))
-        .withColumn("is_last", F.col("hour") == F.max("hour").over(Window.partitionBy("taxi_id", "session_id")))
+        trip_sequence(raw, "earnings")
+        .with_sessions(rules.gap_minutes)
+        .withColumns({"shift_hour": hour, "hour": hour})
+        .groupingSets([["shift_hour"], session], "shift_hour", *session)
+        .agg(F.max("hour").alias("hour"), F.count("*").alias("trips"), exact_sum("earnings").alias("earnings"))
         .groupBy("hour")
-        .agg(F.sum("trips").alias("trips"), exact_sum("earnings").alias("earnings"), F.count_if("is_last").alias("ended"))
+        .agg(
+            *(F.expr(f"max({name}) FILTER (WHERE session_id IS NULL) AS {name}") for name in ("trips", "earnings")),
+            F.count("session_id").alias("ended"),
+        )
     )
     # A session that ends in an hour has reached every hour up to it, also those in which nobody starts a trip.
     return (
@@ -84,20 +101,15 @@ def shift_hour_productivity(trips: DataFrame, rules: ShiftRules = STANDARD_RULES
     )
 
 
-def session_utilization(trips: DataFrame, rules: ShiftRules = STANDARD_RULES) -> DataFrame:
+def session_utilization(raw: DataFrame, rules: ShiftRules = STANDARD_RULES) -> DataFrame:
     """Per taxi and month, the share of session time spent with a passenger and the earnings per working hour.
 
     Only sessions of positive length count, each in the month of its start. Overlaps can lift the share above 1.
     """
-    priced = trips.select("taxi_id", START, END, "trip_seconds", row_total(*EARNINGS).alias("earnings"))
-    sessions = summarize_sessions(
-        with_sessions(priced, rules.gap_minutes, ["trip_seconds", "earnings"]),
-        rules,
-        F.sum("trip_seconds").alias("trip_seconds"),
-        exact_sum("earnings").alias("earnings"),
-    )
+    amounts = ("trip_seconds", "earnings")
     return (
-        sessions.where(F.col("session_duration_hours") > 0)
+        cut_sessions(trip_sequence(raw, *amounts), rules, amounts)
+        .where(F.col("session_duration_hours") > 0)
         .groupBy("taxi_id", month_of(SESSION_START).alias("month"))
         .agg(
             F.count("*").alias("sessions"),
@@ -116,19 +128,19 @@ def session_utilization(trips: DataFrame, rules: ShiftRules = STANDARD_RULES) ->
 
 def run_trip_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """`trip_breaks` of a data folder."""
-    return trip_breaks(read_staged(spark, data_dir, *SESSION_INPUTS))
+    return trip_breaks(read_trips(spark, data_dir))
 
 
 def run_rest_rule_revenue_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """`rest_rule_revenue_cost` of a data folder, for a cap of 12 and a rest of 8 hours."""
-    return rest_rule_revenue_cost(read_staged(spark, data_dir, *SESSION_INPUTS, *REVENUE))
+    return rest_rule_revenue_cost(read_trips(spark, data_dir))
 
 
 def run_shift_hour_productivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """`shift_hour_productivity` of a data folder."""
-    return shift_hour_productivity(read_staged(spark, data_dir, *SESSION_INPUTS, *EARNINGS))
+    return shift_hour_productivity(read_trips(spark, data_dir))
 
 
 def run_session_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """`session_utilization` of a data folder."""
-    return session_utilization(read_staged(spark, data_dir, *SESSION_INPUTS, "trip_seconds", *EARNINGS))
+    return session_utilization(read_trips(spark, data_dir))

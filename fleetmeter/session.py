@@ -18,6 +18,8 @@ SETTINGS = {
     # Lets Spark drop a checkpoint once no DataFrame refers to it, which long-running streams need.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
+    # A build runs several hundred generated classes; by default only 100 stay compiled between micro-batches.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression doubles the time to declare a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

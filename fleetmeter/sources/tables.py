@@ -20,6 +20,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw trips."""
+    return read_table(spark, data_dir, "taxi_trips")
+
+
 def check_files(spark: SparkSession, path: str, name: str) -> None:
     """Raise SchemaMismatch unless the Parquet data at `path` has the columns declared for the named table."""
     require_schema(name, spark.read.parquet(path).schema, TABLES[name])

@@ -1,12 +1,10 @@
 """The few file operations that Spark's readers and writers lack, on any file system Hadoop supports."""
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on shared storage. Nothing here deletes or overwrites."""
+    """A folder on shared storage. Nothing here deletes, moves or overwrites."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
@@ -14,44 +12,29 @@ class Folder:
         self._root = self._hadoop_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def _child(self, name: str):
-        return self._hadoop_path(self._root, name)
-
     def qualified_path(self) -> str:
         """The path made absolute, with its file system's scheme."""
         return self._files.makeQualified(self._root).toString()
 
+    def exists(self) -> bool:
+        """Whether the folder is there."""
+        return self._files.exists(self._root)
+
     def create(self) -> None:
         """Make the folder and its parents if they are missing."""
         self._files.mkdirs(self._root)
 
-    def names(self) -> list[str]:
-        """The names of the folder's entries in sorted order, hidden ones left out; none if it does not exist."""
-        if not self._files.exists(self._root):
+    def has(self, name: str) -> bool:
+        """Whether there is a file or folder at a path relative to this one."""
+        return self._files.exists(self._hadoop_path(self._root, name))
+
+    def mark(self, name: str) -> None:
+        """Leave an empty file at a relative path, unless there is one."""
+        self._files.createNewFile(self._hadoop_path(self._root, name))
+
+    def numbers(self, prefix: str) -> list[int]:
+        """The numbers n of the entries named <prefix>=<n>, in rising order; none if the folder does not exist."""
+        if not self.exists():
             return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._root))
-        return sorted(name for name in names if not name.startswith("."))
-
-    def read_text(self, name: str) -> str:
-        """The content of a small file."""
-        stream = self._files.open(self._child(name))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def write_text(self, name: str, text: str) -> None:
-        """Make a new small file, which readers see whole or not at all."""
-        draft = f".{name}.{uuid.uuid4().hex}"
-        stream = self._files.create(self._child(draft), False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        self.move(draft, self, name)
-
-    def move(self, name: str, target: "Folder", new_name: str) -> None:
-        """Rename an entry into `target`, where `new_name` must still be free."""
-        destination = target._child(new_name)
-        if self._files.exists(destination) or not self._files.rename(self._child(name), destination):
-            raise OSError(f"Could not move {self.path}/{name} to {target.path}/{new_name}")
+        names = (entry.getPath().getName().partition("=") for entry in self._files.listStatus(self._root))
+        return sorted(int(number) for name, _, number in names if name == prefix)

@@ -1,182 +1,113 @@
-"""Parquet tables that can be replaced, appended to and upserted while others read them.
+"""Parquet tables that can be replaced or upserted while others read them.
 
-Every write goes to a new folder, commit=<n>, and counts only once the small file _versions/<n>.json, which
-lists the table's current folders, is in place. A write that breaks off therefore changes nothing, and no
-file is ever overwritten or deleted. A table expects one writer at a time.
+Overwriting a folder in place would leave readers with half a table, during the write and after a crash. So
+every write goes to a new folder, version=<n>/change=<m>, and counts once Spark has put _SUCCESS in it. Change 0
+holds a version's full rows and later ones hold upserts. A table expects one writer at a time.
 """
 
-import json
-from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, field, replace
-from datetime import date
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from fleetmeter.functions.clock import is_one_of, month_of
 from fleetmeter.storage.folders import Folder
 
-# Upserts are kept as separate change sets up to this number; the next one absorbs them.
-MAX_CHANGE_SETS = 16
-
-_COMMIT = "commit"
-_MONTH = "stored_month"
-_IS_MARKER = "is_key_marker"
+# After this many upserts a table is written out as a new version, so that reading it stays cheap.
+MAX_UPSERTS = 16
 
 
 class MissingTable(LookupError):
     """A table was read before any write to it was complete."""
 
 
-@dataclass(frozen=True)
-class Version:
-    """What a table consists of: commits of plain rows, and change sets that override them by key."""
-
-    columns: str
-    additions: list[int] = field(default_factory=list)
-    change_sets: list[int] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
-    label: str | None = None
-
-
-def _columns_ddl(rows: DataFrame) -> str:
-    return ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)
-
-
-class StoredTable:
-    """A table at `path`. With `dated_by` it is partitioned by that column's month, for `read_dates`."""
+class Table:
+    """The table at `path`, whether or not it has been written."""
 
-    def __init__(self, spark: SparkSession, path: str, dated_by: str | None = None):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.dated_by = dated_by
         self._folder = Folder(spark, path)
-        self._versions = Folder(spark, f"{self._folder.path}/_versions")
-
-    def version(self) -> Version | None:
-        """The latest complete version, if there is one."""
-        names = self._versions.names()
-        return Version(**json.loads(self._versions.read_text(names[-1]))) if names else None
+        self._last_written: dict[str, StructType] = {}
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return self.version() is not None
+        return self._latest_version() is not None
 
     def read(self) -> DataFrame:
         """The current rows. The result keeps showing them whatever is written later."""
-        return self._read(self._current()).drop(_MONTH)
-
-    def read_dates(self, dates: Collection[date]) -> DataFrame:
-        """The current rows on the given dates; other months' files are not opened."""
-        months = {day.replace(day=1) for day in dates}
-        rows = self._read(self._current())
-        return rows.where(is_one_of(_MONTH, months) & is_one_of(self.dated_by, dates)).drop(_MONTH)
+        version, paths = self._current()
+        schema = self._last_written.get(paths[-1]) or self.spark.read.parquet(paths[-1]).schema
+        reader = self.spark.read.schema(schema)
+        if len(paths) == 1:
+            return reader.parquet(*paths)
+        rows = reader.option("basePath", self._version_folder(version).path).parquet(*paths)
+        replaced = rows.where("change > 0 AND replaces IS NOT NULL").selectExpr("replaces AS old", "change AS until")
+        same_key = " AND ".join(f"{name} = old.{name}" for name in schema["replaces"].dataType.names)
+        return (
+            rows.where("is_deletion IS NOT TRUE")
+            .join(replaced, F.expr(f"{same_key} AND change < until"), "left_anti")
+            .drop("replaces", "is_deletion", "change")
+        )
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, max_file_rows: int | None = None) -> DataFrame:
         """Make `rows` the table's whole content, and return them as stored."""
-        commit = self.write_files(rows)
-        version = Version(_columns_ddl(rows), [commit], label=label)
-        self._publish(commit, version)
-        return self._read(version).drop(_MONTH)
-
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add `rows`, creating the table if need be, and return just those rows as stored."""
-        version = self.version() or Version(_columns_ddl(rows))
-        commit = self.write_files(rows)
-        self._publish(commit, replace(version, additions=[*version.additions, commit]))
-        return self._read(Version(version.columns, [commit])).drop(_MONTH)
+        self._write(rows, max(self._folder.numbers("version"), default=0) + 1, 0, max_file_rows)
+        return self.read()
 
-    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Upsert and delete in one step: the stored rows that match `keys` give way to `rows`.
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Let `rows` take the place of the stored rows with their key, and keep all others.
 
-        Only the change is written, not the table. The columns of `keys` must hold no null and be the same
-        in every call, and each of `rows` must belong to one of the keys. Repeating a call changes nothing.
+        Only the change is written, not the table, and repeating it changes nothing. The key columns must
+        hold no null and be the same in every call.
         """
-        version = self.version()
-        if version is None:
-            self.replace(rows)
-            return
-        if version.key not in ([], keys.columns):
-            raise ValueError(f"{self._folder.path} is keyed by {version.key}, not {keys.columns}")
-        if len(version.change_sets) >= MAX_CHANGE_SETS:
-            keys, rows, version = self._absorb_change_sets(version, keys, rows)
-        change_set = rows.withColumn(_IS_MARKER, F.lit(False)).unionByName(
-            keys.withColumn(_IS_MARKER, F.lit(True)), allowMissingColumns=True
-        )
-        commit = self.write_files(change_set)
-        self._publish(commit, replace(version, change_sets=[*version.change_sets, commit], key=keys.columns))
+        self._change(rows, rows.withColumns({"replaces": F.struct(*key), "is_deletion": F.lit(False)}))
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Like `upsert` by the columns of `keys`, but those of the keys that have no row left are deleted."""
+        deletions = keys.select(F.struct("*").alias("replaces"), F.lit(True).alias("is_deletion"))
+        self._change(rows, rows.unionByName(deletions, allowMissingColumns=True))
 
     def compact(self) -> str:
         """Gather the table in one folder of plain Parquet, unless it already is, and return that folder."""
-        version = self._current()
-        if version.change_sets or len(version.additions) > 1:
-            self.replace(self.read(), version.label)
-            version = self._current()
-        return self._commit_path(version.additions[0])
+        if len(self._current()[1]) > 1:
+            self.replace(self.read())
+        return self._current()[1][0]
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced versions and broken writes, for a retention job to remove once readers are done."""
-        version = self.version() or Version("")
-        used = {*version.additions, *version.change_sets}
-        return [self._commit_path(commit) for commit in self._commits() if commit not in used]
-
-    def write_files(self, rows: DataFrame) -> int:
-        """The first half of every write: put `rows` in a new folder, as yet unseen, and return its number."""
-        commit = max(self._commits(), default=0) + 1
-        writer = rows.write
-        if self.dated_by:
-            # Rebalancing splits large months over many tasks; sorting lets readers skip row groups by date.
-            by_month = rows.withColumn(_MONTH, month_of(self.dated_by)).hint("rebalance", _MONTH)
-            writer = by_month.sortWithinPartitions(_MONTH, self.dated_by).write.partitionBy(_MONTH)
-        writer.parquet(self._commit_path(commit))
-        return commit
-
-    def _commits(self) -> list[int]:
-        prefix = f"{_COMMIT}="
-        return sorted(int(name.removeprefix(prefix)) for name in self._folder.names() if name.startswith(prefix))
-
-    def _commit_path(self, commit: int) -> str:
-        return f"{self._folder.path}/{_COMMIT}={commit}"
-
-    def _current(self) -> Version:
-        version = self.version()
+        """The folders of earlier versions, for a retention job to remove once their readers are done."""
+        latest = self._latest_version() or 0
+        return [self._version_folder(version).path for version in self._folder.numbers("version") if version < latest]
+
+    def _version_folder(self, version: int) -> Folder:
+        return Folder(self.spark, f"{self._folder.path}/version={version}")
+
+    def _latest_version(self) -> int | None:
+        versions = reversed(self._folder.numbers("version"))
+        return next((number for number in versions if self._folder.has(f"version={number}/change=0/_SUCCESS")), None)
+
+    def _current(self) -> tuple[int, list[str]]:
+        """The latest complete version and the paths of its complete changes."""
+        version = self._latest_version()
         if version is None:
             raise MissingTable(f"No table has been built at {self._folder.path}")
-        return version
-
-    def _publish(self, commit: int, version: Version) -> None:
-        self._versions.write_text(f"{commit:012d}.json", json.dumps(asdict(version)))
-
-    def _scan(self, version: Version, commits: Sequence[int]) -> DataFrame:
-        month = f", {_MONTH} date" if self.dated_by else ""
-        reader = self.spark.read.schema(f"{version.columns}, {_IS_MARKER} boolean, {_COMMIT} bigint{month}")
-        return reader.option("basePath", self._folder.path).parquet(*map(self._commit_path, commits))
-
-    def _replaced_keys(self, version: Version) -> DataFrame:
-        markers = self._scan(version, version.change_sets).where(_IS_MARKER)
-        return markers.select(*version.key, _COMMIT)
-
-    def _read(self, version: Version) -> DataFrame:
-        rows = self._scan(version, [*version.additions, *version.change_sets])
-        if version.change_sets:
-            same_key = " AND ".join(f"stored.{name} = replaced.{name}" for name in version.key)
-            rows = (
-                rows.where(f"{_IS_MARKER} IS NOT TRUE")
-                .alias("stored")
-                .join(
-                    self._replaced_keys(version).alias("replaced"),
-                    F.expr(f"{same_key} AND stored.{_COMMIT} < replaced.{_COMMIT}"),
-                    "left_anti",
-                )
-            )
-        return rows.drop(_IS_MARKER, _COMMIT)
-
-    def _absorb_change_sets(
-        self, version: Version, keys: DataFrame, rows: DataFrame
-    ) -> tuple[DataFrame, DataFrame, Version]:
-        """Widen a change so that it stands for everything written since the first change set."""
-        first = version.change_sets[0]
-        recent = replace(version, additions=[commit for commit in version.additions if commit > first])
-        surviving = self._read(recent).drop(_MONTH).join(keys, keys.columns, "left_anti")
-        all_keys = self._replaced_keys(version).drop(_COMMIT).unionByName(keys).distinct()
-        base = replace(version, additions=[commit for commit in version.additions if commit < first], change_sets=[])
-        return all_keys, rows.unionByName(surviving), base
+        folder = self._version_folder(version)
+        changes = (f"change={number}" for number in folder.numbers("change"))
+        return version, [f"{folder.path}/{change}" for change in changes if folder.has(f"{change}/_SUCCESS")]
+
+    def _change(self, rows: DataFrame, change: DataFrame) -> None:
+        version = self._latest_version()
+        if version is None:
+            self.replace(rows)
+            return
+        number = self._version_folder(version).numbers("change")[-1] + 1
+        self._write(change, version, number)
+        if number >= MAX_UPSERTS:
+            self.compact()
+
+    def _write(self, rows: DataFrame, version: int, change: int, max_file_rows: int | None = None) -> None:
+        path = f"{self._folder.path}/version={version}/change={change}"
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        if max_file_rows:
+            writer = writer.option("maxRecordsPerFile", max_file_rows)
+        writer.parquet(path)
+        self._last_written = {path: rows.schema}

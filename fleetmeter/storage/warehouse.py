@@ -1,4 +1,4 @@
-"""A target folder of stored tables, with one catalog namespace per layer for SQL users."""
+"""A target folder of tables, with one catalog namespace per layer for SQL users."""
 
 import re
 import uuid
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetmeter.functions.text import string_literal_sql
 from fleetmeter.operators.lineage import new_work_folder
 from fleetmeter.storage.folders import Folder
-from fleetmeter.storage.tables import StoredTable
+from fleetmeter.storage.tables import Table
 
 
 class Warehouse:
@@ -24,6 +24,7 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, root).qualified_path()
         self.prefix = prefix
+        self._tables: dict[str, Table] = {}
 
     @classmethod
     def empty(cls, spark: SparkSession) -> "Warehouse":
@@ -34,20 +35,27 @@ class Warehouse:
         """The catalog name of a table or view."""
         return f"{self.prefix}{layer}.{name}"
 
-    def table(self, layer: str, name: str, dated_by: str | None = None) -> StoredTable:
+    def path(self, layer: str, name: str) -> str:
+        """The folder of a table."""
+        return f"{self.root}/{layer}/{name}"
+
+    def table(self, layer: str, name: str) -> Table:
         """A table of the warehouse, whether or not it has been written."""
-        return StoredTable(self.spark, f"{self.root}/{layer}/{name}", dated_by)
+        path = self.path(layer, name)
+        if path not in self._tables:
+            self._tables[path] = Table(self.spark, path)
+        return self._tables[path]
 
-    def replace_table(self, layer: str, name: str, rows: DataFrame, label: str | None = None) -> DataFrame:
+    def replace_table(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
         """Store `rows` in place of a table and return them as stored. The old rows stay readable until then."""
-        stored = self.table(layer, name).replace(rows, label)
+        stored = self.table(layer, name).replace(rows)
         self.publish_table(layer, name)
         return stored
 
     def publish_table(self, layer: str, name: str) -> None:
         """Point the catalog at a table's current rows, compacting it first if it has been upserted."""
         table = self.table(layer, name)
-        self.attach_files(layer, name, table.compact(), table.version().columns)
+        self.attach_files(layer, name, table.compact(), table.read().schema.toDDL())
 
     def attach_files(self, layer: str, name: str, path: str, columns: str) -> None:
         """Give Parquet data a catalog name, or move an existing name over to it in one step."""

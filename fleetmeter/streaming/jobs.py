@@ -1,28 +1,45 @@
 """What all streaming jobs share: how they are started, resumed, and fed from a stored table.
 
-A copy or a late trip may arrive any time later and must still be handled, so no watermark could ever clear
-a state store. The jobs therefore keep none. Each micro-batch is added to a table partitioned by month, and
-the groups it touches are computed again from that table. Redoing a batch after a crash gives the same rows.
+A copy or a late trip may arrive any time later and must still be handled, so the jobs set no watermark. What
+they have to remember is kept small, about forty bytes for a trip's fingerprint, and on disk in RocksDB rather
+than on the heap. Every sink can take a micro-batch twice, so redoing one after a crash changes nothing.
 """
 
-import uuid
+import math
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetmeter.sources.schemas import TABLES
-from fleetmeter.sources.tables import read_table
-from fleetmeter.storage.folders import Folder
-from fleetmeter.storage.tables import StoredTable
+from fleetmeter.sources.tables import read_table, table_path
 from fleetmeter.storage.warehouse import Warehouse
 
 LIVE = "live"
+REPLAY_BATCHES = 3
+
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_starting = Lock()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Make queries started within use RocksDB. Spark takes that choice only from the session, as they start."""
+    with _starting:
+        before = spark.conf.get(_STATE_STORE_SETTING)
+        spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+        try:
+            yield
+        finally:
+            spark.conf.set(_STATE_STORE_SETTING, before)
 
 
 class StreamJob(ABC):
-    """Keeps the table live.<name> current from Parquet files that arrive with the schema of table `source`."""
+    """Keeps the table live/<name> current from Parquet files that arrive with the schema of table `source`."""
 
     name: str
     source: str
@@ -30,52 +47,52 @@ class StreamJob(ABC):
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
         self.spark = warehouse.spark
-        self.output = warehouse.table(LIVE, self.name)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The row-by-row work, declared on the stream itself so that filters and pruning reach the files."""
-        return stream
+        self._output = warehouse.table(LIVE, self.name)
 
     @abstractmethod
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the output up to date with one prepared micro-batch."""
+    def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
+        """The job's queries over the arriving rows, each up to its sink."""
 
-    def start(self, inbox: str, every: str | None = None, max_files: int | None = None) -> StreamingQuery:
-        """Start, or resume where the last run stopped, on the files that arrive below the folder `inbox`.
+    def result(self) -> DataFrame:
+        """The output after the latest complete micro-batch."""
+        return self._output.read()
+
+    def start(self, inbox: str, every: str | None = None, max_files: int | None = None) -> list[StreamingQuery]:
+        """Start, or resume where the last run in this warehouse stopped, on the files in the folder `inbox`.
 
         With `every`, such as "1 minute", the job keeps running; otherwise it ends once it has caught up.
         `max_files` limits the size of a micro-batch, not what is processed.
         """
-        Folder(self.spark, inbox).create()
         reader = self.spark.readStream.schema(TABLES[self.source]).option("recursiveFileLookup", True)
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
-        writer = self.prepare(reader.parquet(str(inbox))).writeStream.foreachBatch(self.apply)
-        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", f"{self.warehouse.root}/_streams/{self.name}").start()
-
-    def replay(self, rows: DataFrame, deliveries: int = 3) -> DataFrame:
-        """Feed stored rows through the job and return its output, to backfill it or to rehearse it on real data.
-
-        Rows are dealt out at random, so each delivery is late for the others, and the job is stopped and
-        resumed between deliveries.
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        checkpoints = self.warehouse.path("_streams", self.name)
+        with _state_on_disk(self.spark):
+            return [
+                writer.trigger(**trigger).option("checkpointLocation", f"{checkpoints}/{number}").start()
+                for number, writer in enumerate(self.writers(reader.parquet(str(inbox))))
+            ]
+
+    def catch_up(self, inbox: str, max_files: int | None = None) -> DataFrame:
+        """Process the files that have arrived since the last run, stop, and return the output."""
+        for query in self.start(inbox, max_files=max_files):
+            query.awaitTermination()
+        return self.result()
+
+    def replay(self, data_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+        """Backfill the job from a data folder's whole source table in several micro-batches; can be resumed.
+
+        The table is streamed where it lies, unless it has too few files for that and must be cut up first.
         """
-        waiting = Folder(self.spark, f"{self.warehouse.root}/_replays/{uuid.uuid4().hex}")
-        inbox = Folder(self.spark, f"{self.warehouse.root}/_replays/{self.name}")
-        inbox.create()
-        rows.withColumn("delivery", F.floor(F.rand(0) * deliveries)).write.partitionBy("delivery").parquet(waiting.path)
-        for delivery in waiting.names():
-            if delivery.startswith("delivery="):
-                waiting.move(delivery, inbox, uuid.uuid4().hex)
-                self.start(inbox.path).awaitTermination()
-        if not self.output.exists():
-            # Without rows there is no file and so no micro-batch, but readers still need the empty table.
-            self.apply(self.prepare(rows), 0)
-        return self.output.read()
-
-    def replay_data_folder(self, data_dir: str) -> DataFrame:
-        """`replay` the job's source table of a data folder."""
-        return self.replay(read_table(self.spark, data_dir, self.source))
-
-    def _side_table(self, purpose: str, dated_by: str | None = None) -> StoredTable:
-        return self.warehouse.table(LIVE, f"{self.name}_{purpose}", dated_by)
+        inbox, rows = table_path(data_dir, self.source), read_table(self.spark, data_dir, self.source)
+        if len(rows.inputFiles()) < batches:
+            pieces = self.warehouse.table("sources", f"{self.source}_in_pieces")
+            if not pieces.exists():
+                pieces.replace(rows, max_file_rows=math.ceil(rows.count() / batches))
+            inbox, rows = pieces.compact(), pieces.read()
+        return self.catch_up(inbox, math.ceil(len(rows.inputFiles()) / batches))
+
+    def _upserting(self, aggregate: DataFrame, *key: str) -> DataStreamWriter:
+        """The writer that upserts the groups of a streaming aggregate into the output whenever they change."""
+        return aggregate.writeStream.outputMode("update").foreachBatch(lambda rows, _: self._output.upsert(rows, key))

@@ -65,5 +65,5 @@ def holiday_impact_uncertainty(
 
 
 def run_holiday_impact_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`holiday_impact_uncertainty` of a data folder."""
+    """Put a standard error on each holiday's change in trips, to tell real effects from chance."""
     return holiday_impact_uncertainty(read_taxi_days(spark, data_dir), read_table(spark, data_dir, "holidays"))

@@ -39,17 +39,16 @@ def approx_active_taxis(trips: DataFrame) -> DataFrame:
         "taxis_3m": F.add_months("trip_date", -ROLLING_MONTHS),
     }
     last_use = F.least(F.date_add("active_on", 31 * ROLLING_MONTHS), date_literal(latest_date(days, "trip_date")))
+    unions = {
+        name: F.hll_union_agg(F.when(F.col("active_on") >= start, F.col("taxis")), allowDifferentLgConfigK=True)
+        for name, start in windows.items()
+    }
     estimates = (
         days.withColumnRenamed("trip_date", "active_on")
         .repartition(days.sparkSession.sparkContext.defaultParallelism, month_of("active_on"))
         .withColumn("trip_date", F.explode(F.sequence("active_on", last_use)))
         .groupBy("trip_date")
-        .agg(
-            *(
-                F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("active_on") >= start, F.col("taxis")), True)).alias(name)
-                for name, start in windows.items()
-            )
-        )
+        .agg(*(F.hll_sketch_estimate(union).alias(name) for name, union in unions.items()))
     )
     return every_date(days, "trip_date").join(estimates, "trip_date", "left").fillna(0)
 
@@ -110,14 +109,18 @@ def approx_busiest_routes(trips: DataFrame) -> DataFrame:
     """
     tracts = [PICKUP_TRACT, DROPOFF_TRACT]
     most_reported = int(1 / BUSY_ROUTE_SHARE) * 2
+    merger = F.pmod(F.spark_partition_id(), _PARTIAL_SKETCHES).alias("merger")
+    estimates = f"inline(approx_top_k_estimate(sketch, {most_reported})) AS (route, estimated_trips)"
     return (
-        trips.dropna(subset=tracts)
-        .select(F.concat_ws(" ", *tracts).alias("route"), F.pmod(F.spark_partition_id(), _PARTIAL_SKETCHES).alias("merger"))
+        trips.where(has_both_tracts())
+        .select(F.concat_ws(" ", *tracts).alias("route"), merger)
         .groupBy("merger")
-        .agg(F.expr(f"approx_top_k_accumulate(route, {TRACKED_ROUTES})").alias("sketch"), F.count("*").alias("trips"))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {TRACKED_ROUTES})").alias("sketch"), F.sum("trips").alias("total_trips"))
+        .agg(F.expr(f"approx_top_k_accumulate(route, {TRACKED_ROUTES}) AS sketch"), F.count("*").alias("trips"))
+        # Without a key, a task with no input would have to emit an empty sketch, which Spark cannot serialize.
+        .groupBy(F.lit("all routes"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {TRACKED_ROUTES}) AS sketch"), F.sum("trips").alias("total_trips"))
         .where(F.col("total_trips") > 0)
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_reported})) AS (route, estimated_trips)", "total_trips")
+        .selectExpr(estimates, "total_trips")
         .where(F.col("estimated_trips") >= BUSY_ROUTE_SHARE * F.col("total_trips"))
         .select(
             *(F.split("route", " ")[index].cast("long").alias(name) for index, name in enumerate(tracts)),
@@ -128,20 +131,20 @@ def approx_busiest_routes(trips: DataFrame) -> DataFrame:
 
 
 def run_approx_active_taxis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`approx_active_taxis` of a data folder. Copies cannot change a sketch, so they are not even removed."""
+    """Estimate the size of the active fleet over each day's trailing week, four weeks and three months."""
     return approx_active_taxis(clean_trips(read_trips(spark, data_dir)))
 
 
 def run_approx_trip_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`approx_trip_quantiles` of a data folder."""
+    """Estimate each month's typical and extreme trip time, distance, fare and tip."""
     return approx_trip_quantiles(read_staged(spark, data_dir))
 
 
 def run_approx_overworker_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`approx_overworker_scores` of a data folder's latest three months."""
+    """Score the overworkers without ranking the fleet, for quick refreshes of very large ones."""
     return approx_overworker_scores(read_workloads(spark, data_dir))
 
 
 def run_approx_busiest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`approx_busiest_routes` of a data folder."""
+    """Find the busiest routes between census tracts without counting every route."""
     return approx_busiest_routes(read_staged(spark, data_dir, where=has_both_tracts()))

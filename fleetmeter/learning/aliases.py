@@ -49,5 +49,5 @@ def company_alias_groups(trips: DataFrame) -> DataFrame:
 
 
 def run_company_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`company_alias_groups` of a data folder."""
+    """Group the company names that differ only by spaces or typos under their most used spelling."""
     return company_alias_groups(read_staged(spark, data_dir))

@@ -75,5 +75,5 @@ def holiday_effect_model(days: DataFrame, penalty: float = HOLIDAY_PENALTY) -> D
 
 
 def run_holiday_effect_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`holiday_effect_model` of a data folder."""
+    """Fit what each named holiday does to trips once weekday and month are accounted for."""
     return holiday_effect_model(read_fleet_days(spark, data_dir))

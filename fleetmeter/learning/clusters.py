@@ -108,5 +108,5 @@ def work_pattern_clusters(loads: DataFrame, count: int = PATTERNS, seed: int = 1
 
 
 def run_work_pattern_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`work_pattern_clusters` of a data folder's latest three months."""
+    """Sort the taxis into four working patterns, so that welfare measures can be aimed."""
     return work_pattern_clusters(read_workloads(spark, data_dir))

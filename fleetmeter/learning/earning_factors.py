@@ -24,7 +24,9 @@ MAX_AREAS = 20_000
 _TOLERANCE = 1e-11
 
 
-def _conjugate_gradients(multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
+def _conjugate_gradients(
+    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray
+) -> np.ndarray:
     """Solve multiply(x) = target for a positive definite system, preconditioned with `diagonal`."""
     solution, residual = np.zeros_like(target), target
     direction = residual / diagonal
@@ -88,11 +90,12 @@ def taxi_earning_factors(trips: DataFrame, penalty: float = PENALTY) -> DataFram
         return sums
 
     slot_weights = per_slot(F.lit(0), "trips") + penalty
-    slot_effects = _conjugate_gradients(
-        lambda effects: slot_weights * effects - per_slot(_summed_over_trips(effects) / taxi_weight, "trips * taxi_value"),
-        per_slot(F.col("excess") / taxi_weight, "excess - trips * taxi_value"),
-        slot_weights,
-    )
+
+    def normal_equations(effects: np.ndarray) -> np.ndarray:
+        return slot_weights * effects - per_slot(_summed_over_trips(effects) / taxi_weight, "trips * taxi_value")
+
+    target = per_slot(F.col("excess") / taxi_weight, "excess - trips * taxi_value")
+    slot_effects = _conjugate_gradients(normal_equations, target, slot_weights)
     return taxis.withColumn("from_slots", _summed_over_trips(slot_effects)).select(
         "taxi_id",
         "trips",
@@ -102,5 +105,5 @@ def taxi_earning_factors(trips: DataFrame, penalty: float = PENALTY) -> DataFram
 
 
 def run_taxi_earning_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`taxi_earning_factors` of a data folder."""
+    """Tell a taxi's own earning power from the luck of where and when it picks up."""
     return taxi_earning_factors(read_staged(spark, data_dir))

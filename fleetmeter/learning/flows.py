@@ -65,5 +65,5 @@ def area_flow_rank(trips: DataFrame) -> DataFrame:
 
 
 def run_area_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`area_flow_rank` of a data folder."""
+    """Score census tracts by how often chains of trips bring a taxi there, as a guide to positioning."""
     return area_flow_rank(read_staged(spark, data_dir, where=has_both_tracts()))

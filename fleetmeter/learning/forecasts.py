@@ -44,6 +44,7 @@ def forecast_series(days: DataFrame, holidays: DataFrame, horizon: int) -> DataF
     recent level plus a damped trend, times the date's weekday and holiday factors. A holiday never seen
     before gets the factor of holidays in general.
     """
+    days = materialize(days)
     names = [name for name in days.columns if name != "trip_date"]
     first_date = F.date_sub(date_literal(latest_date(days, "trip_date")), horizon - 1)
     series = materialize(
@@ -78,7 +79,7 @@ def forecast_series(days: DataFrame, holidays: DataFrame, horizon: int) -> DataF
 
 def forecast_daily_demand(days: DataFrame, holidays: DataFrame, horizon: int = DAILY_HORIZON) -> DataFrame:
     """The fleet's trips and active taxis on its latest `horizon` dates, actual and as forecast before the first."""
-    counts = materialize(days.selectExpr("trip_date", "total_trips AS trips", "active_taxi_count AS taxis"))
+    counts = days.selectExpr("trip_date", "total_trips AS trips", "active_taxi_count AS taxis")
     return (
         forecast_series(counts, holidays, horizon)
         .groupBy("trip_date")
@@ -110,8 +111,9 @@ def _shares_of_day(past: DataFrame, areas: DataFrame) -> DataFrame:
     def total_by(*columns: str) -> Column:
         return F.sum("trips").over(Window.partitionBy(*columns))
 
+    area_share = ratio(total_by("community_area"), grid.agg(F.sum("trips")).scalar())
     # The added trip keeps a pattern defined for a kind of day that the past does not hold.
-    expected = (total_by("is_weekend", "start_hour") + 1) * ratio(total_by("community_area"), grid.agg(F.sum("trips")).scalar())
+    expected = (total_by("is_weekend", "start_hour") + 1) * area_share
     blended = F.col("expected") * (F.col("trips") + PATTERN_PRIOR_TRIPS) / (F.col("expected") + PATTERN_PRIOR_TRIPS)
     return (
         grid.withColumn("expected", expected)
@@ -129,8 +131,14 @@ def forecast_area_demand(
         .agg(F.count("*").alias("trips"))
         .join(areas.select("community_area", F.lit(True).alias("is_listed")), "community_area", "left")
     )
-    city = hours.groupBy("trip_date").agg(F.sum(F.when(F.col("is_listed"), F.col("trips"))).alias("trips"))
-    days = materialize(forecast_series(city, holidays, horizon).withColumn("is_weekend", is_weekend("trip_date")))
+    # The first date to forecast is added in case the trips begin even later.
+    first_date = hours.agg(F.date_sub(F.max("trip_date"), horizon - 1).alias("trip_date")).dropna()
+    city = (
+        hours.unionByName(first_date, allowMissingColumns=True)
+        .groupBy("trip_date")
+        .agg(F.sum(F.when(F.col("is_listed"), F.col("trips"))).alias("trips"))
+    )
+    days = materialize(forecast_series(city, holidays, horizon)).withColumn("is_weekend", is_weekend("trip_date"))
     past = hours.join(days, "trip_date", "left_anti")
     return (
         _shares_of_day(past, areas)
@@ -146,11 +154,11 @@ def forecast_area_demand(
 
 
 def run_forecast_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`forecast_daily_demand` of a data folder's latest four weeks."""
+    """Forecast the latest four weeks of trips and taxis from the time before, beside what happened."""
     return forecast_daily_demand(read_fleet_days(spark, data_dir), read_table(spark, data_dir, "holidays"))
 
 
 def run_forecast_area_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`forecast_area_demand` of a data folder's latest week."""
+    """Forecast the latest week of hourly pickups per area from the time before, beside what happened."""
     holidays, areas = (read_table(spark, data_dir, name) for name in ("holidays", "community_areas"))
     return forecast_area_demand(read_staged(spark, data_dir), holidays, areas)

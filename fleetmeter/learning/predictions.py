@@ -5,8 +5,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetmeter.functions.clock import date_literal, date_of
-from fleetmeter.functions.numbers import or_zero, ratio
+from fleetmeter.functions.clock import HOURS_PER_DAY, date_literal, date_of
+from fleetmeter.functions.numbers import exact_sum, or_zero, ratio, relative_change
 from fleetmeter.models.sessions import SESSION_START, read_work_sessions
 from fleetmeter.models.staging import clean_trips, records_tips, stage_trips
 from fleetmeter.operators.lineage import materialize
@@ -16,10 +16,14 @@ from fleetmeter.sources.schemas import START
 from fleetmeter.sources.tables import read_trips
 
 HELD_OUT_DAYS = 28
-# The trips a fare band needs before its own tip rate weighs as much as the overall one.
+# The trips that a fare band, or a taxi, needs before its own record weighs as much as the overall one.
 BAND_PRIOR_TRIPS = 200
+TAXI_PRIOR_TRIPS = 20
 # How far back a taxi's sessions are summarized, in days: its current run, and its habit.
 HISTORY_DAYS = (7, 365)
+# A session counts with at most this length there, so that one wrong clock does not make a habit.
+LONGEST_TELLING_HOURS = 16
+BREAK_STEP_HOURS = (6, 8, 12, 16, 24)
 
 
 def _is_held_out(rows: DataFrame, column: str, days: int) -> Column:
@@ -58,32 +62,54 @@ def predict_tips(raw: DataFrame, held_out_days: int = HELD_OUT_DAYS) -> DataFram
     )
 
 
+def taxi_tip_performance(predictions: DataFrame) -> DataFrame:
+    """Per taxi among the rows of `predict_tips`, the tips it got against those to expect on the same trips.
+
+    Expectations are scaled so that they add up to the fleet's tips. tip_index is 1 for a typical taxi; it is
+    pulled toward 1 the fewer trips back it.
+    """
+    taxis = materialize(
+        predictions.groupBy("taxi_id").agg(
+            F.count("*").alias("trips"), exact_sum("tips").alias("tips"), F.sum("predicted_tips").alias("expected_tips")
+        )
+    )
+    scale = taxis.agg(ratio(F.sum("tips"), F.sum("expected_tips"))).scalar()
+    trust = ratio("trips", F.col("trips") + TAXI_PRIOR_TRIPS)
+    return taxis.withColumn("expected_tips", F.col("expected_tips") * scale).withColumn(
+        "tip_index", 1 + trust * relative_change("tips", "expected_tips")
+    )
+
+
+def _history_features(days_back: int) -> list[Column]:
+    """Over a taxi's earlier days: the log odds of a long shift, the hours per session, and whether there are none."""
+    earlier = Window.partitionBy("taxi_id").orderBy("day").rangeBetween(-days_back, -1)
+    count, long_shifts, hours = (or_zero(F.sum(name).over(earlier)) for name in ("sessions", "long_shifts", "hours"))
+    return [F.log((long_shifts + 0.5) / (count - long_shifts + 0.5)), or_zero(ratio(hours, count)), count == 0]
+
+
+def _as_numbers(features: list[Column]) -> Column:
+    return F.array(*(feature.cast("double") for feature in features))
+
+
 def _with_shift_features(sessions: DataFrame) -> DataFrame:
     """Add the vector `features` of what is known when a session starts: its hour, its break and earlier days.
 
     The history is summed per taxi-day first, so a taxi's window is only as long as the calendar.
     """
-    hours = F.least(F.greatest("session_duration_hours", F.lit(0)), F.lit(16))
+    hours = F.least(F.greatest("session_duration_hours", F.lit(0)), F.lit(LONGEST_TELLING_HOURS))
     dated = sessions.withColumn("day", F.unix_date(date_of(SESSION_START)))
-    days = dated.groupBy("taxi_id", "day").agg(
-        F.count("*").alias("sessions"), F.sum("is_long_shift").alias("long_shifts"), F.sum(hours).alias("hours")
+    history = _as_numbers([feature for days_back in HISTORY_DAYS for feature in _history_features(days_back)])
+    days = (
+        dated.groupBy("taxi_id", "day")
+        .agg(F.count("*").alias("sessions"), F.sum("is_long_shift").alias("long_shifts"), F.sum(hours).alias("hours"))
+        .select("taxi_id", "day", history.alias("history"))
     )
-    history = []
-    for length in HISTORY_DAYS:
-        earlier = Window.partitionBy("taxi_id").orderBy("day").rangeBetween(-length, -1)
-        count, long_shifts, worked = (or_zero(F.sum(name).over(earlier)) for name in ("sessions", "long_shifts", "hours"))
-        history += [F.log((long_shifts + 0.5) / (count - long_shifts + 0.5)), or_zero(ratio(worked, count)), count == 0]
 
-    angle = F.radians(F.hour(SESSION_START) * 15)
+    angle = F.radians(F.hour(SESSION_START) * 360 / HOURS_PER_DAY)
     rest = F.col("break_before_session_hours")
-    own = [F.sin(angle), F.cos(angle), rest.isNull(), *((rest < limit).eqNullSafe(True) for limit in (6, 8, 12, 16, 24))]
-
-    def numbers(columns: list[Column]) -> Column:
-        return F.array(*(column.cast("double") for column in columns))
-
-    return dated.join(days.select("taxi_id", "day", numbers(history).alias("history")), ["taxi_id", "day"]).select(
-        *sessions.columns, array_to_vector(F.concat("history", numbers(own))).alias("features")
-    )
+    own = [F.sin(angle), F.cos(angle), rest.isNull(), *((rest < step).eqNullSafe(True) for step in BREAK_STEP_HOURS)]
+    features = array_to_vector(F.concat("history", _as_numbers(own)))
+    return dated.join(days, ["taxi_id", "day"]).select(*sessions.columns, features.alias("features"))
 
 
 def predict_long_shifts(sessions: DataFrame, held_out_days: int = HELD_OUT_DAYS) -> DataFrame:
@@ -104,10 +130,15 @@ def predict_long_shifts(sessions: DataFrame, held_out_days: int = HELD_OUT_DAYS)
 
 
 def run_predict_tips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`predict_tips` of a data folder."""
+    """Give each card or mobile trip of the latest four weeks the tip that earlier trips suggest."""
     return predict_tips(read_trips(spark, data_dir))
 
 
+def run_taxi_tip_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate each taxi's recent tips against what its trips would usually bring, for fair recognition."""
+    return taxi_tip_performance(run_predict_tips(spark, data_dir))
+
+
 def run_predict_long_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`predict_long_shifts` of a data folder."""
+    """Give each session of the latest four weeks its chance, at its start, of becoming a long shift."""
     return predict_long_shifts(read_work_sessions(spark, data_dir))

@@ -86,12 +86,13 @@ def recommend_zones_and_shifts(flagged_trips: DataFrame, areas: DataFrame, count
     )
 
     closest_circle = F.min("circle").over(Window.partitionBy("taxi_id", *_PLACE_AND_TIME))
+    closest_and_best_first = Window.partitionBy("taxi_id").orderBy("circle", *best_first)
     return (
         taxis.select("*", _circles())
         .join(advice, ["circle", "habits"])
         .withColumn("closest_circle", closest_circle)
         .where(F.col("circle") == F.col("closest_circle"))
-        .withColumn("recommendation_no", F.row_number().over(Window.partitionBy("taxi_id").orderBy("circle", *best_first)))
+        .withColumn("recommendation_no", F.row_number().over(closest_and_best_first))
         .where(F.col("recommendation_no") <= count)
         .select(
             "taxi_id",
@@ -107,6 +108,6 @@ def recommend_zones_and_shifts(flagged_trips: DataFrame, areas: DataFrame, count
 
 
 def run_recommend_zones_and_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`recommend_zones_and_shifts` of a data folder."""
+    """Suggest pickup areas and hours to each taxi, from efficient earners with habits like its own."""
     trips = flag_efficient_trips(read_trips(spark, data_dir))
     return recommend_zones_and_shifts(trips, read_table(spark, data_dir, "community_areas"))

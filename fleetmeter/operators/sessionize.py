@@ -70,7 +70,8 @@ class TripSequence:
 
         rest_start is the trip end from which the break before the session is measured.
         """
-        cut = self._cut(gap_minutes)
+        # Spark would infer this filter for one side of the join only, and the two would no longer share their shuffle.
+        cut = self._cut(gap_minutes).where(" AND ".join(f"{name} IS NOT NULL" for name in _SLICE))
         session = _so_far(Window.partitionBy("taxi_id", "lane", "number").orderBy("trip_date", "slice", "part"))
         # Positions count from the start of the slice, so that of an opening in an earlier slice is below 1.
         inherited = F.struct(

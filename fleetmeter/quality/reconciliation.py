@@ -57,7 +57,7 @@ def reconcile_layers(raw: DataFrame, staged: DataFrame, daily: DataFrame, sessio
 
 
 def run_reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the layers of a data folder, test the grain of the daily and session rows, and reconcile them."""
+    """Trace each taxi's rows and revenue from the source through both intermediate tables."""
     raw = read_trips(spark, data_dir)
     daily, sessions = together(
         spark,

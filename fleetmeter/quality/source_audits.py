@@ -88,18 +88,18 @@ def company_spellings(raw: DataFrame) -> DataFrame:
 
 
 def run_validate_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile a data folder's raw trips, after raising SchemaMismatch for any missing or mistyped column."""
+    """Check the raw trips' schema, raising SchemaMismatch, and profile each column ahead of a build."""
     check_files(spark, table_path(data_dir, "taxi_trips"), "taxi_trips")
     return profile_columns(read_trips(spark, data_dir))
 
 
 def run_quarantine_rejected_trips(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store the rejected trips whole in quarantine.rejected_trips and return the columns the rules look at."""
+    """Store the trips that staging drops, with the rule each breaks, so that none vanishes unseen."""
     rejected = rejected_trips(read_trips(spark, data_dir))
     stored = (warehouse or Warehouse.empty(spark)).replace_table("quarantine", "rejected_trips", rejected)
     return stored.select("unique_key", "taxi_id", START, "trip_seconds", "total_charges", "reason", "rules_broken")
 
 
 def run_company_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`company_spellings` of a data folder."""
+    """List the raw spellings behind every standard company name, to review what cleaning merges."""
     return company_spellings(read_trips(spark, data_dir))

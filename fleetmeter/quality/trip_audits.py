@@ -120,15 +120,15 @@ def overlapping_trips(trips: DataFrame) -> DataFrame:
 
 
 def run_trip_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`trip_total_mismatches` of a data folder."""
+    """Find the companies and months whose reported totals differ from the charges that make revenue."""
     return trip_total_mismatches(read_staged(spark, data_dir))
 
 
 def run_suspect_trip_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`suspect_trip_times` of a data folder."""
+    """List trips with a missing, reversed or contradictory clock, as these distort work sessions."""
     return suspect_trip_times(read_trips(spark, data_dir))
 
 
 def run_overlapping_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`overlapping_trips` of a data folder."""
+    """Find taxi ids with several trips at once, whose hours cannot be those of one person."""
     return overlapping_trips(read_staged(spark, data_dir))

@@ -101,15 +101,15 @@ def area_routes(trips: DataFrame) -> DataFrame:
 
 
 def run_hourly_demand_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`hourly_demand_by_area` of a data folder."""
+    """Profile each area's demand over the day and mark its peak hour."""
     return hourly_demand_by_area(read_staged(spark, data_dir), read_table(spark, data_dir, "community_areas"))
 
 
 def run_popular_areas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`popular_areas` of a data folder."""
+    """Rank the areas by pickups and show where taxis pile up or drain away."""
     return popular_areas(read_staged(spark, data_dir), read_table(spark, data_dir, "community_areas"))
 
 
 def run_area_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`area_routes` of a data folder."""
+    """Describe every area-to-area route by volume, return traffic, duration and pay, for route advice."""
     return area_routes(read_staged(spark, data_dir))

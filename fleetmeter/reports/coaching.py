@@ -65,12 +65,12 @@ def coaching_pilot_effect(enrolled: DataFrame, daily: DataFrame, months: int = O
 
 
 def run_draw_coaching_pilot(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
-    """`draw_coaching_pilot` of a data folder."""
+    """Split the top earners who live on volume into a coached and a control half, at random by `seed`."""
     return draw_coaching_pilot(run_efficient_earners(spark, data_dir), seed)
 
 
 def run_coaching_pilot_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`coaching_pilot_effect` of a data folder. Only the enrolled taxis' trips are staged."""
+    """Measure whether coached taxis earn more per trip after enrolment than before, against controls."""
     enrolled = materialize(enrolments(read_table(spark, data_dir, "pilot_taxis")))
     ids = broadcast_if_small(enrolled.select(F.col("taxi_id").alias("enrolled_id")), enrolled.count())
     raw = read_trips(spark, data_dir).join(ids, trim("taxi_id") == F.col("enrolled_id"), "left_semi")

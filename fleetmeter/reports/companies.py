@@ -162,26 +162,26 @@ def revenue_rollup(daily: DataFrame) -> DataFrame:
 
 
 def run_top_companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`top_companies` of a data folder."""
+    """Rank the companies by revenue and trips, beside their fleet size and earnings per taxi-day."""
     return top_companies(read_staged(spark, data_dir))
 
 
 def run_company_long_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`company_long_shifts` of a data folder."""
+    """Show which companies' taxis most often drive long shifts or start after short breaks."""
     return company_long_shifts(read_work_sessions(spark, data_dir), clean_trips(read_trips(spark, data_dir)))
 
 
 def run_taxi_company_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`taxi_company_history` of a data folder."""
+    """Date each taxi's spells with a company, so that moves between companies can be followed."""
     return taxi_company_history(read_taxi_days(spark, data_dir))
 
 
 def run_company_peer_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`company_peer_benchmark` of a data folder."""
+    """Set each taxi's daily earnings of the latest three months against its company's other taxis."""
     recent, _ = latest_trips(read_trips(spark, data_dir))
     return company_peer_benchmark(taxi_days(recent))
 
 
 def run_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`revenue_rollup` of a data folder."""
+    """Extract taxis, trips and revenue by month and company, with every subtotal a dashboard needs."""
     return revenue_rollup(read_taxi_days(spark, data_dir))

@@ -171,25 +171,25 @@ def hourly_supply_and_demand(trips: DataFrame, sessions: DataFrame) -> DataFrame
 
 
 def run_fleet_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`fleet_daily_activity` of a data folder."""
+    """Give the fleet's totals and ratios as an unbroken daily series."""
     return fleet_daily_activity(read_fleet_days(spark, data_dir), read_table(spark, data_dir, "holidays"))
 
 
 def run_weekday_weekend_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`weekday_weekend_demand` of a data folder."""
+    """Follow, month by month, how weekend demand compares with weekday demand."""
     return weekday_weekend_demand(read_fleet_days(spark, data_dir))
 
 
 def run_unusual_demand_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`unusual_demand_days` of a data folder."""
+    """Score every day against the four weeks before it, to spot surges and slumps."""
     return unusual_demand_days(read_fleet_days(spark, data_dir))
 
 
 def run_hourly_demand_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`hourly_demand_curve` of a data folder."""
+    """Show the shape of a day: trips, working taxis and revenue by hour."""
     return hourly_demand_curve(read_staged(spark, data_dir))
 
 
 def run_hourly_supply_and_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`hourly_supply_and_demand` of a data folder."""
+    """Set taxis on shift against trips started in every clock hour, to find gluts and shortages."""
     return hourly_supply_and_demand(read_staged(spark, data_dir), read_work_sessions(spark, data_dir))

@@ -33,6 +33,32 @@ def top_tip_earners(earners: DataFrame, ranks: int = TOP_RANKS) -> DataFrame:
     )
 
 
+def tip_lead_breakdown(earners: DataFrame, ranks: int = TOP_RANKS) -> DataFrame:
+    """The top tip earners' tips as a multiple of the average taxi's, split into three factors that multiply to it.
+
+    The factors compare days worked, trips per day and tips per trip with the fleet's; main_factor is the largest.
+    """
+    totals = [F.avg(name).alias(name) for name in ("active_days", "total_trips", "total_tips")]
+    factors = {
+        "days": "active_days / fleet.active_days",
+        "trips_per_day": "total_trips / active_days / (fleet.total_trips / fleet.active_days)",
+        "tips_per_trip": "try_divide(tips_per_trip, fleet.total_tips / fleet.total_trips)",
+    }
+    largest = F.greatest(*(f"{name}_factor" for name in factors))
+    return (
+        earners.where(F.col("rank_by_total_tips") <= ranks)
+        .withColumn("fleet", earners.agg(F.struct(*totals)).scalar())
+        .selectExpr(
+            "taxi_id",
+            "rank_by_total_tips",
+            "total_tips",
+            "try_divide(total_tips, fleet.total_tips) AS tips_vs_fleet",
+            *(f"{factor} AS {name}_factor" for name, factor in factors.items()),
+        )
+        .withColumn("main_factor", F.coalesce(*(F.when(F.col(f"{name}_factor") == largest, name) for name in factors)))
+    )
+
+
 def efficient_earners(earners: DataFrame, ranks: int = TOP_RANKS) -> DataFrame:
     """The top earners, split by the upper quartiles among them into the segments efficient, volume and other.
 
@@ -114,20 +140,25 @@ def monthly_earner_ranks(daily: DataFrame, months: int = ROLLING_MONTHS) -> Data
 
 
 def run_top_tip_earners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred highest tip ranks of a data folder."""
+    """List the hundred highest tip ranks of the latest three months for the dashboard."""
     return top_tip_earners(read_top_earners(spark, data_dir, "total_tips"))
 
 
+def run_tip_lead_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell whether each top tip earner leads by days worked, by trips per day or by tips per trip."""
+    return tip_lead_breakdown(read_top_earners(spark, data_dir, "total_tips"))
+
+
 def run_efficient_earners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`efficient_earners` of a data folder."""
+    """Separate the top hundred earners who earn much per trip from those who just drive a lot."""
     return efficient_earners(read_top_earners(spark, data_dir, "total_driver_earnings"))
 
 
 def run_efficient_earner_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`efficient_earner_patterns` of a data folder."""
+    """Show which areas and hours efficient earners favour over the rest of the fleet."""
     return efficient_earner_patterns(flag_efficient_trips(read_trips(spark, data_dir)))
 
 
 def run_monthly_earner_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`monthly_earner_ranks` of a data folder."""
+    """Replay the three-month earner ranking at every month's end, to follow each taxi's rise or fall."""
     return monthly_earner_ranks(read_taxi_days(spark, data_dir))

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from fleetmeter.functions.clock import date_literal, is_weekend
 from fleetmeter.functions.numbers import comparable, exact_sum, or_zero, ratio, relative_change
-from fleetmeter.models.daily import TAXI_DAY, holiday_calendar, read_taxi_days, with_holidays
+from fleetmeter.models.daily import TAXI_DAY, daily_metrics, holiday_calendar, read_taxi_days, with_holidays
 from fleetmeter.models.holidays import (
     BASELINE_DAYS,
     around_holidays,
     compare_holidays,
+    holiday_activities,
     in_baseline,
     on_subject_date,
     read_fleet_days,
@@ -17,6 +18,7 @@ from fleetmeter.models.holidays import (
 from fleetmeter.models.staging import REVENUE, clean_trips, read_staged, trip_date
 from fleetmeter.operators.lineage import materialize
 from fleetmeter.operators.periods import latest_date
+from fleetmeter.sources.federal_holidays import federal_holidays
 from fleetmeter.sources.schemas import PICKUP_AREA
 from fleetmeter.sources.tables import read_table, read_trips
 
@@ -176,30 +178,35 @@ def holiday_supply_plan(days: DataFrame, holidays: DataFrame) -> DataFrame:
 
 
 def run_holiday_impact_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`holiday_impact_summary` of a data folder."""
+    """Sum up each named holiday's usual effect on trips, taxis and money for the dashboard."""
     return holiday_impact_summary(compare_holidays(read_fleet_days(spark, data_dir)))
 
 
 def run_holiday_baseline_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`holiday_baseline_coverage` of a data folder."""
+    """Show how many days really back each holiday's baseline, and which holidays have no trips."""
     return holiday_baseline_coverage(clean_trips(read_trips(spark, data_dir)), read_table(spark, data_dir, "holidays"))
 
 
 def run_holiday_area_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`holiday_area_impact` of a data folder."""
+    """Show in which areas each holiday raises or lowers demand, to guide repositioning."""
     return holiday_area_impact(read_staged(spark, data_dir), read_table(spark, data_dir, "holidays"))
 
 
 def run_holiday_trip_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`holiday_trip_lengths` of a data folder."""
+    """Check whether holidays bring shorter, cheaper trips than the weeks before them."""
     return holiday_trip_lengths(read_staged(spark, data_dir), read_table(spark, data_dir, "holidays"))
 
 
 def run_holiday_taxi_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`holiday_taxi_earnings` of a data folder."""
+    """Compare each taxi's holiday earnings with its own usual day, to plan incentives."""
     return holiday_taxi_earnings(read_taxi_days(spark, data_dir), read_table(spark, data_dir, "holidays"))
 
 
 def run_holiday_supply_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`holiday_supply_plan` of a data folder."""
+    """Project the trips and taxis of each coming holiday from recent days and its past effect."""
     return holiday_supply_plan(read_fleet_days(spark, data_dir), read_table(spark, data_dir, "holidays"))
+
+
+def run_federal_holiday_activities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each US federal holiday with the four weeks before it, with no calendar table to keep."""
+    return holiday_activities(daily_metrics(read_trips(spark, data_dir), federal_holidays(spark)))

@@ -173,17 +173,17 @@ def session_threshold_sensitivity(
 
 
 def run_leading_overworkers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred highest overwork ranks of a data folder."""
+    """List the hundred highest overwork ranks of the latest three months for the dashboard."""
     return leading_overworkers(read_top_overworkers(spark, data_dir))
 
 
 def run_taxi_workload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`taxi_workload` of a data folder's latest three months."""
+    """Give every taxi's hours, long shifts and short breaks of the latest three months."""
     return taxi_workload(read_workloads(spark, data_dir))
 
 
 def run_overworker_revenue_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`overworker_revenue_overlap` of a data folder."""
+    """Look up the top hundred overworkers in the revenue ranking, to see whether overwork pays."""
     overworkers, earners = together(
         spark, lambda: read_top_overworkers(spark, data_dir), lambda: read_top_earners(spark, data_dir, "total_revenue")
     )
@@ -191,7 +191,7 @@ def run_overworker_revenue_overlap(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def run_overwork_revenue_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`overwork_revenue_correlation` of a data folder's latest three months."""
+    """Measure over the whole fleet how closely each sign of overwork goes with revenue."""
     loads, earnings = together(
         spark,
         lambda: read_workloads(spark, data_dir),
@@ -201,10 +201,10 @@ def run_overwork_revenue_correlation(spark: SparkSession, data_dir: str) -> Data
 
 
 def run_monthly_overworker_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`monthly_overworker_ranks` of a data folder."""
+    """Replay the overworker ranking at every month's end, to tell lasting overwork from a bad quarter."""
     return monthly_overworker_ranks(read_work_sessions(spark, data_dir))
 
 
 def run_session_threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`session_threshold_sensitivity` of a data folder, for gaps of 3 and 4 and long shifts of 9 and 12 hours."""
+    """Test how the overwork findings hold up with a 3-hour session gap or a 9-hour long shift."""
     return session_threshold_sensitivity(read_trips(spark, data_dir))

@@ -60,10 +60,10 @@ def tip_patterns(trips: DataFrame) -> DataFrame:
 
 
 def run_payment_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`payment_type_mix` of a data folder."""
+    """Follow each payment type's share of trips and revenue, and its tipping, month by month."""
     return payment_type_mix(read_staged(spark, data_dir))
 
 
 def run_tip_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`tip_patterns` of a data folder."""
+    """Find the pickup areas and hours that tip best, from the payments that record tips."""
     return tip_patterns(read_staged(spark, data_dir, where=records_tips()))

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetmeter.functions.clock import date_literal, date_of, hours_as_minutes
-from fleetmeter.functions.numbers import exact_sum, or_zero
+from fleetmeter.functions.clock import date_literal, date_of, hours_as_minutes, month_of
+from fleetmeter.functions.numbers import exact_sum, or_zero, ratio
 from fleetmeter.models.daily import TAXI_DAY, read_taxi_days
 from fleetmeter.models.sessions import SESSION_START, read_work_sessions, work_sessions
 from fleetmeter.models.staging import clean_trips
@@ -61,6 +61,27 @@ def work_streaks(daily: DataFrame) -> DataFrame:
     )
 
 
+def fleet_turnover(trips: DataFrame) -> DataFrame:
+    """Per month, the active taxis, and among them the new ones, those back from a pause and those never seen again.
+
+    Who leaves cannot yet be told in the latest month. The trips may be cleaned ones or daily rows.
+    """
+    active = materialize(trips.select("taxi_id", month_of("trip_date").alias("month")).distinct())
+    by_month = Window.partitionBy("taxi_id").orderBy("month")
+    is_past = F.col("month") < date_literal(latest_date(active, "month"))
+    return (
+        active.withColumns({"before": F.lag("month").over(by_month), "after": F.lead("month").over(by_month)})
+        .groupBy("month")
+        .agg(
+            F.count("*").alias("active_taxis"),
+            F.count_if(F.isnull("before")).alias("joined"),
+            F.count_if(F.col("before") < F.add_months("month", -1)).alias("returned"),
+            F.when(is_past, F.count_if(F.isnull("after"))).alias("last_seen"),
+        )
+        .withColumn("leaving_share", ratio("last_seen", "active_taxis"))
+    )
+
+
 def period_sizes(rows: DataFrame, date_column: str, lengths: Sequence[int] = (1, 3, 6, 12)) -> DataFrame:
     """For each length in months, the latest period of a table with a taxi_id and how many rows and taxis it holds."""
     rows = materialize(rows.select("taxi_id", date_column))
@@ -84,17 +105,22 @@ def period_sizes(rows: DataFrame, date_column: str, lengths: Sequence[int] = (1,
 
 
 def run_rolling_week_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`rolling_week_hours` of a data folder."""
+    """Track each taxi's hours, long shifts and short breaks over a sliding week, to watch for fatigue."""
     return rolling_week_hours(read_work_sessions(spark, data_dir))
 
 
 def run_work_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`work_streaks` of a data folder."""
+    """Find each taxi's runs of working days without a day off, for schedule planning."""
     return work_streaks(read_taxi_days(spark, data_dir))
 
 
+def run_fleet_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the taxis that join, return and leave each month, to tell changes in supply from changes in effort."""
+    return fleet_turnover(clean_trips(read_trips(spark, data_dir)))
+
+
 def run_rolling_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`period_sizes` of a data folder's daily metrics and work sessions."""
+    """Show which dates, rows and taxis the latest 1, 3, 6 and 12 months of both intermediate models hold."""
     raw = read_trips(spark, data_dir)
     days, sessions = together(
         spark,

@@ -127,20 +127,20 @@ def session_utilization(raw: DataFrame, rules: ShiftRules = STANDARD_RULES) -> D
 
 
 def run_trip_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`trip_breaks` of a data folder."""
+    """Give every trip its break and its place in a session, to drill down from the overwork lists."""
     return trip_breaks(read_trips(spark, data_dir))
 
 
 def run_rest_rule_revenue_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`rest_rule_revenue_cost` of a data folder, for a cap of 12 and a rest of 8 hours."""
+    """Put a price, per taxi, on capping shifts at 12 hours and requiring 8 hours of rest."""
     return rest_rule_revenue_cost(read_trips(spark, data_dir))
 
 
 def run_shift_hour_productivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`shift_hour_productivity` of a data folder."""
+    """Show what each further hour of a session still earns, to judge whether long shifts pay."""
     return shift_hour_productivity(read_trips(spark, data_dir))
 
 
 def run_session_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`session_utilization` of a data folder."""
+    """Show, per taxi and month, how much working time carries a passenger and what an hour earns."""
     return session_utilization(read_trips(spark, data_dir))

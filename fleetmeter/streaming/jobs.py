@@ -21,21 +21,28 @@ from fleetmeter.storage.warehouse import Warehouse
 LIVE = "live"
 REPLAY_BATCHES = 3
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Counting the state's rows for the progress report costs one more lookup for each that is written.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 _starting = Lock()
 
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Make queries started within use RocksDB. Spark takes that choice only from the session, as they start."""
+    """Fill in the state settings that the session leaves open, for as long as queries need to copy them."""
     with _starting:
-        before = spark.conf.get(_STATE_STORE_SETTING)
-        spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+        before = {name: spark.conf.get(name, None) for name in _STATE_SETTINGS}
+        for name, value in _STATE_SETTINGS.items():
+            spark.conf.set(name, before[name] or value)
         try:
             yield
         finally:
-            spark.conf.set(_STATE_STORE_SETTING, before)
+            for name in (name for name, value in before.items() if value is None):
+                spark.conf.unset(name)
 
 
 class StreamJob(ABC):
@@ -89,7 +96,8 @@ class StreamJob(ABC):
         if len(rows.inputFiles()) < batches:
             pieces = self.warehouse.table("sources", f"{self.source}_in_pieces")
             if not pieces.exists():
-                pieces.replace(rows, max_file_rows=math.ceil(rows.count() / batches))
+                files = batches * self.spark.sparkContext.defaultParallelism
+                pieces.replace(rows, max_file_rows=math.ceil(rows.count() / files))
             inbox, rows = pieces.compact(), pieces.read()
         return self.catch_up(inbox, math.ceil(len(rows.inputFiles()) / batches))
 

@@ -65,7 +65,7 @@ def coaching_pilot_effect(enrolled: DataFrame, daily: DataFrame, months: int = O
 
 
 def run_draw_coaching_pilot(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
-    """Split the top earners who live on volume into a coached and a control half, at random by `seed`."""
+    """Split the top earners who live on volume into a coached and a control half, by repeatable lot."""
     return draw_coaching_pilot(run_efficient_earners(spark, data_dir), seed)
 
 

@@ -1,7 +1,7 @@
 """Predictions for single trips and sessions of the latest four weeks, learned from the earlier ones."""
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -121,8 +121,9 @@ def predict_long_shifts(sessions: DataFrame, held_out_days: int = HELD_OUT_DAYS)
 
     count, long_shifts = training.agg(F.count("*"), or_zero(F.sum("is_long_shift"))).first()
     if 0 < long_shifts < count:
-        model = LogisticRegression(labelCol="is_long_shift", regParam=0.01).fit(training)
-        scored, probability = model.transform(examples), vector_to_array(F.col("probability"))[1]
+        # Newton steps need a handful of passes over the sessions where LogisticRegression needs dozens.
+        regression = GeneralizedLinearRegression(family="binomial", labelCol="is_long_shift", regParam=0.01, tol=1e-4)
+        scored, probability = regression.fit(training).transform(examples), F.col("prediction")
     else:
         # With one outcome or none there is nothing to tell apart, which leaves Laplace's rule of succession.
         scored, probability = examples, F.lit((long_shifts + 1) / (count + 2))

@@ -87,9 +87,10 @@ def recommend_zones_and_shifts(flagged_trips: DataFrame, areas: DataFrame, count
 
     closest_circle = F.min("circle").over(Window.partitionBy("taxi_id", *_PLACE_AND_TIME))
     closest_and_best_first = Window.partitionBy("taxi_id").orderBy("circle", *best_first)
+    # The advice has at most `count` rows per circle, district and window.
     return (
         taxis.select("*", _circles())
-        .join(advice, ["circle", "habits"])
+        .join(F.broadcast(advice), ["circle", "habits"])
         .withColumn("closest_circle", closest_circle)
         .where(F.col("circle") == F.col("closest_circle"))
         .withColumn("recommendation_no", F.row_number().over(closest_and_best_first))

@@ -43,14 +43,15 @@ def _aggregates(figures: Mapping[str, str], amounts: Sequence[str]) -> list[Colu
 class TripSequence:
     """Cleaned trips without their copies, each taxi's ordered by start, end (null first) and any `tie_breakers`.
 
-    `slicing` must cut taxi-days by the time of day at which trips start.
+    `slicing` must cut taxi-days by the time of day at which trips start. The attribute `trips` holds them
+    partitioned by slice, so that what is counted per taxi and day there needs no further large shuffle.
     """
 
     def __init__(self, trips: DataFrame, slicing: Slicing, tie_breakers: Sequence[str] = ()):
         if not slicing.is_even:
             trips = drop_copies(trips)
         self._order = Window.partitionBy(*_SLICE).orderBy(START, END, *tie_breakers, *_HASHES)
-        self._trips = (
+        self.trips = (
             trips.withColumn("slice", slicing.number)
             .withColumns(
                 {"is_copy": repeats_previous(self._order, *_HASHES), "previous_end": F.lag(END).over(self._order)}
@@ -105,7 +106,7 @@ class TripSequence:
     def _cut(self, gap_minutes: int) -> DataFrame:
         """Give each trip its position and part within its slice. Only a slice's first trip has a null is_copy."""
         opens = f"is_copy IS NOT NULL AND {_opens_session_sql(gap_minutes)} AS opens"
-        return self._trips.selectExpr("*", opens).withColumns(
+        return self.trips.selectExpr("*", opens).withColumns(
             {
                 "position": F.row_number().over(self._order).cast("long"),
                 "part": F.count_if("opens").over(_so_far(self._order)),

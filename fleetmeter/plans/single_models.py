@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetmeter.models.daily import read_daily_metrics
 from fleetmeter.models.earners import read_top_earners
-from fleetmeter.models.holidays import holiday_activities
+from fleetmeter.models.holidays import compare_holidays, read_fleet_days
 from fleetmeter.models.overworkers import read_top_overworkers
 from fleetmeter.models.sessions import read_work_sessions
 from fleetmeter.plans.project import MODELS, Project
@@ -53,5 +53,5 @@ def run_top_overworkers(spark: SparkSession, data_dir: str, warehouse: Warehouse
 
 def run_holiday_activities(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Replace the mart of holidays against their baselines, and return it in date order."""
-    rows = holiday_activities(read_daily_metrics(spark, data_dir))
+    rows = compare_holidays(read_fleet_days(spark, data_dir))
     return _store_and_test("holiday_activities", rows, warehouse).orderBy("trip_date")

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from fleetmeter.functions.clock import date_of, hours_as_minutes, month_of
 from fleetmeter.functions.numbers import comparable, exact_sum, ratio
 from fleetmeter.models.daily import TAXI_DAY, read_taxi_days, taxi_days
-from fleetmeter.models.sessions import SESSION_START, read_work_sessions
-from fleetmeter.models.staging import EARNINGS, REVENUE, clean_trips, latest_trips, read_staged, trip_date
+from fleetmeter.models.sessions import SESSION_START, read_work_sessions, trip_sequence
+from fleetmeter.models.staging import EARNINGS, REVENUE, clean_trips, latest_trips, trip_date
 from fleetmeter.operators.lineage import materialize
 from fleetmeter.operators.ranking import count_values, dense_rank, medians, ranker_for, with_ranks
 from fleetmeter.sources.tables import read_trips
@@ -163,7 +163,7 @@ def revenue_rollup(daily: DataFrame) -> DataFrame:
 
 def run_top_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the companies by revenue and trips, beside their fleet size and earnings per taxi-day."""
-    return top_companies(read_staged(spark, data_dir))
+    return top_companies(trip_sequence(read_trips(spark, data_dir)).trips)
 
 
 def run_company_long_shifts(spark: SparkSession, data_dir: str) -> DataFrame:

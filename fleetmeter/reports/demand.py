@@ -9,11 +9,11 @@ from fleetmeter.functions.clock import at_time, date_literal, date_of, is_weeken
 from fleetmeter.functions.numbers import exact_sum, or_zero, ratio, relative_change
 from fleetmeter.models.daily import with_holidays
 from fleetmeter.models.holidays import in_baseline, on_subject_date, read_fleet_days, spread_over_baselines
-from fleetmeter.models.sessions import SESSION_START, read_work_sessions
-from fleetmeter.models.staging import REVENUE, read_staged, start_hour, trip_date
+from fleetmeter.models.sessions import SESSION_START, cut_sessions, trip_sequence
+from fleetmeter.models.staging import REVENUE, clean_trips, start_hour, trip_date
 from fleetmeter.operators.lineage import materialize
 from fleetmeter.operators.periods import every_date, every_hour, latest_date
-from fleetmeter.sources.tables import read_table
+from fleetmeter.sources.tables import read_table, read_trips
 
 
 def fleet_daily_activity(days: DataFrame, holidays: DataFrame) -> DataFrame:
@@ -146,25 +146,24 @@ def _taxis_on_shift(sessions: DataFrame, last_date: date | None) -> DataFrame:
     )
 
 
-def hourly_supply_and_demand(trips: DataFrame, sessions: DataFrame) -> DataFrame:
-    """For every clock hour from the first trip to the last, the trips started and the taxis on shift."""
-    clock_hour = ["trip_date", "start_hour"]
-    demand = materialize(
-        trips.groupBy(trip_date(), start_hour()).agg(
-            F.count("*").alias("trips"), F.count_distinct("taxi_id").alias("taxis_with_trips")
-        )
+def hourly_supply_and_demand(raw: DataFrame) -> DataFrame:
+    """For every clock hour from the first staged trip to the last, the trips started and the taxis on shift."""
+    clock_hour, counts = ["trip_date", "start_hour"], ("trips", "taxis_with_trips", "taxis_on_shift")
+    sequence = trip_sequence(raw)
+    demand = sequence.trips.groupBy("trip_date", start_hour()).agg(
+        F.count("*").alias("trips"), F.count_distinct("taxi_id").alias("taxis_with_trips")
     )
+    supply = _taxis_on_shift(cut_sessions(sequence), latest_date(clean_trips(raw), "trip_date"))
+    # As parts of one plan, demand and supply share the scan and the shuffle of the trips.
+    hours = materialize(demand.join(supply, clock_hour, "full"))
+
     hour_start = at_time(F.col("trip_date"), F.col("start_hour"))
-    first_hour, last_hour = (demand.agg(bound(hour_start)).scalar() for bound in (F.min, F.max))
+    first_hour, last_hour = (hours.where("trips > 0").agg(bound(hour_start)).scalar() for bound in (F.min, F.max))
     return (
-        every_date(demand, "trip_date")
+        every_date(hours, "trip_date")
         .withColumn("start_hour", every_hour())
-        .join(demand, clock_hour, "left")
-        .join(_taxis_on_shift(sessions, latest_date(demand, "trip_date")), clock_hour, "left")
-        .select(
-            hour_start.alias("hour_start"),
-            *(or_zero(name).alias(name) for name in ("trips", "taxis_with_trips", "taxis_on_shift")),
-        )
+        .join(hours, clock_hour, "left")
+        .select(hour_start.alias("hour_start"), *(or_zero(name).alias(name) for name in counts))
         .where(F.col("hour_start").between(first_hour, last_hour))
         .withColumn("trips_per_taxi", ratio("trips", "taxis_on_shift"))
     )
@@ -187,9 +186,9 @@ def run_unusual_demand_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_hourly_demand_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the shape of a day: trips, working taxis and revenue by hour."""
-    return hourly_demand_curve(read_staged(spark, data_dir))
+    return hourly_demand_curve(trip_sequence(read_trips(spark, data_dir)).trips)
 
 
 def run_hourly_supply_and_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set taxis on shift against trips started in every clock hour, to find gluts and shortages."""
-    return hourly_supply_and_demand(read_staged(spark, data_dir), read_work_sessions(spark, data_dir))
+    return hourly_supply_and_demand(read_trips(spark, data_dir))

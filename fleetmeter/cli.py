@@ -1,18 +1,20 @@
-"""The command line: build and test a warehouse, load CSV files, follow a stream, or run a single job."""
+"""The command line: build, test and update a warehouse, load CSV files, follow a stream, or run a single job."""
 
 import inspect
+import warnings
 from argparse import ArgumentParser, Namespace
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
+from fleetmeter.incremental.updates import update_warehouse
 from fleetmeter.jobs import JOBS, PACKAGES, jobs_of
 from fleetmeter.plans.project import LAYERS, MODELS, Project
-from fleetmeter.quality.data_tests import ModelReport
+from fleetmeter.quality.data_tests import DataTestWarning, ModelReport
 from fleetmeter.session import build_session
 from fleetmeter.sources.csv_files import TripExports, load_holiday_seed, read_lines
 from fleetmeter.sources.federal_holidays import federal_holidays
-from fleetmeter.sources.schemas import TRIPS
+from fleetmeter.sources.schemas import TRIP_UPDATES, TRIPS
 from fleetmeter.storage.warehouse import Warehouse
 from fleetmeter.streaming.feed import AreaDemandStream, FeedQualityStream, TipLeaderboardStream
 from fleetmeter.streaming.trips import (
@@ -72,18 +74,22 @@ def _list_jobs(_: Namespace) -> None:
             print(f"  {name:30} {inspect.getdoc(job).splitlines()[0]}")
 
 
-def _run(options: Namespace) -> None:
+def _run(options: Namespace) -> int:
     """Run one job on a data folder."""
     job, arguments = JOBS[options.job], {}
     if options.warehouse:
         if "warehouse" not in inspect.signature(job).parameters:
             raise SystemExit(f"{options.job} takes no --warehouse; keep its result with --output")
         arguments["warehouse"] = _warehouse(options)
-    result = job(build_session(), options.data, **arguments)
+    with warnings.catch_warnings(record=True, action="always", category=DataTestWarning) as raised:
+        result = job(build_session(), options.data, **arguments)
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show(_PREVIEW_ROWS)
+    for warning in raised:
+        print(warning.message)
+    return int(any(warning.category is DataTestWarning for warning in raised))
 
 
 def _build(options: Namespace) -> int:
@@ -106,6 +112,13 @@ def _test(options: Namespace) -> int:
     return _report(Project(_warehouse(options), options.trips).test(*options.select))
 
 
+def _update(options: Namespace) -> None:
+    """Apply a batch of trip updates to the current tables without rebuilding them."""
+    warehouse = _warehouse(options)
+    updates = warehouse.spark.read.schema(TRIP_UPDATES).parquet(options.updates)
+    update_warehouse(warehouse, _history(warehouse, options.trips), _calendar(warehouse), updates)
+
+
 def _load(options: Namespace) -> None:
     """Load the holiday calendar, or exports of trips, from CSV."""
     warehouse = _warehouse(options)
@@ -150,6 +163,10 @@ def _parser() -> ArgumentParser:
     ways.add_argument("--gated", action="store_true", help="skip everything downstream of a failed test")
     build.add_argument("--without-conflicts", action="store_true", help="first quarantine trips with repeated keys")
 
+    update = command("update", _update)
+    update.add_argument("--trips", required=True, help="the raw trips before any update, the same for every batch")
+    update.add_argument("--updates", required=True, help="the batch as Parquet")
+
     load = command("load", _load)
     load.add_argument("content", choices=["holidays", "trips"])
     load.add_argument("path", help="a CSV file or a folder of them")

@@ -19,12 +19,12 @@ def _column(value: Column | str) -> Column:
 def exact_sum_sql(*amounts: str, where: str | None = None) -> str:
     """Aggregate: the exact sum of the named columns over a group's rows, as a double; null without values.
 
-    Whole units and millionths are added as two bigints. That is as exact as a wide decimal and several times
-    faster, because a decimal of over 18 digits is rebuilt from bytes for every row.
+    Whole units and millionths are added apart, and whole numbers add without rounding. That is several times
+    faster than a wide decimal, which is rebuilt from bytes for every row, and no amount can overflow it.
     """
     only = f" FILTER (WHERE {where})" if where else ""
-    units = " + ".join(f"bigint({amount})" for amount in amounts)
-    millionths = " + ".join(f"bigint(rint(({amount} - bigint({amount})) * 1e6))" for amount in amounts)
+    units = " + ".join(f"rint({amount})" for amount in amounts)
+    millionths = " + ".join(f"bigint(rint(({amount} - rint({amount})) * 1e6))" for amount in amounts)
     return f"((sum({units}){only} * 1e6 + sum({millionths}){only}) / 1e6)"
 
 

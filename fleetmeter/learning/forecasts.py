@@ -17,11 +17,9 @@ from fleetmeter.sources.tables import read_table
 DAILY_HORIZON = 28
 HOURLY_HORIZON = 7
 
-# Chosen by rolling-origin backtests: the half-lives of the two averages in days, and how much of the trend
-# between them is carried on.
+# The half-lives, in days, of the two averages through which the trend is drawn; from rolling-origin backtests.
 RECENT_HALF_LIFE = 14
-LONG_RUN_HALF_LIFE = 365
-TREND_DAMPING = 0.5
+LONG_RUN_HALF_LIFE = 90
 CALENDAR_PENALTY = 0.1
 # The pickups an area's hour needs before its own record weighs as much as the city's hourly pattern.
 PATTERN_PRIOR_TRIPS = 50
@@ -41,7 +39,7 @@ def forecast_series(days: DataFrame, holidays: DataFrame, horizon: int) -> DataF
     """Forecast the last `horizon` dates of each column of `days` beside trip_date; missing dates count as 0.
 
     Returns series, trip_date, value and forecast, which is null without earlier dates. A forecast is the
-    recent level plus a damped trend, times the date's weekday and holiday factors. A holiday never seen
+    recent level plus its trend, times the date's weekday and holiday factors. A holiday never seen
     before gets the factor of holidays in general.
     """
     days = materialize(days)
@@ -67,7 +65,7 @@ def forecast_series(days: DataFrame, holidays: DataFrame, horizon: int) -> DataF
         .agg(*_weighted_average("recent", RECENT_HALF_LIFE), *_weighted_average("long_run", LONG_RUN_HALF_LIFE))
     )
     span = F.greatest(F.col("recent_day") - F.col("long_run_day"), F.lit(DAILY_HORIZON))
-    slope = TREND_DAMPING * (F.col("recent_level") - F.col("long_run_level")) / span
+    slope = (F.col("recent_level") - F.col("long_run_level")) / span
     level = F.col("recent_level") + slope * (F.col("day") - F.col("recent_day"))
     forecast = F.when(level < 0, 0.0).otherwise(level) * F.col("factor")
     return (

@@ -12,6 +12,7 @@ from fleetmeter.models.staging import clean_trips, records_tips, stage_trips
 from fleetmeter.operators.lineage import materialize
 from fleetmeter.operators.periods import latest_date
 from fleetmeter.operators.ranking import count_values, medians
+from fleetmeter.quality.ranking_audits import is_overcharged
 from fleetmeter.sources.schemas import START
 from fleetmeter.sources.tables import read_trips
 
@@ -37,8 +38,9 @@ def predict_tips(raw: DataFrame, held_out_days: int = HELD_OUT_DAYS) -> DataFram
     least absolute error. The taxi is deliberately no input, so that its tips can be judged against the result.
     """
     is_held_out = _is_held_out(clean_trips(raw), START, held_out_days)
-    # Some meters book the fare under extras.
-    base = F.when(F.col("fare") > 0, F.col("fare")).otherwise(F.greatest("extras", F.lit(0)))
+    # Some meters book the fare under extras. Nobody tips on a freak reading, so there the minutes stand in for it.
+    fare = F.when(F.col("fare") > 0, F.col("fare")).otherwise(F.greatest("extras", F.lit(0)))
+    base = F.when(is_overcharged(fare), F.col("trip_seconds") / 60).otherwise(fare)
 
     def paid(in_dates: Column) -> DataFrame:
         trips = stage_trips(raw, where=records_tips() & in_dates)

@@ -43,8 +43,9 @@ def _beside_their_keys(trips: DataFrame) -> DataFrame:
 
     Nothing is sorted by taxi-day, so this also serves streams, and trips among which one key abounds.
     """
-    keys = trips.select(*TAXI_DAY, "unique_key").distinct().withColumn("new_keys", F.lit(1))
-    return drop_copies(trips).unionByName(keys, allowMissingColumns=True)
+    key_on_day = F.xxhash64(*TAXI_DAY, "unique_key").alias("content_hash")
+    keys = trips.select(*TAXI_DAY, "key_hash", key_on_day, F.lit(1).alias("new_keys"))
+    return drop_copies(trips.unionByName(keys, allowMissingColumns=True))
 
 
 def _add_up(trips: DataFrame, first_by: tuple[str, ...] = ()) -> DataFrame:
@@ -57,25 +58,27 @@ def _add_up(trips: DataFrame, first_by: tuple[str, ...] = ()) -> DataFrame:
     return trips.groupBy(*TAXI_DAY).agg(*(F.expr(f"{figure} AS {name}") for name, figure in figures.items()))
 
 
-def _daily_totals(raw: DataFrame) -> DataFrame:
+def _daily_totals(raw: DataFrame, census: DataFrame) -> DataFrame:
     trips = clean_trips(raw)
     if not raw.isStreaming:
-        slicing = slice_taxi_days(raw, F.expr(f"pmod(hash({trim_sql('unique_key')}), 1000000) / 1e6"))
+        slicing = slice_taxi_days(census, F.expr(f"pmod(hash({trim_sql('unique_key')}), 1000000) / 1e6"))
         if slicing.is_even:
             # Spark hashes only aggregates without text, so the company is a key until few rows are left.
             return _add_up(_sorted_by_key(trips.withColumn("slice", slicing.number)), ("slice", "taxi_company"))
     return _add_up(_beside_their_keys(trips))
 
 
-def taxi_days(raw: DataFrame) -> DataFrame:
+def taxi_days(raw: DataFrame, census: DataFrame | None = None) -> DataFrame:
     """The daily metrics of raw trips, staged on the way, without their calendar context.
 
     A key that is repeated within a taxi-day counts as one trip, while all its rows enter the sums. A taxi
     that drove for several companies that day is listed under the first in code point order.
+
+    Where `raw` is costly to compute, crowded days can be looked for in a cheaper superset of it, the `census`.
     """
     charges = [f"total_{charge}" for charge in REVENUE]
     return (
-        _daily_totals(raw)
+        _daily_totals(raw, census or raw)
         .selectExpr(
             f"* EXCEPT ({', '.join(charges)})",
             f"{row_total_sql(*charges)} AS total_revenue",
@@ -99,9 +102,9 @@ def with_holidays(rows: DataFrame, holidays: DataFrame) -> DataFrame:
     )
 
 
-def daily_metrics(raw: DataFrame, holidays: DataFrame) -> DataFrame:
+def daily_metrics(raw: DataFrame, holidays: DataFrame, census: DataFrame | None = None) -> DataFrame:
     """One row per taxi and start date of the staged trips, with weekday, holiday and company."""
-    return with_holidays(taxi_days(raw), holidays).selectExpr(
+    return with_holidays(taxi_days(raw, census), holidays).selectExpr(
         *TAXI_DAY,
         "date_format(trip_date, 'EEEE') AS day_of_week",
         "is_holiday",

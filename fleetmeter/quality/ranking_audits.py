@@ -19,11 +19,15 @@ MAX_CHARGE_PER_MINUTE = 5
 RIDE = [START, END, "trip_seconds", "trip_miles", PICKUP_AREA, DROPOFF_AREA, *REVENUE]
 
 
+def is_overcharged(amount: Column) -> Column:
+    """Whether an amount is more than a staged trip can have cost in its metered time."""
+    return amount > CHARGE_ALLOWANCE + F.col("trip_seconds") / 60 * MAX_CHARGE_PER_MINUTE
+
+
 def is_implausible() -> Column:
     """Whether a staged trip is too fast or too dear for its metered time."""
-    seconds = F.col("trip_seconds")
-    too_fast = F.col("trip_miles") > seconds / SECONDS_PER_HOUR * MAX_MILES_PER_HOUR
-    return too_fast.eqNullSafe(True) | (row_total(*REVENUE) > CHARGE_ALLOWANCE + seconds / 60 * MAX_CHARGE_PER_MINUTE)
+    too_fast = F.col("trip_miles") > F.col("trip_seconds") / SECONDS_PER_HOUR * MAX_MILES_PER_HOUR
+    return too_fast.eqNullSafe(True) | is_overcharged(row_total(*REVENUE))
 
 
 def implausible_revenue(trips: DataFrame) -> DataFrame:

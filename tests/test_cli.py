@@ -3,10 +3,12 @@
 import pytest
 
 from fleetmeter.cli import main
+from fleetmeter.incremental.updates import CURRENT
 from fleetmeter.jobs import JOBS
+from fleetmeter.sources.tables import table_path
 from fleetmeter.streaming.jobs import LIVE
 from tests.compare import values
-from tests.data import frame, trip, write_data_folder
+from tests.data import frame, trip, withdrawal, write_data_folder
 
 
 @pytest.fixture
@@ -20,10 +22,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert [words[0] for words in listed if len(words) > 5] == list(JOBS)
 
 
-def test_a_job_writes_its_result(spark, tmp_path):
+def test_a_job_writes_its_result_and_its_status_tells_of_failed_tests(spark, tmp_path):
     data_dir, output = write_data_folder(tmp_path / "data", taxi_trips=[trip(end=None)]), str(tmp_path / "result")
-    assert main(["run", "suspect_trip_times", "--data", data_dir, "--output", output]) == 0
-    assert values(spark.read.parquet(output), "problem") == ["missing_end"]
+    assert main(["run", "work_sessions", "--data", data_dir, "--output", output]) == 1
+    assert values(spark.read.parquet(output), "total_trips") == [1]
+    assert main(["run", "suspect_trip_times", "--data", data_dir]) == 0
 
 
 def test_a_build_uses_the_loaded_calendar_and_reports_failed_tests(spark, warehouse, target, tmp_path, capsys):
@@ -38,6 +41,14 @@ def test_a_build_uses_the_loaded_calendar_and_reports_failed_tests(spark, wareho
     assert values(warehouse.table("marts", "holiday_activities").read(), "holiday_name") == ["FAIR"]
 
 
+def test_an_update_reaches_the_current_marts(spark, warehouse, target, tmp_path):
+    trips = [trip(taxi="stays"), trip(taxi="leaves", unique_key="wrong")]
+    data_dir = write_data_folder(tmp_path, taxi_trips=trips, trip_updates=[withdrawal(1, "2023-06-01", "wrong")])
+    paths = ["--trips", table_path(data_dir, "taxi_trips"), "--updates", table_path(data_dir, "trip_updates")]
+    assert main(["update", *paths, *target]) == 0
+    assert values(spark.table(warehouse.name(CURRENT, "top_earners")), "taxi_id") == ["stays"]
+
+
 def test_a_stream_catches_up_with_its_inbox(spark, warehouse, target, tmp_path):
     frame(spark, [trip("2023-07-04 12:00")]).write.parquet(str(tmp_path / "first"))
     assert main(["stream", "daily_metrics", "--inbox", str(tmp_path), *target]) == 0

@@ -8,13 +8,13 @@ import pytest
 
 from fleetmeter.jobs import JOBS, jobs_of
 from fleetmeter.learning.clusters import FEATURES, work_pattern_clusters
-from fleetmeter.learning.predictions import taxi_tip_performance
+from fleetmeter.learning.predictions import predict_tips, taxi_tip_performance
 from fleetmeter.models.staging import TIP_RECORDING_PAYMENTS
 from fleetmeter.reports.coaching import COACHED, draw_coaching_pilot
 from fleetmeter.sources.schemas import DROPOFF_TRACT, PICKUP_AREA, PICKUP_TRACT, START
 from fleetmeter.sources.tables import literal_table
 from tests.compare import expected_frame, run_ahead, values
-from tests.data import trip, write_data_folder
+from tests.data import frame, trip, write_data_folder
 from tests.odd_data import LAST_DAY, odd_tables
 
 OPEN_JOBS = [*(name for name in jobs_of("learning") if name != "company_alias_groups"), "draw_coaching_pilot"]
@@ -144,6 +144,12 @@ def test_predicted_tips_beat_the_mean_tip(sample_result, sample_dir):
     assert error <= 0.7 * abs(trips.tips[records & is_training].mean() - found.tips).mean()
 
 
+def test_a_freak_fare_or_one_booked_as_extras_gets_an_ordinary_tip(spark):
+    training = [trip("2023-01-01", payment_type="Mobile", tips=2) for _ in range(5)]
+    held_out = [trip(payment_type="mobile", **charges) for charges in ({}, {"fare": 9000}, {"fare": 0, "extras": 10})]
+    assert values(predict_tips(frame(spark, training + held_out)), "predicted_tips") == [2, 2, 2]
+
+
 def test_long_shifts_are_told_apart_and_not_overstated(sample_result):
     found = sample_result("predict_long_shifts")
     is_long = found.is_long_shift == 1

@@ -66,8 +66,9 @@ def test_sums_are_exact_in_any_partitioning(spark, partitions):
     assert rows.agg(exact_sum("amount")).first()[0] == float(sum(map(Decimal, amounts)))
 
 
-def test_sums_do_not_overflow_where_millionths_alone_would(spark):
-    assert spark.range(1000).selectExpr("5e12 AS amount").agg(exact_sum("amount")).first()[0] == 5e15
+@pytest.mark.parametrize("amount", [5e12, 2.0**100])
+def test_sums_do_not_overflow(spark, amount):
+    assert spark.range(1000).withColumn("amount", F.lit(amount)).agg(exact_sum("amount")).first()[0] == 1000 * amount
 
 
 def test_connected_components_of_a_long_chain_a_star_and_a_loop(spark):

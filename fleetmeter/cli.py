@@ -17,6 +17,7 @@ from fleetmeter.sources.federal_holidays import federal_holidays
 from fleetmeter.sources.schemas import TRIP_UPDATES, TRIPS
 from fleetmeter.storage.warehouse import Warehouse
 from fleetmeter.streaming.feed import AreaDemandStream, FeedQualityStream, TipLeaderboardStream
+from fleetmeter.streaming.jobs import Pace
 from fleetmeter.streaming.trips import (
     DailyMetricsStream,
     HolidayMonitorStream,
@@ -132,8 +133,7 @@ def _load(options: Namespace) -> None:
 def _stream(options: Namespace) -> None:
     """Keep a live table current from the Parquet files that arrive in a folder."""
     job = _STREAMS[options.name](_warehouse(options), options)
-    for query in job.start(options.inbox, options.every, options.max_files):
-        query.awaitTermination()
+    job.catch_up(options.inbox, Pace(options.every, options.max_files, options.partitions))
 
 
 def _parser() -> ArgumentParser:
@@ -176,6 +176,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--inbox", required=True, help="the folder in which trips or trip updates arrive")
     stream.add_argument("--every", help='keep running at this interval, such as "1 minute"; else catch up and stop')
     stream.add_argument("--max-files", type=int, help="the most files in one micro-batch")
+    stream.add_argument("--partitions", type=int, help="the parts to keep the state in; fixed at the first start")
     stream.add_argument("--trips", help="the stored raw trips that the tip leaderboard starts from")
     return parser
 

@@ -1,5 +1,7 @@
 """Predictions for single trips and sessions of the latest four weeks, learned from the earlier ones."""
 
+from datetime import date
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetmeter.functions.clock import HOURS_PER_DAY, date_literal, date_of
 from fleetmeter.functions.numbers import exact_sum, or_zero, ratio, relative_change
 from fleetmeter.models.sessions import SESSION_START, read_work_sessions
-from fleetmeter.models.staging import clean_trips, records_tips, stage_trips
+from fleetmeter.models.staging import latest_trip_date, records_tips, stage_trips
 from fleetmeter.operators.lineage import materialize
 from fleetmeter.operators.periods import latest_date
 from fleetmeter.operators.ranking import count_values, medians
@@ -27,8 +29,8 @@ LONGEST_TELLING_HOURS = 16
 BREAK_STEP_HOURS = (6, 8, 12, 16, 24)
 
 
-def _is_held_out(rows: DataFrame, column: str, days: int) -> Column:
-    return date_of(column) > F.date_sub(date_literal(latest_date(rows, column)), days)
+def _is_held_out(column: str, last_date: date | None, days: int) -> Column:
+    return date_of(column) > F.date_sub(date_literal(last_date), days)
 
 
 def predict_tips(raw: DataFrame, held_out_days: int = HELD_OUT_DAYS) -> DataFrame:
@@ -37,7 +39,7 @@ def predict_tips(raw: DataFrame, held_out_days: int = HELD_OUT_DAYS) -> DataFram
     It is the fare times the median tip rate of earlier trips with a like fare; the median, because it has the
     least absolute error. The taxi is deliberately no input, so that its tips can be judged against the result.
     """
-    is_held_out = _is_held_out(clean_trips(raw), START, held_out_days)
+    is_held_out = _is_held_out(START, latest_trip_date(raw), held_out_days)
     # Some meters book the fare under extras. Nobody tips on a freak reading, so there the minutes stand in for it.
     fare = F.when(F.col("fare") > 0, F.col("fare")).otherwise(F.greatest("extras", F.lit(0)))
     base = F.when(is_overcharged(fare), F.col("trip_seconds") / 60).otherwise(fare)
@@ -118,7 +120,7 @@ def predict_long_shifts(sessions: DataFrame, held_out_days: int = HELD_OUT_DAYS)
     """The chance, at the start of each recent session, that it becomes a long shift, by logistic regression."""
     reported = ("taxi_id", "session_id", SESSION_START, "is_long_shift")
     examples = materialize(_with_shift_features(materialize(sessions)).select(*reported, "features"))
-    is_held_out = _is_held_out(examples, SESSION_START, held_out_days)
+    is_held_out = _is_held_out(SESSION_START, latest_date(examples, SESSION_START), held_out_days)
     training = examples.where(~is_held_out)
 
     count, long_shifts = training.agg(F.count("*"), or_zero(F.sum("is_long_shift"))).first()

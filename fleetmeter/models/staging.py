@@ -1,14 +1,16 @@
 """Staged trips: the raw source cleaned, filtered and freed of copies. Every other model starts from these rules."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetmeter.functions.clock import date_of
+from fleetmeter.functions.clock import date_literal, date_of
 from fleetmeter.functions.numbers import total_is_positive_sql
 from fleetmeter.functions.text import company_name_sql, has_text_sql, trim, trim_sql
 from fleetmeter.operators.copies import COPY_NUMBER_SQL, drop_copies, fingerprint_sql, with_fingerprint
 from fleetmeter.operators.crowding import Slicing, plan_slices
-from fleetmeter.operators.periods import ROLLING_MONTHS, Period, latest_period
+from fleetmeter.operators.periods import ROLLING_MONTHS, Period, latest_date
 from fleetmeter.sources.schemas import DROPOFF_TRACT, PICKUP_TRACT, START, TRIPS
 from fleetmeter.sources.tables import read_trips
 
@@ -56,6 +58,11 @@ def trip_date() -> Column:
     return F.expr(f"date({START}) AS trip_date")
 
 
+def with_trip_date(trips: DataFrame) -> DataFrame:
+    """The trips with a trip_date. One that they have is kept, as they may be partitioned by it."""
+    return trips if "trip_date" in trips.columns else trips.select("*", trip_date())
+
+
 def start_hour() -> Column:
     """The hour of the day in which a trip starts."""
     return F.expr(f"hour({START}) AS start_hour")
@@ -101,10 +108,20 @@ def slice_taxi_days(trips: DataFrame, position: Column) -> Slicing:
     return plan_slices(trips, [trim("taxi_id"), date_of(START)], position)
 
 
+def latest_trip_date(raw: DataFrame) -> date | None:
+    """The date of the latest valid trip. Of a partitioned source, the newest partition is tried first."""
+    valid = raw.where(_ALL_RULES)
+    if "trip_date" in raw.columns:
+        newest = latest_date(raw, "trip_date")
+        if not valid.where(F.col("trip_date") == date_literal(newest)).isEmpty():
+            return newest
+    return latest_date(valid, START)
+
+
 def latest_trips(raw: DataFrame, months: int = ROLLING_MONTHS) -> tuple[DataFrame, Period]:
     """The raw trips of the rolling period that ends with the latest valid trip, and that period."""
-    period = latest_period(raw.where(_ALL_RULES), START, months)
-    return raw.where(period.covers(START)), period
+    period = Period.ending(latest_trip_date(raw), months)
+    return with_trip_date(raw).where(period.covers("trip_date")), period
 
 
 def read_staged(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:

@@ -29,7 +29,7 @@ class Period:
         return cls(date(year, month_index + 1, min(end.day, last_day)), end)
 
     def covers(self, column: str) -> Column:
-        """Whether a date or timestamp column lies in the period. The bounds are constants, so they reach the scan."""
+        """Whether a date or timestamp column lies in the period. The bounds are constants, so they can prune."""
         return date_of(column).between(date_literal(self.start), date_literal(self.end))
 
     def columns(self) -> list[Column]:

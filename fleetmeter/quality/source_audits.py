@@ -8,7 +8,7 @@ from fleetmeter.functions.numbers import or_zero, ratio, row_total
 from fleetmeter.functions.text import company_name_sql, has_text, trim
 from fleetmeter.models.staging import REVENUE, RULES, is_valid_trip
 from fleetmeter.operators.lineage import materialize
-from fleetmeter.sources.schemas import START
+from fleetmeter.sources.schemas import START, TRIPS
 from fleetmeter.sources.tables import check_files, literal_table, read_trips, table_path
 from fleetmeter.storage.warehouse import Warehouse
 
@@ -90,7 +90,7 @@ def company_spellings(raw: DataFrame) -> DataFrame:
 def run_validate_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the raw trips' schema, raising SchemaMismatch, and profile each column ahead of a build."""
     check_files(spark, table_path(data_dir, "taxi_trips"), "taxi_trips")
-    return profile_columns(read_trips(spark, data_dir))
+    return profile_columns(read_trips(spark, data_dir).select(*TRIPS.names))
 
 
 def run_quarantine_rejected_trips(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

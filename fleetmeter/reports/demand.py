@@ -10,9 +10,9 @@ from fleetmeter.functions.numbers import exact_sum, or_zero, ratio, relative_cha
 from fleetmeter.models.daily import with_holidays
 from fleetmeter.models.holidays import in_baseline, on_subject_date, read_fleet_days, spread_over_baselines
 from fleetmeter.models.sessions import SESSION_START, cut_sessions, trip_sequence
-from fleetmeter.models.staging import REVENUE, clean_trips, start_hour, trip_date
+from fleetmeter.models.staging import REVENUE, latest_trip_date, start_hour, trip_date
 from fleetmeter.operators.lineage import materialize
-from fleetmeter.operators.periods import every_date, every_hour, latest_date
+from fleetmeter.operators.periods import every_date, every_hour
 from fleetmeter.sources.tables import read_table, read_trips
 
 
@@ -153,7 +153,7 @@ def hourly_supply_and_demand(raw: DataFrame) -> DataFrame:
     demand = sequence.trips.groupBy("trip_date", start_hour()).agg(
         F.count("*").alias("trips"), F.count_distinct("taxi_id").alias("taxis_with_trips")
     )
-    supply = _taxis_on_shift(cut_sessions(sequence), latest_date(clean_trips(raw), "trip_date"))
+    supply = _taxis_on_shift(cut_sessions(sequence), latest_trip_date(raw))
     # As parts of one plan, demand and supply share the scan and the shuffle of the trips.
     hours = materialize(demand.join(supply, clock_hour, "full"))
 

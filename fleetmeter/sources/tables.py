@@ -21,7 +21,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw trips."""
+    """The raw trips.
+
+    Spark cannot skip Parquet data by a timestamp without a zone. So a large source should be partitioned by
+    trip_date, the date of the start; jobs that need only some dates then open only their folders.
+    """
     return read_table(spark, data_dir, "taxi_trips")
 
 

@@ -7,9 +7,7 @@ than on the heap. Every sink can take a micro-batch twice, so redoing one after
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
-from threading import Lock
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -21,28 +19,45 @@ from fleetmeter.storage.warehouse import Warehouse
 LIVE = "live"
 REPLAY_BATCHES = 3
 
-_STATE_SETTINGS = {
+# A replay's state partitions: every one costs a commit per micro-batch, and must fit an executor's disk.
+_MIN_PARTITION_ROWS = 20_000
+_MAX_PARTITION_ROWS = 50_000_000
+
+# By default Spark silently passes over files that are a week older than the newest it has seen.
+_FILE_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     # Counting the state's rows for the progress report costs one more lookup for each that is written.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_starting = Lock()
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, for as long as queries need to copy them."""
-    with _starting:
-        before = {name: spark.conf.get(name, None) for name in _STATE_SETTINGS}
-        for name, value in _STATE_SETTINGS.items():
-            spark.conf.set(name, before[name] or value)
-        try:
-            yield
-        finally:
-            for name in (name for name, value in before.items() if value is None):
-                spark.conf.unset(name)
+@dataclass(frozen=True)
+class Pace:
+    """How a job takes in its files. None of it changes the result.
+
+    With `every`, such as "1 minute", the job keeps running; otherwise it ends once it has caught up. `max_files`
+    is the most that one micro-batch takes. `partitions`, by default the cluster's cores, is the number of parts
+    its state is kept in, which Spark fixes at the first start.
+    """
+
+    every: str | None = None
+    max_files: int | None = None
+    partitions: int | None = None
+
+
+ALL_AT_ONCE = Pace()
+
+
+def _stream_session(spark: SparkSession, partitions: int) -> SparkSession:
+    """A copy of the session with the state settings, which Spark takes from nowhere else."""
+    inherited = {name: value for name, value in spark.conf.getAll.items() if spark.conf.isModifiable(name)}
+    session = spark.newSession()
+    for name, value in {**_STATE_DEFAULTS, **inherited, "spark.sql.shuffle.partitions": partitions}.items():
+        session.conf.set(name, value)
+    return session
 
 
 class StreamJob(ABC):
@@ -64,27 +79,29 @@ class StreamJob(ABC):
         """The output after the latest complete micro-batch."""
         return self._output.read()
 
-    def start(self, inbox: str, every: str | None = None, max_files: int | None = None) -> list[StreamingQuery]:
-        """Start, or resume where the last run in this warehouse stopped, on the files in the folder `inbox`.
-
-        With `every`, such as "1 minute", the job keeps running; otherwise it ends once it has caught up.
-        `max_files` limits the size of a micro-batch, not what is processed.
-        """
-        reader = self.spark.readStream.schema(TABLES[self.source]).option("recursiveFileLookup", True)
-        if max_files:
-            reader = reader.option("maxFilesPerTrigger", max_files)
-        trigger = {"processingTime": every} if every else {"availableNow": True}
+    def start(self, inbox: str, pace: Pace = ALL_AT_ONCE) -> list[StreamingQuery]:
+        """Start, or resume where the last run in this warehouse stopped, on the files in the folder `inbox`."""
+        session = _stream_session(self.spark, pace.partitions or self.spark.sparkContext.defaultParallelism)
+        reader = session.readStream.schema(TABLES[self.source]).options(**_FILE_OPTIONS)
+        if pace.max_files:
+            reader = reader.option("maxFilesPerTrigger", pace.max_files)
+        trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
         checkpoints = self.warehouse.path("_streams", self.name)
-        with _state_on_disk(self.spark):
-            return [
-                writer.trigger(**trigger).option("checkpointLocation", f"{checkpoints}/{number}").start()
-                for number, writer in enumerate(self.writers(reader.parquet(str(inbox))))
-            ]
-
-    def catch_up(self, inbox: str, max_files: int | None = None) -> DataFrame:
-        """Process the files that have arrived since the last run, stop, and return the output."""
-        for query in self.start(inbox, max_files=max_files):
-            query.awaitTermination()
+        return [
+            writer.trigger(**trigger).option("checkpointLocation", f"{checkpoints}/{number}").start()
+            for number, writer in enumerate(self.writers(reader.parquet(str(inbox))))
+        ]
+
+    def catch_up(self, inbox: str, pace: Pace = ALL_AT_ONCE) -> DataFrame:
+        """`start` the job, wait until it ends and return its output. If one query fails, the others are stopped."""
+        queries = self.start(inbox, pace)
+        try:
+            running = queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
+        finally:
+            for query in queries:
+                query.stop()
         return self.result()
 
     def replay(self, data_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
@@ -93,13 +110,15 @@ class StreamJob(ABC):
         The table is streamed where it lies, unless it has too few files for that and must be cut up first.
         """
         inbox, rows = table_path(data_dir, self.source), read_table(self.spark, data_dir, self.source)
+        count = rows.count()
+        busy_cores = min(self.spark.sparkContext.defaultParallelism, count // _MIN_PARTITION_ROWS + 1)
+        partitions = max(busy_cores, math.ceil(count / _MAX_PARTITION_ROWS))
         if len(rows.inputFiles()) < batches:
             pieces = self.warehouse.table("sources", f"{self.source}_in_pieces")
             if not pieces.exists():
-                files = batches * self.spark.sparkContext.defaultParallelism
-                pieces.replace(rows, max_file_rows=math.ceil(rows.count() / files))
+                pieces.replace(rows, max_file_rows=math.ceil(count / batches / partitions))
             inbox, rows = pieces.compact(), pieces.read()
-        return self.catch_up(inbox, math.ceil(len(rows.inputFiles()) / batches))
+        return self.catch_up(inbox, Pace(max_files=math.ceil(len(rows.inputFiles()) / batches), partitions=partitions))
 
     def _upserting(self, aggregate: DataFrame, *key: str) -> DataStreamWriter:
         """The writer that upserts the groups of a streaming aggregate into the output whenever they change."""

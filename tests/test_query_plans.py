@@ -1,16 +1,22 @@
 """The shapes of physical plan on which the core models' cost at scale rests."""
 
 import re
+import shutil
 
 import pytest
 
 from fleetmeter.functions.numbers import comparable
 from fleetmeter.jobs import JOBS
-from fleetmeter.models.daily import read_taxi_days
+from fleetmeter.models.daily import read_taxi_days, taxi_days
 from fleetmeter.models.sessions import read_work_sessions
-from fleetmeter.models.staging import read_staged
+from fleetmeter.models.staging import latest_trips, read_staged, with_trip_date
 from fleetmeter.operators.ranking import dense_rank, rank_in_bands
 from fleetmeter.sources.schemas import START
+from fleetmeter.sources.tables import read_trips, table_path
+from tests.compare import assert_same_table, expected, run_ahead
+from tests.data import frame, trip, write_data_folder
+from tests.odd_data import odd_tables
+from tests.test_jobs_against_sql import STATEMENTS
 
 
 @pytest.fixture
@@ -53,3 +59,26 @@ def test_staging_drops_copies_before_its_shuffle_and_carries_only_what_is_used(s
 def test_large_rankings_gather_nothing_in_one_partition(spark, odd_dir, final_plan):
     ranked = rank_in_bands(read_taxi_days(spark, odd_dir), {"place": dense_rank(comparable("total_tips"))})
     assert "SinglePartition" not in final_plan(ranked)
+
+
+def write_by_date(trips, data_dir) -> None:
+    with_trip_date(trips).write.partitionBy("trip_date").parquet(table_path(data_dir, "taxi_trips"))
+
+
+def test_the_latest_months_of_a_partitioned_source_are_read_from_their_folders_only(spark, tmp_path, final_plan):
+    write_by_date(frame(spark, [trip("2022-01-01"), trip("2023-05-31"), trip("2023-06-30", fare=0)]), tmp_path)
+    recent, period = latest_trips(read_trips(spark, tmp_path))
+    assert str(period.end) == "2023-05-31"
+    assert re.search(r"PartitionFilters: \[[^]]*trip_date#\d+ >= 2023-02-28", final_plan(taxi_days(recent)))
+
+
+def test_a_partitioned_source_gives_the_same_results(spark, tmp_path):
+    tables = odd_tables()
+    trips = [row for row in tables.pop("taxi_trips") if not row[START] or row[START].day in (12, 31)]
+    plain_dir, data_dir = write_data_folder(tmp_path / "plain", taxi_trips=trips, **tables), tmp_path / "partitioned"
+    shutil.copytree(plain_dir, data_dir, ignore=shutil.ignore_patterns("taxi_trips.*"))
+    write_by_date(read_trips(spark, plain_dir), data_dir)
+
+    jobs = ["project", "top_earners", "validate_source", "incremental_daily_metrics", "stream_stage_trips"]
+    for job, result in run_ahead(lambda job: JOBS[job](spark, data_dir).toArrow(), jobs).items():
+        assert_same_table(result.result(), expected(plain_dir, STATEMENTS[job]))

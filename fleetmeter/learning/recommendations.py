@@ -14,6 +14,8 @@ WINDOW_HOURS = 4
 RECOMMENDATIONS = 3
 # The trips a zone and window needs before its own record weighs as much as the fleet's typical trip.
 PRIOR_TRIPS = 10
+# With fewer trips than this, efficient earners' record of a zone and window gives way to that of a wider circle.
+MIN_SUPPORTING_TRIPS = 5
 
 # Whom a taxi learns from, closest first, and the habits it must share with them.
 CIRCLES = {
@@ -72,12 +74,14 @@ def recommend_zones_and_shifts(flagged_trips: DataFrame, areas: DataFrame, count
     fleet_log = cells.agg(mean_log).scalar()
     advantage = (F.col("log_earnings") - F.col("trips") * fleet_log) / (F.col("trips") + PRIOR_TRIPS)
     best_first = [F.desc("advantage"), *_PLACE_AND_TIME]
+    is_whole_fleet = F.col("circle") == len(CIRCLES) - 1
     advice = (
         cells.join(taxis, "taxi_id")
         .select("*", _circles())
-        .where(F.col("is_efficient") | (F.col("circle") == len(CIRCLES) - 1))
+        .where(F.col("is_efficient") | is_whole_fleet)
         .groupBy("circle", "habits", *_PLACE_AND_TIME)
         .agg(*totals)
+        .where((F.col("trips") >= MIN_SUPPORTING_TRIPS) | is_whole_fleet)
         .withColumn("advantage", comparable(advantage))
         .where(F.col("advantage") > 0)
         .withColumn("place", F.row_number().over(Window.partitionBy("circle", "habits").orderBy(*best_first)))

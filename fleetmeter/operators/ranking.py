@@ -11,7 +11,7 @@ import sys
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmeter.operators.lineage import materialize
@@ -90,9 +90,8 @@ def value_order(counts: DataFrame, within: Sequence[str]) -> DataFrame:
     )
 
 
-def rank_in_bands(rows: DataFrame, ranks: Mapping[str, Rank], within: Sequence[str] = ()) -> DataFrame:
-    """Add the named ranks to a table of any size. The rows must be distinct, and the group columns not null."""
-    rows = materialize(rows)
+def _one_row_per_measure(rows: DataFrame, ranks: Mapping[str, Rank]) -> DataFrame:
+    """Repeat each row for every rank, with its name as `measure` and its `value`, so that one pass serves all."""
     cells = [
         F.struct(
             F.lit(name).alias("measure"),
@@ -100,30 +99,34 @@ def rank_in_bands(rows: DataFrame, ranks: Mapping[str, Rank], within: Sequence[s
         )
         for name, rank in ranks.items()
     ]
-    stacked = rows.select("*", F.inline(F.array(*cells)))
-    groups = [*within, "measure"]
+    return rows.select("*", F.inline(F.array(*cells)))
+
+
+def _one_column_per_measure(placed: DataFrame, columns: Sequence[str], ranks: Mapping[str, Rank]) -> DataFrame:
+    if len(ranks) == 1:
+        return placed.selectExpr(*columns, *(f"{rank.formula} AS {name}" for name, rank in ranks.items()))
     results = [f"max({rank.formula}) FILTER (WHERE measure = '{name}') AS {name}" for name, rank in ranks.items()]
-    return (
-        stacked.join(value_order(count_values(stacked, groups), groups), [*groups, "value"])
-        .groupBy(*rows.columns)
-        .agg(*map(F.expr, results))
-    )
+    return placed.groupBy(*columns).agg(*map(F.expr, results))
+
+
+def rank_in_bands(rows: DataFrame, ranks: Mapping[str, Rank], within: Sequence[str] = ()) -> DataFrame:
+    """Add the named ranks to a table of any size."""
+    stacked, groups = _one_row_per_measure(materialize(rows), ranks), [*within, "measure"]
+    placed = stacked.join(value_order(count_values(stacked, groups), groups), [*groups, "value"])
+    return _one_column_per_measure(placed, rows.columns, ranks)
 
 
 def rank_in_windows(rows: DataFrame, ranks: Mapping[str, Rank], within: Sequence[str] = ()) -> DataFrame:
-    """Add the named ranks to a small table, sorting each group in one task."""
-    group = Window.partitionBy(*within)
-    for name, rank in ranks.items():
-        upward = group.orderBy(rank.value)
-        place = {
-            "rows_below": F.rank().over(upward) - 1,
-            "value_rows": F.count("*").over(upward.rangeBetween(Window.currentRow, Window.currentRow)),
-            "values_above": F.dense_rank().over(group.orderBy(rank.value.desc())).cast("long") - 1,
-            "group_rows": F.count("*").over(group),
-        }
-        needed = {term: column for term, column in place.items() if term in rank.formula}
-        rows = rows.withColumns(needed).selectExpr(f"* EXCEPT ({', '.join(needed)})", f"{rank.formula} AS {name}")
-    return rows
+    """Add the named ranks to a small table, sorting each group and measure in one task."""
+    group = f"PARTITION BY {', '.join([*within, 'measure'])}"
+    placed = _one_row_per_measure(rows, ranks).selectExpr(
+        "*",
+        f"rank() OVER ({group} ORDER BY value) - 1L AS rows_below",
+        f"count(*) OVER ({group} ORDER BY value RANGE BETWEEN CURRENT ROW AND CURRENT ROW) AS value_rows",
+        f"dense_rank() OVER ({group} ORDER BY value DESC) - 1L AS values_above",
+        f"count(*) OVER ({group}) AS group_rows",
+    )
+    return _one_column_per_measure(placed, rows.columns, ranks)
 
 
 def ranker_for(rows: DataFrame) -> Callable[..., DataFrame]:
@@ -132,7 +135,10 @@ def ranker_for(rows: DataFrame) -> Callable[..., DataFrame]:
 
 
 def with_ranks(rows: DataFrame, ranks: Mapping[str, Rank], within: Sequence[str] = ()) -> DataFrame:
-    """Add one column per entry of `ranks`, taken among the rows that agree in the `within` columns."""
+    """Add one column per entry of `ranks`, taken among the rows that agree in the `within` columns.
+
+    The rows must be distinct, and the `within` columns not null.
+    """
     rows = materialize(rows)
     return ranker_for(rows)(rows, ranks, within)
 

@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.checkpoint.compress": "true",
     # A build runs several hundred generated classes; by default only 100 stay compiled between micro-batches.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Adaptive execution renders the plan as text for its listeners after every stage.
+    "spark.sql.ui.explainMode": "simple",
     # Recording a Python call site for every column expression doubles the time to declare a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

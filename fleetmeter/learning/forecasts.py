@@ -137,10 +137,12 @@ def forecast_area_demand(
         .agg(F.sum(F.when(F.col("is_listed"), F.col("trips"))).alias("trips"))
     )
     days = materialize(forecast_series(city, holidays, horizon)).withColumn("is_weekend", is_weekend("trip_date"))
+    # These are only the `horizon` dates to forecast.
+    days = F.broadcast(days)
     past = hours.join(days, "trip_date", "left_anti")
     return (
         _shares_of_day(past, areas)
-        .join(F.broadcast(days), "is_weekend")
+        .join(days, "is_weekend")
         .join(hours, ["community_area", "trip_date", "start_hour"], "left")
         .select(
             "community_area",

@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetmeter.operators.lineage import materialize
+
 # A task's fair share is one shuffle partition's part of the rows, but no more than 1/64 of them.
 MIN_SHARES = 64
 MIN_SHARE_ROWS = 10_000
@@ -25,14 +27,18 @@ class Slicing:
 
     number: Column
     is_even: bool
+    in_crowded_group: Column
+
+
+def _shares(rows: DataFrame) -> int:
+    return max(MIN_SHARES, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def _census(rows: DataFrame, keys: Sequence[Column]) -> tuple[Column, dict[int, float]]:
     """The slot that a row's keys fall in, and how many fair shares of the rows each slot holds."""
-    shares = max(MIN_SHARES, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    slot = F.pmod(F.xxhash64(*keys), F.lit(shares * _SLOTS_PER_SHARE))
+    slot = F.pmod(F.xxhash64(*keys), F.lit(_shares(rows) * _SLOTS_PER_SHARE))
     counts = dict(rows.groupBy(slot.alias("slot")).count().collect())
-    share = max(MIN_SHARE_ROWS, sum(counts.values()) / shares)
+    share = max(MIN_SHARE_ROWS, sum(counts.values()) / _shares(rows))
     return slot, {number: count / share for number, count in counts.items()}
 
 
@@ -40,13 +46,32 @@ def plan_slices(rows: DataFrame, keys: Sequence[Column], position: Column) -> Sl
     """Cut the groups with over a fair share of the rows by `position`, a number from 0 up to 1.
 
     All other groups stay whole, as slice 0. Rows of equal position cannot be parted, so where there are very
-    many of them the slices come out uneven, and the caller has to combine such rows before it shuffles.
+    many of them the slices come out uneven. The caller must then combine such rows before it shuffles them,
+    or cut by `slices_in_order` instead.
     """
     slot, loads = _census(rows, keys)
     crowded = [number for number, load in loads.items() if load > 1]
     if not crowded:
-        return Slicing(F.lit(0), is_even=True)
+        return Slicing(F.lit(0), is_even=True, in_crowded_group=F.lit(False))
     slices = math.ceil(max(loads.values()) * _SLOTS_PER_SHARE)
-    number = F.when(slot.isin(crowded), (position * slices).cast("int")).otherwise(0)
+    in_crowded_group = slot.isin(crowded)
+    number = F.when(in_crowded_group, (position * slices).cast("int")).otherwise(0)
     _, loads = _census(rows, [*keys, number])
-    return Slicing(number, is_even=max(loads.values()) <= _TOLERATED_SHARES)
+    return Slicing(number, max(loads.values()) <= _TOLERATED_SHARES, in_crowded_group)
+
+
+def slices_in_order(rows: DataFrame, order: Sequence[str], slicing: Slicing) -> DataFrame:
+    """Add a `slice` that cuts the crowded groups evenly along the columns of `order`, in which no two rows agree.
+
+    As in a range sort, some rows picked by their hash serve as borders, which costs one more pass.
+    """
+    place, count = F.struct(*order), _shares(rows) * _SLOTS_PER_SHARE
+    picked = rows.where(slicing.in_crowded_group).select(place.alias("place")).orderBy(F.xxhash64("place")).limit(count)
+    borders = materialize(picked.agg(F.sort_array(F.collect_list("place")))).scalar()
+
+    def binary_search_step(passed: Column, step: Column) -> Column:
+        return F.when(F.get("borders", passed + step - 1) < place, passed + step).otherwise(passed)
+
+    steps = F.lit([2**power for power in reversed(range(count.bit_length()))])
+    number = F.when(slicing.in_crowded_group, F.aggregate(steps, F.lit(0), binary_search_step)).otherwise(0)
+    return rows.withColumn("borders", borders).withColumn("slice", number).drop("borders")

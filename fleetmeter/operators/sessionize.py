@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fleetmeter.functions.clock import whole_minutes_sql
 from fleetmeter.functions.numbers import exact_sum
 from fleetmeter.operators.copies import drop_copies, repeats_previous
-from fleetmeter.operators.crowding import Slicing
+from fleetmeter.operators.crowding import Slicing, slices_in_order
 from fleetmeter.sources.schemas import END, START
 
 _SLICE = ["taxi_id", "trip_date", "slice"]
@@ -48,16 +48,15 @@ class TripSequence:
     """
 
     def __init__(self, trips: DataFrame, slicing: Slicing, tie_breakers: Sequence[str] = ()):
-        if not slicing.is_even:
-            trips = drop_copies(trips)
-        self._order = Window.partitionBy(*_SLICE).orderBy(START, END, *tie_breakers, *_HASHES)
-        self.trips = (
-            trips.withColumn("slice", slicing.number)
-            .withColumns(
-                {"is_copy": repeats_previous(self._order, *_HASHES), "previous_end": F.lag(END).over(self._order)}
-            )
-            .where("is_copy IS NOT TRUE")
-        )
+        order = [START, END, *tie_breakers, *_HASHES]
+        if slicing.is_even:
+            sliced = trips.withColumn("slice", slicing.number)
+        else:
+            sliced = slices_in_order(drop_copies(trips), order, slicing)
+        self._order = Window.partitionBy(*_SLICE).orderBy(*order)
+        self.trips = sliced.withColumns(
+            {"is_copy": repeats_previous(self._order, *_HASHES), "previous_end": F.lag(END).over(self._order)}
+        ).where("is_copy IS NOT TRUE")
 
     def parts(self, gap_minutes: int, amounts: Sequence[str] = ()) -> DataFrame:
         """The parts of sessions that lie within one slice, with the sums of the named `amounts`.

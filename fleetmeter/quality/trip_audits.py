@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetmeter.functions.clock import date_of, month_of, whole_seconds
+from fleetmeter.functions.clock import date_of, month_of, share_of_day, whole_seconds
 from fleetmeter.functions.numbers import exact_sum, or_zero, row_total
+from fleetmeter.functions.text import trim
 from fleetmeter.models.staging import REVENUE, read_staged, stage_trips
+from fleetmeter.operators.crowding import plan_slices
 from fleetmeter.sources.schemas import END, START
 from fleetmeter.sources.tables import read_trips
 
@@ -13,6 +15,8 @@ CENT = 0.01
 # Meters round both ends of a trip to the quarter hour, which explains a difference of up to 15 minutes.
 ROUNDING_SECONDS = 900
 
+_SLICE = ("taxi_id", "day", "slice")
+
 
 def trip_total_mismatches(trips: DataFrame) -> DataFrame:
     """Per month and company, how often and by how much the reported total differs from the four charges."""
@@ -52,13 +56,17 @@ def suspect_trip_times(raw: DataFrame) -> DataFrame:
     )
 
 
-def _instants(trips: DataFrame) -> DataFrame:
+def _instants(raw: DataFrame) -> DataFrame:
     """Per taxi and instant, the trips starting, the change in trips under way, and when an ending one began."""
-    both_ends = f"stack(2, {START}, 1, NULL, {END}, -1, {START}) AS (instant, change, began)"
+    has_length = F.col(END) > F.col(START)
+    both_ends = ("taxi_id", f"stack(2, {START}, 1, NULL, {END}, -1, {START}) AS (instant, change, began)")
+    census = raw.where(has_length).selectExpr(*both_ends)
+    slicing = plan_slices(census, [trim("taxi_id"), date_of("instant")], share_of_day("instant"))
+    ends = stage_trips(raw, where=has_length).selectExpr(*both_ends)
+    sliced = ends.withColumns({"day": date_of("instant"), "slice": slicing.number})
     return (
-        trips.where(F.col(END) > F.col(START))
-        .selectExpr("taxi_id", both_ends)
-        .groupBy("taxi_id", date_of("instant").alias("day"), "instant")
+        (sliced.repartition(*_SLICE) if slicing.is_even else sliced)
+        .groupBy(*_SLICE, "instant")
         .agg(
             F.count_if(F.col("change") > 0).alias("starts"),
             F.sum("change").alias("change"),
@@ -67,28 +75,28 @@ def _instants(trips: DataFrame) -> DataFrame:
     )
 
 
-def overlapping_trips(trips: DataFrame) -> DataFrame:
-    """The taxi ids that carry several trips at once, and so cannot stand for one person.
+def overlapping_trips(raw: DataFrame) -> DataFrame:
+    """The taxi ids that carry several staged trips at once, and so cannot stand for one person.
 
-    A sweep over each taxi's starts and ends, with no pairing of trips. Every day is swept by itself, counting
-    from 0; one row per day is then shifted by the trips still under way at its beginning. A trip is alone if
-    its taxi has no instant between its start and end and carries no other trip meanwhile. Its end leaves the
-    taxi empty, so only the instants at a day's lowest level can close such a trip.
+    A sweep over each taxi's starts and ends, with no pairing of trips. Every day, or slice of a crowded day, is
+    swept by itself, counting from 0; its one summary row is then shifted by the trips still under way at its
+    beginning. A trip is alone if its taxi has no instant between its start and end and carries no other trip
+    meanwhile. Its end leaves the taxi empty, so only the instants at a slice's lowest level can close such a trip.
     """
-    in_day = Window.partitionBy("taxi_id", "day").orderBy("instant")
+    in_slice = Window.partitionBy(*_SLICE).orderBy("instant")
     sole_end = (F.col("starts") - F.col("change")) == 1
-    swept = _instants(trips).withColumns(
+    swept = _instants(raw).withColumns(
         {
-            "level": F.sum("change").over(in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-            "previous_instant": F.lag("instant").over(in_day),
+            "level": F.sum("change").over(in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+            "previous_instant": F.lag("instant").over(in_slice),
             "began": F.when(sole_end, F.col("began")),
         }
     )
     after_ends = F.col("level") - F.col("starts")
-    at_floor = swept.withColumn("floor", F.min(after_ends).over(Window.partitionBy("taxi_id", "day"))).withColumn(
+    at_floor = swept.withColumn("floor", F.min(after_ends).over(Window.partitionBy(*_SLICE))).withColumn(
         "began", F.when(after_ends == F.col("floor"), F.col("began"))
     )
-    days = at_floor.groupBy("taxi_id", "day", "floor").agg(
+    slices = at_floor.groupBy(*_SLICE, "floor").agg(
         F.sum("starts").alias("trips"),
         F.sum("change").alias("change"),
         F.max("level").alias("peak"),
@@ -98,11 +106,11 @@ def overlapping_trips(trips: DataFrame) -> DataFrame:
         F.max(F.when(F.col("previous_instant").isNull(), F.col("began"))).alias("overnight_began"),
     )
 
-    in_history = Window.partitionBy("taxi_id").orderBy("day")
+    in_history = Window.partitionBy("taxi_id").orderBy("day", "slice")
     carried = or_zero(F.sum("change").over(in_history.rowsBetween(Window.unboundedPreceding, -1)))
     unbroken_overnight = or_zero((F.col("overnight_began") == F.lag("last_instant").over(in_history)).cast("int"))
     return (
-        days.withColumns(
+        slices.withColumns(
             {
                 "peak": carried + F.col("peak"),
                 "alone": F.when(carried + F.col("floor") == 0, F.col("unbroken") + unbroken_overnight).otherwise(0),
@@ -131,4 +139,4 @@ def run_suspect_trip_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_overlapping_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find taxi ids with several trips at once, whose hours cannot be those of one person."""
-    return overlapping_trips(read_staged(spark, data_dir))
+    return overlapping_trips(read_trips(spark, data_dir))

@@ -73,5 +73,6 @@ def run_coaching_pilot_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure whether coached taxis earn more per trip after enrolment than before, against controls."""
     enrolled = materialize(enrolments(read_table(spark, data_dir, "pilot_taxis")))
     ids = broadcast_if_small(enrolled.select(F.col("taxi_id").alias("enrolled_id")), enrolled.count())
-    raw = read_trips(spark, data_dir).join(ids, trim("taxi_id") == F.col("enrolled_id"), "left_semi")
-    return coaching_pilot_effect(enrolled, taxi_days(raw))
+    raw = read_trips(spark, data_dir)
+    theirs = raw.join(ids, trim("taxi_id") == F.col("enrolled_id"), "left_semi")
+    return coaching_pilot_effect(enrolled, taxi_days(theirs, census=raw))

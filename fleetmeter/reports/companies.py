@@ -7,7 +7,7 @@ from fleetmeter.functions.clock import date_of, hours_as_minutes, month_of
 from fleetmeter.functions.numbers import comparable, exact_sum, ratio
 from fleetmeter.models.daily import TAXI_DAY, read_taxi_days, taxi_days
 from fleetmeter.models.sessions import SESSION_START, read_work_sessions, trip_sequence
-from fleetmeter.models.staging import EARNINGS, REVENUE, clean_trips, latest_trips, trip_date
+from fleetmeter.models.staging import EARNINGS, REVENUE, clean_trips, latest_trips, with_trip_date
 from fleetmeter.operators.lineage import materialize
 from fleetmeter.operators.ranking import count_values, dense_rank, medians, ranker_for, with_ranks
 from fleetmeter.sources.tables import read_trips
@@ -16,9 +16,10 @@ from fleetmeter.sources.tables import read_trips
 def top_companies(trips: DataFrame) -> DataFrame:
     """Companies ranked by revenue and by trips over all history. Revenue shares are of all trips, named or not."""
     companies = materialize(
-        trips.groupBy("taxi_company", "taxi_id")
+        with_trip_date(trips)
+        .groupBy("taxi_company", "taxi_id")
         .agg(
-            F.count_distinct(trip_date()).alias("days"),
+            F.count_distinct("trip_date").alias("days"),
             F.count("*").alias("trips"),
             exact_sum(*REVENUE).alias("revenue"),
             exact_sum(*EARNINGS).alias("earnings"),

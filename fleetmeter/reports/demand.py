@@ -10,7 +10,7 @@ from fleetmeter.functions.numbers import exact_sum, or_zero, ratio, relative_cha
 from fleetmeter.models.daily import with_holidays
 from fleetmeter.models.holidays import in_baseline, on_subject_date, read_fleet_days, spread_over_baselines
 from fleetmeter.models.sessions import SESSION_START, cut_sessions, trip_sequence
-from fleetmeter.models.staging import REVENUE, latest_trip_date, start_hour, trip_date
+from fleetmeter.models.staging import REVENUE, latest_trip_date, start_hour, with_trip_date
 from fleetmeter.operators.lineage import materialize
 from fleetmeter.operators.periods import every_date, every_hour
 from fleetmeter.sources.tables import read_table, read_trips
@@ -93,7 +93,9 @@ def unusual_demand_days(days: DataFrame) -> DataFrame:
 def hourly_demand_curve(trips: DataFrame) -> DataFrame:
     """How trips, working taxis and revenue spread over the 24 hours of the day."""
     clock_hours = materialize(
-        trips.groupBy(trip_date(), start_hour()).agg(
+        with_trip_date(trips)
+        .groupBy("trip_date", start_hour())
+        .agg(
             F.count("*").alias("trips"),
             F.count_distinct("taxi_id").alias("taxis"),
             exact_sum(*REVENUE).alias("revenue"),

@@ -147,6 +147,7 @@ def session_threshold_sensitivity(
         F.sum("is_short_break").alias("short_breaks"),
         F.add_months(F.max(date_of(SESSION_START)), -ROLLING_MONTHS).alias("period_start_date"),
     )
+    # The history has one row per setting.
     recent = sessions.join(F.broadcast(history), setting).where(date_of(SESSION_START) >= F.col("period_start_date"))
 
     is_top = F.col("overworker_rank") <= TOP_RANKS

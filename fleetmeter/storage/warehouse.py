@@ -4,6 +4,7 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from fleetmeter.functions.text import string_literal_sql
 from fleetmeter.operators.lineage import new_work_folder
@@ -55,17 +56,20 @@ class Warehouse:
     def publish_table(self, layer: str, name: str) -> None:
         """Point the catalog at a table's current rows, compacting it first if it has been upserted."""
         table = self.table(layer, name)
-        self.attach_files(layer, name, table.compact(), table.read().schema.toDDL())
+        self.attach_files(layer, name, table.compact(), table.read().schema)
 
-    def attach_files(self, layer: str, name: str, path: str, columns: str) -> None:
-        """Give Parquet data a catalog name, or move an existing name over to it in one step."""
+    def attach_files(self, layer: str, name: str, path: str, schema: StructType) -> None:
+        """Give Parquet data a catalog name, or move an existing name over to it in one step, with any new columns."""
         self._create_namespace(layer)
         table = self.name(layer, name)
         location = string_literal_sql(Folder(self.spark, path).qualified_path())
-        if self.spark.catalog.tableExists(table):
-            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
-        else:
-            self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION {location}")
+        if not self.spark.catalog.tableExists(table):
+            self.spark.sql(f"CREATE TABLE {table} ({schema.toNullable().toDDL()}) USING parquet LOCATION {location}")
+            return
+        self.spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
+        known = self.spark.table(table).columns
+        if added := [field for field in schema.toNullable() if field.name not in known]:
+            self.spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({StructType(added).toDDL()})")
 
     def replace_view(self, layer: str, name: str, query: str) -> DataFrame:
         """Publish a query as a view and return the view's rows."""

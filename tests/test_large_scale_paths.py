@@ -1,6 +1,7 @@
 """The ways taken for crowded taxi-days and for large rankings, forced on small rows, give the same results."""
 
 from datetime import timedelta
+from itertools import product
 from random import Random
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetmeter.jobs import JOBS
 from fleetmeter.models.daily import TAXI_DAY
-from fleetmeter.models.sessions import slice_by_time
+from fleetmeter.models.sessions import slice_by_time, trip_sequence
 from fleetmeter.models.staging import clean_trips
 from fleetmeter.operators import crowding, joins, ranking
 from fleetmeter.sources.schemas import END, START
@@ -17,9 +18,12 @@ from tests.compare import assert_same_table, expected, run_ahead, selected
 from tests.data import at, write_data_folder
 from tests.odd_data import odd_tables
 
-JOBS_WITH_LARGE_PATHS = [
+SLICING_JOBS = [
     *("daily_metrics", "work_sessions", "trip_breaks", "rest_rule_revenue_cost", "shift_hour_productivity"),
-    *("session_utilization", "top_earners", "top_overworkers", "efficient_earners", "overwork_revenue_correlation"),
+    *("session_utilization", "overlapping_trips", "hourly_supply_and_demand"),
+]
+RANKING_AND_JOINING_JOBS = [
+    *("top_earners", "top_overworkers", "efficient_earners", "overwork_revenue_correlation", "top_companies"),
     *("company_peer_benchmark", "company_long_shifts", "monthly_overworker_ranks", "daily_restatements"),
 ]
 
@@ -44,7 +48,8 @@ def folders(tmp_path_factory):
         end = random.choice([None, start - timedelta(hours=5), *[start + timedelta(minutes=15)] * 60])
         one_day.append(row | {"taxi_id": "taxi-9", START: start, END: end})
     popular = one_day[0] | {"unique_key": "popular", "trip_seconds": 600, "fare": 10}
-    one_trip = [popular | {"tips": number % 50} for number in range(len(one_day))]
+    ends = [None, *[popular[START] + timedelta(minutes=15)] * 9]
+    one_trip = [popular | {"tips": number % 700, END: ends[number % 10]} for number in range(len(one_day))]
     return {
         name: write_data_folder(tmp_path_factory.mktemp(name), **tables | {"taxi_trips": trips + added})
         for name, added in (("one_day", one_day), ("one_trip", one_trip))
@@ -58,7 +63,7 @@ def results(request, spark, folders):
 
 @pytest.mark.parametrize(
     ("job", "data"),
-    [*((job, "one_day") for job in JOBS_WITH_LARGE_PATHS), *((job, "one_trip") for job in JOBS_WITH_LARGE_PATHS[:3])],
+    [*product(SLICING_JOBS, ["one_day", "one_trip"]), *product(RANKING_AND_JOINING_JOBS, ["one_day"])],
 )
 def test_job_matches_its_sql(results, folders, job, data):
     assert_same_table(results[job, data].result(), expected(folders[data], job))
@@ -72,5 +77,8 @@ def test_a_crowded_day_is_cut_into_small_slices(spark, folders):
     assert sizes.agg(F.max("count")).first()[0] < raw.count() / crowding.MIN_SHARES
 
 
-def test_a_mass_of_copies_is_noticed(spark, folders):
-    assert not slice_by_time(read_trips(spark, folders["one_trip"])).is_even
+def test_many_trips_of_one_instant_are_cut_along_the_rest_of_their_order(spark, folders):
+    raw = read_trips(spark, folders["one_trip"])
+    sizes = trip_sequence(raw).trips.groupBy(*TAXI_DAY, "slice").count()
+    assert not slice_by_time(raw).is_even
+    assert sizes.agg(F.max("count")).first()[0] < raw.count() / crowding.MIN_SHARES

@@ -29,6 +29,12 @@ def test_a_reader_keeps_its_rows_while_the_table_is_replaced(spark, warehouse, r
     assert warehouse.table("marts", "amounts").unused_folders() == [warehouse.path("marts", "amounts/version=1")]
 
 
+def test_a_new_column_reaches_the_catalog(spark, warehouse, rows):
+    warehouse.replace_table("marts", "amounts", rows(a=1))
+    warehouse.replace_table("marts", "amounts", rows(a=1).withColumn("unit", F.lit("cent")))
+    assert spark.table(warehouse.name("marts", "amounts")).collect() == [("a", 1, "cent")]
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path, rows):
     table = Table(spark, tmp_path)
     with pytest.raises(MissingTable):

@@ -14,7 +14,8 @@ from fleetmeter.quality.data_tests import DataTestWarning, ModelReport
 from fleetmeter.session import build_session
 from fleetmeter.sources.csv_files import TripExports, load_holiday_seed, read_lines
 from fleetmeter.sources.federal_holidays import federal_holidays
-from fleetmeter.sources.schemas import TRIP_UPDATES, TRIPS
+from fleetmeter.sources.schemas import TRIP_UPDATES, TRIPS, SchemaMismatch
+from fleetmeter.storage.tables import MissingTable
 from fleetmeter.storage.warehouse import Warehouse
 from fleetmeter.streaming.feed import AreaDemandStream, FeedQualityStream, TipLeaderboardStream
 from fleetmeter.streaming.jobs import Pace
@@ -56,6 +57,11 @@ def _history(warehouse: Warehouse, path: str | None) -> DataFrame:
     return warehouse.spark.read.schema(TRIPS).parquet(path)
 
 
+def _project(options: Namespace) -> Project:
+    warehouse = _warehouse(options)
+    return Project(warehouse, options.trips or TripExports(warehouse).accepted.compact(), _calendar(warehouse))
+
+
 def _report(reports: Iterable[ModelReport]) -> int:
     """Print the reports and return the exit status, 1 if any test failed."""
     status = 0
@@ -95,8 +101,7 @@ def _run(options: Namespace) -> int:
 
 def _build(options: Namespace) -> int:
     """Build the models, or some of them, and test what was built."""
-    warehouse = _warehouse(options)
-    project = Project(warehouse, options.trips, _calendar(warehouse))
+    project = _project(options)
     if options.without_conflicts:
         project.set_aside_conflicts()
     if options.gated:
@@ -110,7 +115,7 @@ def _build(options: Namespace) -> int:
 
 def _test(options: Namespace) -> int:
     """Test the models as they are stored."""
-    return _report(Project(_warehouse(options), options.trips).test(*options.select))
+    return _report(_project(options).test(*options.select))
 
 
 def _update(options: Namespace) -> None:
@@ -157,7 +162,7 @@ def _parser() -> ArgumentParser:
     build, test = command("build", _build), command("test", _test)
     ways = build.add_mutually_exclusive_group()
     for own, group in ((build, ways), (test, test)):
-        own.add_argument("--trips", required=True, help="the raw trips as Parquet")
+        own.add_argument("--trips", help="the raw trips as Parquet; by default those loaded from CSV")
         group.add_argument("--select", nargs="+", default=[], choices=[*LAYERS, *MODELS], help="layers or models")
     ways.add_argument("--resume", action="store_true", help="finish the full build that was stopped")
     ways.add_argument("--gated", action="store_true", help="skip everything downstream of a failed test")
@@ -184,4 +189,7 @@ def _parser() -> ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Carry out one command and return its exit status."""
     options = _parser().parse_args(arguments)
-    return options.action(options) or 0
+    try:
+        return options.action(options) or 0
+    except (MissingTable, SchemaMismatch) as problem:
+        raise SystemExit(str(problem)) from problem

@@ -16,7 +16,7 @@ def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def exact_sum_sql(*amounts: str, where: str | None = None) -> str:
+def exact_sum(*amounts: str, where: str | None = None) -> Column:
     """Aggregate: the exact sum of the named columns over a group's rows, as a double; null without values.
 
     Whole units and millionths are added apart, and whole numbers add without rounding. That is several times
@@ -25,12 +25,7 @@ def exact_sum_sql(*amounts: str, where: str | None = None) -> str:
     only = f" FILTER (WHERE {where})" if where else ""
     units = " + ".join(f"rint({amount})" for amount in amounts)
     millionths = " + ".join(f"bigint(rint(({amount} - rint({amount})) * 1e6))" for amount in amounts)
-    return f"((sum({units}){only} * 1e6 + sum({millionths}){only}) / 1e6)"
-
-
-def exact_sum(*amounts: str, where: str | None = None) -> Column:
-    """`exact_sum_sql` as a column."""
-    return F.expr(exact_sum_sql(*amounts, where=where))
+    return F.expr(f"(sum({units}){only} * 1e6 + sum({millionths}){only}) / 1e6")
 
 
 def _millionths_sql(amounts: Iterable[str]) -> str:

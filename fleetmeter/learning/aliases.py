@@ -45,7 +45,7 @@ def company_alias_groups(trips: DataFrame) -> DataFrame:
         F.count("*").alias("group_names"),
         F.sum("trips").alias("group_trips"),
     )
-    return members.join(groups, "group_id").drop("group_id")
+    return members.join(materialize(groups), "group_id").drop("group_id")
 
 
 def run_company_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ WITH RECURSIVE names AS MATERIALIZED (
     SELECT origin, another FROM reached JOIN links ON member = one
 )
 SELECT origin AS taxi_company, max(trips) FILTER (member = origin) AS trips,
-    first(member ORDER BY trips DESC, member) AS main_company, count(*) AS group_names, sum(trips)::BIGINT AS group_trips
+    first(member ORDER BY trips DESC, member) AS main_company,
+    count(*) AS group_names, sum(trips)::BIGINT AS group_trips
 FROM reached JOIN names ON member = names.taxi_company
 GROUP BY origin

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetmeter.functions.numbers import exact_sum_sql, row_total_sql
+from fleetmeter.functions.numbers import exact_sum, row_total_sql
 from fleetmeter.functions.text import trim, trim_sql
 from fleetmeter.models.staging import EARNINGS, REVENUE, clean_trips, slice_taxi_days
 from fleetmeter.operators.copies import drop_copies, repeats_previous
@@ -14,15 +14,15 @@ TAXI_DAY = ("taxi_id", "trip_date")
 
 # Each figure's source column and how it is combined. All of them can be combined again from partial results.
 _FIGURES = {
-    "taxi_company": ("taxi_company", "min({})".format),
-    "total_trips": ("new_keys", "sum({})".format),
-    "total_miles": ("trip_miles", exact_sum_sql),
-    "max_trip_miles": ("trip_miles", "max({})".format),
-    "total_seconds": ("trip_seconds", "sum({})".format),
-    "max_trip_seconds": ("trip_seconds", "max({})".format),
-    "first_trip_start_datetime": (START, "min({})".format),
-    "last_trip_end_datetime": (END, "max({})".format),
-    **{f"total_{charge}": (charge, exact_sum_sql) for charge in REVENUE},
+    "taxi_company": ("taxi_company", F.min),
+    "total_trips": ("new_keys", F.sum),
+    "total_miles": ("trip_miles", exact_sum),
+    "max_trip_miles": ("trip_miles", F.max),
+    "total_seconds": ("trip_seconds", F.sum),
+    "max_trip_seconds": ("trip_seconds", F.max),
+    "first_trip_start_datetime": (START, F.min),
+    "last_trip_end_datetime": (END, F.max),
+    **{f"total_{charge}": (charge, exact_sum) for charge in REVENUE},
 }
 _PER_TRIP = ("revenue", "driver_earnings", *REVENUE, "seconds", "miles")
 
@@ -48,24 +48,26 @@ def _beside_their_keys(trips: DataFrame) -> DataFrame:
     return drop_copies(trips.unionByName(keys, allowMissingColumns=True))
 
 
-def _add_up(trips: DataFrame, first_by: tuple[str, ...] = ()) -> DataFrame:
-    """The figures per taxi-day, if asked by way of subtotals per `first_by` columns."""
-    figures = {name: combine(source) for name, (source, combine) in _FIGURES.items()}
-    if first_by:
-        subtotals = (F.expr(f"{figure} AS {name}") for name, figure in figures.items() if name not in first_by)
-        trips = trips.groupBy(*TAXI_DAY, *first_by).agg(*subtotals)
-        figures = {name: combine(name) for name, (_, combine) in _FIGURES.items()}
-    return trips.groupBy(*TAXI_DAY).agg(*(F.expr(f"{figure} AS {name}") for name, figure in figures.items()))
+def _as_figures(trips: DataFrame) -> DataFrame:
+    return trips.selectExpr("*", *(f"{source} AS {name}" for name, (source, _) in _FIGURES.items() if source != name))
+
+
+def _combine(figures: DataFrame, *apart: str) -> DataFrame:
+    """One row of figures per taxi-day, or per taxi-day and value of the columns to keep `apart`."""
+    return figures.groupBy(*TAXI_DAY, *apart).agg(
+        *(combine(name).alias(name) for name, (_, combine) in _FIGURES.items() if name not in apart)
+    )
 
 
 def _daily_totals(raw: DataFrame, census: DataFrame) -> DataFrame:
     trips = clean_trips(raw)
-    if not raw.isStreaming:
-        slicing = slice_taxi_days(census, F.expr(f"pmod(hash({trim_sql('unique_key')}), 1000000) / 1e6"))
-        if slicing.is_even:
-            # Spark hashes only aggregates without text, so the company is a key until few rows are left.
-            return _add_up(_sorted_by_key(trips.withColumn("slice", slicing.number)), ("slice", "taxi_company"))
-    return _add_up(_beside_their_keys(trips))
+    by_key = F.expr(f"pmod(hash({trim_sql('unique_key')}), 1000000) / 1e6")
+    slicing = None if raw.isStreaming else slice_taxi_days(census, by_key)
+    if slicing is None or not slicing.is_even:
+        return _combine(_as_figures(_beside_their_keys(trips)))
+    figures = _as_figures(_sorted_by_key(trips.withColumn("slice", slicing.number)))
+    # Spark hashes only aggregates without text, so the company is kept apart until few rows are left.
+    return _combine(_combine(figures, "slice", "taxi_company"))
 
 
 def taxi_days(raw: DataFrame, census: DataFrame | None = None) -> DataFrame:

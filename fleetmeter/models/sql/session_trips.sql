@@ -5,7 +5,8 @@ WITH linked AS (
     WINDOW in_order AS (PARTITION BY taxi_id ORDER BY trip_start_timestamp, trip_end_timestamp NULLS FIRST, tie)
 ), numbered AS (
     SELECT *, date_sub('minute', previous_end, trip_start_timestamp) AS break_minutes,
-        count_if(coalesce(break_minutes > 240, true)) OVER (PARTITION BY taxi_id ORDER BY position)::BIGINT AS session_id
+        count_if(coalesce(break_minutes > 240, true)) OVER (PARTITION BY taxi_id ORDER BY position)::BIGINT
+            AS session_id
     FROM linked
 )
 SELECT *, row_number() OVER in_session AS trip_in_session,

@@ -1,8 +1,10 @@
-"""Broadcasting behind a check of size."""
+"""Joins that stay fast while one side is small and stay balanced when it is not."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetmeter.operators.lineage import materialize
+
 # About 80 MB when every row holds a taxi id.
 MAX_BROADCAST_ROWS = 500_000
 
@@ -10,3 +12,13 @@ MAX_BROADCAST_ROWS = 500_000
 def broadcast_if_small(keys: DataFrame, row_count: int) -> DataFrame:
     """Mark a table of keys for broadcast if its counted size allows; a larger one is joined by shuffle."""
     return F.broadcast(keys) if row_count <= MAX_BROADCAST_ROWS else keys
+
+
+def as_lookup(keys: DataFrame) -> DataFrame:
+    """Compute and count a narrow table that a larger one is to be joined with, and broadcast it if it is small.
+
+    Computing it first also helps the shuffled join: Spark splits a hot key over several tasks only if both
+    sides come straight from a shuffle, not if one ends in an aggregate on the join key.
+    """
+    keys = materialize(keys)
+    return broadcast_if_small(keys, keys.count())

@@ -7,6 +7,8 @@ from fleetmeter.functions.clock import SECONDS_PER_HOUR, date_of
 from fleetmeter.functions.numbers import exact_sum, or_zero, row_total
 from fleetmeter.models.earners import rank_earnings
 from fleetmeter.models.staging import REVENUE, clean_trips, latest_trips, stage_trips
+from fleetmeter.operators.joins import as_lookup
+from fleetmeter.operators.lineage import materialize
 from fleetmeter.sources.schemas import DROPOFF_AREA, END, PICKUP_AREA, START
 from fleetmeter.sources.tables import read_trips
 
@@ -56,15 +58,14 @@ def mirrored_taxi_ids(trips: DataFrame) -> DataFrame:
     """
     ride_hash = F.xxhash64(*(column for name in RIDE for column in (name, F.isnull(name)))).alias("ride_hash")
     ride = [START, "ride_hash"]
-    reports = trips.select(START, ride_hash, "taxi_id").distinct()
-    shared = (
-        reports.groupBy(*ride)
-        .agg(F.min("taxi_id").alias("mirrored_id"), F.count("*").alias("ids"))
-        .where(F.col("ids") > 1)
-    )
+    reports = trips.select(START, ride_hash, "taxi_id")
+    # Comparing hashes finds the few shared rides without shuffling the ids of all the others.
+    has_several_ids = F.min(F.xxhash64("taxi_id")) != F.max(F.xxhash64("taxi_id"))
+    shared = reports.groupBy(*ride).agg(has_several_ids.alias("is_shared")).where("is_shared")
+    repeats = materialize(reports.join(as_lookup(shared), ride, "left_semi").distinct())
     return (
-        reports.join(shared, ride)
-        .where(~F.col("taxi_id").eqNullSafe(F.col("mirrored_id")))
+        repeats.join(as_lookup(repeats.groupBy(*ride).agg(F.min("taxi_id").alias("mirrored_id"))), ride)
+        .where(F.col("taxi_id") != F.col("mirrored_id"))
         .groupBy("taxi_id", "mirrored_id")
         .agg(
             F.count("*").alias("shared_rides"),

@@ -72,10 +72,12 @@ def company_spellings(raw: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("row_count"))
         .withColumn("taxi_company", F.expr(company_name_sql("company")))
     )
-    names = spellings.groupBy("taxi_company").agg(
-        F.count("*").alias("spellings"),
-        F.sum("row_count").alias("name_rows"),
-        F.min_by("company", F.struct(-F.col("row_count"), "company")).alias("main_spelling"),
+    names = materialize(
+        spellings.groupBy("taxi_company").agg(
+            F.count("*").alias("spellings"),
+            F.sum("row_count").alias("name_rows"),
+            F.min_by("company", F.struct(-F.col("row_count"), "company")).alias("main_spelling"),
+        )
     )
     return spellings.join(names, "taxi_company").select(
         "company",
@@ -101,5 +103,5 @@ def run_quarantine_rejected_trips(spark: SparkSession, data_dir: str, warehouse:
 
 
 def run_company_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the raw spellings behind every standard company name, to review what cleaning merges."""
+    """List the raw spellings behind every standard company name, to see what cleaning merges."""
     return company_spellings(read_trips(spark, data_dir))

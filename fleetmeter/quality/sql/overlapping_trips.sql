@@ -4,7 +4,8 @@ WITH spans AS MATERIALIZED (
     WHERE ended > began
 ), met AS (
     SELECT own.taxi_id, own.began, count(*) > 1 AS has_overlap, count(*) FILTER (other.began <= own.began) AS under_way
-    FROM spans own JOIN spans other ON own.taxi_id = other.taxi_id AND other.began < own.ended AND own.began < other.ended
+    FROM spans own JOIN spans other
+        ON own.taxi_id = other.taxi_id AND other.began < own.ended AND own.began < other.ended
     GROUP BY own.id, own.taxi_id, own.began
 )
 SELECT taxi_id, count(*) AS trips, count(*) FILTER (has_overlap) AS overlapping_trips, max(under_way) AS max_concurrent,

@@ -7,7 +7,7 @@ from fleetmeter.functions.numbers import comparable, exact_sum, ratio
 from fleetmeter.models.daily import read_taxi_days, taxi_days
 from fleetmeter.models.earners import TOP_RANKS, period_earnings, rank_earnings, read_top_earners
 from fleetmeter.models.staging import EARNINGS, latest_trips, stage_trips
-from fleetmeter.operators.joins import broadcast_if_small
+from fleetmeter.operators.joins import as_lookup
 from fleetmeter.operators.lineage import materialize
 from fleetmeter.operators.periods import ROLLING_MONTHS, in_month_end_periods
 from fleetmeter.operators.ranking import dense_rank, share_below, share_up_to, with_ranks
@@ -85,9 +85,8 @@ def flag_efficient_trips(raw: DataFrame) -> DataFrame:
     """The staged trips of the latest months, with is_efficient true for those of the efficient earners."""
     recent, period = latest_trips(raw)
     segments = efficient_earners(rank_earnings(period_earnings(taxi_days(recent), period), "total_driver_earnings"))
-    efficient = materialize(segments.where("segment = 'efficient'").selectExpr("taxi_id", "true AS is_efficient"))
-    flagged = stage_trips(recent).join(broadcast_if_small(efficient, efficient.count()), "taxi_id", "left")
-    return flagged.fillna({"is_efficient": False})
+    efficient = as_lookup(segments.where("segment = 'efficient'").selectExpr("taxi_id", "true AS is_efficient"))
+    return stage_trips(recent).join(efficient, "taxi_id", "left").fillna({"is_efficient": False})
 
 
 def efficient_earner_patterns(flagged_trips: DataFrame) -> DataFrame:

@@ -137,7 +137,7 @@ def run_rest_rule_revenue_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_shift_hour_productivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what each further hour of a session still earns, to judge whether long shifts pay."""
+    """Show what each further hour of a session still earns, to see whether long shifts pay."""
     return shift_hour_productivity(read_trips(spark, data_dir))
 
 

@@ -5,7 +5,8 @@ WITH daily AS ${daily_metrics}, periods AS (
     GROUP BY date_trunc('month', trip_date)
 ), totals AS (
     SELECT periods.*, taxi_id, sum(total_trips)::BIGINT AS total_trips,
-        sum(total_tips::DECIMAL(24, 6))::DOUBLE AS total_tips, sum(total_revenue::DECIMAL(24, 6))::DOUBLE AS total_revenue
+        sum(total_tips::DECIMAL(24, 6))::DOUBLE AS total_tips,
+        sum(total_revenue::DECIMAL(24, 6))::DOUBLE AS total_revenue
     FROM periods JOIN daily ON trip_date BETWEEN period_start_date AND period_end_date
     GROUP BY ALL
 ), ranked AS (

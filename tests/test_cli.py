@@ -5,10 +5,12 @@ import pytest
 from fleetmeter.cli import main
 from fleetmeter.incremental.updates import CURRENT
 from fleetmeter.jobs import JOBS
+from fleetmeter.sources.schemas import TRIPS
 from fleetmeter.sources.tables import table_path
 from fleetmeter.streaming.jobs import LIVE
 from tests.compare import values
 from tests.data import frame, trip, withdrawal, write_data_folder
+from tests.odd_data import csv_line
 
 
 @pytest.fixture
@@ -29,15 +31,17 @@ def test_a_job_writes_its_result_and_its_status_tells_of_failed_tests(spark, tmp
     assert main(["run", "suspect_trip_times", "--data", data_dir]) == 0
 
 
-def test_a_build_uses_the_loaded_calendar_and_reports_failed_tests(spark, warehouse, target, tmp_path, capsys):
+def test_a_build_uses_the_loaded_files_and_reports_failed_tests(warehouse, target, tmp_path, capsys):
     (tmp_path / "holidays.csv").write_text("2023-03-01,Fair\n")
-    frame(spark, [trip(end=None)]).write.parquet(str(tmp_path / "trips"))
-    trips = ["--trips", str(tmp_path / "trips")]
+    (tmp_path / "trips.csv").write_text(csv_line(map(trip(end=None).get, TRIPS.names)))
+    with pytest.raises(SystemExit, match="No table has been built"):
+        main(["build", *target])
 
-    assert main(["load", "holidays", str(tmp_path / "holidays.csv"), *target]) == 0
-    assert main(["build", *trips, *target]) == 1
+    for content in ("holidays", "trips"):
+        assert main(["load", content, str(tmp_path / f"{content}.csv"), *target]) == 0
+    assert main(["build", *target]) == 1
     assert "not_null on session_end_timestamp: 1 failures" in capsys.readouterr().out
-    assert main(["test", *trips, *target, "--select", "marts"]) == 0
+    assert main(["test", *target, "--select", "marts"]) == 0
     assert values(warehouse.table("marts", "holiday_activities").read(), "holiday_name") == ["FAIR"]
 
 

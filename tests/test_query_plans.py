@@ -44,7 +44,7 @@ def test_sessions_shuffle_the_trips_once_and_are_numbered_only_on_demand(spark,
     assert (numbered.count("FileScan"), shuffles(numbered), shuffles(unnumbered)) == (1, 3, 2)
 
 
-@pytest.mark.parametrize("job", ["trip_breaks", "shift_hour_productivity", "mirrored_taxi_ids"])
+@pytest.mark.parametrize("job", ["trip_breaks", "shift_hour_productivity"])
 def test_both_sides_of_a_self_join_share_one_scan(spark, odd_dir, final_plan, job):
     assert final_plan(JOBS[job](spark, odd_dir)).count("FileScan") == 1
 

@@ -8,7 +8,8 @@ import pytest
 
 from fleetmeter.jobs import JOBS, jobs_of
 from fleetmeter.learning.clusters import FEATURES, work_pattern_clusters
-from fleetmeter.learning.predictions import predict_tips, taxi_tip_performance
+from fleetmeter.learning.predictions import predict_long_shifts, predict_tips, taxi_tip_performance
+from fleetmeter.models.sessions import work_sessions
 from fleetmeter.models.staging import TIP_RECORDING_PAYMENTS
 from fleetmeter.reports.coaching import COACHED, draw_coaching_pilot
 from fleetmeter.sources.schemas import DROPOFF_TRACT, PICKUP_AREA, PICKUP_TRACT, START
@@ -159,6 +160,13 @@ def test_long_shifts_are_told_apart_and_not_overstated(sample_result):
     assert abs(found.long_shift_probability.mean() - is_long.mean()) <= 0.1
 
 
+def test_sessions_that_look_alike_get_the_plain_share_of_long_shifts(spark):
+    ends = {"a": "2023-01-01 23:00", "b": "2023-01-01 09:00", "c": "2023-01-01 09:00", "d": "2023-01-01 09:00"}
+    rows = [*(trip("2023-01-01 08:00", end, taxi) for taxi, end in ends.items()), trip(taxi="new")]
+    found = predict_long_shifts(work_sessions(frame(spark, rows)))
+    assert values(found, "long_shift_probability") == [pytest.approx(0.25, abs=0.01)]
+
+
 def test_predictions_are_finite_and_know_nothing_of_what_they_predict(spark, odd_result, tmp_path):
     tables = odd_tables()
     for row in tables["taxi_trips"]:

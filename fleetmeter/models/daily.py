@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetmeter.functions.numbers import exact_sum, row_total_sql
 from fleetmeter.functions.text import trim, trim_sql
 from fleetmeter.models.staging import EARNINGS, REVENUE, clean_trips, slice_taxi_days
-from fleetmeter.operators.copies import drop_copies, repeats_previous
+from fleetmeter.operators.copies import FINGERPRINT, drop_copies, repeats_previous
 from fleetmeter.sources.schemas import END, START
 from fleetmeter.sources.tables import read_table, read_trips
 
@@ -45,7 +45,8 @@ def _beside_their_keys(trips: DataFrame) -> DataFrame:
     """
     key_on_day = F.xxhash64(*TAXI_DAY, "unique_key").alias("content_hash")
     keys = trips.select(*TAXI_DAY, "key_hash", key_on_day, F.lit(1).alias("new_keys"))
-    return drop_copies(trips.unionByName(keys, allowMissingColumns=True))
+    needed = dict.fromkeys([*TAXI_DAY, *FINGERPRINT, *(source for source, _ in _FIGURES.values())])
+    return drop_copies(trips.unionByName(keys, allowMissingColumns=True).select(*needed))
 
 
 def _as_figures(trips: DataFrame) -> DataFrame:

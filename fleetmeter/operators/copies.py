@@ -5,8 +5,10 @@ by a fingerprint: its start, a 64-bit hash of its key and another of everything
 prune the rest. To be confused, two trips would have to agree in start and in one hash and collide in the other.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
@@ -30,10 +32,26 @@ def with_fingerprint(cleaned: DataFrame) -> DataFrame:
     return cleaned.selectExpr("*", *fingerprint_sql(cleaned.columns))
 
 
+def first_of_each(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first row of a stream for each value of the keys, however much later the others follow.
+
+    On a stream, dropDuplicates() shuffles every row, which would send a mass of copies to a single task. So each
+    task first drops those within its own Arrow batches. That step cannot be pruned: select the columns before.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("row", pa.array(np.arange(len(batch))))
+            firsts = numbered.group_by(list(keys), use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].combine_chunks())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(keys))
+
+
 def drop_copies(trips: DataFrame) -> DataFrame:
-    """One row per fingerprint. A stream remembers all it has seen, as a copy may follow at any distance."""
+    """One row per fingerprint, of a table or a stream."""
     if trips.isStreaming:
-        return trips.dropDuplicates(list(FINGERPRINT))
+        return first_of_each(trips, FINGERPRINT)
     return trips.selectExpr("*", f"{COPY_NUMBER_SQL} AS copy_number").where("copy_number = 1").drop("copy_number")
 
 

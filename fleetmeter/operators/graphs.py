@@ -16,7 +16,8 @@ def _pointing_down(links: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach each node's children to its smallest parent, if it has one."""
-    lowest = edges.groupBy(F.col("child").alias("node")).agg(F.min("parent").alias("lowest"))
+    # One parent may have most of the children; Spark splits those up only if the other side is computed already.
+    lowest = materialize(edges.groupBy(F.col("child").alias("node")).agg(F.min("parent").alias("lowest")))
     return edges.join(lowest, F.col("parent") == F.col("node"), "left").select(
         "child", F.coalesce("lowest", "parent").alias("parent")
     )

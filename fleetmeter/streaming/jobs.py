@@ -18,9 +18,10 @@ from fleetmeter.storage.warehouse import Warehouse
 
 LIVE = "live"
 REPLAY_BATCHES = 3
+_MAX_BATCH_FILES_PER_CORE = 16
 
 # A replay's state partitions: every one costs a commit per micro-batch, and must fit an executor's disk.
-_MIN_PARTITION_ROWS = 20_000
+_MIN_PARTITION_ROWS = 5_000
 _MAX_PARTITION_ROWS = 50_000_000
 
 # By default Spark silently passes over files that are a week older than the newest it has seen.
@@ -110,15 +111,15 @@ class StreamJob(ABC):
         The table is streamed where it lies, unless it has too few files for that and must be cut up first.
         """
         inbox, rows = table_path(data_dir, self.source), read_table(self.spark, data_dir, self.source)
-        count = rows.count()
-        busy_cores = min(self.spark.sparkContext.defaultParallelism, count // _MIN_PARTITION_ROWS + 1)
-        partitions = max(busy_cores, math.ceil(count / _MAX_PARTITION_ROWS))
+        count, cores = rows.count(), self.spark.sparkContext.defaultParallelism
+        partitions = max(min(cores, count // _MIN_PARTITION_ROWS + 1), math.ceil(count / _MAX_PARTITION_ROWS))
         if len(rows.inputFiles()) < batches:
             pieces = self.warehouse.table("sources", f"{self.source}_in_pieces")
             if not pieces.exists():
                 pieces.replace(rows, max_file_rows=math.ceil(count / batches / partitions))
             inbox, rows = pieces.compact(), pieces.read()
-        return self.catch_up(inbox, Pace(max_files=math.ceil(len(rows.inputFiles()) / batches), partitions=partitions))
+        max_files = min(math.ceil(len(rows.inputFiles()) / batches), cores * _MAX_BATCH_FILES_PER_CORE)
+        return self.catch_up(inbox, Pace(max_files=max_files, partitions=partitions))
 
     def _upserting(self, aggregate: DataFrame, *key: str) -> DataStreamWriter:
         """The writer that upserts the groups of a streaming aggregate into the output whenever they change."""

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetmeter.functions.numbers import exact_sum
+from fleetmeter.operators.copies import first_of_each
 from fleetmeter.operators.graphs import connected_components
 from fleetmeter.operators.lineage import CHECKPOINT_SETTING, materialize, shared_folder
 from fleetmeter.operators.ranking import (
@@ -71,6 +72,12 @@ def test_sums_do_not_overflow(spark, amount):
     assert spark.range(1000).withColumn("amount", F.lit(amount)).agg(exact_sum("amount")).first()[0] == 1000 * amount
 
 
+def test_one_whole_row_is_kept_for_each_key_also_for_null_and_nearly_equal_keys(spark):
+    rows = [(key, text, str(key)) for key in (None, 2**62, 2**62 + 1) for text in (None, "", "é")]
+    repeated = literal_table(spark, rows * 3, "number bigint, text string, label string").repartition(2)
+    assert values(first_of_each(repeated, ["number", "text"]), *repeated.columns) == rows
+
+
 def test_connected_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain = Random(5).sample(range(100), 100)
     links = [*zip(chain, chain[1:]), *((250, leaf) for leaf in range(200, 250)), (300, 300)]

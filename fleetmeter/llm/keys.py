@@ -1,4 +1,4 @@
-"""Bringing a verdict that was reached on narrow rows back to the documents it is about."""
+"""Hashes that stand for documents: to bring back a verdict that was reached on narrow rows, and to draw lots."""
 
 from collections.abc import Sequence
 
@@ -19,3 +19,8 @@ def without_keys(rows: DataFrame, key: Sequence[Column], unwanted: DataFrame) ->
     """The rows, whatever their columns are called, whose `key` is not a row of `unwanted`."""
     keyed = rows.select(F.struct("*").alias("row"), *key)
     return keyed.join(as_lookup(unwanted.distinct()), unwanted.columns, "left_anti").select("row.*")
+
+
+def uniform(*values: Column | str) -> Column:
+    """A number from 0 up to 1 that looks random but depends only on the values, so that a retry draws alike."""
+    return F.shiftrightunsigned(F.xxhash64(*values), 11) / 2**53

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetmeter.llm.arrays import bounds_of, slices, sums
+from fleetmeter.llm.keys import uniform
 from fleetmeter.llm.tables import read_text_table
 from fleetmeter.llm.words import SPACE, folded_bytes, valid_text
 from fleetmeter.operators.lineage import materialize
@@ -42,21 +43,16 @@ def train_languages(labelled: DataFrame, rows_per_language: int = 256, bytes_per
     MAX_SAMPLE_BYTES). Rows without a language or without a letter teach nothing.
     """
     usable = labelled.select("lang", valid_text()).where(F.col("lang").isNotNull() & _has_letter())
-    drawn = usable.withColumn("draw", F.xxhash64("text"))
-    cutoffs = materialize(
-        drawn.select("lang", "draw")
-        .distinct()
-        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-        .where(F.col("place") <= rows_per_language)
-        .groupBy("lang")
-        .agg(F.max("draw").alias("cutoff"))
-    )
+    drawn = usable.withColumn("draw", uniform("text"))
+    # Somewhat more texts than needed are drawn, so that a language with few gives them all.
+    cutoff = (rows_per_language + 2 * rows_per_language**0.5) / F.approx_count_distinct("draw")
+    cutoffs = materialize(drawn.groupBy("lang").agg(cutoff.alias("cutoff")))
     budget = min(bytes_per_language, MAX_SAMPLE_BYTES // max(cutoffs.count(), 1))
     if budget < min(bytes_per_language, BLOCK_BYTES):
         raise ValueError(f"lang has more than {MAX_SAMPLE_BYTES // BLOCK_BYTES} values, so it cannot hold languages.")
 
     def train(texts: pa.Table) -> pa.Table:
-        sample = _sample(texts.sort_by("draw")["text"].combine_chunks(), budget)
+        sample = _sample(texts.sort_by("draw")["text"][:rows_per_language].combine_chunks(), budget)
         edges = [(state, *edge) for state, moves in enumerate(suffix_automaton(sample)) for edge in moves.items()]
         sources, labels, targets = np.array(edges, np.int32).reshape(-1, 3).T
         columns = {"sources": [sources], "bytes": [labels.astype(np.int16)], "targets": [targets]}
@@ -125,7 +121,7 @@ def _has_letter() -> Column:
 
 
 def _excerpt_start(length: int) -> Column:
-    return F.pmod("draw", F.greatest(F.length("text") - length + 1, F.lit(1))).cast("int") + 1
+    return F.pmod(F.xxhash64("draw"), F.greatest(F.length("text") - length + 1, F.lit(1))).cast("int") + 1
 
 
 def _normalized(texts: pa.Array) -> list[bytes]:

@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetmeter.llm.keys import uniform
 from fleetmeter.llm.tables import read_text_table
 from fleetmeter.llm.words import WORD
 from fleetmeter.operators.joins import as_lookup
@@ -149,7 +150,7 @@ def _profiles(
         row.alias("row"),
         F.struct(*((topic if name == "topic" else F.col(name)).alias(name) for name in targets)).alias("cell"),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("n_tokens"),
-        (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / 2**53).alias("draw"),
+        uniform("doc_id", F.lit(seed)).alias("draw"),
     )
 
 

@@ -2,8 +2,8 @@
 
 Co-training, after Blum and Mitchell, "Combining Labeled and Unlabeled Data with Co-Training" (1998): one classifier
 sees only a document's text, another only its page's metadata. In every exchange both score all unlabelled
-documents, and what one is most sure of becomes training data for the other. At the end each view is calibrated on
-labelled rows that neither has seen, and so is the sum of their evidence.
+documents, and a draw of those that one is sure of becomes training data for the other. At the end each view is
+calibrated on labelled rows that neither has seen, and so is the sum of their evidence.
 """
 
 import math
@@ -13,11 +13,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmeter.llm.arrays import flat_values, list_array, slices
-from fleetmeter.llm.keys import without_keys
+from fleetmeter.llm.keys import uniform, without_keys
 from fleetmeter.llm.logistic import fit_logistic
 from fleetmeter.llm.tables import read_text_table
 from fleetmeter.llm.views import N_FEATURES, VIEWS, Features, view_inputs
@@ -86,7 +86,7 @@ def co_train(
     weights = fit_views()
     for _ in range(training.exchanges):
         positive_shares = [_positive_share(taught[name]) for name, _ in weights]
-        chosen = materialize(_most_confident(_logits(unlabelled, ["example"], weights), positive_shares, training))
+        chosen = materialize(_pseudo_labels(_logits(unlabelled, ["example"], weights), positive_shares, training))
         examples = _examples(unlabelled, chosen)
         for place, (name, teacher) in enumerate(weights):
             for pupil in VIEWS.keys() - {teacher}:
@@ -145,25 +145,22 @@ def _logits(inputs: DataFrame, carried: list[str], weights: dict[tuple[str, str]
     return inputs.select(*carried, "text", "facts").mapInArrow(score, schema)
 
 
-def _most_confident(scored: DataFrame, positive_shares: list[float], training: Training) -> DataFrame:
-    """The examples that some classifier vouches for, with `targets`: each classifier's label or null."""
-    positive_share = F.lit(positive_shares)[F.col("teacher")]
-    quota = training.pseudo_labels * F.when(F.col("target") == 1, positive_share).otherwise(1 - positive_share)
-    surest_first = Window.partitionBy("teacher", "target").orderBy(F.abs("logit").desc(), "example")
-
-    def label_of(teacher: int) -> Column:
-        return F.max(F.when(F.col("teacher") == teacher, F.col("target")))
-
-    return (
+def _pseudo_labels(scored: DataFrame, positive_shares: list[float], training: Training) -> DataFrame:
+    """A draw from the examples that a classifier is confident of, with `targets`: each classifier's label or null."""
+    confident = materialize(
         scored.distinct()
         .select("example", F.posexplode("logits").alias("teacher", "logit"))
         .where(F.abs("logit") >= _logit(training.confidence))
-        .withColumn("target", (F.col("logit") > 0).cast("double"))
-        .withColumn("place", F.row_number().over(surest_first))
-        # The constant bound lets every task keep only its own best before the shuffle.
-        .where((F.col("place") <= training.pseudo_labels) & (F.col("place") <= F.ceil(quota)))
+        .select("example", "teacher", (F.col("logit") > 0).cast("double").alias("target"))
+    )
+    positive_share = F.lit(positive_shares)[F.col("teacher")]
+    quota = training.pseudo_labels * F.when(F.col("target") == 1, positive_share).otherwise(1 - positive_share)
+    targets = (F.max(F.when(F.col("teacher") == teacher, F.col("target"))) for teacher in range(len(positive_shares)))
+    return (
+        confident.join(F.broadcast(confident.groupBy("teacher", "target").count()), ["teacher", "target"])
+        .where(uniform("example", "teacher", "count") * F.col("count") < quota)
         .groupBy("example")
-        .agg(F.array(*map(label_of, range(len(positive_shares)))).alias("targets"))
+        .agg(F.array(*targets).alias("targets"))
     )
 
 

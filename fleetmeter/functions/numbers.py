@@ -29,8 +29,10 @@ def exact_sum(*amounts: str, where: str | None = None) -> Column:
 
 
 def _millionths_sql(amounts: Iterable[str]) -> str:
-    """Whole millionths held in doubles, which add without rounding up to nine billion units."""
-    return " + ".join(f"rint({amount} * 1e6)" for amount in amounts)
+    """The sum in millionths. As in `exact_sum`, whole units are added apart, so huge amounts swallow no cents."""
+    amounts = list(amounts)
+    units = " + ".join(f"rint({amount})" for amount in amounts)
+    return f"({units}) * 1e6 + ({' + '.join(f'rint(({amount} - rint({amount})) * 1e6)' for amount in amounts)})"
 
 
 def row_total_sql(*amounts: str) -> str:

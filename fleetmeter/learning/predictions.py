@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetmeter.functions.clock import HOURS_PER_DAY, date_literal, date_of
 from fleetmeter.functions.numbers import exact_sum, or_zero, ratio, relative_change
 from fleetmeter.models.sessions import SESSION_START, read_work_sessions
-from fleetmeter.models.staging import latest_trip_date, records_tips, stage_trips
+from fleetmeter.models.staging import latest_trip_date, records_tips, stage_by_fingerprint
 from fleetmeter.operators.lineage import materialize
 from fleetmeter.operators.periods import latest_date
 from fleetmeter.operators.ranking import count_values, medians
@@ -45,7 +45,7 @@ def predict_tips(raw: DataFrame, held_out_days: int = HELD_OUT_DAYS) -> DataFram
     base = F.when(is_overcharged(fare), F.col("trip_seconds") / 60).otherwise(fare)
 
     def paid(in_dates: Column) -> DataFrame:
-        trips = stage_trips(raw, where=records_tips() & in_dates)
+        trips = stage_by_fingerprint(raw, where=records_tips() & in_dates)
         return trips.withColumns({"base": base, "fare_band": F.floor(F.log2(base + 1))})
 
     all_bands = -1

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from fleetmeter.functions.numbers import exact_sum, row_total_sql
 from fleetmeter.functions.text import trim, trim_sql
-from fleetmeter.models.staging import EARNINGS, REVENUE, clean_trips, slice_taxi_days
+from fleetmeter.models.staging import EARNINGS, REVENUE, clean_trips, taxi_day_census
 from fleetmeter.operators.copies import FINGERPRINT, drop_copies, repeats_previous
+from fleetmeter.operators.crowding import Census
 from fleetmeter.sources.schemas import END, START
 from fleetmeter.sources.tables import read_table, read_trips
 
@@ -60,10 +61,10 @@ def _combine(figures: DataFrame, *apart: str) -> DataFrame:
     )
 
 
-def _daily_totals(raw: DataFrame, census: DataFrame) -> DataFrame:
+def _daily_totals(raw: DataFrame, census: Census) -> DataFrame:
     trips = clean_trips(raw)
     by_key = F.expr(f"pmod(hash({trim_sql('unique_key')}), 1000000) / 1e6")
-    slicing = None if raw.isStreaming else slice_taxi_days(census, by_key)
+    slicing = None if raw.isStreaming else census.plan_slices(by_key)
     if slicing is None or not slicing.is_even:
         return _combine(_as_figures(_beside_their_keys(trips)))
     figures = _as_figures(_sorted_by_key(trips.withColumn("slice", slicing.number)))
@@ -71,17 +72,17 @@ def _daily_totals(raw: DataFrame, census: DataFrame) -> DataFrame:
     return _combine(_combine(figures, "slice", "taxi_company"))
 
 
-def taxi_days(raw: DataFrame, census: DataFrame | None = None) -> DataFrame:
+def taxi_days(raw: DataFrame, census: Census | None = None) -> DataFrame:
     """The daily metrics of raw trips, staged on the way, without their calendar context.
 
     A key that is repeated within a taxi-day counts as one trip, while all its rows enter the sums. A taxi
     that drove for several companies that day is listed under the first in code point order.
 
-    Where `raw` is costly to compute, crowded days can be looked for in a cheaper superset of it, the `census`.
+    The `census` may be one that is shared with other models, or that of a superset of `raw` that is cheaper to read.
     """
     charges = [f"total_{charge}" for charge in REVENUE]
     return (
-        _daily_totals(raw, census or raw)
+        _daily_totals(raw, census or taxi_day_census(raw))
         .selectExpr(
             f"* EXCEPT ({', '.join(charges)})",
             f"{row_total_sql(*charges)} AS total_revenue",
@@ -105,7 +106,7 @@ def with_holidays(rows: DataFrame, holidays: DataFrame) -> DataFrame:
     )
 
 
-def daily_metrics(raw: DataFrame, holidays: DataFrame, census: DataFrame | None = None) -> DataFrame:
+def daily_metrics(raw: DataFrame, holidays: DataFrame, census: Census | None = None) -> DataFrame:
     """One row per taxi and start date of the staged trips, with weekday, holiday and company."""
     return with_holidays(taxi_days(raw, census), holidays).selectExpr(
         *TAXI_DAY,

@@ -8,7 +8,7 @@ from fleetmeter.functions.numbers import comparable, exact_sum
 from fleetmeter.models.daily import taxi_days
 from fleetmeter.models.staging import latest_trips
 from fleetmeter.operators.periods import ROLLING_MONTHS, Period, latest_period
-from fleetmeter.operators.ranking import dense_rank, with_ranks
+from fleetmeter.operators.ranking import dense_rank, top_ranks, with_ranks
 from fleetmeter.sources.tables import read_trips
 
 RANKED_MEASURES = ("total_revenue", "total_driver_earnings", "total_tips", "tips_per_trip")
@@ -63,6 +63,11 @@ def rank_earnings(earnings: DataFrame, *measures: str, within: tuple[str, ...] =
     return with_ranks(earnings, ranks, within)
 
 
+def leading_earners(earnings: DataFrame, measure: str, ranks: int = TOP_RANKS) -> DataFrame:
+    """Only the taxis within the first `ranks` dense ranks by one measure, with rank_by_<measure>."""
+    return top_ranks(earnings, comparable(measure), ranks, f"rank_by_{measure}")
+
+
 def top_earners(daily: DataFrame, months: int = ROLLING_MONTHS) -> DataFrame:
     """One row for every taxi that was active in the latest `months` months of the stored daily metrics."""
     return rank_earnings(period_earnings(daily, latest_period(daily, "trip_date", months)))
@@ -77,3 +82,8 @@ def latest_earnings(raw: DataFrame, months: int = ROLLING_MONTHS) -> DataFrame:
 def read_top_earners(spark: SparkSession, data_dir: str, *ranked_by: str) -> DataFrame:
     """The earners mart of a data folder's trips, with all four rankings or only the named ones."""
     return rank_earnings(latest_earnings(read_trips(spark, data_dir)), *ranked_by)
+
+
+def read_leading_earners(spark: SparkSession, data_dir: str, measure: str) -> DataFrame:
+    """`leading_earners` of a data folder's trips."""
+    return leading_earners(latest_earnings(read_trips(spark, data_dir)), measure)

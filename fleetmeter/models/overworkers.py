@@ -10,7 +10,7 @@ from fleetmeter.functions.numbers import comparable
 from fleetmeter.models.sessions import SESSION_START, read_work_sessions
 from fleetmeter.operators.lineage import materialize
 from fleetmeter.operators.periods import ROLLING_MONTHS, latest_period
-from fleetmeter.operators.ranking import Rank, dense_rank, percent_rank, ranker_for
+from fleetmeter.operators.ranking import Rank, dense_rank, percent_rank, with_ranks
 
 # The score's weights, and the share of long shifts from which a taxi is listed.
 HOURS_WEIGHT = 0.5
@@ -76,11 +76,9 @@ def overworker_score(percentile: str = HOURS_PERCENTILE) -> Column:
 
 def rank_overworkers(loads: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Keep, score and rank each group's overworkers. Their percentile is taken among all its taxis."""
-    loads = materialize(loads)
-    add_ranks = ranker_for(loads)
-    scored = add_ranks(loads, hours_percentile(), within).withColumn("overworker_score", overworker_score())
+    scored = with_ranks(loads, hours_percentile(), within).withColumn("overworker_score", overworker_score())
     rank = dense_rank(comparable("overworker_score"))
-    return add_ranks(scored.where(is_overworker()), {"overworker_rank": rank}, within)
+    return with_ranks(scored.where(is_overworker()), {"overworker_rank": rank}, within)
 
 
 def top_overworkers(sessions: DataFrame, months: int = ROLLING_MONTHS) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetmeter.functions.clock import share_of_day, whole_minutes_sql
 from fleetmeter.functions.numbers import row_total
-from fleetmeter.models.staging import EARNINGS, REVENUE, clean_trips, slice_taxi_days
-from fleetmeter.operators.crowding import Slicing
+from fleetmeter.models.staging import EARNINGS, REVENUE, clean_trips, taxi_day_census
+from fleetmeter.operators.crowding import Census, Slicing
 from fleetmeter.operators.sessionize import TripSequence, merge_parts
 from fleetmeter.sources.schemas import END, START
 from fleetmeter.sources.tables import read_trips
@@ -33,18 +33,18 @@ class ShiftRules:
 STANDARD_RULES = ShiftRules()
 
 
-def slice_by_time(trips: DataFrame) -> Slicing:
+def slice_by_time(trips: DataFrame, census: Census | None = None) -> Slicing:
     """Plan to cut the crowded taxi-days of raw or cleaned trips into equal spans of time."""
-    return slice_taxi_days(trips, share_of_day(START))
+    return (census or taxi_day_census(trips)).plan_slices(share_of_day(START))
 
 
-def trip_sequence(raw: DataFrame, *tie_breakers: str) -> TripSequence:
+def trip_sequence(raw: DataFrame, *tie_breakers: str, census: Census | None = None) -> TripSequence:
     """The staged trips, with their revenue and earnings, in driving order.
 
     The `tie_breakers` columns order those trips of a taxi that are equal in start and end.
     """
     priced = clean_trips(raw).withColumns({"revenue": row_total(*REVENUE), "earnings": row_total(*EARNINGS)})
-    return TripSequence(priced, slice_by_time(raw), tie_breakers)
+    return TripSequence(priced, slice_by_time(raw, census), tie_breakers)
 
 
 def describe_sessions(sessions: DataFrame, rules: ShiftRules, amounts: Sequence[str] = ()) -> DataFrame:
@@ -75,13 +75,13 @@ def cut_sessions(trips: TripSequence, rules: ShiftRules = STANDARD_RULES, amount
     return sessions_from_parts(trips.parts(rules.gap_minutes, amounts), rules, amounts)
 
 
-def work_sessions(raw: DataFrame, rules: ShiftRules = STANDARD_RULES) -> DataFrame:
+def work_sessions(raw: DataFrame, rules: ShiftRules = STANDARD_RULES, census: Census | None = None) -> DataFrame:
     """One row per taxi and session of the staged trips, numbered from 1, with its length, break and two flags.
 
     The break is measured from the end of the directly preceding trip, not the latest end so far. After a
     trip without an end it is unknown, which opens a session; overlapping trips stay in theirs.
     """
-    return cut_sessions(trip_sequence(raw), rules)
+    return cut_sessions(trip_sequence(raw, census=census), rules)
 
 
 def read_work_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

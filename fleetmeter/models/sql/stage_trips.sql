@@ -1,13 +1,2 @@
-SELECT DISTINCT
-    trim(unique_key, ${white_space}) AS unique_key,
-    trim(taxi_id, ${white_space}) AS taxi_id,
-    trip_start_timestamp, trip_end_timestamp, trip_seconds, trip_miles,
-    pickup_census_tract, dropoff_census_tract, pickup_community_area, dropoff_community_area,
-    coalesce(fare, 0) AS fare, coalesce(tips, 0) AS tips, coalesce(tolls, 0) AS tolls, coalesce(extras, 0) AS extras,
-    trip_total,
-    trim(payment_type, ${white_space}) AS payment_type,
-    upper(regexp_replace(trim(company, ${white_space}), '[^a-zA-Z0-9 ]', '', 'g')) AS taxi_company,
-    pickup_latitude, pickup_longitude, trim(pickup_location, ${white_space}) AS pickup_location,
-    dropoff_latitude, dropoff_longitude, trim(dropoff_location, ${white_space}) AS dropoff_location
-FROM ${judged_trips}
-WHERE len(broken) = 0
+SELECT DISTINCT * RENAME (company AS taxi_company)
+FROM (SELECT * EXCLUDE (taxi_company) REPLACE (taxi_company AS company) FROM ${cleaned_trips})

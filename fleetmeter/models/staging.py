@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from fleetmeter.functions.clock import date_literal, date_of
 from fleetmeter.functions.numbers import total_is_positive_sql
 from fleetmeter.functions.text import company_name_sql, has_text_sql, trim, trim_sql
-from fleetmeter.operators.copies import COPY_NUMBER_SQL, drop_copies, fingerprint_sql, with_fingerprint
-from fleetmeter.operators.crowding import Slicing, plan_slices
+from fleetmeter.operators.copies import drop_copies, with_fingerprint
+from fleetmeter.operators.crowding import Census
 from fleetmeter.operators.periods import ROLLING_MONTHS, Period, latest_date
 from fleetmeter.sources.schemas import DROPOFF_TRACT, PICKUP_TRACT, START, TRIPS
 from fleetmeter.sources.tables import read_trips
@@ -45,7 +45,7 @@ def _cleaned_column_sql(name: str) -> str:
     return name
 
 
-_CLEANED_COLUMNS = [_cleaned_column_sql(name) for name in TRIPS.names]
+CLEANED_COLUMNS = [_cleaned_column_sql(name) for name in TRIPS.names]
 
 
 def is_valid_trip() -> Column:
@@ -83,11 +83,16 @@ def clean_trips(raw: DataFrame) -> DataFrame:
 
     Copies are still among them. The fingerprint that gives them away and the trip_date come along.
     """
-    return with_fingerprint(raw.where(_ALL_RULES).selectExpr(*_CLEANED_COLUMNS)).select("*", trip_date())
+    return with_fingerprint(raw.where(_ALL_RULES).selectExpr(*CLEANED_COLUMNS)).select("*", trip_date())
 
 
-def stage_trips(raw: DataFrame, where: Column | None = None) -> DataFrame:
-    """One row per valid, distinct trip. Rows that share a unique_key but differ elsewhere all stay.
+def stage_trips(raw: DataFrame) -> DataFrame:
+    """One row per valid trip that is distinct in its cleaned values. Rows that only share a unique_key all stay."""
+    return raw.where(_ALL_RULES).selectExpr(*CLEANED_COLUMNS).distinct()
+
+
+def stage_by_fingerprint(raw: DataFrame, where: Column | None = None) -> DataFrame:
+    """`stage_trips` for streams and for jobs that use few columns: only those are shuffled, and no state holds any.
 
     A condition on the staged columns given as `where` is applied before the shuffle.
     """
@@ -97,15 +102,12 @@ def stage_trips(raw: DataFrame, where: Column | None = None) -> DataFrame:
 
 def staging_view_sql(source: str) -> str:
     """`stage_trips` as the text of a view over the named catalog table."""
-    cleaned = f"SELECT {', '.join(_CLEANED_COLUMNS)} FROM {source} WHERE {_ALL_RULES}"
-    fingerprinted = f"SELECT *, {', '.join(fingerprint_sql(STAGED_COLUMNS))} FROM ({cleaned})"
-    numbered = f"SELECT *, {COPY_NUMBER_SQL} AS copy_number FROM ({fingerprinted})"
-    return f"SELECT {', '.join(STAGED_COLUMNS)} FROM ({numbered}) WHERE copy_number = 1"
+    return f"SELECT DISTINCT {', '.join(CLEANED_COLUMNS)} FROM {source} WHERE {_ALL_RULES}"
 
 
-def slice_taxi_days(trips: DataFrame, position: Column) -> Slicing:
-    """Plan how to cut the crowded taxi-days of raw or cleaned trips; raw ones are cheaper to count."""
-    return plan_slices(trips, [trim("taxi_id"), date_of(START)], position)
+def taxi_day_census(trips: DataFrame) -> Census:
+    """The census that finds the crowded taxi-days of raw or cleaned trips; raw ones are cheaper to count."""
+    return Census(trips, [trim("taxi_id"), date_of(START)])
 
 
 def latest_trip_date(raw: DataFrame) -> date | None:
@@ -125,5 +127,5 @@ def latest_trips(raw: DataFrame, months: int = ROLLING_MONTHS) -> tuple[DataFram
 
 
 def read_staged(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
-    """`stage_trips` of a data folder."""
-    return stage_trips(read_trips(spark, data_dir), where)
+    """`stage_by_fingerprint` of a data folder."""
+    return stage_by_fingerprint(read_trips(spark, data_dir), where)

@@ -17,19 +17,14 @@ from fleetmeter.sources.schemas import START
 FINGERPRINT = ("key_hash", "content_hash", START)
 
 # Under a filter for 1, Spark keeps one row per fingerprint and task before it shuffles.
-COPY_NUMBER_SQL = f"row_number() OVER (PARTITION BY {', '.join(FINGERPRINT)} ORDER BY key_hash)"
-
-
-def fingerprint_sql(columns: Sequence[str]) -> list[str]:
-    """The select items that add the two hashes to cleaned trips with the given columns."""
-    # xxhash64 skips nulls, so without the flags a value could move into a null neighbour unnoticed.
-    content = ", ".join(f"{name}, isnull({name})" for name in columns if name != "unique_key")
-    return ["xxhash64(unique_key) AS key_hash", f"xxhash64({content}) AS content_hash"]
+_COPY_NUMBER_SQL = f"row_number() OVER (PARTITION BY {', '.join(FINGERPRINT)} ORDER BY key_hash)"
 
 
 def with_fingerprint(cleaned: DataFrame) -> DataFrame:
     """Add key_hash and content_hash to cleaned trips."""
-    return cleaned.selectExpr("*", *fingerprint_sql(cleaned.columns))
+    # xxhash64 skips nulls, so without the flags a value could move into a null neighbour unnoticed.
+    content = ", ".join(f"{name}, isnull({name})" for name in cleaned.columns if name != "unique_key")
+    return cleaned.selectExpr("*", "xxhash64(unique_key) AS key_hash", f"xxhash64({content}) AS content_hash")
 
 
 def first_of_each(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -52,7 +47,7 @@ def drop_copies(trips: DataFrame) -> DataFrame:
     """One row per fingerprint, of a table or a stream."""
     if trips.isStreaming:
         return first_of_each(trips, FINGERPRINT)
-    return trips.selectExpr("*", f"{COPY_NUMBER_SQL} AS copy_number").where("copy_number = 1").drop("copy_number")
+    return trips.selectExpr("*", f"{_COPY_NUMBER_SQL} AS copy_number").where("copy_number = 1").drop("copy_number")
 
 
 def repeats_previous(order: WindowSpec, *columns: str) -> Column:

@@ -8,6 +8,7 @@ not from the data. Slices only decide where rows are processed, never what comes
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,30 +35,39 @@ def _shares(rows: DataFrame) -> int:
     return max(MIN_SHARES, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def _census(rows: DataFrame, keys: Sequence[Column]) -> tuple[Column, dict[int, float]]:
-    """The slot that a row's keys fall in, and how many fair shares of the rows each slot holds."""
-    slot = F.pmod(F.xxhash64(*keys), F.lit(_shares(rows) * _SLOTS_PER_SHARE))
-    counts = dict(rows.groupBy(slot.alias("slot")).count().collect())
-    share = max(MIN_SHARE_ROWS, sum(counts.values()) / _shares(rows))
-    return slot, {number: count / share for number, count in counts.items()}
-
-
-def plan_slices(rows: DataFrame, keys: Sequence[Column], position: Column) -> Slicing:
-    """Cut the groups with over a fair share of the rows by `position`, a number from 0 up to 1.
-
-    All other groups stay whole, as slice 0. Rows of equal position cannot be parted, so where there are very
-    many of them the slices come out uneven. The caller must then combine such rows before it shuffles them,
-    or cut by `slices_in_order` instead.
-    """
-    slot, loads = _census(rows, keys)
-    crowded = [number for number, load in loads.items() if load > 1]
-    if not crowded:
-        return Slicing(F.lit(0), is_even=True, in_crowded_group=F.lit(False))
-    slices = math.ceil(max(loads.values()) * _SLOTS_PER_SHARE)
-    in_crowded_group = slot.isin(crowded)
-    number = F.when(in_crowded_group, (position * slices).cast("int")).otherwise(0)
-    _, loads = _census(rows, [*keys, number])
-    return Slicing(number, max(loads.values()) <= _TOLERATED_SHARES, in_crowded_group)
+class Census:
+    """How rows are spread over their groups. They are counted when first needed, and once for any number of plans."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[Column]):
+        self._rows, self._keys = rows, keys
+        self._slot = F.pmod(F.xxhash64(*keys), F.lit(_shares(rows) * _SLOTS_PER_SHARE))
+        self._counts: dict[int, int] | None = None
+        self._counting = Lock()
+
+    def plan_slices(self, position: Column) -> Slicing:
+        """Cut the groups with over a fair share of the rows by `position`, a number from 0 up to 1.
+
+        All other groups stay whole, as slice 0. Rows of equal position cannot be parted, so where there are very
+        many of them the slices come out uneven. The caller must then combine such rows before it shuffles them,
+        or cut by `slices_in_order` instead.
+        """
+        loads = self._loads()
+        crowded = [number for number, load in loads.items() if load > 1]
+        if not crowded:
+            return Slicing(F.lit(0), is_even=True, in_crowded_group=F.lit(False))
+        slices = math.ceil(max(loads.values()) * _SLOTS_PER_SHARE)
+        in_crowded_group = self._slot.isin(crowded)
+        number = F.when(in_crowded_group, (position * slices).cast("int")).otherwise(0)
+        loads = Census(self._rows, [*self._keys, number])._loads()
+        return Slicing(number, max(loads.values()) <= _TOLERATED_SHARES, in_crowded_group)
+
+    def _loads(self) -> dict[int, float]:
+        """How many fair shares of the rows each slot holds."""
+        with self._counting:
+            if self._counts is None:
+                self._counts = dict(self._rows.groupBy(self._slot.alias("slot")).count().collect())
+        share = max(MIN_SHARE_ROWS, sum(self._counts.values()) / _shares(self._rows))
+        return {number: count / share for number, count in self._counts.items()}
 
 
 def slices_in_order(rows: DataFrame, order: Sequence[str], slicing: Slicing) -> DataFrame:

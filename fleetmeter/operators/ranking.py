@@ -3,12 +3,10 @@
 Rows are first counted per distinct value, so a value held by a third of them becomes one row. The values
 are then cut into narrow bands on a fixed logarithmic scale. Each band is ordered by itself, and only the
 bands' totals, whose number the range of a double limits, are accumulated per group.
-
-That takes several shuffles, so a table that has been counted and found small is ranked with plain windows.
 """
 
 import sys
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,9 +14,6 @@ from pyspark.sql import functions as F
 
 from fleetmeter.operators.lineage import materialize
 
-# What one task sorts in a fraction of a second.
-MAX_WINDOW_ROWS = 100_000
-
 # A band spans 0.4% of the size of its values.
 _BANDS_PER_E_FOLD = 256
 
@@ -109,38 +104,25 @@ def _one_column_per_measure(placed: DataFrame, columns: Sequence[str], ranks: Ma
     return placed.groupBy(*columns).agg(*map(F.expr, results))
 
 
-def rank_in_bands(rows: DataFrame, ranks: Mapping[str, Rank], within: Sequence[str] = ()) -> DataFrame:
-    """Add the named ranks to a table of any size."""
+def with_ranks(rows: DataFrame, ranks: Mapping[str, Rank], within: Sequence[str] = ()) -> DataFrame:
+    """Add one column per entry of `ranks`, taken among the rows that agree in the `within` columns.
+
+    The rows must be distinct, and the `within` columns not null.
+    """
     stacked, groups = _one_row_per_measure(materialize(rows), ranks), [*within, "measure"]
     placed = stacked.join(value_order(count_values(stacked, groups), groups), [*groups, "value"])
     return _one_column_per_measure(placed, rows.columns, ranks)
 
 
-def rank_in_windows(rows: DataFrame, ranks: Mapping[str, Rank], within: Sequence[str] = ()) -> DataFrame:
-    """Add the named ranks to a small table, sorting each group and measure in one task."""
-    group = f"PARTITION BY {', '.join([*within, 'measure'])}"
-    placed = _one_row_per_measure(rows, ranks).selectExpr(
-        "*",
-        f"rank() OVER ({group} ORDER BY value) - 1L AS rows_below",
-        f"count(*) OVER ({group} ORDER BY value RANGE BETWEEN CURRENT ROW AND CURRENT ROW) AS value_rows",
-        f"dense_rank() OVER ({group} ORDER BY value DESC) - 1L AS values_above",
-        f"count(*) OVER ({group}) AS group_rows",
-    )
-    return _one_column_per_measure(placed, rows.columns, ranks)
-
-
-def ranker_for(rows: DataFrame) -> Callable[..., DataFrame]:
-    """The way of ranking that suits the counted size of a stored or materialized table, and any part of it."""
-    return rank_in_windows if rows.count() <= MAX_WINDOW_ROWS else rank_in_bands
-
+def top_ranks(rows: DataFrame, value: Column, count: int, name: str) -> DataFrame:
+    """The rows whose `value`, which is never null, is among the `count` highest, with its dense rank as `name`.
 
-def with_ranks(rows: DataFrame, ranks: Mapping[str, Rank], within: Sequence[str] = ()) -> DataFrame:
-    """Add one column per entry of `ranks`, taken among the rows that agree in the `within` columns.
-
-    The rows must be distinct, and the `within` columns not null.
+    Every task passes on only its own highest values, so nothing below them has to be ranked.
     """
     rows = materialize(rows)
-    return ranker_for(rows)(rows, ranks, within)
+    highest = rows.select(value.alias("value")).distinct().orderBy(F.desc("value")).limit(count)
+    place = F.array_position(highest.agg(F.sort_array(F.collect_list("value"), asc=False)).scalar(), value)
+    return rows.withColumn(name, place).where(F.col(name) > 0)
 
 
 def medians(counts: DataFrame, within: Sequence[str], name: str) -> DataFrame:

@@ -102,6 +102,17 @@ class TripSequence:
             )
         )
 
+    def with_next(self, *columns: str) -> DataFrame:
+        """Every trip with `next`, the named columns of the taxi's following trip; null after its last."""
+        trips = self.trips.where(" AND ".join(f"{name} IS NOT NULL" for name in _SLICE))
+        details, by_slice = F.struct(*columns), Window.partitionBy("taxi_id").orderBy("trip_date", "slice")
+        openers = trips.where(F.isnull("is_copy")).select(*_SLICE, F.lead(details).over(by_slice).alias("opener"))
+        return (
+            trips.withColumn("next", F.lead(details).over(self._order))
+            .join(openers.hint("merge"), _SLICE)
+            .withColumn("next", F.coalesce("next", "opener"))
+        )
+
     def _cut(self, gap_minutes: int) -> DataFrame:
         """Give each trip its position and part within its slice. Only a slice's first trip has a null is_copy."""
         opens = f"is_copy IS NOT NULL AND {_opens_session_sql(gap_minutes)} AS opens"

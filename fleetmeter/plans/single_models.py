@@ -19,7 +19,7 @@ from fleetmeter.storage.warehouse import Warehouse
 
 def _store_and_test(name: str, rows: DataFrame, warehouse: Warehouse | None) -> DataFrame:
     model = MODELS[name]
-    stored = (warehouse or Warehouse.empty(rows.sparkSession)).replace_table(model.layer, name, rows)
+    stored = model.table(warehouse or Warehouse.empty(rows.sparkSession)).replace(rows)
     warn_of_failures([check_model(name, stored, model.not_null, model.unique)])
     return stored
 

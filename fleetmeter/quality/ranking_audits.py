@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetmeter.functions.clock import SECONDS_PER_HOUR, date_of
 from fleetmeter.functions.numbers import exact_sum, or_zero, row_total
 from fleetmeter.models.earners import rank_earnings
-from fleetmeter.models.staging import REVENUE, clean_trips, latest_trips, stage_trips
+from fleetmeter.models.staging import REVENUE, clean_trips, latest_trips, stage_by_fingerprint
 from fleetmeter.operators.joins import as_lookup
 from fleetmeter.operators.lineage import materialize
 from fleetmeter.sources.schemas import DROPOFF_AREA, END, PICKUP_AREA, START
@@ -78,7 +78,7 @@ def mirrored_taxi_ids(trips: DataFrame) -> DataFrame:
 def run_implausible_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which taxis owe their revenue rank of the latest three months to freak meter readings."""
     recent, _ = latest_trips(read_trips(spark, data_dir))
-    return implausible_revenue(stage_trips(recent))
+    return implausible_revenue(stage_by_fingerprint(recent))
 
 
 def run_mirrored_taxi_ids(spark: SparkSession, data_dir: str) -> DataFrame:

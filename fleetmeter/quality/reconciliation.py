@@ -9,23 +9,33 @@ from fleetmeter.functions.numbers import exact_sum, or_zero
 from fleetmeter.functions.text import has_text, trim
 from fleetmeter.models.daily import TAXI_DAY, taxi_days
 from fleetmeter.models.sessions import work_sessions
-from fleetmeter.models.staging import REVENUE, is_valid_trip, stage_trips
+from fleetmeter.models.staging import CLEANED_COLUMNS, REVENUE, STAGED_COLUMNS, is_valid_trip, stage_trips
 from fleetmeter.operators.lineage import materialize
-from fleetmeter.quality.data_tests import check_model, warn_of_failures
+from fleetmeter.quality.data_tests import ModelReport, Outcome, check_model, warn_of_failures
 from fleetmeter.session import together
 from fleetmeter.sources.tables import read_trips
 
+# What holds for every taxi of a sound warehouse. A key that is repeated within a taxi-day is one daily trip.
+LAWS = {
+    "raw_rows": "raw_rows = rejected_rows + duplicate_rows + staged_rows",
+    "session_trips": "session_trips = staged_rows",
+    "daily_trips": "daily_trips <= staged_rows",
+    "daily_revenue": "abs(daily_revenue - staged_revenue) <= 1e-12 * abs(staged_revenue)",
+}
 
-def reconcile_layers(raw: DataFrame, staged: DataFrame, daily: DataFrame, sessions: DataFrame) -> DataFrame:
-    """One row per taxi of the source with what each layer holds for it.
 
-    In a sound warehouse session_trips equals staged_rows, the two revenues agree, and daily_trips is at most
-    staged_rows, because a key repeated within a taxi-day counts once.
-    """
+def reconcile_layers(raw: DataFrame, staged: DataFrame, daily: DataFrame, sessions: DataFrame) -> DataFrame:
+    """One row per taxi of the source with what each layer holds for it. No figure is derived from another layer's."""
     layers = [
         raw.where(has_text("taxi_id"))
         .groupBy(trim("taxi_id").alias("taxi_id"))
         .agg(F.count("*").alias("raw_rows"), F.count_if(~is_valid_trip()).alias("rejected_rows")),
+        raw.where(is_valid_trip())
+        .selectExpr(*CLEANED_COLUMNS)
+        .groupBy(*STAGED_COLUMNS)
+        .count()
+        .groupBy("taxi_id")
+        .agg(F.sum(F.col("count") - 1).alias("duplicate_rows")),
         staged.groupBy("taxi_id").agg(F.count("*").alias("staged_rows"), exact_sum(*REVENUE).alias("staged_revenue")),
         daily.groupBy("taxi_id").agg(
             F.count("*").alias("daily_rows"),
@@ -44,7 +54,7 @@ def reconcile_layers(raw: DataFrame, staged: DataFrame, daily: DataFrame, sessio
             "taxi_id",
             "raw_rows",
             "rejected_rows",
-            (F.col("raw_rows") - F.col("rejected_rows") - F.col("staged_rows")).alias("duplicate_rows"),
+            "duplicate_rows",
             "staged_rows",
             "daily_rows",
             "daily_trips",
@@ -56,6 +66,12 @@ def reconcile_layers(raw: DataFrame, staged: DataFrame, daily: DataFrame, sessio
     )
 
 
+def check_laws(figures: DataFrame) -> ModelReport:
+    """For each of the LAWS, the number of taxis in the result of `reconcile_layers` that break it."""
+    taxis, *broken = figures.agg(F.count("*"), *(F.count_if(~F.expr(law)) for law in LAWS.values())).first()
+    return ModelReport("reconcile_layers", taxis, tuple(Outcome(name, "law", n) for name, n in zip(LAWS, broken)))
+
+
 def run_reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each taxi's rows and revenue from the source through both intermediate tables."""
     raw = read_trips(spark, data_dir)
@@ -64,10 +80,12 @@ def run_reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: materialize(taxi_days(raw).select(*TAXI_DAY, "total_trips", "total_revenue")),
         lambda: materialize(work_sessions(raw).select("taxi_id", "session_id", "total_trips")),
     )
+    figures = materialize(reconcile_layers(raw, stage_trips(raw), daily, sessions))
     warn_of_failures(
         [
             check_model("daily_metrics", daily, unique=TAXI_DAY),
             check_model("work_sessions", sessions, unique=("taxi_id", "session_id")),
+            check_laws(figures),
         ]
     )
-    return reconcile_layers(raw, stage_trips(raw), daily, sessions)
+    return figures

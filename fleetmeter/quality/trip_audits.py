@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from fleetmeter.functions.clock import date_of, month_of, share_of_day, whole_seconds
 from fleetmeter.functions.numbers import exact_sum, or_zero, row_total
 from fleetmeter.functions.text import trim
-from fleetmeter.models.staging import REVENUE, read_staged, stage_trips
-from fleetmeter.operators.crowding import plan_slices
+from fleetmeter.models.staging import REVENUE, read_staged, stage_by_fingerprint
+from fleetmeter.operators.crowding import Census
 from fleetmeter.sources.schemas import END, START
 from fleetmeter.sources.tables import read_trips
 
@@ -45,7 +45,7 @@ def _clock_problem() -> Column:
 
 def suspect_trip_times(raw: DataFrame) -> DataFrame:
     """The staged trips whose clock values would distort work sessions, each with its first problem."""
-    return stage_trips(raw, where=_clock_problem().isNotNull()).select(
+    return stage_by_fingerprint(raw, where=_clock_problem().isNotNull()).select(
         "unique_key",
         "taxi_id",
         START,
@@ -60,9 +60,9 @@ def _instants(raw: DataFrame) -> DataFrame:
     """Per taxi and instant, the trips starting, the change in trips under way, and when an ending one began."""
     has_length = F.col(END) > F.col(START)
     both_ends = ("taxi_id", f"stack(2, {START}, 1, NULL, {END}, -1, {START}) AS (instant, change, began)")
-    census = raw.where(has_length).selectExpr(*both_ends)
-    slicing = plan_slices(census, [trim("taxi_id"), date_of("instant")], share_of_day("instant"))
-    ends = stage_trips(raw, where=has_length).selectExpr(*both_ends)
+    census = Census(raw.where(has_length).selectExpr(*both_ends), [trim("taxi_id"), date_of("instant")])
+    slicing = census.plan_slices(share_of_day("instant"))
+    ends = stage_by_fingerprint(raw, where=has_length).selectExpr(*both_ends)
     sliced = ends.withColumns({"day": date_of("instant"), "slice": slicing.number})
     return (
         (sliced.repartition(*_SLICE) if slicing.is_even else sliced)

@@ -1,15 +1,16 @@
 """Where in the city the demand is. Windows here run over aggregates with one row per area or route."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetmeter.functions.clock import SECONDS_PER_HOUR
-from fleetmeter.functions.numbers import exact_sum, ratio
+from fleetmeter.functions.clock import SECONDS_PER_HOUR, whole_minutes
+from fleetmeter.functions.numbers import exact_sum, or_zero, ratio
+from fleetmeter.models.sessions import STANDARD_RULES, ShiftRules, trip_sequence
 from fleetmeter.models.staging import EARNINGS, REVENUE, read_staged, start_hour
 from fleetmeter.operators.lineage import materialize
-from fleetmeter.operators.ranking import dense_rank, medians, ranker_for
-from fleetmeter.sources.schemas import DROPOFF_AREA, PICKUP_AREA
-from fleetmeter.sources.tables import read_table
+from fleetmeter.operators.ranking import dense_rank, medians, with_ranks
+from fleetmeter.sources.schemas import DROPOFF_AREA, END, PICKUP_AREA, START
+from fleetmeter.sources.tables import read_table, read_trips
 
 ROUTE = [PICKUP_AREA, DROPOFF_AREA]
 
@@ -65,7 +66,7 @@ def popular_areas(trips: DataFrame, areas: DataFrame) -> DataFrame:
         "pickup_revenue",
         ratio("pickups", every_area.agg(F.sum("pickups")).scalar()).alias("pickup_share"),
     )
-    return ranker_for(every_area)(figures, {"rank_by_pickups": dense_rank(F.col("pickups"))})
+    return with_ranks(figures, {"rank_by_pickups": dense_rank(F.col("pickups"))})
 
 
 def area_routes(trips: DataFrame) -> DataFrame:
@@ -100,6 +101,43 @@ def area_routes(trips: DataFrame) -> DataFrame:
     )
 
 
+def dropoff_waits(raw: DataFrame, rules: ShiftRules = STANDARD_RULES) -> DataFrame:
+    """Per drop-off area and hour, how long taxis wait for their next pickup, where it is and what it earns.
+
+    A drop-off ends its session, is overlapped by the next trip, or is followed by it; only the last kind has a wait.
+    """
+    place, wait = [DROPOFF_AREA, "dropoff_hour"], whole_minutes(END, f"next.{START}")
+    # The wait is null at the end of a session and -1 for any overlap.
+    value = F.when(wait <= rules.gap_minutes, F.greatest(wait, F.lit(-1))).alias("value")
+    waits = materialize(
+        trip_sequence(raw, "unique_key", "earnings", DROPOFF_AREA, PICKUP_AREA)
+        .with_next(START, "earnings", PICKUP_AREA)
+        .dropna(subset=[END, DROPOFF_AREA])
+        .groupBy(DROPOFF_AREA, F.hour(END).alias("dropoff_hour"), value)
+        .agg(
+            F.count("*").alias("value_rows"),
+            exact_sum("next.earnings").alias("earnings"),
+            F.count_if(F.col(f"next.{PICKUP_AREA}") == F.col(DROPOFF_AREA)).alias("stays"),
+        )
+    )
+
+    def total(amount: str, condition: str = "value >= 0") -> Column:
+        return or_zero(F.expr(f"sum({amount}) FILTER (WHERE {condition})"))
+
+    followed = total("value_rows")
+    figures = waits.groupBy(*place).agg(
+        F.sum("value_rows").alias("dropoffs"),
+        total("value_rows", "value IS NULL").alias("session_ends"),
+        total("value_rows", "value < 0").alias("overlapped"),
+        followed.alias("followed"),
+        ratio(total("value * value_rows"), followed).alias("avg_wait_minutes"),
+        ratio(exact_sum("earnings", where="value >= 0"), followed).alias("next_trip_earnings"),
+        ratio(total("stays"), followed).alias("same_area_share"),
+    )
+    median_waits = medians(waits.where("value >= 0").select(*place, "value", "value_rows"), place, "median_wait_minutes")
+    return figures.join(median_waits, place, "left").select(*figures.columns[:-2], "median_wait_minutes", *figures.columns[-2:])
+
+
 def run_hourly_demand_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each area's demand over the day and mark its peak hour."""
     return hourly_demand_by_area(read_staged(spark, data_dir), read_table(spark, data_dir, "community_areas"))
@@ -113,3 +151,8 @@ def run_popular_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_area_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every area-to-area route by volume, return traffic, duration and pay, for route advice."""
     return area_routes(read_staged(spark, data_dir))
+
+
+def run_dropoff_waits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how long taxis wait after a drop-off in each area and hour and what follows, for repositioning advice."""
+    return dropoff_waits(read_trips(spark, data_dir))

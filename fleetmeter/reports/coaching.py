@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fleetmeter.functions.numbers import exact_sum, or_zero, ratio
 from fleetmeter.functions.text import has_text, trim
 from fleetmeter.models.daily import taxi_days
+from fleetmeter.models.staging import taxi_day_census
 from fleetmeter.operators.joins import broadcast_if_small
 from fleetmeter.operators.lineage import materialize
 from fleetmeter.operators.ranking import share_below, with_ranks
@@ -75,4 +76,4 @@ def run_coaching_pilot_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     ids = broadcast_if_small(enrolled.select(F.col("taxi_id").alias("enrolled_id")), enrolled.count())
     raw = read_trips(spark, data_dir)
     theirs = raw.join(ids, trim("taxi_id") == F.col("enrolled_id"), "left_semi")
-    return coaching_pilot_effect(enrolled, taxi_days(theirs, census=raw))
+    return coaching_pilot_effect(enrolled, taxi_days(theirs, taxi_day_census(raw)))

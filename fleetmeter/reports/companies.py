@@ -9,7 +9,7 @@ from fleetmeter.models.daily import TAXI_DAY, read_taxi_days, taxi_days
 from fleetmeter.models.sessions import SESSION_START, read_work_sessions, trip_sequence
 from fleetmeter.models.staging import EARNINGS, REVENUE, clean_trips, latest_trips, with_trip_date
 from fleetmeter.operators.lineage import materialize
-from fleetmeter.operators.ranking import count_values, dense_rank, medians, ranker_for, with_ranks
+from fleetmeter.operators.ranking import count_values, dense_rank, medians, with_ranks
 from fleetmeter.sources.tables import read_trips
 
 
@@ -40,7 +40,7 @@ def top_companies(trips: DataFrame) -> DataFrame:
         }
     )
     ranks = {f"rank_by_{name}": dense_rank(F.col(f"total_{name}")) for name in ("revenue", "trips")}
-    return ranker_for(companies)(named, ranks)
+    return with_ranks(named, ranks)
 
 
 def company_long_shifts(sessions: DataFrame, trips: DataFrame) -> DataFrame:
@@ -122,7 +122,7 @@ def company_peer_benchmark(daily: DataFrame) -> DataFrame:
     members = taxis.where(F.col("taxi_company").isNotNull())
     peer_medians = medians(count_values(members.withColumnRenamed(measure, "value"), company), company, "peer_median")
     benchmarked = (
-        ranker_for(taxis)(members, {"rank_in_company": dense_rank(comparable(measure))}, company)
+        with_ranks(members, {"rank_in_company": dense_rank(comparable(measure))}, company)
         .join(peer_medians, company)
         .select(
             *taxis.columns,

@@ -5,11 +5,18 @@ from pyspark.sql import functions as F
 
 from fleetmeter.functions.numbers import comparable, exact_sum, ratio
 from fleetmeter.models.daily import read_taxi_days, taxi_days
-from fleetmeter.models.earners import TOP_RANKS, period_earnings, rank_earnings, read_top_earners
-from fleetmeter.models.staging import EARNINGS, latest_trips, stage_trips
+from fleetmeter.models.earners import (
+    TOP_RANKS,
+    leading_earners,
+    period_earnings,
+    rank_earnings,
+    read_leading_earners,
+    read_top_earners,
+)
+from fleetmeter.models.staging import EARNINGS, latest_trips, stage_by_fingerprint
 from fleetmeter.operators.joins import as_lookup
 from fleetmeter.operators.lineage import materialize
-from fleetmeter.operators.periods import ROLLING_MONTHS, in_month_end_periods
+from fleetmeter.operators.periods import ROLLING_MONTHS, Period, in_month_end_periods
 from fleetmeter.operators.ranking import dense_rank, share_below, share_up_to, with_ranks
 from fleetmeter.sources.schemas import DROPOFF_AREA, PICKUP_AREA, START
 from fleetmeter.sources.tables import read_trips
@@ -81,12 +88,17 @@ def efficient_earners(earners: DataFrame, ranks: int = TOP_RANKS) -> DataFrame:
     )
 
 
+def efficient_taxis(recent: DataFrame, period: Period) -> DataFrame:
+    """The taxi_id of every efficient earner among the raw trips of a period."""
+    top = leading_earners(period_earnings(taxi_days(recent), period), "total_driver_earnings")
+    return efficient_earners(top).where("segment = 'efficient'").select("taxi_id")
+
+
 def flag_efficient_trips(raw: DataFrame) -> DataFrame:
     """The staged trips of the latest months, with is_efficient true for those of the efficient earners."""
     recent, period = latest_trips(raw)
-    segments = efficient_earners(rank_earnings(period_earnings(taxi_days(recent), period), "total_driver_earnings"))
-    efficient = as_lookup(segments.where("segment = 'efficient'").selectExpr("taxi_id", "true AS is_efficient"))
-    return stage_trips(recent).join(efficient, "taxi_id", "left").fillna({"is_efficient": False})
+    efficient = as_lookup(efficient_taxis(recent, period).withColumn("is_efficient", F.lit(True)))
+    return stage_by_fingerprint(recent).join(efficient, "taxi_id", "left").fillna({"is_efficient": False})
 
 
 def efficient_earner_patterns(flagged_trips: DataFrame) -> DataFrame:
@@ -140,7 +152,7 @@ def monthly_earner_ranks(daily: DataFrame, months: int = ROLLING_MONTHS) -> Data
 
 def run_top_tip_earners(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the hundred highest tip ranks of the latest three months for the dashboard."""
-    return top_tip_earners(read_top_earners(spark, data_dir, "total_tips"))
+    return top_tip_earners(read_leading_earners(spark, data_dir, "total_tips"))
 
 
 def run_tip_lead_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +162,7 @@ def run_tip_lead_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_efficient_earners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate the top hundred earners who earn much per trip from those who just drive a lot."""
-    return efficient_earners(read_top_earners(spark, data_dir, "total_driver_earnings"))
+    return efficient_earners(read_leading_earners(spark, data_dir, "total_driver_earnings"))
 
 
 def run_efficient_earner_patterns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -209,4 +209,5 @@ def run_holiday_supply_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_federal_holiday_activities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each US federal holiday with the four weeks before it, with no calendar table to keep."""
-    return holiday_activities(daily_metrics(read_trips(spark, data_dir), federal_holidays(spark)))
+    raw = read_trips(spark, data_dir)
+    return holiday_activities(daily_metrics(raw, federal_holidays(spark, raw)))

@@ -1,15 +1,15 @@
 """The US federal holidays by rule, for fleets that keep no calendar of their own."""
 
 from calendar import MONDAY, SATURDAY, SUNDAY, THURSDAY
-from collections.abc import Iterable
-from datetime import date, timedelta
+from datetime import MAXYEAR, MINYEAR, date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetmeter.sources.schemas import HOLIDAYS
+from fleetmeter.sources.schemas import HOLIDAYS, START
 from fleetmeter.sources.tables import literal_table
 
-CALENDAR_YEARS = range(2013, 2051)
+_MADE_BY_RULE = {"comment": "US federal holidays, made by rule"}
 
 
 def _observed(day: date) -> date:
@@ -25,9 +25,9 @@ def _nth_weekday(year: int, month: int, weekday: int, nth: int) -> date:
 
 def _holidays_of(year: int) -> dict[date, str]:
     holidays = {
-        _observed(date(year, 1, 1)): "New Year Day",
+        _observed(date(year, 1, 1)): "New Year's Day",
         _nth_weekday(year, 1, MONDAY, 3): "Birthday of Martin Luther King, Jr.",
-        _nth_weekday(year, 2, MONDAY, 3): "Washington Birthday",
+        _nth_weekday(year, 2, MONDAY, 3): "Washington's Birthday",
         _nth_weekday(year, 6, MONDAY, 0): "Memorial Day",
         _observed(date(year, 7, 4)): "Independence Day",
         _nth_weekday(year, 9, MONDAY, 1): "Labor Day",
@@ -38,13 +38,26 @@ def _holidays_of(year: int) -> dict[date, str]:
     }
     if year >= 2021:
         holidays[_observed(date(year, 6, 19))] = "Juneteenth National Independence Day"
-    if year >= 2021 and year % 4 == 1:
+    if year % 4 == 1:
         inauguration = date(year, 1, 20)
         holidays.setdefault(max(inauguration, _observed(inauguration)), "Inauguration Day")
     return holidays
 
 
-def federal_holidays(spark: SparkSession, years: Iterable[int] = CALENDAR_YEARS) -> DataFrame:
-    """The observed dates in the schema of the holidays table. Juneteenth and Inauguration Day count from 2021."""
-    dates = sorted(holiday for year in years for holiday in _holidays_of(year).items())
-    return literal_table(spark, dates, HOLIDAYS.toDDL())
+def federal_holidays(spark: SparkSession, trips: DataFrame | None = None) -> DataFrame:
+    """The observed dates, in the schema of the holidays table, for the years of the raw `trips`.
+
+    Without trips, as for a stream, it covers every year that a date can have. Today's rules are applied to all
+    years, except that Juneteenth counts from 2021.
+    """
+    years = set(range(MINYEAR, MAXYEAR + 1))
+    if trips is not None:
+        # New Year's Day may be observed in the year before.
+        years &= {year + ahead for year, in trips.select(F.year(START)).dropna().distinct().collect() for ahead in (0, 1)}
+    days = literal_table(spark, sorted(day for year in years for day in _holidays_of(year).items()), HOLIDAYS.toDDL())
+    return days.withMetadata("holiday_date", _MADE_BY_RULE)
+
+
+def is_federal_calendar(holidays: DataFrame) -> bool:
+    """Whether a stored calendar came from `federal_holidays`, and so should be made anew for trips of other years."""
+    return holidays.schema["holiday_date"].metadata == _MADE_BY_RULE

@@ -1,9 +1,14 @@
 """Reading the input tables from a data folder, which holds each as <name>.parquet (a file or a folder)."""
 
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Iterator
+from urllib.parse import unquote
 
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -30,8 +35,28 @@ def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_files(spark: SparkSession, path: str, name: str) -> None:
-    """Raise SchemaMismatch unless the Parquet data at `path` has the columns declared for the named table."""
-    require_schema(name, spark.read.parquet(path).schema, TABLES[name])
+    """Raise SchemaMismatch unless every Parquet file at `path` has the columns declared for the named table."""
+    for file in _one_file_per_schema(spark, spark.read.schema(TABLES[name]).parquet(path).inputFiles()):
+        literal_path = re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file))
+        require_schema(f"{name} ({unquote(file)})", spark.read.parquet(literal_path).schema, TABLES[name])
+
+
+def _one_file_per_schema(spark: SparkSession, files: list[str]) -> list[str]:
+    """Have the executors read all footers. A file that Arrow cannot open is passed on for Spark to judge."""
+    if len(files) < 2:
+        return files
+
+    def read_footers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (file for batch in batches for file in batch["file"].to_pylist()):
+            try:
+                store, place = FileSystem.from_uri(re.sub("^s3a:", "s3:", file))
+                schema = repr([(field.name, str(field.type)) for field in pq.read_schema(place, filesystem=store)])
+            except (OSError, pa.ArrowException):
+                schema = file
+            yield pa.record_batch({"schema": [schema], "file": [file]})
+
+    footers = literal_table(spark, zip(files), "file string").mapInArrow(read_footers, "schema string, file string")
+    return sorted(file for _, file in footers.groupBy("schema").agg(F.min("file")).collect())
 
 
 def literal_table(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:

@@ -1,14 +1,18 @@
 """The few file operations that Spark's readers and writers lack, on any file system Hadoop supports."""
 
+import json
+
 from pyspark.sql import SparkSession
 
+_RECORD, _COMPLETE = "_record.json", "_COMPLETE"
+
 
 class Folder:
     """A folder on shared storage. Nothing here deletes, moves or overwrites."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -28,9 +32,40 @@ class Folder:
         """Leave an empty file at a relative path, unless there is one."""
         self._files.createNewFile(self._hadoop_path(self._root, name))
 
+    def names(self) -> list[str]:
+        """The entries that are not hidden by a leading dot or underscore; none if the folder does not exist."""
+        entries = self._files.listStatus(self._root) if self._files.exists(self._root) else []
+        return sorted(name for entry in entries if not (name := entry.getPath().getName()).startswith((".", "_")))
+
     def numbers(self, prefix: str) -> list[int]:
-        """The numbers n of the entries named <prefix>=<n>, in rising order; none if the folder does not exist."""
-        if not self._files.exists(self._root):
-            return []
-        names = (entry.getPath().getName().partition("=") for entry in self._files.listStatus(self._root))
-        return sorted(int(number) for name, _, number in names if name == prefix)
+        """The numbers n of the entries named <prefix>=<n>, in rising order."""
+        parted = (name.partition("=") for name in self.names())
+        return sorted(int(number) for name, _, number in parted if name == prefix)
+
+
+class Versions(Folder):
+    """The folders version=<n> of one stored object. A version counts once its record has been committed."""
+
+    def next_number(self) -> int:
+        """A number that no version has, complete or not."""
+        return max(self.numbers("version"), default=0) + 1
+
+    def commit(self, number: int, record: dict) -> None:
+        """Write the record that describes a version, then the marker that makes it count."""
+        stream = self._files.create(self._hadoop_path(self._root, f"version={number}/{_RECORD}"), False)
+        try:
+            stream.write(json.dumps(record).encode())
+        finally:
+            stream.close()
+        self.mark(f"version={number}/{_COMPLETE}")
+
+    def latest_record(self) -> dict | None:
+        """The record of the latest complete version, if there is one."""
+        for number in reversed(self.numbers("version")):
+            if self.has(f"version={number}/{_COMPLETE}"):
+                stream = self._files.open(self._hadoop_path(self._root, f"version={number}/{_RECORD}"))
+                try:
+                    return json.loads(stream.readAllBytes())
+                finally:
+                    stream.close()
+        return None

@@ -1,113 +1,128 @@
-"""Parquet tables that can be replaced or upserted while others read them.
+"""Parquet tables whose partitions can be replaced while others read them.
 
 Overwriting a folder in place would leave readers with half a table, during the write and after a crash. So
-every write goes to a new folder, version=<n>/change=<m>, and counts once Spark has put _SUCCESS in it. Change 0
-holds a version's full rows and later ones hold upserts. A table expects one writer at a time.
+every write puts its partitions in new folders, version=<n>/partition=<name>, and then records which version holds
+each partition. Reading is a plain scan of those folders. A table expects one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetmeter.storage.folders import Folder
+from fleetmeter.functions.clock import month_of
+from fleetmeter.operators.lineage import materialize
+from fleetmeter.storage.folders import Folder, Versions
 
-# After this many upserts a table is written out as a new version, so that reading it stays cheap.
-MAX_UPSERTS = 16
+WHOLE = "all"
+_NO_MONTH = "undated"
 
 
 class MissingTable(LookupError):
     """A table was read before any write to it was complete."""
 
 
+@dataclass(frozen=True)
+class Layout:
+    """The name of each row's `partition`, made of letters, digits and dashes, and the `order` within its files."""
+
+    partition: Column
+    order: tuple[str, ...] = ()
+
+
+def monthly(column: str) -> Layout:
+    """One partition per month of a date or timestamp column. The names sort like the months."""
+    return Layout(F.coalesce(month_of(column).cast("string"), F.lit(_NO_MONTH)), (column,))
+
+
+def month_partition(day: date | None) -> str:
+    """The partition of a monthly table that holds a date."""
+    return day.replace(day=1).isoformat() if day else _NO_MONTH
+
+
 class Table:
-    """The table at `path`, whether or not it has been written."""
+    """The table at `path`, whether or not it has been written. Without a `layout` it has the one partition WHOLE."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(
+        self, spark: SparkSession, path: str, layout: Layout | None = None, on_change: Callable[[], None] | None = None
+    ):
         self.spark = spark
-        self._folder = Folder(spark, path)
-        self._last_written: dict[str, StructType] = {}
+        self.layout = layout
+        self.versions = Versions(spark, path)
+        self._on_change = on_change
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return self._latest_version() is not None
-
-    def read(self) -> DataFrame:
-        """The current rows. The result keeps showing them whatever is written later."""
-        version, paths = self._current()
-        schema = self._last_written.get(paths[-1]) or self.spark.read.parquet(paths[-1]).schema
-        reader = self.spark.read.schema(schema)
-        if len(paths) == 1:
-            return reader.parquet(*paths)
-        rows = reader.option("basePath", self._version_folder(version).path).parquet(*paths)
-        replaced = rows.where("change > 0 AND replaces IS NOT NULL").selectExpr("replaces AS old", "change AS until")
-        same_key = " AND ".join(f"{name} = old.{name}" for name in schema["replaces"].dataType.names)
-        return (
-            rows.where("is_deletion IS NOT TRUE")
-            .join(replaced, F.expr(f"{same_key} AND change < until"), "left_anti")
-            .drop("replaces", "is_deletion", "change")
-        )
-
-    def replace(self, rows: DataFrame, max_file_rows: int | None = None) -> DataFrame:
+        return self.versions.latest_record() is not None
+
+    def folders(self) -> dict[str, str]:
+        """The current folder of each partition that has rows, in the order of their names."""
+        return self._folders(self._record())
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows, or those of some partitions. The result keeps showing them whatever is written later."""
+        record = self._record()
+        paths = [path for name, path in self._folders(record).items() if partitions is None or name in partitions]
+        return self.spark.read.schema(StructType.fromJson(record["schema"])).parquet(*paths)
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that `rows` belong in."""
+        return [name for name, in rows.select(self.layout.partition).distinct().collect()] if self.layout else [WHOLE]
+
+    def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the table's whole content, and return them as stored."""
-        self._write(rows, max(self._folder.numbers("version"), default=0) + 1, 0, max_file_rows)
+        self._write(rows, {})
         return self.read()
 
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Let `rows` take the place of the stored rows with their key, and keep all others.
-
-        Only the change is written, not the table, and repeating it changes nothing. The key columns must
-        hold no null and be the same in every call.
-        """
-        self._change(rows, rows.withColumns({"replaces": F.struct(*key), "is_deletion": F.lit(False)}))
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
+        """Make `rows` the content of the named partitions, all at once. The files of the others are left alone."""
+        stored = self._record()["partitions"] if self.exists() else {}
+        self._write(rows, {name: version for name, version in stored.items() if name not in partitions})
 
-    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Like `upsert` by the columns of `keys`, but those of the keys that have no row left are deleted."""
-        deletions = keys.select(F.struct("*").alias("replaces"), F.lit(True).alias("is_deletion"))
-        self._change(rows, rows.unionByName(deletions, allowMissingColumns=True))
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, partitions: Collection[str]) -> None:
+        """Delete the stored rows that match a row of `keys`, and add `rows`. Both must lie in the named partitions."""
+        if self.exists():
+            rows = self.read(partitions).join(keys, keys.columns, "left_anti").select(*rows.columns).union(rows)
+        self.replace_partitions(rows, partitions)
 
-    def compact(self) -> str:
-        """Gather the table in one folder of plain Parquet, unless it already is, and return that folder."""
-        if len(self._current()[1]) > 1:
-            self.replace(self.read())
-        return self._current()[1][0]
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Let `rows` take the place of the stored rows with their key, which holds no null and fixes the partition."""
+        rows = materialize(rows)
+        self.replace_keys(rows.select(*key), rows, self.partitions_of(rows))
 
     def unused_folders(self) -> list[str]:
-        """The folders of earlier versions, for a retention job to remove once their readers are done."""
-        latest = self._latest_version() or 0
-        return [self._version_folder(version).path for version in self._folder.numbers("version") if version < latest]
-
-    def _version_folder(self, version: int) -> Folder:
-        return Folder(self.spark, f"{self._folder.path}/version={version}")
-
-    def _latest_version(self) -> int | None:
-        versions = reversed(self._folder.numbers("version"))
-        return next((number for number in versions if self._folder.has(f"version={number}/change=0/_SUCCESS")), None)
-
-    def _current(self) -> tuple[int, list[str]]:
-        """The latest complete version and the paths of its complete changes."""
-        version = self._latest_version()
-        if version is None:
-            raise MissingTable(f"No table has been built at {self._folder.path}")
-        folder = self._version_folder(version)
-        changes = (f"change={number}" for number in folder.numbers("change"))
-        return version, [f"{folder.path}/{change}" for change in changes if folder.has(f"{change}/_SUCCESS")]
-
-    def _change(self, rows: DataFrame, change: DataFrame) -> None:
-        version = self._latest_version()
-        if version is None:
-            self.replace(rows)
-            return
-        number = self._version_folder(version).numbers("change")[-1] + 1
-        self._write(change, version, number)
-        if number >= MAX_UPSERTS:
-            self.compact()
-
-    def _write(self, rows: DataFrame, version: int, change: int, max_file_rows: int | None = None) -> None:
-        path = f"{self._folder.path}/version={version}/change={change}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        if max_file_rows:
-            writer = writer.option("maxRecordsPerFile", max_file_rows)
-        writer.parquet(path)
-        self._last_written = {path: rows.schema}
+        """The folders that later writes have replaced, for a retention job to remove once their readers are done."""
+        record = self._record()
+        in_use, unused = set(self._folders(record).values()), []
+        for number in (number for number in self.versions.numbers("version") if number < record["version"]):
+            folder = Folder(self.spark, f"{self.versions.path}/version={number}")
+            parts = {f"{folder.path}/{name}" for name in folder.names()}
+            unused += sorted(parts - in_use) if parts & in_use else [folder.path]
+        return unused
+
+    def _record(self) -> dict:
+        record = self.versions.latest_record()
+        if record is None or "partitions" not in record:
+            raise MissingTable(f"No table has been built at {self.versions.path}")
+        return record
+
+    def _folders(self, record: dict) -> dict[str, str]:
+        versions = sorted(record["partitions"].items())
+        return {name: f"{self.versions.path}/version={version}/partition={name}" for name, version in versions}
+
+    def _write(self, rows: DataFrame, kept: dict[str, int]) -> None:
+        number = self.versions.next_number()
+        folder = Folder(self.spark, f"{self.versions.path}/version={number}")
+        if self.layout:
+            # Rebalancing gives a small partition one file and splits a large one over many tasks.
+            dealt = rows.withColumn("partition", self.layout.partition).hint("rebalance", "partition")
+            dealt.sortWithinPartitions("partition", *self.layout.order).write.partitionBy("partition").parquet(folder.path)
+        else:
+            rows.write.parquet(f"{folder.path}/partition={WHOLE}")
+        written = dict.fromkeys((name.removeprefix("partition=") for name in folder.names()), number)
+        self.versions.commit(number, {"version": number, "schema": rows.schema.jsonValue(), "partitions": kept | written})
+        if self._on_change:
+            self._on_change()

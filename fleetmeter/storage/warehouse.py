@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -9,14 +10,24 @@ from pyspark.sql.types import StructType
 from fleetmeter.functions.text import string_literal_sql
 from fleetmeter.operators.lineage import new_work_folder
 from fleetmeter.storage.folders import Folder
-from fleetmeter.storage.tables import Table
+from fleetmeter.storage.tables import WHOLE, Layout, MissingTable, Table
+
+# The layer of the tables that jobs keep for their own use. They get no catalog name.
+INTERNAL = "_internal"
+
+_REFERENCE = re.compile(r"\$\{(\w+)\.(\w+)}")
+
+
+def reference(layer: str, name: str) -> str:
+    """How the query of a view names another object of its warehouse, whatever the prefix."""
+    return f"${{{layer}.{name}}}"
 
 
 class Warehouse:
-    """Tables lie at <root>/<layer>/<name> and are known to the catalog as <prefix><layer>.<name>.
+    """Objects lie at <root>/<layer>/<name>, and after every change the catalog shows them as <prefix><layer>.<name>.
 
-    The folder is the truth: a session whose catalog has never heard of it can open it and carry on. The
-    prefix keeps several warehouses apart in one catalog.
+    The folder is the truth: a session whose catalog has never heard of it can open it, `publish_all` and carry
+    on. The prefix keeps several warehouses apart in one catalog.
     """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
@@ -40,29 +51,83 @@ class Warehouse:
         """The folder of a table."""
         return f"{self.root}/{layer}/{name}"
 
-    def table(self, layer: str, name: str) -> Table:
-        """A table of the warehouse, whether or not it has been written."""
+    def table(self, layer: str, name: str, layout: Layout | None = None) -> Table:
+        """A table of the warehouse, whether or not it has been written. Only its writers need to know its layout."""
         path = self.path(layer, name)
         if path not in self._tables:
-            self._tables[path] = Table(self.spark, path)
-        return self._tables[path]
+            on_change = None if layer == INTERNAL else partial(self.publish, layer, name)
+            self._tables[path] = Table(self.spark, path, layout, on_change)
+        table = self._tables[path]
+        table.layout = layout or table.layout
+        return table
+
+    def read(self, layer: str, name: str) -> DataFrame:
+        """Any object through its catalog name, which is published first if this session does not know it."""
+        return self.spark.table(self._known_name(layer, name))
 
     def replace_table(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
         """Store `rows` in place of a table and return them as stored. The old rows stay readable until then."""
-        stored = self.table(layer, name).replace(rows)
-        self.publish_table(layer, name)
-        return stored
-
-    def publish_table(self, layer: str, name: str) -> None:
-        """Point the catalog at a table's current rows, compacting it first if it has been upserted."""
-        table = self.table(layer, name)
-        self.attach_files(layer, name, table.compact(), table.read().schema)
+        return self.table(layer, name).replace(rows)
 
     def attach_files(self, layer: str, name: str, path: str, schema: StructType) -> None:
-        """Give Parquet data a catalog name, or move an existing name over to it in one step, with any new columns."""
-        self._create_namespace(layer)
-        table = self.name(layer, name)
-        location = string_literal_sql(Folder(self.spark, path).qualified_path())
+        """Give a catalog name to Parquet data that others write."""
+        self._declare(layer, name, {"path": Folder(self.spark, path).qualified_path(), "schema": schema.jsonValue()})
+
+    def replace_view(self, layer: str, name: str, query: str) -> DataFrame:
+        """Publish a query, which names other objects by `reference`, as a view and return the view's rows."""
+        self._declare(layer, name, {"query": query})
+        return self.spark.table(self.name(layer, name))
+
+    def publish(self, layer: str, name: str) -> None:
+        """Point a catalog name at its object as it now stands, in one step."""
+        table = self.table(layer, name)
+        record = table.versions.latest_record()
+        if record is None:
+            raise MissingTable(f"No table has been built at {self.path(layer, name)}")
+        location = string_literal_sql(f"{self.root}/{layer}")
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.prefix}{layer} LOCATION {location}")
+        if "query" in record:
+            query = _REFERENCE.sub(lambda used: self._known_name(*used.groups()), record["query"])
+            self._name_query(self.name(layer, name), query)
+        elif "path" in record or WHOLE in record["partitions"]:
+            path = record.get("path") or table.folders()[WHOLE]
+            self._name_folder(self.name(layer, name), path, StructType.fromJson(record["schema"]))
+        else:
+            self._name_query(self.name(layer, name), _scan_sql(table, StructType.fromJson(record["schema"])))
+
+    def publish_all(self) -> list[str]:
+        """Give this session's catalog the names of all objects, rebuilding nothing, and return them."""
+        stored = self._objects(Folder(self.spark, self.root).names())
+        for layer, name in stored:
+            self.publish(layer, name)
+        return [self.name(layer, name) for layer, name in stored]
+
+    def unused_folders(self) -> list[str]:
+        """`Table.unused_folders` of all tables."""
+        stored = self._objects([*Folder(self.spark, self.root).names(), INTERNAL])
+        tables = (self.table(*place) for place, record in stored.items() if "partitions" in record)
+        return [folder for table in tables for folder in table.unused_folders()]
+
+    def _objects(self, layers: list[str]) -> dict[tuple[str, str], dict]:
+        places = ((layer, name) for layer in layers for name in Folder(self.spark, f"{self.root}/{layer}").names())
+        return {place: record for place in places if (record := self.table(*place).versions.latest_record())}
+
+    def _declare(self, layer: str, name: str, record: dict) -> None:
+        versions = self.table(layer, name).versions
+        if record != versions.latest_record():
+            versions.commit(versions.next_number(), record)
+        self.publish(layer, name)
+
+    def _known_name(self, layer: str, name: str) -> str:
+        if not self.spark.catalog.tableExists(self.name(layer, name)):
+            self.publish(layer, name)
+        return self.name(layer, name)
+
+    def _name_query(self, view: str, query: str) -> None:
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+
+    def _name_folder(self, table: str, path: str, schema: StructType) -> None:
+        location = string_literal_sql(path)
         if not self.spark.catalog.tableExists(table):
             self.spark.sql(f"CREATE TABLE {table} ({schema.toNullable().toDDL()}) USING parquet LOCATION {location}")
             return
@@ -71,12 +136,12 @@ class Warehouse:
         if added := [field for field in schema.toNullable() if field.name not in known]:
             self.spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({StructType(added).toDDL()})")
 
-    def replace_view(self, layer: str, name: str, query: str) -> DataFrame:
-        """Publish a query as a view and return the view's rows."""
-        self._create_namespace(layer)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(layer, name)} AS {query}")
-        return self.spark.table(self.name(layer, name))
 
-    def _create_namespace(self, layer: str) -> None:
-        location = string_literal_sql(f"{self.root}/{layer}")
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.prefix}{layer} LOCATION {location}")
+def _scan_sql(table: Table, schema: StructType) -> str:
+    """A scan of a partitioned table's current folders. As a view, it moves all partitions over together."""
+    root = table.versions.path
+    folders = [path.removeprefix(f"{root}/") for path in table.folders().values()]
+    if not folders:
+        nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
+        return f"SELECT {', '.join(nulls)} WHERE false"
+    return f"SELECT * FROM parquet.`{root.replace('`', '``')}/{{{','.join(folders)}}}`"

@@ -14,6 +14,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetmeter.sources.schemas import TABLES
 from fleetmeter.sources.tables import read_table, table_path
+from fleetmeter.storage.folders import Folder
+from fleetmeter.storage.tables import monthly
 from fleetmeter.storage.warehouse import Warehouse
 
 LIVE = "live"
@@ -70,7 +72,7 @@ class StreamJob(ABC):
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
         self.spark = warehouse.spark
-        self._output = warehouse.table(LIVE, self.name)
+        self._appended: set[str] = set()
 
     @abstractmethod
     def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
@@ -78,7 +80,7 @@ class StreamJob(ABC):
 
     def result(self) -> DataFrame:
         """The output after the latest complete micro-batch."""
-        return self._output.read()
+        return self.warehouse.table(LIVE, self.name).read()
 
     def start(self, inbox: str, pace: Pace = ALL_AT_ONCE) -> list[StreamingQuery]:
         """Start, or resume where the last run in this warehouse stopped, on the files in the folder `inbox`."""
@@ -100,27 +102,51 @@ class StreamJob(ABC):
             running = queries
             while running:
                 running = [query for query in running if not query.awaitTermination(timeout=1)]
+                for name in self._appended:
+                    self.spark.catalog.refreshTable(self.warehouse.name(LIVE, name))
         finally:
             for query in queries:
                 query.stop()
         return self.result()
 
     def replay(self, data_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-        """Backfill the job from a data folder's whole source table in several micro-batches; can be resumed.
+        """Backfill the job from a data folder's source table in several micro-batches, however few files it has.
 
-        The table is streamed where it lies, unless it has too few files for that and must be cut up first.
+        Spark moves the rows of each file that it has not seen, exactly once and in pieces, to the job's own inbox,
+        which stays the same for the life of the checkpoint. So a later call takes in just the files added since.
         """
-        inbox, rows = table_path(data_dir, self.source), read_table(self.spark, data_dir, self.source)
-        count, cores = rows.count(), self.spark.sparkContext.defaultParallelism
+        count, cores = read_table(self.spark, data_dir, self.source).count(), self.spark.sparkContext.defaultParallelism
         partitions = max(min(cores, count // _MIN_PARTITION_ROWS + 1), math.ceil(count / _MAX_PARTITION_ROWS))
-        if len(rows.inputFiles()) < batches:
-            pieces = self.warehouse.table("sources", f"{self.source}_in_pieces")
-            if not pieces.exists():
-                pieces.replace(rows, max_file_rows=math.ceil(count / batches / partitions))
-            inbox, rows = pieces.compact(), pieces.read()
-        max_files = min(math.ceil(len(rows.inputFiles()) / batches), cores * _MAX_BATCH_FILES_PER_CORE)
-        return self.catch_up(inbox, Pace(max_files=max_files, partitions=partitions))
-
-    def _upserting(self, aggregate: DataFrame, *key: str) -> DataStreamWriter:
-        """The writer that upserts the groups of a streaming aggregate into the output whenever they change."""
-        return aggregate.writeStream.outputMode("update").foreachBatch(lambda rows, _: self._output.upsert(rows, key))
+        inbox = Folder(self.spark, self.warehouse.path("_streams", f"{self.name}_inbox"))
+        inbox.create()
+        # As a pattern, the table's path may be that of a single file.
+        pattern = f"{table_path(data_dir, self.source).removesuffix('.parquet')}[.]parquet"
+        intake = (
+            self.spark.readStream.schema(TABLES[self.source])
+            .options(**_FILE_OPTIONS)
+            .parquet(pattern)
+            .writeStream.trigger(availableNow=True)
+            .option("maxRecordsPerFile", math.ceil(count / batches / partitions))
+            .option("checkpointLocation", self.warehouse.path("_streams", f"{self.name}_intake"))
+            .start(inbox.path, "parquet")
+        )
+        try:
+            intake.awaitTermination()
+        finally:
+            intake.stop()
+        pieces = len(self.spark.read.schema(TABLES[self.source]).parquet(inbox.path).inputFiles())
+        max_files = min(math.ceil(pieces / batches), cores * _MAX_BATCH_FILES_PER_CORE)
+        return self.catch_up(inbox.path, Pace(max_files=max_files, partitions=partitions))
+
+    def _upserting(self, aggregate: DataFrame, time: str, *rest_of_key: str) -> DataStreamWriter:
+        """The writer that upserts the changed groups of a streaming aggregate into the output, kept by month."""
+        output, key = self.warehouse.table(LIVE, self.name, monthly(time)), [time, *rest_of_key]
+        return aggregate.writeStream.outputMode("update").foreachBatch(lambda rows, _: output.upsert(rows, key))
+
+    def _appending(self, rows: DataFrame, name: str) -> DataStreamWriter:
+        """The writer that appends a stream's rows, exactly once, to the table live.<name>."""
+        files = Folder(self.spark, f"{self.warehouse.path(LIVE, name)}/files")
+        files.create()
+        self.warehouse.attach_files(LIVE, name, files.path, rows.schema)
+        self._appended.add(name)
+        return rows.writeStream.format("parquet").option("path", files.path)

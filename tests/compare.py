@@ -1,6 +1,7 @@
 """Running jobs and their plain SQL, and comparing what they return."""
 
 import math
+import os
 from collections.abc import Callable, Hashable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -18,7 +19,8 @@ def query(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as database:
         for name in TABLES:
-            database.read_parquet(table_path(data_dir, name)).create_view(name)
+            path = table_path(data_dir, name)
+            database.read_parquet(f"{path}/*.parquet" if os.path.isdir(path) else path).create_view(name)
         return database.sql(sql).to_arrow_table()
 
 

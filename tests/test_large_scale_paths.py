@@ -1,4 +1,4 @@
-"""The ways taken for crowded taxi-days and for large rankings, forced on small rows, give the same results."""
+"""The ways taken for crowded taxi-days and for large joins, forced on small rows, give the same results."""
 
 from datetime import timedelta
 from itertools import product
@@ -11,7 +11,7 @@ from fleetmeter.jobs import JOBS
 from fleetmeter.models.daily import TAXI_DAY
 from fleetmeter.models.sessions import slice_by_time, trip_sequence
 from fleetmeter.models.staging import clean_trips
-from fleetmeter.operators import crowding, joins, ranking
+from fleetmeter.operators import crowding, joins
 from fleetmeter.sources.schemas import END, START
 from fleetmeter.sources.tables import read_trips
 from tests.compare import assert_same_table, expected, run_ahead, selected
@@ -20,7 +20,7 @@ from tests.odd_data import odd_tables
 
 SLICING_JOBS = [
     *("daily_metrics", "work_sessions", "trip_breaks", "rest_rule_revenue_cost", "shift_hour_productivity"),
-    *("session_utilization", "overlapping_trips", "hourly_supply_and_demand"),
+    *("session_utilization", "overlapping_trips", "hourly_supply_and_demand", "dropoff_waits"),
 ]
 RANKING_AND_JOINING_JOBS = [
     *("top_earners", "top_overworkers", "efficient_earners", "overwork_revenue_correlation", "top_companies"),
@@ -32,7 +32,6 @@ RANKING_AND_JOINING_JOBS = [
 def everything_is_large():
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(crowding, "MIN_SHARE_ROWS", 1)
-        patch.setattr(ranking, "MAX_WINDOW_ROWS", 0)
         patch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
         yield
 

@@ -14,7 +14,7 @@ from fleetmeter.reports.demand import unusual_demand_days
 from fleetmeter.reports.holiday_impact import run_federal_holiday_activities
 from fleetmeter.sources.federal_holidays import federal_holidays
 from tests.compare import values
-from tests.data import at, frame, holiday_rows, trip
+from tests.data import at, frame, holiday_rows, trip, write_data_folder
 
 
 def daily(spark, rows, **holidays):
@@ -140,3 +140,13 @@ def test_federal_holidays_can_stand_in_for_a_calendar(spark, odd_dir):
     found = values(run_federal_holiday_activities(spark, odd_dir), "trip_date", "holiday_name")
     assert found[0] == (date(2022, 12, 26), "CHRISTMAS DAY")
     assert found[-1] == (date(2023, 5, 29), "MEMORIAL DAY")
+
+
+def test_federal_holidays_follow_the_years_of_the_trips(spark, tmp_path):
+    days = [*["2012-07-02"] * 3, *["2012-07-03"] * 5, "2012-07-04", "2017-01-20", "2060-12-31"]
+    found = run_federal_holiday_activities(spark, write_data_folder(tmp_path, taxi_trips=[trip(day) for day in days]))
+    assert values(found, "trip_date", "holiday_name", "baseline_4w_avg_daily_trips", "pct_change_trips") == [
+        (date(2012, 7, 4), "INDEPENDENCE DAY", 4, -0.75),
+        (date(2017, 1, 20), "INAUGURATION DAY", None, None),
+        (date(2060, 12, 31), "NEW YEAR'S DAY", None, None),
+    ]

@@ -18,10 +18,10 @@ from fleetmeter.operators.ranking import (
     mean_rank,
     medians,
     percent_rank,
-    rank_in_bands,
-    rank_in_windows,
     share_below,
     share_up_to,
+    top_ranks,
+    with_ranks,
 )
 from fleetmeter.sources.tables import literal_table
 from fleetmeter.storage.warehouse import Warehouse
@@ -36,11 +36,10 @@ def numbers():
     return [(row, "abb"[row % 3], random.choice(NUMBERS)) for row in range(120)] + [(120, "alone", 1.0)]
 
 
-@pytest.mark.parametrize("add_ranks", [rank_in_bands, rank_in_windows])
-def test_ranks_match_counting_by_hand(spark, numbers, add_ranks):
+def test_ranks_match_counting_by_hand(spark, numbers):
     kinds = (dense_rank, percent_rank, mean_rank, share_below, share_up_to)
     ranks = {kind.__name__: kind(F.col("number")) for kind in kinds}
-    ranked = add_ranks(literal_table(spark, numbers, "id int, part string, number double"), ranks, ["part"])
+    ranked = with_ranks(literal_table(spark, numbers, "id int, part string, number double"), ranks, ["part"])
 
     lowest_first = [(row, part, -float("inf") if number is None else number) for row, part, number in numbers]
     wanted = []
@@ -53,6 +52,11 @@ def test_ranks_match_counting_by_hand(spark, numbers, add_ranks):
     assert values(ranked, "id", *ranks) == wanted
 
 
+def test_the_top_ranks_keep_all_ties(spark):
+    rows = literal_table(spark, enumerate([5.0, 9.0, 7.0, 9.0, 7.0, -1.0]), "id int, number double").repartition(3)
+    assert values(top_ranks(rows, F.col("number"), 2, "place"), "id", "place") == [(1, 1), (2, 2), (3, 1), (4, 2)]
+
+
 def test_medians_match_the_statistics_module(spark, numbers):
     known = [(part, number) for _, part, number in numbers if number is not None] + [("pair", 1.0), ("pair", 900.0)]
     counts = count_values(literal_table(spark, known, "part string, value double"), ["part"])

@@ -1,17 +1,24 @@
 """Building the models: in full, by selection, behind test gates and after a stop."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
+from fleetmeter.models.daily import taxi_days
+from fleetmeter.models.sessions import work_sessions
+from fleetmeter.models.staging import stage_trips
 from fleetmeter.plans.builds import run_build_with_test_gates, run_data_tests, run_project
 from fleetmeter.plans.project import MODELS, Project
 from fleetmeter.quality.data_tests import DataTestWarning, check_model
+from fleetmeter.quality.reconciliation import check_laws, reconcile_layers
 from fleetmeter.quality.source_audits import run_validate_source
 from fleetmeter.sources.schemas import SchemaMismatch
 from fleetmeter.sources.tables import literal_table, read_trips, table_path
 from fleetmeter.storage.tables import MissingTable
 from fleetmeter.storage.warehouse import Warehouse
 from tests.compare import values
-from tests.data import holiday_rows, trip, write_data_folder
+from tests.data import arrow_table, frame, holiday_rows, trip, write_data_folder
 
 TABLE_MODELS = ["daily_metrics", "work_sessions", "top_earners", "top_overworkers", "holiday_activities"]
 
@@ -58,6 +65,26 @@ def test_a_source_with_a_missing_or_mistyped_column_is_refused(spark, warehouse,
             use()
 
 
+def test_one_bad_file_among_several_is_refused_by_name(spark, warehouse, tmp_path):
+    folder = Path(table_path(tmp_path / "the data", "taxi_trips"))
+    folder.mkdir(parents=True)
+    sound = arrow_table("taxi_trips", [trip()])
+    for name, rows in (("a", sound), ("b [1]", sound.drop_columns("fare")), ("c", sound)):
+        pq.write_table(rows, folder / f"{name}.parquet")
+    for use in (lambda: run_validate_source(spark, folder.parent), lambda: Project(warehouse, str(folder))):
+        with pytest.raises(SchemaMismatch, match=r"b \[1].parquet.*column fare is missing"):
+            use()
+
+
+def test_a_staged_row_that_is_lost_breaks_a_law_of_the_reconciliation(spark):
+    trips = [trip(), trip()]
+    raw, without_one = frame(spark, trips * 2), frame(spark, trips[1:])
+    for source, broken in ((raw, []), (without_one, ["raw_rows"])):
+        figures = reconcile_layers(raw, stage_trips(source), taxi_days(source), work_sessions(source))
+        assert values(figures, "duplicate_rows") == [2]
+        assert [outcome.column_name for outcome in check_laws(figures).failed] == broken
+
+
 def test_failed_tests_are_signalled_but_still_reported(spark, data_folder):
     data_dir = data_folder(trip(unique_key="k", end=None), trip(unique_key="k"))
     with pytest.warns(DataTestWarning, match=r"unique on stage_trips.unique_key \(1\)"):

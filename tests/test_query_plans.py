@@ -10,7 +10,8 @@ from fleetmeter.jobs import JOBS
 from fleetmeter.models.daily import read_taxi_days, taxi_days
 from fleetmeter.models.sessions import read_work_sessions
 from fleetmeter.models.staging import latest_trips, read_staged, with_trip_date
-from fleetmeter.operators.ranking import dense_rank, rank_in_bands
+from fleetmeter.operators.ranking import dense_rank, with_ranks
+from fleetmeter.plans.project import MODELS, Project
 from fleetmeter.sources.schemas import START
 from fleetmeter.sources.tables import read_trips, table_path
 from tests.compare import assert_same_table, expected, run_ahead
@@ -56,8 +57,8 @@ def test_staging_drops_copies_before_its_shuffle_and_carries_only_what_is_used(s
     assert re.findall(r"(\w+)#", carried) == [START, "fare"]
 
 
-def test_large_rankings_gather_nothing_in_one_partition(spark, odd_dir, final_plan):
-    ranked = rank_in_bands(read_taxi_days(spark, odd_dir), {"place": dense_rank(comparable("total_tips"))})
+def test_rankings_gather_nothing_in_one_partition(spark, odd_dir, final_plan):
+    ranked = with_ranks(read_taxi_days(spark, odd_dir), {"place": dense_rank(comparable("total_tips"))})
     assert "SinglePartition" not in final_plan(ranked)
 
 
@@ -72,6 +73,16 @@ def test_the_latest_months_of_a_partitioned_source_are_read_from_their_folders_o
     assert re.search(r"PartitionFilters: \[[^]]*trip_date#\d+ >= 2023-02-28", final_plan(taxi_days(recent)))
 
 
+def test_the_rolling_marts_open_only_the_latest_months_of_their_inputs(spark, warehouse, tmp_path):
+    trips = [trip(f"2023-{day}") for day in ("01-15", "02-27", "02-28", "03-15", "04-15", "05-31")]
+    project = Project.of_data_folder(warehouse, write_data_folder(tmp_path, taxi_trips=trips))
+    project.run()
+    for mart in (MODELS["top_earners"], MODELS["top_overworkers"]):
+        files = mart.needed_rows(MODELS[mart.inputs[0]].table(warehouse)).inputFiles()
+        assert sorted(re.search(r"partition=2023-(\d+)", file)[1] for file in files) == ["02", "03", "04", "05"]
+    assert values(project.read("top_earners"), "total_trips") == [4]
+
+
 def test_a_partitioned_source_gives_the_same_results(spark, tmp_path):
     tables = odd_tables()
     trips = [row for row in tables.pop("taxi_trips") if not row[START] or row[START].day in (12, 31)]

@@ -1,7 +1,8 @@
 """Which raw trips are staged, how they are cleaned, and what counts as a copy."""
 
 from fleetmeter.functions.text import WHITE_SPACE
-from fleetmeter.models.staging import records_tips, stage_trips
+from fleetmeter.models.daily import taxi_days
+from fleetmeter.models.staging import records_tips, stage_by_fingerprint, stage_trips
 from fleetmeter.sources.schemas import START, TRIPS
 from fleetmeter.sources.tables import read_trips
 from tests.compare import assert_same_table, values
@@ -9,7 +10,9 @@ from tests.data import frame, trip
 
 
 def staged(spark, rows, *columns):
-    return values(stage_trips(frame(spark, rows)), *columns)
+    by_value, by_fingerprint = (values(stage(frame(spark, rows)), *columns) for stage in (stage_trips, stage_by_fingerprint))
+    assert by_value == by_fingerprint
+    return by_value
 
 
 def test_ids_are_trimmed_of_all_unicode_white_space_and_must_not_be_blank(spark):
@@ -27,6 +30,11 @@ def test_charges_must_add_up_to_more_than_exactly_zero(spark):
     assert staged(spark, rows, "fare", "tips", "tolls", "extras") == [(0, 0, 0.01, 0)]
 
 
+def test_huge_charges_that_cancel_out_swallow_no_cent(spark):
+    rows = [trip(taxi=str(huge), fare=huge, tips=0.01, tolls=-huge) for huge in (1e12, 1e15)]
+    assert staged(spark, rows, "tips") == values(taxi_days(frame(spark, rows)), "total_revenue") == [0.01, 0.01]
+
+
 def test_company_names_are_not_trimmed_again_after_stripping(spark):
     rows = [trip(company=name) for name in (None, "***", "\t- Föo & Co. ", "x" * 5000)]
     assert staged(spark, rows, "taxi_company") == [None, "", " FO  CO", "X" * 5000]
@@ -47,4 +55,4 @@ def test_a_difference_in_any_column_keeps_both_rows_even_if_it_is_not_selected(s
 
 def test_a_condition_gives_the_same_rows_before_and_after_the_shuffle(spark, odd_dir):
     raw = read_trips(spark, odd_dir)
-    assert_same_table(stage_trips(raw, where=records_tips()), stage_trips(raw).where(records_tips()))
+    assert_same_table(stage_by_fingerprint(raw, where=records_tips()), stage_trips(raw).where(records_tips()))

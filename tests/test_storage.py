@@ -4,11 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetmeter.sources.tables import literal_table
-from fleetmeter.storage import tables
-from fleetmeter.storage.tables import MissingTable, Table
+from fleetmeter.storage.tables import Layout, MissingTable, Table
 from fleetmeter.storage.warehouse import Warehouse
 from tests.compare import values
 
+BY_INITIAL = "left(id, 1)"
+
 
 @pytest.fixture
 def rows(spark):
@@ -36,7 +37,7 @@ def test_a_new_column_reaches_the_catalog(spark, warehouse, rows):
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path, rows):
-    table = Table(spark, tmp_path)
+    table = Table(spark, tmp_path, Layout(F.expr(BY_INITIAL)))
     with pytest.raises(MissingTable):
         table.read()
     table.replace(rows(a=1))
@@ -54,20 +55,27 @@ def test_upserts_and_deletions_can_be_repeated_and_are_seen_by_other_readers(spa
     table.upsert(rows(a=1, b=1, c=1), ["id"])
     for _ in range(2):
         table.upsert(rows(b=2, d=2), ["id"])
-        table.replace_keys(rows(c=0, d=0).select("id"), rows(d=3))
+        table.replace_keys(rows(c=0, d=0).select("id"), rows(d=3), table.partitions_of(rows(c=0, d=0)))
     assert content(Table(spark, tmp_path)) == {"a": 1, "b": 2, "d": 3}
 
 
-def test_many_upserts_are_gathered_in_a_new_version(spark, tmp_path, rows, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_UPSERTS", 2)
-    table = Table(spark, tmp_path)
-    for amount in range(4):
-        table.upsert(rows(**{"a": amount, f"own{amount % 2}": amount}), ["id"])
-    assert content(table) == {"a": 3, "own0": 2, "own1": 3}
-    assert len(table.unused_folders()) == 1
+def test_an_upsert_leaves_the_files_of_other_partitions_alone_and_reaches_the_catalog(spark, warehouse, rows):
+    table, name = warehouse.table("live", "amounts", Layout(F.expr(BY_INITIAL))), warehouse.name("live", "amounts")
+    table.replace(rows())
+    assert spark.table(name).dtypes == [("id", "string"), ("amount", "int")] and spark.table(name).isEmpty()
+
+    table.upsert(rows(a1=1, a2=1, b1=1, c1=1), ["id"])
+    before = table.folders()
+    table.upsert(rows(a2=2, d1=2), ["id"])
+    table.replace_partitions(rows(), ["c"])
+    assert content(table) == dict(values(spark.table(name), "id", "amount")) == {"a1": 1, "a2": 2, "b1": 1, "d1": 2}
+    assert table.folders()["b"] == before["b"]
+    assert warehouse.unused_folders() == [warehouse.path("live", "amounts/version=1"), before["a"], before["c"]]
 
 
 def test_a_warehouse_may_lie_in_a_folder_with_an_awkward_name(spark, tmp_path, rows):
     warehouse = Warehouse(spark, tmp_path / "the team's data", "awkward_")
     warehouse.replace_table("marts", "amounts", rows(a=1))
+    warehouse.table("marts", "parted", Layout(F.expr(BY_INITIAL))).replace(rows(a=1, b=1))
     assert values(spark.table("awkward_marts.amounts"), "id") == ["a"]
+    assert values(spark.table("awkward_marts.parted"), "id") == ["a", "b"]

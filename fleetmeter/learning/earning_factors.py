@@ -1,107 +1,98 @@
 """Each taxi's own earning power, apart from the effect of where and when it picks up.
 
 The model is a ridge regression of a trip's log earnings on one effect for its taxi and one for its *slot*, a
-pickup area and hour. Given the slot effects, each taxi's effect follows from its own trips alone. So only
-the slot effects, which the city's size bounds, are solved for; the taxis never leave the cluster.
+pickup area and hour. Given the slot effects, each taxi's effect follows from its own trips alone, so only the
+slot effects are solved for. Taxis and slots both stay in DataFrames; a step brings back four sums.
 """
 
-import json
 from collections.abc import Callable
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetmeter.functions.clock import HOURS_PER_DAY
 from fleetmeter.functions.numbers import ratio, row_total
 from fleetmeter.models.staging import EARNINGS, read_staged, start_hour
-from fleetmeter.operators.lineage import materialize
+from fleetmeter.operators.joins import broadcast_if_small
+from fleetmeter.operators.lineage import materialize, store
 from fleetmeter.sources.schemas import PICKUP_AREA
-from fleetmeter.sources.tables import literal_table
 
 PENALTY = 10.0
-MAX_AREAS = 20_000
-_TOLERANCE = 1e-11
+# The length of the residual, as a share of its first, at which the solution counts as converged.
+_TOLERANCE = 1e-10
 
+_SLOT = [PICKUP_AREA, "start_hour"]
 
-def _conjugate_gradients(
-    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray
-) -> np.ndarray:
-    """Solve multiply(x) = target for a positive definite system, preconditioned with `diagonal`."""
-    solution, residual = np.zeros_like(target), target
-    direction = residual / diagonal
-    error = residual @ direction
-    while np.abs(residual / diagonal).max(initial=0) > _TOLERANCE:
-        product = multiply(direction)
-        step = error / (direction @ product)
-        solution, residual = solution + step * direction, residual - step * product
-        error, error_before = residual @ (residual / diagonal), error
-        direction = residual / diagonal + error / error_before * direction
-    return solution
 
+def _conjugate_gradients(slots: DataFrame, coupling: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Solve weight * effect - coupling(effect) = target for each slot's `effect`, preconditioned with the weight.
 
-def _numbered_areas(cells: DataFrame) -> list[tuple[int, int]]:
-    areas = cells.select(PICKUP_AREA).distinct().take(MAX_AREAS + 1)
-    if len(areas) > MAX_AREAS:
-        raise ValueError(f"The trips name over {MAX_AREAS} pickup areas, more than a city can have")
-    return list(enumerate(sorted(area for area, in areas)))
-
-
-def _summed_over_trips(slot_values: np.ndarray) -> Column:
-    """For a taxi's row: the value of each trip's slot, summed over its trips."""
-    values = F.from_json(F.lit(json.dumps(slot_values.tolist())), "array<double>")
-    return F.aggregate("cells", F.lit(0.0), lambda total, cell: total + cell["trips"] * values[cell["slot"]])
+    `coupling` maps the slots' `value` to their `pull`.
+    """
+    state = slots.selectExpr(*_SLOT, "weight", "0d AS effect", "target AS residual", "target / weight AS value")
+    first_error = None
+    while True:
+        pulled = state.unionByName(coupling(state.select(*_SLOT, "value")), allowMissingColumns=True)
+        state = materialize(
+            pulled.groupBy(*_SLOT)
+            .agg(*(F.sum(name).alias(name) for name in pulled.columns if name not in _SLOT))
+            .withColumn("product", F.expr("weight * value - pull"))
+        )
+        sums = ("value * product", "pow(residual, 2) / weight", "residual * product / weight", "pow(product, 2) / weight")
+        curvature, error, overlap, size = state.selectExpr(*(f"sum({term})" for term in sums)).first()
+        first_error = first_error or error
+        if not error or error <= _TOLERANCE**2 * first_error:
+            return state.select(*_SLOT, "effect")
+        step = error / curvature
+        error_after = max(error - 2 * step * overlap + step**2 * size, 0.0)
+        residual = F.col("residual") - step * F.col("product")
+        state = state.select(
+            *_SLOT,
+            "weight",
+            (F.col("effect") + step * F.col("value")).alias("effect"),
+            residual.alias("residual"),
+            (residual / F.col("weight") + error_after / error * F.col("value")).alias("value"),
+        )
 
 
 def taxi_earning_factors(trips: DataFrame, penalty: float = PENALTY) -> DataFrame:
     """Per taxi, the factor on earnings per trip that is its own, and the one it owes to its slots."""
     earnings = row_total(*EARNINGS)
-    cells = materialize(
+    cells = store(
         trips.where(F.col(PICKUP_AREA).isNotNull() & (earnings > 0))
         .groupBy("taxi_id", PICKUP_AREA, start_hour())
         .agg(F.count("*").alias("trips"), F.sum(F.log(earnings)).alias("log_sum"))
     )
-    areas = _numbered_areas(cells)
-    area_numbers = literal_table(trips.sparkSession, areas, f"area_no int, {PICKUP_AREA} bigint")
-    mean = cells.agg(ratio(F.sum("log_sum"), F.sum("trips"))).scalar()
-    taxis = materialize(
-        cells.join(F.broadcast(area_numbers), PICKUP_AREA)
-        .withColumns(
-            {
-                "slot": F.col("area_no") * HOURS_PER_DAY + F.col("start_hour"),
-                "excess": F.col("log_sum") - F.col("trips") * mean,
-            }
-        )
+    mean, taxi_count, slot_count = cells.agg(
+        ratio(F.sum("log_sum"), F.sum("trips")), F.count_distinct("taxi_id"), F.count_distinct(*_SLOT)
+    ).first()
+    cells = cells.withColumn("excess", F.col("log_sum") - F.col("trips") * (mean or 0.0))
+
+    def with_slots(values: DataFrame) -> DataFrame:
+        return cells.join(broadcast_if_small(values, slot_count), _SLOT)
+
+    def with_taxi_effect(rows: DataFrame, unexplained: str) -> DataFrame:
+        """The cells with the effect that their taxi takes on to explain an amount of each of its `rows`."""
+        effects = rows.groupBy("taxi_id").agg(F.expr(f"sum({unexplained}) / (sum(trips) + {penalty}d) AS taxi_effect"))
+        return cells.join(broadcast_if_small(effects, taxi_count), "taxi_id")
+
+    def coupling(values: DataFrame) -> DataFrame:
+        return with_taxi_effect(with_slots(values), "trips * value").selectExpr(*_SLOT, "trips * taxi_effect AS pull")
+
+    slots = materialize(
+        with_taxi_effect(cells, "excess")
+        .groupBy(*_SLOT)
+        .agg((F.sum("trips") + penalty).alias("weight"), F.expr("sum(excess - trips * taxi_effect) AS target"))
+    )
+    from_slots = F.sum(F.col("trips") * F.col("effect"))
+    return (
+        with_slots(_conjugate_gradients(slots, coupling))
         .groupBy("taxi_id")
         .agg(
             F.sum("trips").alias("trips"),
-            F.sum("excess").alias("excess"),
-            F.collect_list(F.struct("slot", "trips", "excess")).alias("cells"),
+            F.exp((F.sum("excess") - from_slots) / (F.sum("trips") + penalty)).alias("taxi_factor"),
+            F.exp(from_slots / F.sum("trips")).alias("slot_factor"),
         )
     )
-    taxi_weight = F.col("trips") + penalty
-
-    def per_slot(taxi_value: Column, cell_value: str) -> np.ndarray:
-        """Sum an expression over each slot's cells; `taxi_value` is worked out once per taxi for it to use."""
-        sums = np.zeros(len(areas) * HOURS_PER_DAY)
-        exploded = taxis.withColumn("taxi_value", taxi_value).select("taxi_value", F.inline("cells"))
-        for slot, total in exploded.groupBy("slot").agg(F.sum(F.expr(cell_value))).collect():
-            sums[slot] = total
-        return sums
-
-    slot_weights = per_slot(F.lit(0), "trips") + penalty
-
-    def normal_equations(effects: np.ndarray) -> np.ndarray:
-        return slot_weights * effects - per_slot(_summed_over_trips(effects) / taxi_weight, "trips * taxi_value")
-
-    target = per_slot(F.col("excess") / taxi_weight, "excess - trips * taxi_value")
-    slot_effects = _conjugate_gradients(normal_equations, target, slot_weights)
-    return taxis.withColumn("from_slots", _summed_over_trips(slot_effects)).select(
-        "taxi_id",
-        "trips",
-        F.exp((F.col("excess") - F.col("from_slots")) / taxi_weight).alias("taxi_factor"),
-        F.exp(F.col("from_slots") / F.col("trips")).alias("slot_factor"),
-    )
 
 
 def run_taxi_earning_factors(spark: SparkSession, data_dir: str) -> DataFrame:

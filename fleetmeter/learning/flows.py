@@ -5,37 +5,28 @@ from pyspark.sql import functions as F
 
 from fleetmeter.functions.numbers import or_zero, ratio
 from fleetmeter.models.staging import has_both_tracts, read_staged
-from fleetmeter.operators.graphs import stationary_distribution
+from fleetmeter.operators.graphs import page_rank
 from fleetmeter.operators.lineage import materialize
 from fleetmeter.sources.schemas import DROPOFF_TRACT, PICKUP_TRACT
 
 FOLLOW_PROBABILITY = 0.85
 
-# How often the walk waits a step in mid-jump. Any value gives the same scores; this one damps oscillation.
-_JUMP_PAUSE = 0.35
-
 
 def _transitions(routes: DataFrame, tracts: DataFrame) -> DataFrame:
-    """The walk as a Markov chain, in a form that is sparse and converges fast.
+    """The chances that a visit to a tract ends by following a trip to another.
 
-    A jump goes through one extra node instead of an edge between every two tracts. Trips within a tract are
-    left out, as they only lengthen a visit by the factor `steps_per_visit`.
+    Trips within a tract only lengthen a visit by the factor `steps_per_visit`; without them the walk converges faster.
     """
     follows = (
         routes.where(F.col(PICKUP_TRACT) != F.col(DROPOFF_TRACT))
         .join(tracts, F.col(PICKUP_TRACT) == F.col("census_tract"))
         .select(
-            F.col("node").alias("source"),
-            F.col(DROPOFF_TRACT).cast("string").alias("target"),
+            F.col(PICKUP_TRACT).alias("source"),
+            F.col(DROPOFF_TRACT).alias("target"),
             (FOLLOW_PROBABILITY * ratio("trips", "pickups") * F.col("steps_per_visit")).alias("probability"),
         )
     )
-    leaving = F.when(F.col("pickups") > 0, (1 - FOLLOW_PROBABILITY) * F.col("steps_per_visit")).otherwise(1.0)
-    one_tract = 1 / tracts.agg(F.greatest(F.count("*"), F.lit(1))).scalar()
-    jumps = tracts.withColumns(
-        {"leaving": leaving, "landing": (1 - _JUMP_PAUSE) * one_tract, "pausing": _JUMP_PAUSE * one_tract}
-    ).selectExpr("stack(3, node, 'jump', leaving, 'jump', node, landing, 'jump', 'jump', pausing)")
-    return follows.union(jumps)
+    return follows.union(tracts.select("census_tract", "census_tract", F.lit(0.0)))
 
 
 def area_flow_rank(trips: DataFrame) -> DataFrame:
@@ -55,11 +46,10 @@ def area_flow_rank(trips: DataFrame) -> DataFrame:
             trips_where("NOT is_pickup").alias("dropoffs"),
             trips_where(f"is_pickup AND {PICKUP_TRACT} = {DROPOFF_TRACT}").alias("inner_trips"),
         )
-        .withColumns({"node": F.col("census_tract").cast("string"), "steps_per_visit": 1 / (1 - staying)})
-    )
-    steps = tracts.join(stationary_distribution(_transitions(routes, tracts)), "node").withColumn(
-        "steps", F.col("mass") * F.col("steps_per_visit")
+        .withColumn("steps_per_visit", 1 / (1 - staying))
     )
+    visits = page_rank(_transitions(routes, tracts)).withColumnRenamed("node", "census_tract")
+    steps = tracts.join(visits, "census_tract").withColumn("steps", F.col("mass") * F.col("steps_per_visit"))
     score = ratio("steps", steps.agg(F.sum("steps")).scalar())
     return steps.select("census_tract", "pickups", "dropoffs", score.alias("score"))
 

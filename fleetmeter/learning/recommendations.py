@@ -1,118 +1,157 @@
-"""Pickup zones and shift windows for each taxi, learned from the efficient earners most like it."""
+"""Pickup zones and shift windows for each taxi, learned from the efficient earners with its habits.
+
+A *slot* is a pickup area in a four-hour window. It is judged by earnings per hour, where a trip's hours include
+the wait for it, so that a slot with little demand pays for its idle time. Advice is only worth what a taxi can
+make of it, so slots are weighted by the share of its hours that it could spend there.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetmeter.functions.numbers import comparable, exact_sum, ratio, row_total
-from fleetmeter.models.staging import EARNINGS
+from fleetmeter.functions.clock import SECONDS_PER_HOUR, whole_minutes
+from fleetmeter.functions.numbers import comparable, exact_sum, or_zero
+from fleetmeter.models.sessions import STANDARD_RULES, trip_sequence
+from fleetmeter.models.staging import latest_trips
+from fleetmeter.operators.joins import as_lookup
 from fleetmeter.operators.lineage import materialize
-from fleetmeter.reports.earnings import flag_efficient_trips
+from fleetmeter.quality.ranking_audits import is_implausible
+from fleetmeter.reports.earnings import efficient_taxis
 from fleetmeter.sources.schemas import PICKUP_AREA, START
 from fleetmeter.sources.tables import read_table, read_trips
 
 WINDOW_HOURS = 4
 RECOMMENDATIONS = 3
-# The trips a zone and window needs before its own record weighs as much as the fleet's typical trip.
-PRIOR_TRIPS = 10
-# With fewer trips than this, efficient earners' record of a zone and window gives way to that of a wider circle.
-MIN_SUPPORTING_TRIPS = 5
-
-# Whom a taxi learns from, closest first, and the habits it must share with them.
-CIRCLES = {
-    "efficient, same district and shift": ("home_district", "usual_window"),
-    "efficient, same shift": ("usual_window",),
-    "efficient": (),
-    "whole fleet": (),
-}
-
-_PLACE_AND_TIME = ["community_area", "area_name", "window_start_hour"]
-
-
-def _circles() -> Column:
-    """Generator of the circles a taxi belongs to."""
-    return F.inline(
-        F.array(
-            *(
-                F.struct(F.lit(order).alias("circle"), F.concat_ws("/", *habits).alias("habits"))
-                for order, habits in enumerate(CIRCLES.values())
-            )
+# A longer break is rest rather than waiting. The first trip of a session is taken to have waited half of this.
+MAX_WAIT_MINUTES = 60
+# The hours that a record needs before it weighs as much as that of the wider group.
+PRIOR_HOURS = 20
+# How many of a window's best slots are offered also to taxis that never pick up in their district then.
+CITYWIDE_SLOTS = 5
+
+_WINDOW = "window_start_hour"
+_SLOT = ["community_area", "area_name", "district", _WINDOW]
+
+
+def worked_slots(raw: DataFrame) -> DataFrame:
+    """The plausible trips, their earnings and their hours, waits included, per taxi, pickup area and window."""
+    wait = F.greatest(F.least(whole_minutes("previous_end", START), F.lit(MAX_WAIT_MINUTES)), F.lit(0))
+    wait = F.when(F.col("trip_in_session") == 1, MAX_WAIT_MINUTES // 2).otherwise(wait)
+    window = (F.floor(F.hour(START) / WINDOW_HOURS) * WINDOW_HOURS).cast("int")
+    return (
+        trip_sequence(raw, "unique_key")
+        .with_sessions(STANDARD_RULES.gap_minutes)
+        .where((F.col("earnings") > 0) & ~is_implausible())
+        .groupBy("taxi_id", F.col(PICKUP_AREA).alias("community_area"), window.alias(_WINDOW))
+        .agg(
+            F.count("*").alias("trips"),
+            exact_sum("earnings").alias("earnings"),
+            (F.sum(F.col("trip_seconds") + 60 * wait) / SECONDS_PER_HOUR).alias("hours"),
         )
     )
 
 
-def recommend_zones_and_shifts(flagged_trips: DataFrame, areas: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
-    """Up to `count` pairs of pickup area and four-hour window for each taxi among `flag_efficient_trips`.
+def recommend_zones_and_shifts(
+    worked: DataFrame, efficient: DataFrame, areas: DataFrame, count: int = RECOMMENDATIONS
+) -> DataFrame:
+    """Up to `count` slots for each taxi of `worked_slots`, all of which promise more per hour than it makes now.
 
-    A taxi's habits are the district and window in which it picks up most. It is pointed to where efficient
-    earners with the same habits make the best typical trip, and to wider circles where those have too little
-    to show. Typical means the geometric mean, pulled toward the fleet's, so that one freak fare decides nothing.
-    Only pairs that beat the fleet's typical trip are recommended.
+    A slot's rate is that of the `efficient` taxis that mostly work the same window as this one, pulled toward
+    all taxis' rate there, which in turn is pulled toward the fleet's. The taxi can expect its own hourly earnings
+    times that rate over the mean rate of the slots it works. Its `reach` is its share of hours in the window, times
+    its share of them in the district, times the slot's share of that district's demand.
     """
-    window = (F.floor(F.hour(START) / WINDOW_HOURS) * WINDOW_HOURS).cast("int").alias("window_start_hour")
-    cells = materialize(
-        flagged_trips.where(row_total(*EARNINGS) > 0)
-        .withColumn("log_earnings", F.log(row_total(*EARNINGS)))
-        .groupBy("taxi_id", "is_efficient", F.col(PICKUP_AREA).alias("community_area"), window)
-        .agg(F.count("*").alias("trips"), exact_sum("log_earnings").alias("log_earnings"))
-        .join(areas.select("community_area", "area_name", "district"), "community_area")
+    cells = materialize(worked.join(areas.select(*_SLOT[:3]), "community_area"))
+    taxi = Window.partitionBy("taxi_id")
+    in_window = Window.partitionBy("taxi_id", _WINDOW)
+    habits = materialize(
+        cells.groupBy("taxi_id", _WINDOW, "district")
+        .agg(exact_sum("hours").alias("district_hours"))
+        .withColumn("window_hours", comparable(F.sum("district_hours").over(in_window)))
+        .withColumn("usual_window", F.max_by(_WINDOW, F.struct("window_hours", _WINDOW)).over(taxi))
     )
-    totals = [F.sum("trips").alias("trips"), exact_sum("log_earnings").alias("log_earnings")]
-    mean_log = ratio(exact_sum("log_earnings"), F.sum("trips"))
+    windows = habits.select("taxi_id", _WINDOW, "window_hours", "usual_window").distinct()
+    own_cells = cells.join(as_lookup(habits.select("taxi_id", "usual_window").distinct()), "taxi_id")
 
-    busiest = F.struct(-F.col("trips"), "district", "window_start_hour")
-    taxis = (
-        cells.groupBy("taxi_id", "district", "window_start_hour")
-        .agg(*totals)
-        .groupBy("taxi_id")
-        .agg(
-            F.min_by("district", busiest).alias("home_district"),
-            F.min_by("window_start_hour", busiest).alias("usual_window"),
-            F.exp(mean_log).alias("own_typical_earnings"),
-        )
+    slots = as_lookup(_fleet_slots(cells))
+    peers = as_lookup(
+        own_cells.join(efficient, "taxi_id", "left_semi")
+        .groupBy("usual_window", *_SLOT)
+        .agg(*_totals("peer_"), F.sum("trips").alias("efficient_peer_trips"))
     )
 
-    fleet_log = cells.agg(mean_log).scalar()
-    advantage = (F.col("log_earnings") - F.col("trips") * fleet_log) / (F.col("trips") + PRIOR_TRIPS)
-    best_first = [F.desc("advantage"), *_PLACE_AND_TIME]
-    is_whole_fleet = F.col("circle") == len(CIRCLES) - 1
-    advice = (
-        cells.join(taxis, "taxi_id")
-        .select("*", _circles())
-        .where(F.col("is_efficient") | is_whole_fleet)
-        .groupBy("circle", "habits", *_PLACE_AND_TIME)
-        .agg(*totals)
-        .where((F.col("trips") >= MIN_SUPPORTING_TRIPS) | is_whole_fleet)
-        .withColumn("advantage", comparable(advantage))
-        .where(F.col("advantage") > 0)
-        .withColumn("place", F.row_number().over(Window.partitionBy("circle", "habits").orderBy(*best_first)))
-        .where(F.col("place") <= count)
-        .withColumn("typical_earnings", F.exp(fleet_log + F.col("advantage")))
-    )
+    def with_rate(rows: DataFrame) -> DataFrame:
+        rate = _pulled(or_zero("peer_earnings"), or_zero("peer_hours"), F.col("fleet_rate"))
+        return rows.join(peers, ["usual_window", *_SLOT], "left").withColumn("rate", rate)
 
-    closest_circle = F.min("circle").over(Window.partitionBy("taxi_id", *_PLACE_AND_TIME))
-    closest_and_best_first = Window.partitionBy("taxi_id").orderBy("circle", *best_first)
-    # The advice has at most `count` rows per circle, district and window.
+    own = (
+        with_rate(own_cells.join(slots, _SLOT))
+        .groupBy("taxi_id")
+        .agg(*_totals("own_"), (exact_sum("rate * hours") / exact_sum("hours")).alias("usual_rate"))
+    )
+    nearby = habits.join(slots, [_WINDOW, "district"]).drop("district_hours")
+    citywide = windows.join(slots.where("is_citywide"), _WINDOW)
+    in_district = _pulled(or_zero("district_hours"), F.col("window_hours"), F.col("district_share"))
+    own_hourly = F.col("own_earnings") / F.col("own_hours")
+    gain = comparable(F.col("reach") * (F.col("expected_hourly_earnings") - F.col("own_hourly_earnings")))
     return (
-        taxis.select("*", _circles())
-        .join(F.broadcast(advice), ["circle", "habits"])
-        .withColumn("closest_circle", closest_circle)
-        .where(F.col("circle") == F.col("closest_circle"))
-        .withColumn("recommendation_no", F.row_number().over(closest_and_best_first))
+        with_rate(nearby.where("NOT is_citywide").unionByName(citywide))
+        .join(habits.select("taxi_id", _WINDOW, "district", "district_hours"), ["taxi_id", _WINDOW, "district"], "left")
+        .join(own, "taxi_id")
+        .withColumns(
+            {
+                "expected_hourly_earnings": own_hourly * F.col("rate") / F.col("usual_rate"),
+                "own_hourly_earnings": own_hourly,
+                "reach": F.col("window_hours") / F.col("own_hours") * in_district * F.col("demand_share"),
+            }
+        )
+        .where(F.round(F.col("rate") / F.col("usual_rate"), 4) > 1)
+        .withColumn("recommendation_no", F.row_number().over(taxi.orderBy(gain.desc(), *_SLOT)))
         .where(F.col("recommendation_no") <= count)
         .select(
             "taxi_id",
             "recommendation_no",
-            *_PLACE_AND_TIME,
-            (F.col("window_start_hour") + WINDOW_HOURS).alias("window_end_hour"),
-            "typical_earnings",
-            "own_typical_earnings",
-            F.lit(list(CIRCLES))[F.col("circle")].alias("learned_from"),
-            F.col("trips").alias("supporting_trips"),
+            *_SLOT,
+            (F.col(_WINDOW) + WINDOW_HOURS).alias("window_end_hour"),
+            "expected_hourly_earnings",
+            "own_hourly_earnings",
+            "reach",
+            "supporting_trips",
+            or_zero("efficient_peer_trips").alias("efficient_peer_trips"),
+        )
+    )
+
+
+def _totals(prefix: str) -> list[Column]:
+    return [exact_sum(name).alias(f"{prefix}{name}") for name in ("earnings", "hours")]
+
+
+def _pulled(amount: Column, hours: Column, toward: Column) -> Column:
+    """An amount per hour that starts at `toward` and follows the record as its hours grow."""
+    return (amount + PRIOR_HOURS * toward) / (hours + PRIOR_HOURS)
+
+
+def _fleet_slots(cells: DataFrame) -> DataFrame:
+    """Each slot's rate over all taxis, its share of its district's hours, and the district's of the window's."""
+    window, district = Window.partitionBy(_WINDOW), Window.partitionBy(_WINDOW, "district")
+    fleet_rate = cells.agg(exact_sum("earnings") / exact_sum("hours")).scalar()
+    best_first = window.orderBy(comparable("fleet_rate").desc(), "community_area")
+    return (
+        cells.groupBy(*_SLOT)
+        .agg(*_totals(""), F.sum("trips").alias("supporting_trips"))
+        .withColumn("fleet_rate", _pulled(F.col("earnings"), F.col("hours"), fleet_rate))
+        .select(
+            *_SLOT,
+            "supporting_trips",
+            "fleet_rate",
+            (F.col("hours") / F.sum("hours").over(district)).alias("demand_share"),
+            (F.sum("hours").over(district) / F.sum("hours").over(window)).alias("district_share"),
+            (F.row_number().over(best_first) <= CITYWIDE_SLOTS).alias("is_citywide"),
         )
     )
 
 
 def run_recommend_zones_and_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest pickup areas and hours to each taxi, from efficient earners with habits like its own."""
-    trips = flag_efficient_trips(read_trips(spark, data_dir))
-    return recommend_zones_and_shifts(trips, read_table(spark, data_dir, "community_areas"))
+    """Suggest pickup areas and hours that pay each taxi more per hour and lie within its habits."""
+    recent, period = latest_trips(read_trips(spark, data_dir))
+    areas = read_table(spark, data_dir, "community_areas")
+    return recommend_zones_and_shifts(worked_slots(recent), efficient_taxis(recent, period), areas)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetmeter.operators.lineage import materialize
+from fleetmeter.operators.lineage import materialize, store
 
 _STEPS_PER_CHECKPOINT = 6
 
@@ -46,34 +46,38 @@ def connected_components(links: DataFrame) -> DataFrame:
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014), which shrink even a long chain in a logarithmic number of passes.
     """
-    edges = materialize(_pointing_down(links))
+    edges = store(_pointing_down(links))
     while not _is_forest_of_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = store(_small_star(_large_star(edges)))
     return edges.toDF("node", "component")
 
 
-def stationary_distribution(transitions: DataFrame, tolerance: float = 1e-10) -> DataFrame:
-    """The long-run `mass` of each `node` of an irreducible, aperiodic Markov chain, up to a common factor.
+def page_rank(transitions: DataFrame, tolerance: float = 1e-10) -> DataFrame:
+    """The long-run `mass` of each `node` of a walk that jumps anywhere whenever it follows no transition.
 
-    `transitions` has the columns source, target and probability. The masses of the step before travel along
-    in a second column, so several steps form one plan and convergence is read off its result.
+    `transitions` has the columns source, target and probability, and one from every node to itself, if only with
+    probability 0. Jumps are no edges: several steps move the masses, and beside them a unit that lands on every
+    node in every step. The mass that went missing then tells, as one number, how large that unit was.
     """
     transitions = materialize(transitions)
 
     def step(masses: DataFrame) -> DataFrame:
         # The masses arrive partitioned by node and the transitions' shuffle is reused: one shuffle per step.
+        mass, landed = (F.sum(F.col("probability") * F.col(name)) for name in ("mass", "landed"))
+        own_before = F.max(F.when(F.col("source") == F.col("target"), F.col("before")))
         return (
             transitions.join(masses.hint("shuffle_hash"), F.col("source") == F.col("node"))
             .groupBy(F.col("target").alias("node"))
-            .agg(*(F.sum(F.col("probability") * F.col(name)).alias(name) for name in ("mass", "mass_before")))
+            .agg(mass.alias("mass"), (landed + 1).alias("landed"), own_before.alias("before"))
         )
 
-    masses = transitions.groupBy(F.col("target").alias("node")).agg(
-        F.sum("probability").alias("mass"), F.lit(1.0).alias("mass_before")
-    )
+    masses = transitions.select(F.col("target").alias("node"), F.lit(0.0).alias("mass")).distinct()
     while True:
+        masses = masses.withColumns({"landed": F.lit(0.0), "before": F.col("mass")})
         for _ in range(_STEPS_PER_CHECKPOINT):
             masses = step(masses)
         masses = materialize(masses)
-        if masses.where(F.abs(F.col("mass") - F.col("mass_before")) > tolerance * F.col("mass")).isEmpty():
-            return masses.drop("mass_before")
+        unit = masses.agg((1 - F.sum("mass")) / F.sum("landed")).first()[0] or 0.0
+        masses = masses.withColumn("mass", F.col("mass") + unit * F.col("landed"))
+        if masses.where(F.abs(F.col("mass") - F.col("before")) > tolerance * F.col("mass")).isEmpty():
+            return masses.select("node", "mass")

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from fleetmeter.estimates.sketches import TRIP_MEASURES, TRIP_QUANTILES
+from fleetmeter.estimates.sketches import TRACKED_ROUTES, TRIP_MEASURES, TRIP_QUANTILES, approx_busiest_routes
 from fleetmeter.jobs import JOBS, jobs_of
 from fleetmeter.models.overworkers import HOURS_PERCENTILE
 from fleetmeter.sources.schemas import DROPOFF_TRACT, PICKUP_TRACT, START
@@ -67,6 +67,15 @@ def test_all_busy_routes_are_found_and_no_quiet_one(result, trips):
     assert (abs(found.estimated_trips - exact[found.index]) <= 0.0005 * total).all()
 
 
+def test_busy_routes_are_found_among_far_more_routes_than_the_sketch_has_counters(spark):
+    total = 20 * TRACKED_ROUTES
+    # Routes -1 to -5 carry 0.1% of the trips each and route -6 carries 0.04%; all others have one trip.
+    route = "CASE WHEN id % 1000 < 5 THEN -1 - id % 1000 WHEN id % 2500 = 7 THEN -6 ELSE id END"
+    trips = spark.range(total, numPartitions=3).selectExpr(f"{route} AS {PICKUP_TRACT}", f"1L AS {DROPOFF_TRACT}")
+    found = {row[PICKUP_TRACT]: row.estimated_trips for row in approx_busiest_routes(trips).collect()}
+    assert found == pytest.approx(dict.fromkeys(range(-5, 0), total / 1000), abs=0.0005 * total)
+
+
 def test_the_bootstrap_error_agrees_with_the_delta_method(result, data_dir):
     found = result("holiday_impact_uncertainty").set_index("trip_date")
     compared = expected_frame(data_dir, "holiday_activities").dropna(subset="pct_change_trips")

@@ -8,12 +8,15 @@ import pytest
 
 from fleetmeter.jobs import JOBS, jobs_of
 from fleetmeter.learning.clusters import FEATURES, work_pattern_clusters
+from fleetmeter.learning.earning_factors import PENALTY, taxi_earning_factors
 from fleetmeter.learning.predictions import predict_long_shifts, predict_tips, taxi_tip_performance
+from fleetmeter.learning.recommendations import RECOMMENDATIONS, recommend_zones_and_shifts, worked_slots
 from fleetmeter.models.sessions import work_sessions
-from fleetmeter.models.staging import TIP_RECORDING_PAYMENTS
+from fleetmeter.models.staging import TIP_RECORDING_PAYMENTS, latest_trip_date, latest_trips
 from fleetmeter.reports.coaching import COACHED, draw_coaching_pilot
+from fleetmeter.reports.earnings import efficient_taxis
 from fleetmeter.sources.schemas import DROPOFF_TRACT, PICKUP_AREA, PICKUP_TRACT, START
-from fleetmeter.sources.tables import literal_table
+from fleetmeter.sources.tables import literal_table, read_table, read_trips
 from tests.compare import expected_frame, run_ahead, values
 from tests.data import frame, trip, write_data_folder
 from tests.odd_data import LAST_DAY, odd_tables
@@ -36,6 +39,11 @@ def odd_result(spark, odd_dir):
     return run_all(spark, odd_dir, OPEN_JOBS)
 
 
+@pytest.fixture(scope="module")
+def large_result(spark, large_dir):
+    return run_all(spark, large_dir, ["forecast_daily_demand", "forecast_area_demand"])
+
+
 @pytest.fixture(params=["sample", "odd"])
 def city(request):
     """A data folder and a function that gives a job's result on it."""
@@ -77,6 +85,15 @@ def test_earning_factors_solve_the_ridge_regression(city):
     assert dict(found.slot_factor) == pytest.approx(dict(np.exp(slot_effects)), rel=1e-8)
 
 
+def test_earning_factors_are_solved_for_any_number_of_areas(spark):
+    areas = 25_000
+    columns = ("string(id % 2) AS taxi_id", f"id div 2 AS {PICKUP_AREA}", "10d + 30 * (id % 2) AS fare", "0d AS tips")
+    trips = spark.range(2 * areas).selectExpr(*columns, f"TIMESTAMP_NTZ'2023-03-01 08:00:00' AS {START}")
+    scaled = trips.withColumn("fare", trips.fare * (1 + trips[PICKUP_AREA] % 7))
+    shrunk = areas / (areas + PENALTY)
+    assert values(taxi_earning_factors(scaled), "taxi_factor") == pytest.approx([0.5**shrunk, 2**shrunk])
+
+
 def test_flow_scores_solve_the_walk(city):
     data_dir, result = city
     routes = expected_frame(data_dir, "stage_trips")[[PICKUP_TRACT, DROPOFF_TRACT]].dropna().astype(int)
@@ -113,25 +130,27 @@ def test_few_or_close_points_use_as_many_clusters_as_they_can(spark, hours, clus
     assert {cluster for _, cluster in whole} == set(range(clusters))
 
 
-def test_the_daily_forecast_holds_up_against_the_recent_mean(sample_result, sample_dir):
-    days = expected_frame(sample_dir, "fleet_daily_activity").sort_values("trip_date")
-    found = sample_result("forecast_daily_demand").sort_values("trip_date")
-    # Small daily counts are mostly noise, which no forecast can remove.
-    limit = 0.8 if days.total_trips[-56:-28].mean() >= 300 else 1.5
+# Small counts are mostly noise, which no forecast can remove; on large ones it must beat the yardstick.
+@pytest.mark.parametrize(("city", "limit"), [("sample", 1.5), ("large", 0.8)], indirect=["city"])
+def test_the_daily_forecast_holds_up_against_the_recent_mean(city, limit):
+    data_dir, result = city
+    days = expected_frame(data_dir, "fleet_daily_activity").sort_values("trip_date")
+    found = result("forecast_daily_demand").sort_values("trip_date")
     for series, actual in (("trips", days.total_trips.to_numpy()), ("taxis", days.active_taxi_count.to_numpy())):
         assert list(found[f"actual_{series}"]) == list(actual[-28:])
         error = abs(found[f"predicted_{series}"] - actual[-28:]).mean(skipna=False)
         assert error <= limit * abs(actual[-56:-28].mean() - actual[-28:]).mean()
 
 
-def test_the_hourly_forecast_holds_up_against_each_areas_recent_mean(sample_result, sample_dir):
-    trips, found = expected_frame(sample_dir, "stage_trips"), sample_result("forecast_area_demand")
+@pytest.mark.parametrize(("city", "limit"), [("sample", 1.2), ("large", 0.9)], indirect=["city"])
+def test_the_hourly_forecast_holds_up_against_each_areas_recent_mean(city, limit):
+    data_dir, result = city
+    trips, found = expected_frame(data_dir, "stage_trips"), result("forecast_area_demand")
     first = found.hour_start.min()
     assert len(found) == len(found.drop_duplicates(["community_area", "hour_start"])) == 77 * 168
     assert found.actual_trips.sum() == trips[trips[START] >= first][PICKUP_AREA].isin(found.community_area).sum()
     before = trips[trips[START].between(first - timedelta(days=28), first, inclusive="left")]
     yardstick = found.community_area.map(before[PICKUP_AREA].value_counts() / 672).fillna(0)
-    limit = 0.9 if found.actual_trips.sum() >= 3000 else 1.2
     error = ((found.predicted_trips - found.actual_trips) ** 2).mean(skipna=False)
     assert error <= limit * ((yardstick - found.actual_trips) ** 2).mean()
 
@@ -196,20 +215,30 @@ def test_the_tip_index_compares_with_the_fleet_and_trusts_many_trips_more(spark)
     )
 
 
-def test_recommended_places_and_hours_also_paid_well_before_the_period_they_were_learned_from(
-    sample_result, sample_dir
-):
+def test_advice_reaches_nearly_every_taxi_and_never_promises_less_than_it_makes(sample_result, sample_dir):
     found = sample_result("recommend_zones_and_shifts")
-    trips = expected_frame(sample_dir, "priced_trips").astype({"earnings": float})
-    earners = expected_frame(sample_dir, "top_earners")
-    assert found.taxi_id.nunique() >= 0.95 * len(earners)
-    assert (found.sort_values("recommendation_no").groupby("taxi_id").recommendation_no.agg(tuple) == (1, 2, 3)).all()
+    assert found.taxi_id.nunique() >= 0.95 * len(expected_frame(sample_dir, "top_earners"))
+    assert (found.groupby("taxi_id").recommendation_no.max() == found.groupby("taxi_id").size()).all()
     assert not found.duplicated(["taxi_id", "community_area", "window_start_hour"]).any()
+    assert (found.expected_hourly_earnings > found.own_hourly_earnings).all()
+
+
+def test_personal_advice_beats_one_list_for_all_on_held_out_weeks(spark, large_dir):
+    raw, slot = read_trips(spark, large_dir), ["community_area", "window_start_hour"]
+    is_held_out = raw[START].cast("date") > latest_trip_date(raw) - timedelta(weeks=4)
+    earlier, period = latest_trips(raw.where(~is_held_out))
+    areas = read_table(spark, large_dir, "community_areas")
+    advice = recommend_zones_and_shifts(worked_slots(earlier), efficient_taxis(earlier, period), areas).toPandas()
+    own = advice.groupby("taxi_id").own_hourly_earnings.first()
+
+    def gains(trips) -> pd.DataFrame:
+        """What each taxi earned in each slot beyond its usual pay for those hours."""
+        worked = worked_slots(trips).dropna().toPandas()
+        return worked.assign(gain=worked.earnings - worked.hours * worked.taxi_id.map(own))
 
-    earlier = trips[trips.trip_date < earners.period_start_date[0]]
-    slots = earlier.assign(community_area=earlier[PICKUP_AREA], window_start_hour=earlier.start_hour // 4 * 4)
-    followed = slots.merge(found[["community_area", "window_start_hour"]].drop_duplicates())
-    assert followed.earnings.median() > 1.2 * earlier.earnings.median()
+    one_list = gains(earlier).groupby(slot, as_index=False).gain.sum().nlargest(RECOMMENDATIONS, "gain")[slot]
+    later = gains(raw.where(is_held_out))
+    assert later.merge(advice[["taxi_id", *slot]]).gain.sum() > 1.1 * later.merge(one_list).gain.sum() > 0
 
 
 def test_the_pilot_coaches_half_of_the_volume_earners(city):

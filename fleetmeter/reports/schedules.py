@@ -64,17 +64,18 @@ def work_streaks(daily: DataFrame) -> DataFrame:
 def fleet_turnover(trips: DataFrame) -> DataFrame:
     """Per month, the active taxis, and among them the new ones, those back from a pause and those never seen again.
 
-    Who leaves cannot yet be told in the latest month. The trips may be cleaned ones or daily rows.
+    Who joins cannot be told in the first month, nor who leaves in the latest. The trips may be cleaned or daily rows.
     """
     active = materialize(trips.select("taxi_id", month_of("trip_date").alias("month")).distinct())
     by_month = Window.partitionBy("taxi_id").orderBy("month")
-    is_past = F.col("month") < date_literal(latest_date(active, "month"))
+    first, latest = map(date_literal, active.agg(F.min("month"), F.max("month")).first())
+    is_first, is_past = F.col("month") == first, F.col("month") < latest
     return (
         active.withColumns({"before": F.lag("month").over(by_month), "after": F.lead("month").over(by_month)})
         .groupBy("month")
         .agg(
             F.count("*").alias("active_taxis"),
-            F.count_if(F.isnull("before")).alias("joined"),
+            F.when(~is_first, F.count_if(F.isnull("before"))).alias("joined"),
             F.count_if(F.col("before") < F.add_months("month", -1)).alias("returned"),
             F.when(is_past, F.count_if(F.isnull("after"))).alias("last_seen"),
         )

@@ -1,8 +1,10 @@
 WITH active AS (SELECT DISTINCT taxi_id, month FROM ${priced_trips})
 SELECT month, count(*) AS active_taxis,
-    count(*) FILTER (NOT EXISTS (FROM active WHERE taxi_id = own.taxi_id AND month < own.month)) AS joined,
+    CASE WHEN month > min(month) OVER ()
+        THEN count(*) FILTER (NOT EXISTS (FROM active WHERE taxi_id = own.taxi_id AND month < own.month))
+    END AS joined,
     count(*) FILTER (NOT EXISTS (FROM active WHERE taxi_id = own.taxi_id AND month = own.month - INTERVAL 1 MONTH))
-        - joined AS returned,
+        - coalesce(joined, active_taxis) AS returned,
     CASE WHEN month < max(month) OVER ()
         THEN count(*) FILTER (NOT EXISTS (FROM active WHERE taxi_id = own.taxi_id AND month > own.month))
     END AS last_seen,

@@ -1,19 +1,21 @@
-"""The command line: build, test and update a warehouse, load CSV files, follow a stream, or run a single job."""
+"""The command line: build, test, update and query a warehouse, load CSV files, follow a stream, or run one job."""
 
 import inspect
 import warnings
 from argparse import ArgumentParser, Namespace
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
+from fleetmeter.incremental.nightly import refresh_warehouse
 from fleetmeter.incremental.updates import update_warehouse
 from fleetmeter.jobs import JOBS, PACKAGES, jobs_of
 from fleetmeter.plans.project import LAYERS, MODELS, Project
 from fleetmeter.quality.data_tests import DataTestWarning, ModelReport
+from fleetmeter.reports.dashboard import REPORTS, serve_report
 from fleetmeter.session import build_session
 from fleetmeter.sources.csv_files import TripExports, load_holiday_seed, read_lines
-from fleetmeter.sources.federal_holidays import federal_holidays
+from fleetmeter.sources.federal_holidays import federal_holidays, is_federal_calendar
 from fleetmeter.sources.schemas import TRIP_UPDATES, TRIPS, SchemaMismatch
 from fleetmeter.storage.tables import MissingTable
 from fleetmeter.storage.warehouse import Warehouse
@@ -29,6 +31,9 @@ from fleetmeter.streaming.trips import (
 
 _PREVIEW_ROWS = 30
 
+# The jobs that a built warehouse can serve from its marts, with the names of their reports.
+_SERVED_JOBS = {report.__name__: name for name, (report, *_) in REPORTS.items()}
+
 _STREAMS = {
     "stage_trips": lambda warehouse, _: StagedTripsStream(warehouse),
     "daily_metrics": lambda warehouse, _: DailyMetricsStream(warehouse, _calendar(warehouse)),
@@ -45,10 +50,11 @@ def _warehouse(options: Namespace) -> Warehouse:
     return Warehouse(build_session(), options.warehouse, options.prefix)
 
 
-def _calendar(warehouse: Warehouse) -> DataFrame:
-    """The warehouse's holiday seed, or the US federal holidays while it has none."""
+def _calendar(warehouse: Warehouse, trips: DataFrame | None = None) -> DataFrame:
+    """The warehouse's own holiday seed, or else the US federal holidays for the years of the trips."""
     seed = warehouse.table("seeds", "holidays")
-    return seed.read() if seed.exists() else federal_holidays(warehouse.spark)
+    is_own = seed.exists() and not is_federal_calendar(seed.read())
+    return seed.read() if is_own else federal_holidays(warehouse.spark, trips)
 
 
 def _history(warehouse: Warehouse, path: str | None) -> DataFrame:
@@ -59,7 +65,10 @@ def _history(warehouse: Warehouse, path: str | None) -> DataFrame:
 
 def _project(options: Namespace) -> Project:
     warehouse = _warehouse(options)
-    return Project(warehouse, options.trips or TripExports(warehouse).accepted.compact(), _calendar(warehouse))
+    project = Project(warehouse, options.trips)
+    if not options.trips:
+        project.use_table("sources", "exported_trips")
+    return project
 
 
 def _report(reports: Iterable[ModelReport]) -> int:
@@ -81,15 +90,10 @@ def _list_jobs(_: Namespace) -> None:
             print(f"  {name:30} {inspect.getdoc(job).splitlines()[0]}")
 
 
-def _run(options: Namespace) -> int:
-    """Run one job on a data folder."""
-    job, arguments = JOBS[options.job], {}
-    if options.warehouse:
-        if "warehouse" not in inspect.signature(job).parameters:
-            raise SystemExit(f"{options.job} takes no --warehouse; keep its result with --output")
-        arguments["warehouse"] = _warehouse(options)
+def _deliver(options: Namespace, compute: Callable[[], DataFrame]) -> int:
+    """Write or show a result and return the exit status, 1 if any data test failed on the way."""
     with warnings.catch_warnings(record=True, action="always", category=DataTestWarning) as raised:
-        result = job(build_session(), options.data, **arguments)
+        result = compute()
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -99,9 +103,48 @@ def _run(options: Namespace) -> int:
     return int(any(warning.category is DataTestWarning for warning in raised))
 
 
+def _run(options: Namespace) -> int:
+    """Run one job on a data folder, or serve a dashboard job from a warehouse's marts."""
+    job, arguments = JOBS[options.job], {}
+    if options.warehouse and options.job in _SERVED_JOBS:
+        return _deliver(options, lambda: serve_report(_warehouse(options), _SERVED_JOBS[options.job]))
+    if not options.data:
+        raise SystemExit(f"{options.job} needs --data")
+    if options.warehouse:
+        if "warehouse" not in inspect.signature(job).parameters:
+            raise SystemExit(f"{options.job} takes no --warehouse; keep its result with --output")
+        arguments["warehouse"] = _warehouse(options)
+    return _deliver(options, lambda: job(build_session(), options.data, **arguments))
+
+
+def _refresh(options: Namespace) -> int:
+    """Add CSV exports and trip updates to a built warehouse, rebuild its models and report what changed."""
+    warehouse = _warehouse(options)
+    lines = options.exports and read_lines(warehouse.spark, options.exports)
+    updates = options.updates and warehouse.spark.read.schema(TRIP_UPDATES).parquet(options.updates)
+    return _deliver(options, lambda: refresh_warehouse(warehouse, lines, updates))
+
+
+def _catalog(options: Namespace) -> int | None:
+    """Publish all of a warehouse's catalog names and list them, or run SQL over them."""
+    warehouse = _warehouse(options)
+    names = warehouse.publish_all()
+    if options.sql:
+        return _deliver(options, lambda: warehouse.spark.sql(options.sql))
+    print(*names, sep="\n")
+    return None
+
+
+def _unused(options: Namespace) -> None:
+    """List the folders of replaced table versions, which may be removed once their readers are done."""
+    for folder in _warehouse(options).unused_folders():
+        print(folder)
+
+
 def _build(options: Namespace) -> int:
     """Build the models, or some of them, and test what was built."""
     project = _project(options)
+    project.holidays = _calendar(project.warehouse, project.source())
     if options.without_conflicts:
         project.set_aside_conflicts()
     if options.gated:
@@ -156,8 +199,17 @@ def _parser() -> ArgumentParser:
 
     run = command("run", _run, needs_warehouse=False)
     run.add_argument("job", choices=JOBS, metavar="job")
-    run.add_argument("--data", required=True, help="the folder that holds the input tables as <name>.parquet")
-    run.add_argument("--output", help="a new folder for the whole result; without it the first rows are shown")
+    run.add_argument("--data", help="the folder that holds the input tables as <name>.parquet")
+
+    refresh = command("refresh", _refresh)
+    refresh.add_argument("--exports", help="a CSV export of trips or a folder of them")
+    refresh.add_argument("--updates", help="trip updates as Parquet")
+
+    catalog = command("catalog", _catalog)
+    catalog.add_argument("--sql", help="a query over the published names")
+    for own in (run, refresh, catalog):
+        own.add_argument("--output", help="a new folder for the whole result; without it the first rows are shown")
+    command("unused", _unused)
 
     build, test = command("build", _build), command("test", _test)
     ways = build.add_mutually_exclusive_group()
@@ -169,7 +221,7 @@ def _parser() -> ArgumentParser:
     build.add_argument("--without-conflicts", action="store_true", help="first quarantine trips with repeated keys")
 
     update = command("update", _update)
-    update.add_argument("--trips", required=True, help="the raw trips before any update, the same for every batch")
+    update.add_argument("--trips", required=True, help="the raw trips before any update; read for the first batch only")
     update.add_argument("--updates", required=True, help="the batch as Parquet")
 
     load = command("load", _load)

@@ -45,6 +45,29 @@ def test_a_build_uses_the_loaded_files_and_reports_failed_tests(warehouse, targe
     assert values(warehouse.table("marts", "holiday_activities").read(), "holiday_name") == ["FAIR"]
 
 
+def test_a_built_warehouse_is_refreshed_served_and_queried_without_naming_its_source(target, tmp_path, capsys):
+    data_dir = write_data_folder(tmp_path, taxi_trips=[trip(taxi="built", tips=1)])
+    (tmp_path / "export.csv").write_text(csv_line(map(trip(taxi="exported", tips=2).get, TRIPS.names)))
+    assert main(["build", "--trips", table_path(data_dir, "taxi_trips"), *target]) == 0
+    assert main(["refresh", "--exports", str(tmp_path / "export.csv"), *target]) == 0
+    for command, shown in (
+        (["run", "top_tip_earners"], "exported"),
+        (["catalog"], "marts.top_earners"),
+        (["catalog", "--sql", f"SELECT taxi_id FROM {target[-1]}staging.stage_trips"], "exported"),
+        (["unused"], "top_earners/version=1"),
+    ):
+        capsys.readouterr()
+        assert main([*command, *target]) == 0
+        assert shown in capsys.readouterr().out
+
+
+def test_a_calendar_made_by_rule_follows_the_trips_into_a_new_year(warehouse, target, tmp_path):
+    for year in ("2012", "2030"):
+        data_dir = write_data_folder(tmp_path / year, taxi_trips=[trip(f"{year}-07-04")])
+        main(["build", "--trips", table_path(data_dir, "taxi_trips"), "--select", "seeds", "daily_metrics", *target])
+        assert values(warehouse.table("intermediate", "daily_metrics").read(), "holiday_name") == ["INDEPENDENCE DAY"]
+
+
 def test_an_update_reaches_the_current_marts(spark, warehouse, target, tmp_path):
     trips = [trip(taxi="stays"), trip(taxi="leaves", unique_key="wrong")]
     data_dir = write_data_folder(tmp_path, taxi_trips=trips, trip_updates=[withdrawal(1, "2023-06-01", "wrong")])

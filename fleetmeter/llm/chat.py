@@ -108,6 +108,7 @@ def _transcripts(turns: DataFrame, keep_unanswered: bool) -> DataFrame:
     loss_start = loss_stop - F.when(is_reply, F.length("body")).otherwise(0)
     cut = F.struct("n_turns", "stop", loss_start.alias("loss_start"), loss_stop.alias("loss_stop"))
     ends_example = is_reply | (F.col("is_last") & F.lit(keep_unanswered))
+    all_written = F.sort_array(F.collect_list(F.struct("n_turns", "written")))["written"]
     return (
         turns.select("conv_id", "turn", role, text)
         .repartition("conv_id")
@@ -122,7 +123,7 @@ def _transcripts(turns: DataFrame, keep_unanswered: bool) -> DataFrame:
         )
         .groupBy("conv_id")
         .agg(
-            F.concat_ws("", F.sort_array(F.collect_list(F.struct("n_turns", "written")))["written"]).alias("transcript"),
+            F.concat_ws("", all_written).alias("transcript"),
             F.sort_array(F.collect_list(F.when(ends_example, cut))).alias("cuts"),
         )
     )

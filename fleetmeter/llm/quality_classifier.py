@@ -113,10 +113,11 @@ def classify(documents: DataFrame, classifier: Classifier) -> DataFrame:
     has_words = F.coalesce(F.col("text").rlike(WORD), F.lit(False)).alias("has_words")
     inputs = documents.select("doc_id", has_words, *view_inputs(classifier.metadata))
     logits = {key: F.col("logits")[place] for place, key in enumerate(classifier.weights)}
-    scores = {
-        f"{name}_score": sum((float(factor) * logits[name, view] for factor, view in zip(blend, VIEWS)), float(blend[-1]))
-        for name, blend in classifier.blends.items()
-    } | {f"{name}_by_{view}": logit for (name, view), logit in logits.items()}
+    scores = {}
+    for name, blend in classifier.blends.items():
+        *factors, shift = blend.tolist()
+        scores[f"{name}_score"] = shift + sum(factor * logits[name, view] for factor, view in zip(factors, VIEWS))
+    scores |= {f"{name}_by_{view}": logit for (name, view), logit in logits.items()}
     return _logits(inputs, ["doc_id", "has_words"], classifier.weights).select(
         "doc_id", "has_words", *((1 / (1 + F.exp(-logit))).alias(name) for name, logit in scores.items())
     )

@@ -17,14 +17,15 @@ def sha256(text: str) -> str:
 
 
 def test_each_reply_is_an_example_with_its_context_and_only_itself_to_learn(spark):
-    said = [("system", "a<b"), ("user", "Hi"), ("assistant", "Hé"), ("user", "</turn>"), ("assistant", "No"), ("user", "?")]
+    said = zip(["system", "user", "assistant", "user", "assistant", "user"], ["a<b", "Hi", "Hé", "</turn>", "No", "?"])
     examples = expand_examples(table(spark, "conversations", [(1, i, *turn) for i, turn in enumerate(said)][::-1]))
     first, second = examples.orderBy("example").collect()
     assert first.text == (
         "<turn><role>system</role>a<b</turn>\n<turn><role>user</role>Hi</turn>\n<turn><role>assistant</role>Hé</turn>\n"
     )
-    assert second.text == first.text + "<turn><role>user</role><\\/turn></turn>\n<turn><role>assistant</role>No</turn>\n"
-    assert [(row.n_turns, row.text[row.loss_start : row.loss_stop]) for row in (first, second)] == [(3, "Hé"), (5, "No")]
+    added = "<turn><role>user</role><\\/turn></turn>\n<turn><role>assistant</role>No</turn>\n"
+    assert (second.text, first.n_turns, second.n_turns) == (first.text + added, 3, 5)
+    assert [row.text[row.loss_start : row.loss_stop] for row in (first, second)] == ["Hé", "No"]
 
 
 def test_hostile_and_long_conversations_are_read_back_exactly(spark):

@@ -40,7 +40,8 @@ def test_the_automaton_accepts_exactly_the_substrings(text, probe):
 def test_the_language_with_the_cheapest_phrases_wins(spark):
     alphabets = {"aa": "abcdé", "bb": "cdefg", "ru": "абвгд"}
     samples = {lang: prose(100 * (i + 1), lang, letters=letters) for i, (lang, letters) in enumerate(alphabets.items())}
-    rows = [(1, text, lang, None, None) for lang, text in [*samples.items(), (None, "zzz"), ("no", "123"), ("no", None)]]
+    unusable = [(None, "zzz"), ("no", "123"), ("no", None)]
+    rows = [(1, text, lang, None, None) for lang, text in [*samples.items(), *unusable]]
     texts = [prose(n, n, letters=letters) for letters in (*alphabets.values(), "abxyz") for n in (1, 9, 300, 3000)]
     found = by_id(identify_languages(documents(spark, texts), train_languages(table(spark, "documents", rows * 2))))
     for i, text in enumerate(text.encode() for text in texts):

@@ -46,7 +46,7 @@ def test_entropies_are_those_of_plain_bigram_models(spark):
 
 
 def test_good_documents_of_the_sample_corpus_score_lower_than_junk(spark, sample_dir):
-    labelled = run_cross_entropy_difference(spark, sample_dir).join(read_text_table(spark, sample_dir, "labels"), "doc_id")
-    rows = labelled.collect()
+    labels = read_text_table(spark, sample_dir, "labels")
+    rows = run_cross_entropy_difference(spark, sample_dir).join(labels, "doc_id").collect()
     good, junk = ([row.score for row in rows if row.quality == quality] for quality in (1, 0))
     assert sum(a < b for a in good for b in junk) > 0.7 * len(good) * len(junk)

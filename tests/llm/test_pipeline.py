@@ -71,12 +71,13 @@ def write_folder(spark, folder, tables) -> str:
 @pytest.fixture(scope="module")
 def results(spark, request, tmp_path_factory):
     folders = [write_folder(spark, tmp_path_factory.mktemp("texts"), tables) for tables in (ODD_ROWS, {})]
-    return run_ahead(lambda case: [JOBS[case[0]][0](spark, path).toArrow() for path in folders], selected(request, "job"))
+    jobs = [job for job, in selected(request, "job")]
+    return run_ahead(lambda job: [JOBS[job][0](spark, folder).toArrow() for folder in folders], jobs)
 
 
 @pytest.mark.parametrize("job", JOBS)
 def test_odd_and_empty_tables(results, job):
-    odd, empty = results[job,].result()
+    odd, empty = results[job].result()
     assert len(odd) in JOBS[job][1]
     assert len(empty) == 0 and empty.schema.types == odd.schema.types
 

@@ -44,7 +44,7 @@ def test_scores_solve_the_page_rank_equations(spark):
     np.fill_diagonal(linked, 0)
 
     links = literal_table(spark, edges, "source int, target int")
-    weights = literal_table(spark, [(i, *row) for i, row in enumerate(seeds)], "host int, trust double, distrust double")
+    weights = literal_table(spark, zip(range(size), *seeds.T), "host int, trust double, distrust double")
     found = by_id(propagate(links, weights, damping=0.4, tolerance=1e-3))
     for kind, (name, moves) in enumerate((("trust", linked), ("distrust", linked.T))):
         passed_on = (moves / np.maximum(moves.sum(axis=1, keepdims=True), 1)).T

@@ -57,11 +57,11 @@ class TripHistory:
         return self
 
     def apply(self, updates: DataFrame) -> None:
-        """Add a batch of updates, also late and repeated ones, rewriting the months in which their keys have versions."""
+        """Add a batch of updates, also late and repeated ones, rewriting the months of their keys' versions."""
         batch = materialize(updates.where(has_text("unique_key")).dropDuplicates(["update_id"]))
         effect = F.when(F.col("is_deleted"), "withdrawn").when(is_valid_trip(), "replaced").otherwise("voided")
-        messages = batch.select(trim("unique_key").alias("unique_key"), "update_id", "received_at", effect.alias("effect"))
-        self._messages.upsert(messages, ["update_id"])
+        key = trim("unique_key").alias("unique_key")
+        self._messages.upsert(batch.select(key, "update_id", "received_at", effect.alias("effect")), ["update_id"])
 
         added = batch.where(effect == "replaced").selectExpr(*CLEANED_COLUMNS, "update_id", "received_at AS valid_from")
         known = with_keys_of(self.table.read(), batch).join(batch.select("update_id"), "update_id", "left_anti")

@@ -1,5 +1,7 @@
 """The nightly refresh: CSV exports and trip updates go into the source, and every published model follows."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,9 +51,8 @@ def refresh_warehouse(warehouse: Warehouse, lines: DataFrame | None, updates: Da
     exports, latest = TripExports(warehouse), LatestUpdates(warehouse, "nightly_updates")
     together(warehouse.spark, lambda: lines and exports.load(lines), lambda: updates and latest.merge(updates))
 
-    trips = project.source()
-    if exports.accepted.exists():
-        trips = trips.union(exports.accepted.read().select(*TRIPS.names))
+    origins = (name for name in ("taxi_trips", "exported_trips") if warehouse.table("sources", name).exists())
+    trips = reduce(DataFrame.union, (warehouse.read("sources", name).select(*TRIPS.names) for name in origins))
     if latest.table.exists():
         trips = apply_winners(trips, latest.table.read())
     warehouse.replace_table("sources", "merged_trips", trips)

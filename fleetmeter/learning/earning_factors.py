@@ -37,8 +37,12 @@ def _conjugate_gradients(slots: DataFrame, coupling: Callable[[DataFrame], DataF
             .agg(*(F.sum(name).alias(name) for name in pulled.columns if name not in _SLOT))
             .withColumn("product", F.expr("weight * value - pull"))
         )
-        sums = ("value * product", "pow(residual, 2) / weight", "residual * product / weight", "pow(product, 2) / weight")
-        curvature, error, overlap, size = state.selectExpr(*(f"sum({term})" for term in sums)).first()
+        curvature, error, overlap, size = state.selectExpr(
+            "sum(value * product)",
+            "sum(residual * residual / weight)",
+            "sum(residual * product / weight)",
+            "sum(product * product / weight)",
+        ).first()
         first_error = first_error or error
         if not error or error <= _TOLERANCE**2 * first_error:
             return state.select(*_SLOT, "effect")

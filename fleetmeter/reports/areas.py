@@ -134,8 +134,9 @@ def dropoff_waits(raw: DataFrame, rules: ShiftRules = STANDARD_RULES) -> DataFra
         ratio(exact_sum("earnings", where="value >= 0"), followed).alias("next_trip_earnings"),
         ratio(total("stays"), followed).alias("same_area_share"),
     )
-    median_waits = medians(waits.where("value >= 0").select(*place, "value", "value_rows"), place, "median_wait_minutes")
-    return figures.join(median_waits, place, "left").select(*figures.columns[:-2], "median_wait_minutes", *figures.columns[-2:])
+    median = "median_wait_minutes"
+    median_waits = medians(waits.where("value >= 0").select(*place, "value", "value_rows"), place, median)
+    return figures.join(median_waits, place, "left").select(*figures.columns[:-2], median, *figures.columns[-2:])
 
 
 def run_hourly_demand_by_area(spark: SparkSession, data_dir: str) -> DataFrame:

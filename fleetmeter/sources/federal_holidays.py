@@ -52,8 +52,9 @@ def federal_holidays(spark: SparkSession, trips: DataFrame | None = None) -> Dat
     """
     years = set(range(MINYEAR, MAXYEAR + 1))
     if trips is not None:
+        found = trips.select(F.year(START)).dropna().distinct().collect()
         # New Year's Day may be observed in the year before.
-        years &= {year + ahead for year, in trips.select(F.year(START)).dropna().distinct().collect() for ahead in (0, 1)}
+        years &= {year + ahead for year, in found for ahead in (0, 1)}
     days = literal_table(spark, sorted(day for year in years for day in _holidays_of(year).items()), HOLIDAYS.toDDL())
     return days.withMetadata("holiday_date", _MADE_BY_RULE)
 

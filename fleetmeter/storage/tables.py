@@ -119,10 +119,14 @@ class Table:
         if self.layout:
             # Rebalancing gives a small partition one file and splits a large one over many tasks.
             dealt = rows.withColumn("partition", self.layout.partition).hint("rebalance", "partition")
-            dealt.sortWithinPartitions("partition", *self.layout.order).write.partitionBy("partition").parquet(folder.path)
+            in_order = dealt.sortWithinPartitions("partition", *self.layout.order)
+            in_order.write.partitionBy("partition").parquet(folder.path)
         else:
             rows.write.parquet(f"{folder.path}/partition={WHOLE}")
         written = dict.fromkeys((name.removeprefix("partition=") for name in folder.names()), number)
-        self.versions.commit(number, {"version": number, "schema": rows.schema.jsonValue(), "partitions": kept | written})
+        if strays := sorted(written.keys() & kept.keys()):
+            raise ValueError(f"Some rows belong in partitions that were not to be replaced: {', '.join(strays)}")
+        record = {"version": number, "schema": rows.schema.jsonValue(), "partitions": kept | written}
+        self.versions.commit(number, record)
         if self._on_change:
             self._on_change()

@@ -10,7 +10,8 @@ from tests.data import frame, trip
 
 
 def staged(spark, rows, *columns):
-    by_value, by_fingerprint = (values(stage(frame(spark, rows)), *columns) for stage in (stage_trips, stage_by_fingerprint))
+    raw = frame(spark, rows)
+    by_value, by_fingerprint = (values(stage(raw), *columns) for stage in (stage_trips, stage_by_fingerprint))
     assert by_value == by_fingerprint
     return by_value
 

@@ -68,6 +68,8 @@ def test_an_upsert_leaves_the_files_of_other_partitions_alone_and_reaches_the_ca
     before = table.folders()
     table.upsert(rows(a2=2, d1=2), ["id"])
     table.replace_partitions(rows(), ["c"])
+    with pytest.raises(ValueError, match="not to be replaced: b"):
+        table.replace_partitions(rows(b2=1), ["a"])
     assert content(table) == dict(values(spark.table(name), "id", "amount")) == {"a1": 1, "a2": 2, "b1": 1, "d1": 2}
     assert table.folders()["b"] == before["b"]
     assert warehouse.unused_folders() == [warehouse.path("live", "amounts/version=1"), before["a"], before["c"]]

@@ -15,10 +15,10 @@ from fleetmeter.storage.tables import WHOLE, Layout, MissingTable, Table
 # The layer of the tables that jobs keep for their own use. They get no catalog name.
 INTERNAL = "_internal"
 
-_REFERENCE = re.compile(r"\$\{(\w+)\.(\w+)}")
+_PLACEHOLDER = re.compile(r"\$\{(\w+)\.(\w+)}")
 
 
-def reference(layer: str, name: str) -> str:
+def placeholder(layer: str, name: str) -> str:
     """How the query of a view names another object of its warehouse, whatever the prefix."""
     return f"${{{layer}.{name}}}"
 
@@ -74,7 +74,7 @@ class Warehouse:
         self._declare(layer, name, {"path": Folder(self.spark, path).qualified_path(), "schema": schema.jsonValue()})
 
     def replace_view(self, layer: str, name: str, query: str) -> DataFrame:
-        """Publish a query, which names other objects by `reference`, as a view and return the view's rows."""
+        """Publish a query, which names other objects by `placeholder`, as a view and return the view's rows."""
         self._declare(layer, name, {"query": query})
         return self.spark.table(self.name(layer, name))
 
@@ -87,7 +87,7 @@ class Warehouse:
         location = string_literal_sql(f"{self.root}/{layer}")
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.prefix}{layer} LOCATION {location}")
         if "query" in record:
-            query = _REFERENCE.sub(lambda used: self._known_name(*used.groups()), record["query"])
+            query = _PLACEHOLDER.sub(lambda used: self._known_name(*used.groups()), record["query"])
             self._name_query(self.name(layer, name), query)
         elif "path" in record or WHOLE in record["partitions"]:
             path = record.get("path") or table.folders()[WHOLE]

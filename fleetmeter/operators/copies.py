@@ -5,10 +5,8 @@ by a fingerprint: its start, a 64-bit hash of its key and another of everything
 prune the rest. To be confused, two trips would have to agree in start and in one hash and collide in the other.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
@@ -16,6 +14,8 @@ from fleetmeter.sources.schemas import START
 
 FINGERPRINT = ("key_hash", "content_hash", START)
 
+_SALTS = 1024
+
 # Under a filter for 1, Spark keeps one row per fingerprint and task before it shuffles.
 _COPY_NUMBER_SQL = f"row_number() OVER (PARTITION BY {', '.join(FINGERPRINT)} ORDER BY key_hash)"
 
@@ -30,17 +30,11 @@ def with_fingerprint(cleaned: DataFrame) -> DataFrame:
 def first_of_each(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The first row of a stream for each value of the keys, however much later the others follow.
 
-    On a stream, dropDuplicates() shuffles every row, which would send a mass of copies to a single task. So each
-    task first drops those within its own Arrow batches. That step cannot be pruned: select the columns before.
+    On a stream, dropDuplicates() shuffles every row, which would send a mass of copies to a single task. So they
+    are first dropped under a salt, the task that read them, and at most one copy per salt meets the others.
     """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("row", pa.array(np.arange(len(batch))))
-            firsts = numbered.group_by(list(keys), use_threads=False).aggregate([("row", "min")])
-            yield batch.take(firsts["row_min"].combine_chunks())
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(keys))
+    salted = stream.withColumn("salt", F.spark_partition_id() % _SALTS).dropDuplicates([*keys, "salt"])
+    return salted.drop("salt").dropDuplicates(list(keys))
 
 
 def drop_copies(trips: DataFrame) -> DataFrame:

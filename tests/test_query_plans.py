@@ -14,7 +14,7 @@ from fleetmeter.operators.ranking import dense_rank, with_ranks
 from fleetmeter.plans.project import MODELS, Project
 from fleetmeter.sources.schemas import START
 from fleetmeter.sources.tables import read_trips, table_path
-from tests.compare import assert_same_table, expected, run_ahead
+from tests.compare import assert_same_table, expected, run_ahead, values
 from tests.data import frame, trip, write_data_folder
 from tests.odd_data import odd_tables
 from tests.test_jobs_against_sql import STATEMENTS

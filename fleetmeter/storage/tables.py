@@ -5,20 +5,20 @@ every write puts its partitions in new folders, version=<n>/partition=<name>, an
 each partition. Reading is a plain scan of those folders. A table expects one writer at a time.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetmeter.functions.clock import month_of
+from fleetmeter.functions.clock import date_of
 from fleetmeter.operators.lineage import materialize
 from fleetmeter.storage.folders import Folder, Versions
 
 WHOLE = "all"
-_NO_MONTH = "undated"
+_UNDATED = "undated"
 
 
 class MissingTable(LookupError):
@@ -35,12 +35,26 @@ class Layout:
 
 def monthly(column: str) -> Layout:
     """One partition per month of a date or timestamp column. The names sort like the months."""
-    return Layout(F.coalesce(month_of(column).cast("string"), F.lit(_NO_MONTH)), (column,))
+    return _by_period(column, "month")
+
+
+def weekly(column: str) -> Layout:
+    """One partition per week, for tables of which a month is too much to write again."""
+    return _by_period(column, "week")
 
 
 def month_partition(day: date | None) -> str:
     """The partition of a monthly table that holds a date."""
-    return day.replace(day=1).isoformat() if day else _NO_MONTH
+    return day.replace(day=1).isoformat() if day else _UNDATED
+
+
+def week_partition(day: date | None) -> str:
+    """The partition of a weekly table that holds a date."""
+    return (day - timedelta(day.weekday())).isoformat() if day else _UNDATED
+
+
+def _by_period(column: str, unit: str) -> Layout:
+    return Layout(F.coalesce(F.trunc(date_of(column), unit).cast("string"), F.lit(_UNDATED)), (column,))
 
 
 class Table:
@@ -72,9 +86,9 @@ class Table:
         """The partitions that `rows` belong in."""
         return [name for name, in rows.select(self.layout.partition).distinct().collect()] if self.layout else [WHOLE]
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, parquet_options: Mapping[str, int] | None = None) -> DataFrame:
         """Make `rows` the table's whole content, and return them as stored."""
-        self._write(rows, {})
+        self._write(rows, {}, **parquet_options or {})
         return self.read()
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
@@ -113,16 +127,16 @@ class Table:
         versions = sorted(record["partitions"].items())
         return {name: f"{self.versions.path}/version={version}/partition={name}" for name, version in versions}
 
-    def _write(self, rows: DataFrame, kept: dict[str, int]) -> None:
+    def _write(self, rows: DataFrame, kept: dict[str, int], **options: int) -> None:
         number = self.versions.next_number()
         folder = Folder(self.spark, f"{self.versions.path}/version={number}")
         if self.layout:
             # Rebalancing gives a small partition one file and splits a large one over many tasks.
             dealt = rows.withColumn("partition", self.layout.partition).hint("rebalance", "partition")
             in_order = dealt.sortWithinPartitions("partition", *self.layout.order)
-            in_order.write.partitionBy("partition").parquet(folder.path)
+            in_order.write.options(**options).partitionBy("partition").parquet(folder.path)
         else:
-            rows.write.parquet(f"{folder.path}/partition={WHOLE}")
+            rows.write.options(**options).parquet(f"{folder.path}/partition={WHOLE}")
         written = dict.fromkeys((name.removeprefix("partition=") for name in folder.names()), number)
         if strays := sorted(written.keys() & kept.keys()):
             raise ValueError(f"Some rows belong in partitions that were not to be replaced: {', '.join(strays)}")

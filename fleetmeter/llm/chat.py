@@ -28,8 +28,8 @@ def unescape(text: Column) -> Column:
 def expand_examples(turns: DataFrame, keep_unanswered: bool = False) -> DataFrame:
     """One example per assistant row of `turns` (conv_id, turn, role, text), with all earlier turns as context.
 
-    Returns conv_id, `example` (from 1), n_turns, `text`, and the loss mask as the code points of `text` from
-    `loss_start` to before `loss_stop`: the last reply's text and nothing else. With `keep_unanswered`, a
+    Returns conv_id, `example` (from 1 to n_examples), n_turns, `text`, and the loss mask as the code points of `text`
+    from `loss_start` to before `loss_stop`: the last reply's text and nothing else. With `keep_unanswered`, a
     conversation that does not end with a reply gets a last example with all its turns and an empty mask.
 
     Every row is a turn, also a repeated one. They are ordered by turn, nulls last, then by role and text. A null
@@ -38,8 +38,8 @@ def expand_examples(turns: DataFrame, keep_unanswered: bool = False) -> DataFram
     The last example holds its whole conversation in one value. The examples of a long conversation, whose size
     grows with the square of its length, are cut by many tasks.
     """
-    transcripts = _transcripts(turns, keep_unanswered)
-    is_long = F.size("cuts") > _EXAMPLES_PER_TASK_ROW
+    transcripts = _transcripts(turns, keep_unanswered).withColumn("n_examples", F.size("cuts").cast("bigint"))
+    is_long = F.col("n_examples") > _EXAMPLES_PER_TASK_ROW
     firsts = F.sequence(F.lit(1), F.size("cuts"), F.lit(_EXAMPLES_PER_TASK_ROW))
     dealt = (
         transcripts.where(is_long)
@@ -52,10 +52,11 @@ def expand_examples(turns: DataFrame, keep_unanswered: bool = False) -> DataFram
         transcripts.where(~is_long)
         .withColumn("first", F.lit(1))
         .unionByName(dealt)
-        .select("conv_id", "transcript", "first", F.posexplode("cuts").alias("place", "cut"))
+        .select("conv_id", "n_examples", "transcript", "first", F.posexplode("cuts").alias("place", "cut"))
         .select(
             "conv_id",
             (F.col("first") + F.col("place")).cast("bigint").alias("example"),
+            "n_examples",
             "cut.n_turns",
             F.left("transcript", F.col("cut.stop").cast("int")).alias("text"),
             "cut.loss_start",
@@ -80,18 +81,27 @@ def audit_examples(examples: DataFrame) -> DataFrame:
     start, stop = F.col("loss_start").cast("int"), F.col("loss_stop").cast("int")
     trainable = unescape(F.substring("text", start + 1, stop - start))
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    last_turns = F.when(F.col("example") == F.col("n_examples"), parse_turns(F.col("text")))
     return (
-        examples.groupBy("conv_id")
+        examples.withColumn("turns", last_turns)
+        .select(
+            "conv_id",
+            F.array_size("turns").cast("bigint").alias("n_turns"),
+            F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+            F.struct("example", trainable.alias("text")).alias("reply"),
+            F.length("text").alias("n_chars"),
+        )
+        .groupBy("conv_id")
         .agg(
-            parse_turns(F.max_by("text", "example")).alias("turns"),
-            F.sort_array(F.collect_list(F.struct("example", trainable.alias("text")))).alias("replies"),
-            F.sum(F.length("text")).alias("formatted_chars"),
+            *(F.max(name).alias(name) for name in ("n_turns", "turns_sha256")),
+            F.sort_array(F.collect_list("reply")).alias("replies"),
+            F.sum("n_chars").alias("formatted_chars"),
         )
         .withColumn("loss_text", F.concat_ws("", "replies.text"))
         .select(
             "conv_id",
-            F.size("turns").cast("bigint").alias("n_turns"),
-            F.sha2(F.concat_ws("", lines), 256).alias("turns_sha256"),
+            "n_turns",
+            "turns_sha256",
             F.length("loss_text").cast("bigint").alias("loss_chars"),
             F.sha2("loss_text", 256).alias("loss_sha256"),
             "formatted_chars",

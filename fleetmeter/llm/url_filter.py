@@ -59,7 +59,8 @@ def judge_urls(
             F.array_distinct(linked).alias("linked"),
         )
     )
-    ruled = _with_rules(located.drop("linked"), rules)
+    # Computed here, the pages are counted per host where they lie instead of in the shuffle of this join.
+    ruled = materialize(_with_rules(located.drop("linked"), rules))
     links = located.select(F.col("host").alias("source"), F.explode("linked").alias("target"))
     scores = propagate(links.where(F.col("source") != ""), _seeds(ruled, spam_words), damping, tolerance)
     is_distrusted = (F.col("host") == "") | (F.col("distrust") > F.greatest(F.lit(max_distrust), "trust"))
@@ -131,7 +132,7 @@ def _with_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
     )
     best = F.array_max(F.filter("rules", lambda rule: F.col("path").startswith(rule["path"])))
     return (
-        pages.join(materialize(rules_by_host), "host", "left")
+        pages.join(as_lookup(rules_by_host), "host", "left")
         .withColumn("best", best)
         .select(*pages.columns, "best.rule", "best.verdict")
     )

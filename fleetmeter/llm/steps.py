@@ -4,23 +4,19 @@ from pyspark.sql import DataFrame
 
 from fleetmeter.operators.lineage import materialize
 
-_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def settle(rows: DataFrame) -> DataFrame:
     """Compute `rows` to a reliable checkpoint and let Spark release the shuffle files behind it at once.
 
     A job that shuffles the corpus in several steps then needs disk for the largest step, not for their sum.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_CLEANUP_SETTING)
-    settings.set(_CLEANUP_SETTING, "true")
-    try:
-        # A DataFrame keeps the setting under which it was declared.
-        releasing = rows.select("*")
-    finally:
-        settings.set(_CLEANUP_SETTING, before)
-    return materialize(releasing)
+    # A DataFrame of its own, so that `rows` never refers to the released files.
+    step = rows.select("*")
+    settled = materialize(step)
+    # This reaches only the finished shuffles that the result was read from, not any that adaptive execution
+    # abandoned and that may still be running.
+    step.rdd.cleanShuffleDependencies()
+    return settled
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

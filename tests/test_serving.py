@@ -74,3 +74,7 @@ def test_every_stored_table_has_a_name_also_in_a_later_session(spark, warehouse,
     later = reopened(warehouse)
     assert {later.name("current", "trips"), later.name("quarantine", "trip_lines")} <= set(later.publish_all())
     assert values(catalog_listing(later), "content", "row_count", "total_trips") == wanted
+
+
+def test_a_refresh_without_any_trips_reports_empty_tables(spark, empty_dir):
+    assert [tuple(row)[1:] for row in run_nightly_refresh(spark, empty_dir).collect()] == [(0,) * 6] * 5

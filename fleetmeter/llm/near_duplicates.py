@@ -26,6 +26,7 @@ from fleetmeter.llm.shingles import COORDINATES, is_similar, shingle_sets, sketc
 from fleetmeter.llm.steps import settle
 from fleetmeter.llm.tables import read_text_table
 from fleetmeter.operators.graphs import connected_components
+from fleetmeter.operators.lineage import store
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
@@ -50,16 +51,15 @@ def group_near_duplicates(
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1.")
     texts = documents.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"), "text")
-    sketches = settle(_one_per_id(sketch(texts, shingle_words), F.col("text_hash")))
-    classes = settle(sketches.where(F.col("n_shingles") > 0).groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
-    representatives = settle(sketches.drop("digest").join(classes, "doc_id", "left_semi"))
+    sketches = settle(_first_per("doc_id", sketch(texts, shingle_words), F.col("text_hash")))
+    representatives = settle(_first_per("digest", sketches.where(F.col("n_shingles") > 0), F.col("doc_id")))
     components = _components(representatives, texts, Fraction(str(threshold)), shingle_words)
 
-    of_class = classes.join(components, F.col("doc_id") == F.col("node"), "left").select(
+    of_class = representatives.join(components, F.col("doc_id") == F.col("node"), "left").select(
         "digest", F.coalesce("component", "doc_id").alias("component")
     )
     return (
-        sketches.join(settle(of_class), "digest", "left")
+        sketches.join(of_class, "digest", "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
         .withColumn("kept", F.col("doc_id") == F.col("component_id"))
     )
@@ -71,7 +71,7 @@ def drop_near_duplicates(
     """One row, with all its columns, for every id that group_near_duplicates keeps."""
     kept = settle(group_near_duplicates(documents, threshold, shingle_words).where("kept").select("doc_id"))
     rows = documents.select("doc_id", F.struct("*").alias("row")).join(kept, "doc_id", "left_semi")
-    return _one_per_id(rows, F.xxhash64("row.text")).select("row.*")
+    return _first_per("doc_id", rows, F.xxhash64("row.text")).select("row.*")
 
 
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,9 +88,10 @@ def min_collisions(threshold: float) -> int:
     return max(1, sum(missed <= MISS_PROBABILITY for missed in accumulate(chances)))
 
 
-def _one_per_id(rows: DataFrame, order: Column) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(order))
-    return rows.where(F.col("doc_id").isNotNull()).withColumn("place", place).where("place = 1").drop("place")
+def _first_per(key: str, rows: DataFrame, order: Column) -> DataFrame:
+    """The first row for each key that is not null. Spark drops all but one per task before it shuffles."""
+    place = F.row_number().over(Window.partitionBy(key).orderBy(order))
+    return rows.where(F.col(key).isNotNull()).withColumn("place", place).where("place = 1").drop("place")
 
 
 def _components(sketches: DataFrame, texts: DataFrame, threshold: Fraction, shingle_words: int) -> DataFrame:
@@ -103,25 +104,8 @@ def _components(sketches: DataFrame, texts: DataFrame, threshold: Fraction, shin
         .select("doc_id", "prefix", "signature", "text")
         .dropDuplicates(["doc_id"])
     )
-
-    # At first every document is a component of its own, and the leaders are the probes.
-    alone = followers.withColumns({"component": F.col("doc_id"), "is_probe": F.col("doc_id") == F.col("leader")})
-    components = connected_components(_links(alone, details, threshold, shingle_words))
-
-    placed = settle(
-        followers.where(F.col("doc_id") != F.col("leader"))
-        .join(components, F.col("doc_id") == F.col("node"), "left")
-        .select(*followers.columns, F.coalesce("component", "doc_id").alias("component"))
-    )
-    divided = settle(
-        placed.groupBy("leader", "component")
-        .count()
-        .groupBy("leader")
-        .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("parts"))
-        .where(F.col("parts") > 1)
-    )
-    with_strays = settle(placed.join(divided, "leader").withColumn("is_probe", F.col("component") != F.col("largest")))
-    further_links = settle(_links(with_strays, details, threshold, shingle_words))
+    components = connected_components(_links(_leaders_as_probes(followers), details, threshold, shingle_words))
+    further_links = settle(_links(_strays_as_probes(followers, components), details, threshold, shingle_words))
     return components if further_links.isEmpty() else connected_components(components.union(further_links))
 
 
@@ -153,16 +137,52 @@ def _followers(prefixes: DataFrame) -> DataFrame:
     return postings.join(leaders, "list").select("leader", "doc_id", "size").distinct()
 
 
-def _links(members: DataFrame, details: DataFrame, threshold: Fraction, shingle_words: int) -> DataFrame:
-    """Under each leader, compare the members marked `is_probe` with all. Returns pairs of linked components."""
-    collisions = min_collisions(float(threshold))
-    load = (F.col("size") + _SHINGLES_PER_ROW) / _SHINGLES_PER_BLOCK
-    grids = settle(
-        members.groupBy("leader").agg(
-            F.least(F.ceil(F.sum(F.when(F.col("is_probe"), load))), F.count_if("is_probe")).alias("probe_blocks"),
-            F.least(F.ceil(F.sum(load)), F.count("*")).alias("member_blocks"),
+def _load() -> Column:
+    """Aggregate: how many blocks a group of documents fills."""
+    return F.sum(F.col("size") + _SHINGLES_PER_ROW) / _SHINGLES_PER_BLOCK
+
+
+def _leaders_as_probes(followers: DataFrame) -> DataFrame:
+    """The members for the first pass, in which every document is still a component of its own."""
+    grids = followers.groupBy("leader").agg(F.least(F.ceil(_load()), F.count("*")).alias("member_blocks"))
+    return followers.join(store(grids), "leader").withColumns(
+        {
+            "component": F.col("doc_id"),
+            "is_probe": F.col("doc_id") == F.col("leader"),
+            "probe_blocks": F.lit(1).cast("bigint"),
+        }
+    )
+
+
+def _strays_as_probes(followers: DataFrame, components: DataFrame) -> DataFrame:
+    """The members for the second pass: the followers of those leaders under whom several components are left."""
+    placed = store(
+        followers.where(F.col("doc_id") != F.col("leader"))
+        .join(components, F.col("doc_id") == F.col("node"), "left")
+        .select(*followers.columns, F.coalesce("component", "doc_id").alias("component"))
+    )
+    largest = F.max(F.struct("count", "component", "load"))
+    load, count = F.sum("load"), F.sum("count")
+    grids = (
+        placed.groupBy("leader", "component")
+        .agg(F.count("*").alias("count"), _load().alias("load"))
+        .groupBy("leader")
+        .agg(
+            largest["component"].alias("largest"),
+            F.least(F.ceil(load - largest["load"]), count - largest["count"]).alias("probe_blocks"),
+            F.least(F.ceil(load), count).alias("member_blocks"),
         )
+        .where(F.col("probe_blocks") > 0)
     )
+    return placed.join(store(grids), "leader").withColumn("is_probe", F.col("component") != F.col("largest"))
+
+
+def _links(members: DataFrame, details: DataFrame, threshold: Fraction, shingle_words: int) -> DataFrame:
+    """Under each leader, compare the members marked `is_probe` with all. Returns pairs of linked components.
+
+    A leader's members meet in a grid of `probe_blocks` by `member_blocks` tiles.
+    """
+    collisions = min_collisions(float(threshold))
 
     def seats(probing: bool, own_blocks: str, other_blocks: str) -> Column:
         own = F.pmod(F.xxhash64("doc_id"), own_blocks)
@@ -181,8 +201,7 @@ def _links(members: DataFrame, details: DataFrame, threshold: Fraction, shingle_
         return _link_tile(tile, collisions, threshold, shingle_words)
 
     return (
-        members.join(grids, "leader")
-        .join(details, "doc_id")
+        members.join(details, "doc_id")
         .select("component", "prefix", "signature", "text", F.inline(all_seats))
         .groupBy("tile")
         .applyInArrow(link_tile, "left bigint, right bigint")

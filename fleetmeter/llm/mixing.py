@@ -71,6 +71,8 @@ def rake(
     """
     cells = materialize(cells)
     n_cells, n_tokens = cells.agg(F.count("*"), F.sum("tokens")).first()
+    n_tasks = n_cells // _CELLS_PER_TASK + 1
+    cells = cells.coalesce(n_tasks)
     fitted = cells.select(F.struct(*cells.columns).alias("cell"), "tokens", F.lit(float(token_share)).alias("weight"))
     for number, (dimension, target) in enumerate(targets.items()):
         wanted = _wanted_tokens(cells, dimension, target, token_share * (n_tokens or 0))
@@ -79,7 +81,7 @@ def rake(
 
     probability = F.least("weight", F.lit(1.0))
     for _ in range(math.ceil(max_sweeps / _SWEEPS_PER_CHECKPOINT)):
-        fitted = fitted.repartition(n_cells // _CELLS_PER_TASK + 1)
+        fitted = fitted.repartition(n_tasks)
         for _ in range(_SWEEPS_PER_CHECKPOINT):
             fitted = fitted.withColumn("before", probability)
             for number, dimension in enumerate(targets):

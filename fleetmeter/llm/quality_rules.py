@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fleetmeter.llm.keys import without_keys
 from fleetmeter.llm.tables import read_text_table
 from fleetmeter.llm.words import WORD
-from fleetmeter.operators.joins import as_lookup
+from fleetmeter.operators.joins import as_lookup, broadcast_if_small
 from fleetmeter.operators.lineage import materialize
 
 
@@ -110,33 +110,13 @@ def adaptive_limits(sketches: DataFrame, spreads: float = 4.0, min_group_size: i
     The spread is twice the distance from the median to the nearer quartile, which junk on one side cannot widen.
     A group of fewer than `min_group_size` documents takes the limits of its language, or else of the corpus.
     """
-
-    def limits_by(keys: Sequence[str], name: str, min_size: int) -> DataFrame:
-        # A sketch has at most some 2,000 buckets, however many documents it stands for.
-        sketch = Window.partitionBy(*keys, "signal")
-        share_up_to = F.sum("n").over(sketch.orderBy("bucket")) / F.sum("n").over(sketch)
-        low, median, high = (
-            F.pow(F.lit(_BUCKET_RATIO), F.min(F.when(F.col("share") >= q, F.col("bucket")))) for q in (0.25, 0.5, 0.75)
-        )
-        floors = F.create_map(*(F.lit(part) for key, signal in SIGNALS.items() for part in (key, signal.min_spread)))
-        reach = spreads * F.greatest(2 * F.least(median - low, high - median), floors[F.col("signal")])
-        limit = F.struct((median - reach).alias("lower"), (median + reach).alias("upper"))
-        return (
-            merge_sketches(sketches, keys)
-            .withColumn("share", share_up_to)
-            .groupBy(*keys, "signal")
-            .agg(F.when(F.sum("n") >= min_size, limit).alias(name))
-            .select(F.struct(*keys, "signal").alias(f"{name}_key"), name)
-        )
-
-    own = limits_by(GROUP, "own", min_group_size).select("own_key.*", "own")
-    return (
-        own.join(limits_by(["lang"], "of_lang", min_group_size), F.col("of_lang_key") == F.struct("lang", "signal"))
-        .join(F.broadcast(limits_by([], "of_corpus", 0)), F.col("of_corpus_key") == F.struct("signal"))
-        .select(*GROUP, F.struct("signal", F.coalesce("own", "of_lang", "of_corpus")).alias("entry"))
-        .groupBy(*GROUP)
-        .agg(F.map_from_entries(F.collect_list("entry")).alias("limits"))
-    )
+    pooled = materialize(_pooled_limits(sketches, spreads))
+    own, of_lang, of_corpus = (pooled.where(F.col("level") == level) for level in range(len(GROUP) + 1))
+    reliable = F.when(F.col("n") >= min_group_size, F.col("limits"))
+    of_lang = of_lang.select(F.struct("lang").alias("lang_key"), reliable.alias("of_lang"))
+    limits = F.coalesce(reliable, "of_lang", of_corpus.select("limits").scalar())
+    beside_lang = own.join(broadcast_if_small(of_lang, of_lang.count()), F.col("lang_key") == F.struct("lang"))
+    return beside_lang.select(*GROUP, limits.alias("limits"))
 
 
 def judge_quality(documents: DataFrame, spreads: float = 4.0, min_group_size: int = 100) -> DataFrame:
@@ -171,13 +151,37 @@ def _fails_base_rules() -> Column:
     return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
 
 
+def _pooled_limits(sketches: DataFrame, spreads: float) -> DataFrame:
+    """The size `n` and the `limits` of every group (`level` 0), every language (1) and the corpus (2), in one pass."""
+    pool, entry = ["level", *GROUP], ["signal", "bucket"]
+    sketch = Window.partitionBy(*pool, "signal")
+    share_up_to = F.sum("n").over(sketch.orderBy("bucket")) / F.sum("n").over(sketch)
+    low, median, high = (
+        F.pow(F.lit(_BUCKET_RATIO), F.min(F.when(F.col("share") >= q, F.col("bucket")))) for q in (0.25, 0.5, 0.75)
+    )
+    floors = F.create_map(*(F.lit(part) for key, signal in SIGNALS.items() for part in (key, signal.min_spread)))
+    reach = spreads * F.greatest(2 * F.least(median - low, high - median), floors[F.col("signal")])
+    limit = F.struct((median - reach).alias("lower"), (median + reach).alias("upper"))
+    return (
+        sketches.groupingSets([[*GROUP[:depth], *entry] for depth in range(len(GROUP) + 1)], *GROUP, *entry)
+        .agg(sum(map(F.grouping, GROUP)).alias("level"), F.sum("n").alias("n"))
+        # A sketch has at most some 2,000 buckets, however many documents it stands for.
+        .repartition(*pool)
+        .withColumn("share", share_up_to)
+        .groupBy(*pool, "signal")
+        .agg(F.sum("n").alias("n"), limit.alias("limit"))
+        .groupBy(*pool)
+        .agg(F.min("n").alias("n"), F.map_from_entries(F.collect_list(F.struct("signal", "limit"))).alias("limits"))
+    )
+
+
 def _judge(measures: DataFrame, spreads: float, min_group_size: int) -> DataFrame:
     def is_outlier(name: str) -> Column:
         value, limit = _value(name), F.col("limits")[name]
         return (value > limit["upper"]) | ((value < limit["lower"]) & F.lit(SIGNALS[name].has_lower_limit))
 
     measures = materialize(measures)
-    limits = adaptive_limits(materialize(sketch_signals(measures)), spreads, min_group_size)
+    limits = adaptive_limits(sketch_signals(measures), spreads, min_group_size)
     return (
         measures.withColumn("group", F.struct(*GROUP))
         .join(as_lookup(limits.select(F.struct(*GROUP).alias("group"), "limits")), "group", "left")

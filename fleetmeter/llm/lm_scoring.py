@@ -4,19 +4,19 @@ After Moore and Lewis, "Intelligent Selection of Language Model Training Data" (
 models, counted over all their documents and matched in every other respect: they share one vocabulary and one
 smoothing, and the background's counts are scaled to the target's size.
 
-The bigram counts never meet in one place. Each block of documents sends its distinct bigrams, with its counts, to
-the shards that own them; a shard adds them up and sends each block the totals of the bigrams that it asked for.
-A bigram thus costs one entry per block, however frequent it is.
+Neither the vocabulary nor the counts ever meet in one place. Each block of documents sends its distinct words, with
+its counts, to the shards that own them; a shard adds them up and sends each block the tokens and totals of the words
+that it asked for. The bigrams then go the same way. Either costs one entry per block, however frequent it is.
 """
 
 import math
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,51 +28,53 @@ from fleetmeter.operators.joins import as_lookup
 
 # The tokens for the edge of a document and for all words outside the vocabulary; the words follow.
 _EDGE, _UNKNOWN, _FIRST_WORD = 0, 1, 2
+_MIN_WORD_COUNT = 2
+_MODELS = ("target", "background")
 _BLOCK_BYTES = 1 << 22
-_TOKENS_PER_SHARD = 2_000_000
+_ENTRIES_PER_SHARD = 2_000_000
+# A block's texts lie end to end in `places`, as positions in its list of distinct words or tokens.
+_BLOCK_COLUMNS = "doc_ids array<bigint>, in_target array<boolean>, lengths array<bigint>, places binary"
+_COUNT_COLUMNS = "block bigint, shard bigint, keys array<bigint>, target array<int>, background array<int>"
+_UNIGRAM_COLUMNS = "tokens array<bigint>, target array<bigint>, background array<bigint>"
 _SCORE_COLUMNS = "doc_id bigint, n_tokens bigint, target_entropy double, background_entropy double"
 
 
-def score_documents(
-    documents: DataFrame, in_target: Column, min_word_share: float = 1e-6, smoothing: float = 1000.0
-) -> DataFrame:
+@dataclass(frozen=True)
+class _Corpus:
+    """The few figures that all blocks share. `tallies` has each model's numbers of edges, unknown and known words."""
+
+    vocabulary_size: int
+    token_limit: int
+    tallies: np.ndarray
+
+
+def score_documents(documents: DataFrame, in_target: Column, smoothing: float = 1000.0) -> DataFrame:
     """For every row (doc_id, text): n_tokens, its bits per token under both models, and their difference `score`.
 
     The lower the score, the more a text is like those for which `in_target` is true. Words stand between white
-    space, with A-Z lower-cased, and the end of a text is a token too. The vocabulary is the words that occur at
-    least twice in the target and make up `min_word_share` of it, so it has at most 1 / min_word_share entries.
+    space, with A-Z lower-cased, and the end of a text is a token too. The vocabulary is all words that occur at
+    least twice in the target, whatever its size.
     A bigram's probability is (count + smoothing * unigram probability) / (count of its first word + smoothing).
     Each document is scored as if it had been left out of both models, so that being in the target is no advantage.
 
     A text that is null or has no word adds nothing to the models; it has 0 tokens and null figures. Each row counts
     and is scored, whatever its id. With an empty target all words are unknown. Other columns are ignored.
     """
-    context = documents.sparkSession.sparkContext
     texts = documents.select(
         F.col("doc_id").cast("bigint"), "text", F.coalesce(in_target, F.lit(False)).alias("in_target")
     )
-    vocabulary = _vocabulary(texts.where("in_target").select("text"), min_word_share)
-    size = len(vocabulary) + _FIRST_WORD
-    blocks = settle(
-        texts.mapInArrow(
-            partial(_encode, vocabulary=context.broadcast(vocabulary)),
-            "doc_ids array<bigint>, in_target array<boolean>, lengths array<bigint>, tokens array<int>",
-        ).withColumn("block", F.monotonically_increasing_id())
-    )
-    unigrams = _unigram_counts(blocks, size)
-    n_shards = max(math.ceil(unigrams[1].sum() / _TOKENS_PER_SHARD), shuffle_partitions(documents))
+    blocks = _encode(texts)
+    corpus = _measure(blocks)
+    n_shards = _shard_count(blocks, corpus.tallies[1].sum())
     totals = settle(
-        blocks.mapInArrow(
-            partial(_count_bigrams, size=size, n_shards=n_shards),
-            "block bigint, shard bigint, bigrams array<bigint>, target array<int>, background array<int>",
-        )
+        blocks.drop(*_MODELS)
+        .mapInArrow(partial(_count_bigrams, token_limit=corpus.token_limit, n_shards=n_shards), _COUNT_COLUMNS)
         .groupBy("shard")
         .applyInArrow(_add_up_shard, "to_block bigint, shard bigint, target array<float>, background array<float>")
     )
-    shared_unigrams = context.broadcast(unigrams)
 
     def score_block(block: pa.Table, block_totals: pa.Table) -> pa.Table:
-        return _score_block(block, block_totals, shared_unigrams.value, n_shards, smoothing)
+        return _score_block(block, block_totals, corpus, n_shards, smoothing)
 
     return (
         blocks.groupBy("block")
@@ -91,15 +93,34 @@ def run_cross_entropy_difference(spark: SparkSession, data_dir: str) -> DataFram
     return score_documents(marked, F.col("is_wanted"))
 
 
-def _vocabulary(target: DataFrame, min_word_share: float) -> np.ndarray:
-    def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, _BLOCK_BYTES):
-            words, counts = np.unique(_words(batch)[0], return_counts=True)
-            yield pa.record_batch({"word": words.view(np.int64), "n": counts})
+def _shard_count(blocks: DataFrame, entries: int) -> int:
+    return max(math.ceil(entries / _ENTRIES_PER_SHARD), shuffle_partitions(blocks))
+
+
+def _encode(texts: DataFrame) -> DataFrame:
+    """One row per block of documents, with its distinct tokens and the corpus totals of those that are words."""
+    split = texts.mapInArrow(_split_blocks, f"{_BLOCK_COLUMNS}, words array<bigint>")
+    blocks = settle(split.withColumn("block", F.monotonically_increasing_id()))
+    n_shards = _shard_count(blocks, blocks.agg(F.sum(F.size("words"))).first()[0] or 0)
+
+    def look_up_words(counts: pa.Table) -> pa.Table:
+        return _look_up_words(counts, n_shards)
+
+    vocabulary = (
+        blocks.mapInArrow(partial(_count_words, n_shards=n_shards), _COUNT_COLUMNS)
+        .groupBy("shard")
+        .applyInArrow(look_up_words, f"to_block bigint, shard bigint, n_known bigint, {_UNIGRAM_COLUMNS}")
+    )
+    columns = f"block bigint, n_known bigint, {_BLOCK_COLUMNS}, {_UNIGRAM_COLUMNS}, tallies array<bigint>"
+    return settle(blocks.groupBy("block").cogroup(vocabulary.groupBy("to_block")).applyInArrow(_encode_block, columns))
+
 
-    counted = settle(target.mapInArrow(count_words, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")))
-    min_count = max(2, min_word_share * (counted.agg(F.sum("n")).first()[0] or 0))
-    return np.sort(counted.where(F.col("n") >= min_count).toArrow()["word"].to_numpy().view(np.uint64))
+def _measure(blocks: DataFrame) -> _Corpus:
+    shape = len(_MODELS), _FIRST_WORD + 1
+    tallies = (F.sum(F.col("tallies")[i]) for i in range(math.prod(shape)))
+    figures = blocks.agg(F.sum("n_known"), F.max(F.array_max("tokens")), *tallies).first()
+    n_known, last_token, *counts = (figure or 0 for figure in figures)
+    return _Corpus(n_known + _FIRST_WORD, last_token + 1, np.reshape(counts, shape))
 
 
 def _words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -108,18 +129,28 @@ def _words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(words), np.concatenate([np.diff(part) for part in bounds])
 
 
-def _encode(batches: Iterable[pa.RecordBatch], vocabulary: Broadcast) -> Iterator[pa.RecordBatch]:
-    """One row per block of documents, with their tokens end to end."""
+def _split_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, _BLOCK_BYTES):
         words, lengths = _words(batch)
-        places = pc.index_in(words, pa.array(vocabulary.value)).fill_null(_UNKNOWN - _FIRST_WORD).to_numpy()
-        columns = {
-            "doc_ids": batch["doc_id"],
-            "in_target": batch["in_target"],
-            "lengths": lengths + (lengths > 0),
-            "tokens": np.insert(places + _FIRST_WORD, np.cumsum(lengths)[lengths > 0], _EDGE),
-        }
-        yield pa.record_batch({name: list_array(values, [0, len(values)]) for name, values in columns.items()})
+        words, places = np.unique(words, return_inverse=True)
+        yield pa.record_batch(
+            {
+                "doc_ids": _one_list(batch["doc_id"]),
+                "in_target": _one_list(batch["in_target"]),
+                "lengths": _one_list(lengths),
+                "places": _packed(places),
+                "words": _one_list(words.view(np.int64)),
+            }
+        )
+
+
+def _one_list(values: np.ndarray | pa.Array) -> pa.ListArray:
+    return list_array(values, [0, len(values)])
+
+
+def _packed(places: np.ndarray) -> pa.Array:
+    """The places as one compressed value, since they are most of what a block takes on disk."""
+    return pa.array([pa.compress(places.astype(np.int32).tobytes(), "zstd", asbytes=True)], pa.binary())
 
 
 def _single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,33 +158,100 @@ def _single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _decode(block: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A block's tokens, the bounds of its documents, and whether each token is in the target."""
+    """A block's places, the bounds of its documents, and whether each place is in the target."""
     lengths = flat_values(block["lengths"])[0]
-    in_target = np.array(block["in_target"][0].as_py(), bool)
-    return flat_values(block["tokens"])[0].astype(np.int64), bounds_of(lengths), np.repeat(in_target, lengths)
+    places = np.frombuffer(pa.decompress(block["places"][0].as_py(), 4 * int(lengths.sum()), "zstd"), np.int32)
+    return places.astype(np.int64), bounds_of(lengths), _in_target(block, lengths)
+
+
+def _in_target(block: pa.RecordBatch | pa.Table, lengths: np.ndarray) -> np.ndarray:
+    return np.repeat(np.array(block["in_target"][0].as_py(), bool), lengths)
 
 
-def _unigram_counts(blocks: DataFrame, size: int) -> np.ndarray:
-    """The count of every token in the target (row 0) and in all documents (row 1)."""
+def _counts_by_shard(
+    block: pa.RecordBatch, keys: np.ndarray, shards: np.ndarray, places: np.ndarray, in_target: np.ndarray
+) -> pa.RecordBatch:
+    """One row per shard with how often `places` names each of its keys, which lie in the order of their shards."""
+    shards, sizes = np.unique(shards, return_counts=True)
+    columns = {
+        "keys": keys,
+        "target": np.bincount(places[in_target], minlength=len(keys)).astype(np.int32),
+        "background": np.bincount(places).astype(np.int32),
+    }
+    return pa.record_batch(
+        {
+            "block": pa.repeat(block["block"][0], len(shards)),
+            "shard": shards,
+            **{name: list_array(values, bounds_of(sizes)) for name, values in columns.items()},
+        }
+    )
 
-    def count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, size), np.int64)
-        for tokens, _, in_target in map(_decode, _single_rows(batches)):
-            counts += np.bincount(tokens[in_target], minlength=size), np.bincount(tokens, minlength=size)
-        seen = np.flatnonzero(counts[1])
-        yield pa.record_batch({"token": seen, "target": counts[0, seen], "background": counts[1, seen]})
 
-    partial_counts = blocks.mapInArrow(count_tokens, "token bigint, target bigint, background bigint")
-    tokens, *totals = partial_counts.groupBy("token").sum("target", "background").toArrow().columns
-    unigrams = np.zeros((2, size))
-    unigrams[:, tokens.to_numpy()] = [column.to_numpy() for column in totals]
-    return unigrams
+def _add_up(counts: pa.Table) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
+    """Each model's totals of a shard's distinct keys, each sent key's place among them, and the senders' bounds."""
+    keys, bounds = flat_values(counts["keys"])
+    places = np.unique(keys, return_inverse=True)[1]
+    return {name: np.bincount(places, flat_values(counts[name])[0]) for name in _MODELS}, places, bounds
+
+
+def _count_words(batches: Iterable[pa.RecordBatch], n_shards: int) -> Iterator[pa.RecordBatch]:
+    for block in _single_rows(batches):
+        places, _, in_target = _decode(block)
+        words = flat_values(block["words"])[0]
+        # A shard owns a range of hashes, so the sorted words are in the order of their shards.
+        shards = (words.view(np.uint64) >> np.uint64(32)).view(np.int64) * n_shards >> 32
+        yield _counts_by_shard(block, words, shards, places, in_target)
+
+
+def _look_up_words(counts: pa.Table, n_shards: int) -> pa.Table:
+    """The tokens and corpus totals of each block's words, in the order in which it sent them."""
+    totals, places, bounds = _add_up(counts)
+    is_known = totals["target"] >= _MIN_WORD_COUNT
+    # The shards take turns in numbering their words, so no two use the same token.
+    numbers = (np.cumsum(is_known) - 1) * n_shards + counts["shard"][0].as_py()
+    columns = {"tokens": np.where(is_known, numbers + _FIRST_WORD, _UNKNOWN), **totals}
+    senders = counts["block"].to_numpy()
+    return pa.table(
+        {
+            "to_block": counts["block"],
+            "shard": counts["shard"],
+            # Only one block is told, so that the sum over all blocks is the size of the vocabulary.
+            "n_known": np.where(senders == senders.min(), is_known.sum(), 0),
+            **{name: list_array(values.astype(np.int64)[places], bounds) for name, values in columns.items()},
+        }
+    )
 
 
-def _bigrams(tokens: np.ndarray, size: int, n_shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _encode_block(block: pa.Table, vocabulary: pa.Table) -> pa.Table:
+    """The block with tokens for words and an edge after each text. _EDGE and _UNKNOWN lead its list of tokens."""
+    vocabulary = vocabulary.sort_by("shard")
+    word_tokens = np.append([_EDGE, _UNKNOWN], flat_values(vocabulary["tokens"])[0])
+    tokens, firsts, token_places = np.unique(word_tokens, return_index=True, return_inverse=True)
+    places, bounds, _ = _decode(block)
+    has_words = np.diff(bounds) > 0
+    lengths = np.diff(bounds) + has_words
+    places = np.insert(token_places[places + _FIRST_WORD], bounds[1:][has_words], _EDGE)
+    kinds = np.minimum(places, _FIRST_WORD)
+    tallies = [np.bincount(own, minlength=_FIRST_WORD + 1) for own in (kinds[_in_target(block, lengths)], kinds)]
+    return pa.table(
+        {
+            "block": block["block"],
+            "n_known": [vocabulary["n_known"].to_numpy().sum()],
+            "doc_ids": block["doc_ids"],
+            "in_target": block["in_target"],
+            "lengths": _one_list(lengths),
+            "places": _packed(places),
+            "tokens": _one_list(tokens),
+            **{name: _one_list(np.append([0, 0], flat_values(vocabulary[name])[0])[firsts]) for name in _MODELS},
+            "tallies": _one_list(np.concatenate(tallies)),
+        }
+    )
+
+
+def _bigrams(tokens: np.ndarray, token_limit: int, n_shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A block's distinct bigrams in the order of their shards, those shards, and each token's place among them."""
     # A block ends with an edge, which rolls around to stand before its first word.
-    bigrams, places = np.unique(np.roll(tokens, 1) * size + tokens, return_inverse=True)
+    bigrams, places = np.unique(np.roll(tokens, 1) * token_limit + tokens, return_inverse=True)
     shards = scrambled(bigrams.view(np.uint64)) % np.uint64(n_shards)
     order = np.argsort(shards.astype(np.min_scalar_type(n_shards)), kind="stable")
     new_places = np.empty_like(order)
@@ -161,30 +259,16 @@ def _bigrams(tokens: np.ndarray, size: int, n_shards: int) -> tuple[np.ndarray,
     return bigrams[order], shards[order].view(np.int64), new_places[places]
 
 
-def _count_bigrams(batches: Iterable[pa.RecordBatch], size: int, n_shards: int) -> Iterator[pa.RecordBatch]:
+def _count_bigrams(batches: Iterable[pa.RecordBatch], token_limit: int, n_shards: int) -> Iterator[pa.RecordBatch]:
     for block in _single_rows(batches):
-        tokens, _, in_target = _decode(block)
-        bigrams, shards, places = _bigrams(tokens, size, n_shards)
-        shards, sizes = np.unique(shards, return_counts=True)
-        columns = {
-            "bigrams": bigrams,
-            "target": np.bincount(places[in_target], minlength=len(bigrams)).astype(np.int32),
-            "background": np.bincount(places).astype(np.int32),
-        }
-        yield pa.record_batch(
-            {
-                "block": pa.repeat(block["block"][0], len(shards)),
-                "shard": shards,
-                **{name: list_array(values, bounds_of(sizes)) for name, values in columns.items()},
-            }
-        )
+        places, _, in_target = _decode(block)
+        tokens = flat_values(block["tokens"])[0][places]
+        yield _counts_by_shard(block, *_bigrams(tokens, token_limit, n_shards), in_target)
 
 
 def _add_up_shard(counts: pa.Table) -> pa.Table:
     """The corpus totals of each block's bigrams, in the order in which it sent them."""
-    bigrams, bounds = flat_values(counts["bigrams"])
-    places = np.unique(bigrams, return_inverse=True)[1]
-    totals = {name: np.bincount(places, flat_values(counts[name])[0]) for name in ("target", "background")}
+    totals, places, bounds = _add_up(counts)
     return pa.table(
         {
             "to_block": counts["block"],
@@ -194,18 +278,19 @@ def _add_up_shard(counts: pa.Table) -> pa.Table:
     )
 
 
-def _score_block(block: pa.Table, totals: pa.Table, unigrams: np.ndarray, n_shards: int, smoothing: float) -> pa.Table:
-    size = unigrams.shape[1]
-    tokens, bounds, in_target = _decode(block)
+def _score_block(block: pa.Table, totals: pa.Table, corpus: _Corpus, n_shards: int, smoothing: float) -> pa.Table:
+    size = corpus.vocabulary_size
+    token_places, bounds, in_target = _decode(block)
     lengths, documents = np.diff(bounds), owners(bounds)
-    places = _bigrams(tokens, size, n_shards)[2]
-    own_bigrams, own_unigrams = (_counts_within(documents, values) for values in (places, tokens))
+    places = _bigrams(flat_values(block["tokens"])[0][token_places], corpus.token_limit, n_shards)[2]
+    own_bigrams, own_unigrams = (_counts_within(documents, values) for values in (places, token_places))
     totals = totals.sort_by("shard")
-    target_size = unigrams[0].sum() - in_target * lengths[documents]
+    target_size = corpus.tallies[0].sum() - in_target * lengths[documents]
 
     def entropy(model: int, name: str, is_own: np.ndarray | bool) -> pa.Array:
-        scale = target_size / np.maximum(unigrams[model].sum() - is_own * lengths[documents], 1)
-        words = scale * (unigrams[model][tokens] - is_own * own_unigrams)
+        unigrams = np.append(corpus.tallies[model, :_FIRST_WORD], flat_values(block[name])[0][_FIRST_WORD:])
+        scale = target_size / np.maximum(corpus.tallies[model].sum() - is_own * lengths[documents], 1)
+        words = scale * (unigrams[token_places] - is_own * own_unigrams)
         pairs = scale * np.maximum(flat_values(totals[name])[0][places] - is_own * own_bigrams, 0)
         # A text's first word follows an edge, and its own last token is one.
         contexts = np.roll(words, 1)

@@ -45,6 +45,25 @@ def test_entropies_are_those_of_plain_bigram_models(spark):
     assert [tuple(found[i])[1:] for i in (len(texts), len(texts) + 1)] == [(0, None, None, None)] * 2
 
 
+def test_a_word_seen_twice_is_known_however_large_the_target(spark):
+    texts = ["rare pair", "never seen", "rare pair once", "rare pair", *["a b " * 275_000] * 4]
+    found = by_id(score_documents(documents(spark, texts), F.col("doc_id") >= 2))
+
+    known = {"a", "b", "rare", "pair"}
+    tokens = [[*(word if word in known else " unknown" for word in text.split()), EDGE] for text in texts]
+    for i in range(3):
+        corpora = [[tokens[j] for j in range(first, len(tokens)) if j != i] for first in (2, 0)]
+        wanted = [entropy(tokens[i], corpus, sum(map(len, corpora[0])), len(known) + 2, 1000.0) for corpus in corpora]
+        assert [found[i].target_entropy, found[i].background_entropy] == pytest.approx(wanted)
+    assert found[0].target_entropy < found[1].target_entropy
+
+
+def test_corpora_without_rows_words_or_a_target(spark):
+    assert score_documents(documents(spark, []), F.lit(True)).collect() == []
+    assert [row.score for row in score_documents(documents(spark, [None, " "]), F.lit(True)).collect()] == [None] * 2
+    assert [row.score for row in score_documents(documents(spark, ["a a", "b"]), F.lit(False)).collect()] == [0] * 2
+
+
 def test_good_documents_of_the_sample_corpus_score_lower_than_junk(spark, sample_dir):
     labels = read_text_table(spark, sample_dir, "labels")
     rows = run_cross_entropy_difference(spark, sample_dir).join(labels, "doc_id").collect()

@@ -78,7 +78,8 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
     A host's score is its seed weight plus `damping` times what its neighbours pass on. Trust is split evenly over
     the hosts that one links to, distrust over those that link to it. This is personalised PageRank in units of one
     seed, so that a threshold means the same in a graph of any size. Repeated links count once, links within a host
-    not at all. Each step passes on only what the one before added, until no host gains `tolerance` any more.
+    not at all. Each step passes on only what the one before added, until all further steps could add less than
+    `tolerance` of either kind to all hosts together.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must be at least 0 and below 1, and tolerance above 0.")
@@ -92,7 +93,7 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
 
     masses = seeds.selectExpr("host", "stack(2, 'trust', trust, 'distrust', distrust) AS (kind, mass)")
     gains = [settle(masses.where(F.col("mass") > 0))]
-    while not gains[-1].where(F.col("mass") >= tolerance).isEmpty():
+    while _mass_to_come(gains[-1], damping) >= tolerance:
         # With both sides computed, Spark can split the moves of a much-linked host over several tasks.
         shares = settle(gains[-1].join(degrees, ["kind", "host"]))
         gains.append(
@@ -111,6 +112,12 @@ def run_url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(read_text_table(spark, data_dir, "pages"), literal_table(spark, RULES, RULE_COLUMNS))
 
 
+def _mass_to_come(gains: DataFrame, damping: float) -> float:
+    """The most of one kind that can follow from `gains`, as each step passes on at most `damping` of the last."""
+    moving = gains.groupBy("kind").agg(F.sum("mass")).collect()
+    return max((mass for _, mass in moving), default=0.0) * damping / (1 - damping)
+
+
 def _lower_ascii(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 

@@ -52,6 +52,16 @@ def test_scores_solve_the_page_rank_equations(spark):
         assert [found[i][name] if i in found else 0 for i in range(size)] == pytest.approx(list(wanted), abs=2e-3)
 
 
+def test_mass_spread_thinly_over_many_hosts_reaches_the_hub_behind_them(spark):
+    doorways = [f"doorway-{i}" for i in range(1200)]
+    edges = [edge for doorway in doorways for edge in (("hub", doorway), (doorway, "blocked"))]
+    links = literal_table(spark, edges, "source string, target string")
+    weights = [("hub", 0.25, 0.0), ("blocked", 0.0, 1.0)]
+    seeds = literal_table(spark, weights, "host string, trust double, distrust double")
+    found = by_id(propagate(links, seeds, damping=0.85))
+    assert (found["hub"].distrust, found["blocked"].trust) == pytest.approx((0.85**2, 0.25 * 0.85**2))
+
+
 def test_linking_to_spam_blocks_a_host_unless_trusted_hosts_link_to_it(spark):
     sites = {
         "https://casino.test/": "",

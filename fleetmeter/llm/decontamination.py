@@ -1,14 +1,15 @@
 """Finding training documents that hold benchmark text, also where single words were swapped.
 
 A document is contaminated if some WINDOW consecutive words, laid along a benchmark item, differ from it in at
-most MAX_SUBSTITUTIONS places. Case and punctuation do not count.
+most MAX_SUBSTITUTIONS places. A shorter item is its own window, of which the same share of words must agree.
+Case and punctuation do not count.
 
 Both sides are hashed under spaced seeds: masks that read the words at their 1s and ignore those at their 0s.
 Wherever the substitutions fall in a window, one of the masks fits around them, so the join of the hashes misses
 no overlap. The words around each hit are then compared with the item's.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -26,8 +27,22 @@ from fleetmeter.operators.lineage import materialize
 WINDOW = 15
 MAX_SUBSTITUTIONS = 3
 SEED_MASKS = ("1101111", "1111011", "11101000011")
-# Shorter items are phrases that clean text may well hold.
-MIN_ITEM_WORDS = 8
+# For each length of a window, masks of which one fits around any substitutions that it tolerates.
+MASKS_BY_WINDOW = {
+    **{window: ("1" * window,) for window in range(1, 5)},
+    5: ("1111", "11101", "11011", "10111"),
+    6: ("11111", "111101", "111011", "110111", "101111"),
+    7: ("11111", "111011", "110111"),
+    8: ("1101111", "1111011", "111111"),
+    9: ("1101111", "1111011"),
+    10: ("1111101", "11010111", "110110011", "11001111", "101011011"),
+    11: ("1101111", "111100011", "1100011011"),
+    12: ("1101111", "1111011", "111000111"),
+    13: ("1101111", "1111011", "111000111"),
+    14: SEED_MASKS,
+    WINDOW: SEED_MASKS,
+}
+_ALL_MASKS = tuple(dict.fromkeys(mask for masks in reversed(MASKS_BY_WINDOW.values()) for mask in masks))
 
 # Training hashes are first looked up in a Bloom filter of the benchmark's, so that few of them are shuffled.
 # Its size is fixed at 16 MB; for a benchmark that fills it, the join merely has more to do.
@@ -39,9 +54,9 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """For every row of documents (doc_id, text), whether it overlaps with an item (item_id, text) of the benchmark.
 
     Returns doc_id, `contaminated`, `n_items` (distinct item texts found), and of the longest overlap its
-    `matched_words` and `item_id` (the smallest in a tie). An item of fewer than WINDOW - MAX_SUBSTITUTIONS words
-    must occur whole, and one of fewer than MIN_ITEM_WORDS is ignored. Null and empty texts are clean and match
-    nothing. Ids may be null or repeated on both sides; other columns are ignored.
+    `matched_words` and `item_id` (the smallest in a tie). An item of fewer than WINDOW words is found where 80% of
+    them agree, so one of up to four words wherever it occurs whole, however common the phrase. Texts without words
+    are clean and match nothing. Ids may be null or repeated on both sides; other columns are ignored.
     """
     found = (
         _overlaps(documents, benchmark)
@@ -85,7 +100,13 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
     item_seeds = items.select("item_key", F.inline("seeds")).withColumnRenamed("at", "item_at")
 
-    seed_regions = partial(_seed_regions, bloom=documents.sparkSession.sparkContext.broadcast(_bloom(item_seeds)))
+    # Documents are hashed only under the masks that this benchmark's items use.
+    windows = items.select(F.least(F.size("words"), F.lit(WINDOW))).distinct().collect()
+    seed_regions = partial(
+        _seed_regions,
+        masks={mask for window, in windows for mask in MASKS_BY_WINDOW[window]},
+        bloom=documents.sparkSession.sparkContext.broadcast(_bloom(item_seeds)),
+    )
     regions = materialize(
         documents.select(*document_key(), valid_text()).mapInArrow(
             seed_regions,
@@ -126,17 +147,30 @@ def _passing(seeds: np.ndarray, cells: np.ndarray) -> np.ndarray:
     return places
 
 
-def _seeds(words: np.ndarray, bounds: np.ndarray, cells: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes under all masks that lie inside one text and pass the filter, and their ascending positions."""
-    all_seeds, all_places = [], []
-    for number, mask in enumerate(SEED_MASKS):
-        seeds = window_hashes(words, [i for i, reads in enumerate(mask) if reads == "1"]).view(np.int64) + number
-        places = np.arange(len(seeds)) if cells is None else _passing(seeds, cells)
-        places = places[places + len(mask) <= bounds[np.searchsorted(bounds, places, "right")]]
-        all_seeds.append(seeds[places])
-        all_places.append(places)
-    order = np.argsort(np.concatenate(all_places), kind="stable")
-    return np.concatenate(all_seeds)[order], np.concatenate(all_places)[order]
+def _mask_seeds(
+    words: np.ndarray, bounds: np.ndarray, mask: str, cells: np.ndarray | None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes under one mask that lie inside one text and pass the filter, and their positions."""
+    offsets = [i for i, reads in enumerate(mask) if reads == "1"]
+    seeds = window_hashes(words, offsets).view(np.int64) + _ALL_MASKS.index(mask)
+    places = np.arange(len(seeds)) if cells is None else _passing(seeds, cells)
+    places = places[places + len(mask) <= bounds[np.searchsorted(bounds, places, "right")]]
+    return seeds[places], places
+
+
+def _item_seeds(words: np.ndarray, bounds: np.ndarray, mask: str) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes under one mask of the items whose length calls for it, and their positions."""
+    windows = [window for window, masks in MASKS_BY_WINDOW.items() if mask in masks]
+    uses_mask = np.isin(np.minimum(np.diff(bounds), WINDOW), windows)
+    seeds, places = _mask_seeds(words, bounds, mask, None)
+    is_used = np.repeat(uses_mask, np.diff(bounds))[places]
+    return seeds[is_used], places[is_used]
+
+
+def _by_position(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The hashes of several masks (row 0) in the order of their positions (row 1)."""
+    entries = np.concatenate([np.empty((2, 0), np.int64), *parts], axis=1)
+    return entries.take(np.argsort(entries[1], kind="stable"), axis=1)
 
 
 def _seed_lists(seeds: np.ndarray, places: np.ndarray, bounds: np.ndarray, origins: np.ndarray) -> pa.Array:
@@ -147,20 +181,22 @@ def _seed_lists(seeds: np.ndarray, places: np.ndarray, bounds: np.ndarray, origi
 def _seed_items(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         words, bounds = folded_words(batch["text"])
-        seeds, places = _seeds(words, bounds, None)
+        seeds, places = _by_position(_item_seeds(words, bounds, mask) for mask in _ALL_MASKS)
         columns = {
             "item_key": batch["item_key"],
             "words": list_array(words.view(np.int64), bounds),
             "seeds": _seed_lists(seeds, places, np.searchsorted(places, bounds), bounds[:-1]),
         }
-        yield pa.record_batch(columns).filter(np.diff(bounds) >= MIN_ITEM_WORDS)
+        yield pa.record_batch(columns).filter(np.diff(bounds) > 0)
 
 
-def _seed_regions(batches: Iterable[pa.RecordBatch], bloom: Broadcast) -> Iterator[pa.RecordBatch]:
+def _seed_regions(
+    batches: Iterable[pa.RecordBatch], masks: Collection[str], bloom: Broadcast
+) -> Iterator[pa.RecordBatch]:
     """The seeds that pass the filter, grouped by the region of a text they start in, with the words around them."""
     for batch in slices(batches):
         words, bounds = folded_words(batch["text"])
-        seeds, places = _seeds(words, bounds, bloom.value)
+        seeds, places = _by_position(_mask_seeds(words, bounds, mask, bloom.value) for mask in masks)
         rows = np.searchsorted(bounds, places, "right") - 1
         regions = (places - bounds[rows]) // _WORDS_PER_REGION
         firsts = np.unique(bounds[rows] + regions, return_index=True)[1]
@@ -189,4 +225,5 @@ def _matched_words(words: np.ndarray, item: np.ndarray, shift: int) -> int:
     first, last = max(shift, 0), min(shift + len(item), len(words))
     agrees = words[first:last] == item[first - shift : last - shift]
     best_window = np.convolve(agrees, np.ones(WINDOW, np.int64)).max()
-    return int(agrees.sum()) if best_window >= min(WINDOW - MAX_SUBSTITUTIONS, len(item)) else 0
+    window = min(WINDOW, len(item))
+    return int(agrees.sum()) if best_window >= window - window * MAX_SUBSTITUTIONS // WINDOW else 0

@@ -1,12 +1,13 @@
 """Benchmark overlaps, against laying every item along every text."""
 
+import math
 import random
 import re
 from itertools import combinations
 
 from fleetmeter.llm.decontamination import (
+    MASKS_BY_WINDOW,
     MAX_SUBSTITUTIONS,
-    MIN_ITEM_WORDS,
     SEED_MASKS,
     WINDOW,
     drop_contaminated,
@@ -20,11 +21,11 @@ from tests.llm.corpus import by_id, documents, edited, prose, table, words
 
 def overlaps(text: str | None, item: str | None) -> bool:
     ours, theirs = (re.findall(r"[^\W_]+", (side or "").lower()) for side in (text, item))
-    needed = min(WINDOW - MAX_SUBSTITUTIONS, len(theirs))
+    needed = math.ceil(min(WINDOW, len(theirs)) * (WINDOW - MAX_SUBSTITUTIONS) / WINDOW)
     for shift in range(-len(theirs), len(ours)):
         agrees = [0 <= shift + i < len(ours) and ours[shift + i] == word for i, word in enumerate(theirs)]
         if sum(agrees) >= needed and any(sum(agrees[i : i + WINDOW]) >= needed for i in range(len(theirs))):
-            return len(theirs) >= MIN_ITEM_WORDS
+            return True
     return False
 
 
@@ -37,6 +38,27 @@ def test_some_mask_fits_around_any_substitutions():
         )
 
 
+def test_some_mask_fits_around_a_fifth_of_any_shorter_window():
+    for window in range(1, WINDOW):
+        for changed in combinations(range(window), window // 5):
+            assert any(
+                all(reads == "0" or start + i not in changed for i, reads in enumerate(mask))
+                for mask in MASKS_BY_WINDOW[window]
+                for start in range(window - len(mask) + 1)
+            )
+
+
+def test_short_items_are_found_where_four_fifths_of_their_words_agree(spark):
+    # The items and their corrupted copies are made up for the test.
+    items = {length: words(length, f"item {length}") for length in range(1, WINDOW)}
+    cases = [(n, places) for n in items for count in range(n // 5 + 2) for places in combinations(range(n), count)]
+    texts = [f"{prose(i % 3, 'a')} {edited(items[n], at)} {prose(i % 2, 'b')}" for i, (n, at) in enumerate(cases)]
+    benchmark = table(spark, "benchmark", [(n, " ".join(item)) for n, item in items.items()])
+    found = by_id(find_contamination(documents(spark, texts), benchmark))
+    wanted = [(n, n - len(places)) if 5 * len(places) <= n else (None, 0) for n, places in cases]
+    assert [(found[i].item_id, found[i].matched_words) for i in range(len(cases))] == wanted
+
+
 def test_overlaps_with_any_substitutions_are_those_of_brute_force(spark):
     chance = random.Random(0)
     item, short, phrase = words(24, "item"), words(9, "short"), words(7, "phrase")

@@ -73,15 +73,9 @@ class Census:
 def slices_in_order(rows: DataFrame, order: Sequence[str], slicing: Slicing) -> DataFrame:
     """Add a `slice` that cuts the crowded groups evenly along the columns of `order`, in which no two rows agree.
 
-    As in a range sort, some rows picked by their hash serve as borders, which costs one more pass.
+    The slices are Spark's range partitions. Their borders come from a sample that differs from run to run, so the
+    rows are checkpointed: every branch and every retry then sees the same slices.
     """
-    place, count = F.struct(*order), _shares(rows) * _SLOTS_PER_SHARE
-    picked = rows.where(slicing.in_crowded_group).select(place.alias("place")).orderBy(F.xxhash64("place")).limit(count)
-    borders = materialize(picked.agg(F.sort_array(F.collect_list("place")))).scalar()
-
-    def binary_search_step(passed: Column, step: Column) -> Column:
-        return F.when(F.get("borders", passed + step - 1) < place, passed + step).otherwise(passed)
-
-    steps = F.lit([2**power for power in reversed(range(count.bit_length()))])
-    number = F.when(slicing.in_crowded_group, F.aggregate(steps, F.lit(0), binary_search_step)).otherwise(0)
-    return rows.withColumn("borders", borders).withColumn("slice", number).drop("borders")
+    ranged = rows.repartitionByRange(_shares(rows) * _SLOTS_PER_SHARE, *order)
+    number = F.when(slicing.in_crowded_group, F.spark_partition_id()).otherwise(0)
+    return materialize(ranged.withColumn("slice", number))

@@ -1,5 +1,6 @@
 """The ways taken for crowded taxi-days and for large joins, forced on small rows, give the same results."""
 
+from collections import Counter
 from datetime import timedelta
 from itertools import product
 from random import Random
@@ -81,3 +82,16 @@ def test_many_trips_of_one_instant_are_cut_along_the_rest_of_their_order(spark,
     sizes = trip_sequence(raw).trips.groupBy(*TAXI_DAY, "slice").count()
     assert not slice_by_time(raw).is_even
     assert sizes.agg(F.max("count")).first()[0] < raw.count() / crowding.MIN_SHARES
+
+
+def test_ordered_slices_are_even_and_the_same_for_every_reader(spark):
+    rows = spark.range(26_000, numPartitions=4).withColumn("place", F.nullif("id", F.lit(20_000)))
+    slicing = crowding.Slicing(F.lit(0), is_even=False, in_crowded_group=F.col("id") >= 400)
+    sliced = crowding.slices_in_order(rows, ["place"], slicing)
+    found = sliced.orderBy("place").collect()
+    numbers = [row.slice for row in found if row.id >= 400]
+    assert sorted(row.id for row in found) == list(range(26_000))
+    assert {row.slice for row in found if row.id < 400} == {0}
+    assert numbers == sorted(numbers)
+    assert max(Counter(numbers).values()) < 2 * len(numbers) / len(set(numbers))
+    assert set(sliced.collect()) == set(found)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetmeter.functions.text import has_text, trim
-from fleetmeter.incremental.trip_store import arrival_batches, with_keys_of
+from fleetmeter.incremental.trip_store import arrival_batches, join_keys_of, with_keys_of
 from fleetmeter.models.staging import CLEANED_COLUMNS, STAGED_COLUMNS, is_valid_trip, stage_trips
 from fleetmeter.operators.lineage import materialize
 from fleetmeter.sources.schemas import START
@@ -53,7 +53,7 @@ class TripHistory:
         """Store the trips as delivered as the first versions, unless that has been done."""
         if not self.table.exists():
             unknown = {name: F.lit(None).cast(data_type) for name, data_type in _VALIDITY.items()}
-            self.table.replace(stage_trips(raw).withColumns(unknown))
+            self.table.load(stage_trips(raw).withColumns(unknown))
         return self
 
     def apply(self, updates: DataFrame) -> None:
@@ -72,7 +72,8 @@ class TripHistory:
             .select(*STAGED_COLUMNS, *_VALIDITY)
         )
         months = self.table.partitions_of(versions)
-        self.table.replace_partitions(with_keys_of(self.table.read(months), batch, "left_anti").union(versions), months)
+        spared, rest = join_keys_of(self.table.read(months), batch, "left_anti")
+        self.table.replace_partitions(spared.union(versions), months, rest)
 
     def as_of(self, moment: datetime) -> DataFrame:
         """The staged trips as they stood when everything received up to and including `moment` was known."""

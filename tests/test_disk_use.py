@@ -1,5 +1,6 @@
 """Jobs shuffle only the rows and columns that they must, also where no side of a join is small enough to broadcast."""
 
+import math
 from collections.abc import Callable
 from datetime import timedelta
 from pathlib import Path
@@ -8,13 +9,14 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from fleetmeter.incremental.history import TripHistory
 from fleetmeter.incremental.trip_store import TripStore
 from fleetmeter.models.staging import stage_trips
 from fleetmeter.operators import joins, sieve
 from fleetmeter.sources.tables import read_table, read_trips
 from fleetmeter.storage.tables import monthly
 from tests.compare import assert_same_table, expected, values
-from tests.data import at, trip, update, withdrawal, write_data_folder
+from tests.data import at, frame, trip, update, withdrawal, write_data_folder
 
 TRIP_COUNT, PADDING = 1000, 4000
 # What one shuffle of all padded trips takes at least.
@@ -90,3 +92,15 @@ def test_a_task_may_load_more_partitions_than_it_keeps_files_open(spark, warehou
     assert values(table.read(), "id") == list(range(120))
     assert values(table.read(["2020-02-01"]), "id") == [1, 41, 81]
     assert spark.conf.getAll == settings
+
+
+def test_the_history_shuffles_only_the_versions_that_change(spark, warehouse, padded_dir, shuffling_little):
+    raw, updates = read_trips(spark, padded_dir), read_table(spark, padded_dir, "trip_updates")
+    history = TripHistory(warehouse)
+    shuffling_little(lambda: history.start_from(raw).apply(updates))
+    assert_same_table(history.table.read(), expected(padded_dir, "trip_version_history"))
+
+
+def test_staging_gives_zero_one_sign_with_and_without_copies(spark):
+    rows = [trip(tips=-0.0), trip(unique_key="copy", tips=-0.0), trip(unique_key=" copy", tips=0.0)]
+    assert [math.copysign(1, tips) for tips in values(stage_trips(frame(spark, rows)), "tips")] == [1, 1]

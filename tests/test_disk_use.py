@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetmeter.incremental.history import TripHistory
 from fleetmeter.incremental.trip_store import TripStore
+from fleetmeter.jobs import JOBS
 from fleetmeter.models.staging import stage_trips
 from fleetmeter.operators import joins, sieve
 from fleetmeter.sources.tables import read_table, read_trips
@@ -104,3 +105,8 @@ def test_the_history_shuffles_only_the_versions_that_change(spark, warehouse, pa
 def test_staging_gives_zero_one_sign_with_and_without_copies(spark):
     rows = [trip(tips=-0.0), trip(unique_key="copy", tips=-0.0), trip(unique_key=" copy", tips=0.0)]
     assert [math.copysign(1, tips) for tips in values(stage_trips(frame(spark, rows)), "tips")] == [1, 1]
+
+
+def test_the_staging_view_shuffles_only_trips_that_share_a_key(spark, padded_dir, shuffling_little):
+    staged = shuffling_little(JOBS["stage_trips"](spark, padded_dir).toArrow)
+    assert_same_table(staged, expected(padded_dir, "stage_trips"))

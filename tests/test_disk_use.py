@@ -10,8 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetmeter.incremental.history import TripHistory
+from fleetmeter.incremental.maintained import MaintainedDays, MaintainedSessions
+from fleetmeter.incremental.touched import TouchedDays
 from fleetmeter.incremental.trip_store import TripStore
 from fleetmeter.jobs import JOBS
+from fleetmeter.models.daily import taxi_days
 from fleetmeter.models.staging import stage_trips
 from fleetmeter.operators import joins, sieve
 from fleetmeter.sources.tables import read_table, read_trips
@@ -110,3 +113,17 @@ def test_staging_gives_zero_one_sign_with_and_without_copies(spark):
 def test_the_staging_view_shuffles_only_trips_that_share_a_key(spark, padded_dir, shuffling_little):
     staged = shuffling_little(JOBS["stage_trips"](spark, padded_dir).toArrow)
     assert_same_table(staged, expected(padded_dir, "stage_trips"))
+
+
+def test_the_trips_of_touched_days_are_found_without_a_shuffle(spark, padded_dir, shuffling_little):
+    raw = read_trips(spark, padded_dir)
+    assert len(shuffling_little(lambda: TouchedDays(raw).trips_on_them(raw).toArrow())) == raw.count()
+
+
+def test_a_refresh_ignores_the_trips_of_untouched_days(spark, warehouse):
+    late = [trip(taxi="touched")]
+    touched, trips = TouchedDays(frame(spark, late)), frame(spark, [*late, trip(taxi="other"), trip(taxi="other")])
+    for model in (MaintainedDays(warehouse, "live", "days", taxi_days), MaintainedSessions(warehouse, "live", "work")):
+        model.build(frame(spark, [trip(taxi="other")]))
+        model.refresh(touched, trips)
+        assert values(model.table.read(), "taxi_id", "total_trips") == [("other", 1), ("touched", 1)]

@@ -127,3 +127,10 @@ def test_a_refresh_ignores_the_trips_of_untouched_days(spark, warehouse):
         model.build(frame(spark, [trip(taxi="other")]))
         model.refresh(touched, trips)
         assert values(model.table.read(), "taxi_id", "total_trips") == [("other", 1), ("touched", 1)]
+
+
+def test_an_upsert_does_not_shuffle_the_rows_that_stay(spark, warehouse, shuffling_little):
+    trips, table = padded_trips("pickup_location"), warehouse.table("live", "trips", monthly("trip_start_timestamp"))
+    table.replace(frame(spark, trips))
+    shuffling_little(lambda: table.upsert(frame(spark, [trips[0] | {"fare": 20}]), ["unique_key"]))
+    assert values(table.read(), "fare") == [*[10] * (TRIP_COUNT - 1), 20]

@@ -134,3 +134,8 @@ def test_an_upsert_does_not_shuffle_the_rows_that_stay(spark, warehouse, shuffli
     table.replace(frame(spark, trips))
     shuffling_little(lambda: table.upsert(frame(spark, [trips[0] | {"fare": 20}]), ["unique_key"]))
     assert values(table.read(), "fare") == [*[10] * (TRIP_COUNT - 1), 20]
+
+
+def test_merged_trips_are_stored_and_staged_without_shuffling_them_all(spark, padded_dir, shuffling_little):
+    staged = shuffling_little(lambda: JOBS["upsert_trip_updates"](spark, padded_dir).toArrow())
+    assert_same_table(staged, expected(padded_dir, "updated_staged_trips"))

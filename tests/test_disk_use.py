@@ -139,3 +139,8 @@ def test_an_upsert_does_not_shuffle_the_rows_that_stay(spark, warehouse, shuffli
 def test_merged_trips_are_stored_and_staged_without_shuffling_them_all(spark, padded_dir, shuffling_little):
     staged = shuffling_little(lambda: JOBS["upsert_trip_updates"](spark, padded_dir).toArrow())
     assert_same_table(staged, expected(padded_dir, "updated_staged_trips"))
+
+
+def test_daily_totals_do_not_shuffle_the_text_of_the_keys(spark, shuffling_little):
+    days = taxi_days(frame(spark, padded_trips("unique_key")))
+    assert sum(shuffling_little(lambda: values(days, "total_trips"))) == TRIP_COUNT

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fleetmeter.incremental.history import TripHistory
 from fleetmeter.incremental.maintained import MaintainedDays, MaintainedSessions
 from fleetmeter.incremental.touched import TouchedDays
-from fleetmeter.incremental.trip_store import TripStore
+from fleetmeter.incremental.trip_store import TripStore, apply_updates
 from fleetmeter.jobs import JOBS
 from fleetmeter.models.daily import taxi_days
 from fleetmeter.models.staging import stage_trips
@@ -144,3 +144,8 @@ def test_merged_trips_are_stored_and_staged_without_shuffling_them_all(spark, pa
 def test_daily_totals_do_not_shuffle_the_text_of_the_keys(spark, shuffling_little):
     days = taxi_days(frame(spark, padded_trips("unique_key")))
     assert sum(shuffling_little(lambda: values(days, "total_trips"))) == TRIP_COUNT
+
+
+def test_applying_updates_to_a_source_shuffles_only_their_keys_trips(spark, padded_dir, shuffling_little):
+    merged = apply_updates(read_trips(spark, padded_dir), read_table(spark, padded_dir, "trip_updates"))
+    assert_same_table(shuffling_little(merged.toArrow), expected(padded_dir, "updated_trips"))

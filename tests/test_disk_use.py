@@ -5,7 +5,9 @@ from collections.abc import Callable
 from datetime import timedelta
 from pathlib import Path
 from random import Random
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -149,3 +151,10 @@ def test_daily_totals_do_not_shuffle_the_text_of_the_keys(spark, shuffling_littl
 def test_applying_updates_to_a_source_shuffles_only_their_keys_trips(spark, padded_dir, shuffling_little):
     merged = apply_updates(read_trips(spark, padded_dir), read_table(spark, padded_dir, "trip_updates"))
     assert_same_table(shuffling_little(merged.toArrow), expected(padded_dir, "updated_trips"))
+
+
+def test_a_replay_compresses_its_inbox_and_its_output(spark, warehouse, tmp_path):
+    JOBS["stream_stage_trips"](spark, write_data_folder(tmp_path, taxi_trips=[trip()]), warehouse)
+    files = Path(urlparse(warehouse.root).path).rglob("part-*.parquet")
+    footers = [footer for footer in map(pq.read_metadata, files) if footer.num_rows]
+    assert [footer.row_group(0).column(0).compression for footer in footers] == ["ZSTD", "ZSTD"]

@@ -19,6 +19,7 @@ from fleetmeter.jobs import JOBS
 from fleetmeter.models.daily import taxi_days
 from fleetmeter.models.staging import stage_trips
 from fleetmeter.operators import joins, sieve
+from fleetmeter.plans.project import Project
 from fleetmeter.sources.tables import read_table, read_trips
 from fleetmeter.storage.tables import monthly
 from tests.compare import assert_same_table, expected, values
@@ -153,6 +154,13 @@ def test_applying_updates_to_a_source_shuffles_only_their_keys_trips(spark, padd
     assert_same_table(shuffling_little(merged.toArrow), expected(padded_dir, "updated_trips"))
 
 
+def test_conflicts_are_set_aside_without_shuffling_the_sound_trips(warehouse, padded_dir, shuffling_little):
+    project = Project.of_data_folder(warehouse, padded_dir)
+    shuffling_little(project.set_aside_conflicts)
+    assert len(shuffling_little(project.source().toArrow)) == TRIP_COUNT
+    assert values(warehouse.read("quarantine", "conflicting_trips"), "fare") == [10, 11]
+
+
 def test_a_replay_compresses_its_inbox_and_its_output(spark, warehouse, tmp_path):
     JOBS["stream_stage_trips"](spark, write_data_folder(tmp_path, taxi_trips=[trip()]), warehouse)
     files = Path(urlparse(warehouse.root).path).rglob("part-*.parquet")

@@ -166,3 +166,8 @@ def test_a_replay_compresses_its_inbox_and_its_output(spark, warehouse, tmp_path
     files = Path(urlparse(warehouse.root).path).rglob("part-*.parquet")
     footers = [footer for footer in map(pq.read_metadata, files) if footer.num_rows]
     assert [footer.row_group(0).column(0).compression for footer in footers] == ["ZSTD", "ZSTD"]
+
+
+def test_restatements_do_not_shuffle_the_untouched_trips(spark, padded_dir, shuffling_little):
+    changes = shuffling_little(lambda: JOBS["daily_restatements"](spark, padded_dir).toArrow())
+    assert_same_table(changes, expected(padded_dir, "daily_restatements"))

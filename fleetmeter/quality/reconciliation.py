@@ -11,6 +11,7 @@ from fleetmeter.models.daily import TAXI_DAY, taxi_days
 from fleetmeter.models.sessions import work_sessions
 from fleetmeter.models.staging import CLEANED_COLUMNS, REVENUE, STAGED_COLUMNS, is_valid_trip, stage_trips
 from fleetmeter.operators.lineage import materialize
+from fleetmeter.operators.sieve import sift_repeats
 from fleetmeter.quality.data_tests import ModelReport, Outcome, check_model, warn_of_failures
 from fleetmeter.session import together
 from fleetmeter.sources.tables import read_trips
@@ -26,11 +27,12 @@ LAWS = {
 
 def reconcile_layers(raw: DataFrame, staged: DataFrame, daily: DataFrame, sessions: DataFrame) -> DataFrame:
     """One row per taxi of the source with what each layer holds for it. No figure is derived from another layer's."""
+    repeats, _ = sift_repeats(raw, trim("unique_key"))
     layers = [
         raw.where(has_text("taxi_id"))
         .groupBy(trim("taxi_id").alias("taxi_id"))
         .agg(F.count("*").alias("raw_rows"), F.count_if(~is_valid_trip()).alias("rejected_rows")),
-        raw.where(is_valid_trip())
+        repeats.where(is_valid_trip())
         .selectExpr(*CLEANED_COLUMNS)
         .groupBy(*STAGED_COLUMNS)
         .count()

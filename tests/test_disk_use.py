@@ -171,3 +171,8 @@ def test_a_replay_compresses_its_inbox_and_its_output(spark, warehouse, tmp_path
 def test_restatements_do_not_shuffle_the_untouched_trips(spark, padded_dir, shuffling_little):
     changes = shuffling_little(lambda: JOBS["daily_restatements"](spark, padded_dir).toArrow())
     assert_same_table(changes, expected(padded_dir, "daily_restatements"))
+
+
+def test_reconciling_counts_copies_without_shuffling_all_trips(spark, padded_dir, shuffling_little):
+    figures = shuffling_little(lambda: JOBS["reconcile_layers"](spark, padded_dir).toArrow())
+    assert_same_table(figures, expected(padded_dir, "reconcile_layers"))

@@ -22,6 +22,7 @@ from fleetmeter.operators import joins, sieve
 from fleetmeter.plans.project import Project
 from fleetmeter.sources.tables import read_table, read_trips
 from fleetmeter.storage.tables import monthly
+from fleetmeter.streaming.trip_log import TripLog
 from tests.compare import assert_same_table, expected, values
 from tests.data import at, frame, trip, update, withdrawal, write_data_folder
 
@@ -176,3 +177,10 @@ def test_restatements_do_not_shuffle_the_untouched_trips(spark, padded_dir, shuf
 def test_reconciling_counts_copies_without_shuffling_all_trips(spark, padded_dir, shuffling_little):
     figures = shuffling_little(lambda: JOBS["reconcile_layers"](spark, padded_dir).toArrow())
     assert_same_table(figures, expected(padded_dir, "reconcile_layers"))
+
+
+def test_a_stream_logs_and_finds_trips_without_shuffling_them(spark, warehouse, padded_dir, shuffling_little):
+    trips = read_trips(spark, padded_dir).withColumn("trip_date", F.to_date("trip_start_timestamp"))
+    log = TripLog(warehouse, "trips")
+    assert len(shuffling_little(lambda: log.add(trips, 0)[1].toArrow())) == trips.count()
+    assert values(log.add(trips.where("fare = 11"), 1)[1], "fare") == [10, 10, 10, 11, 11]

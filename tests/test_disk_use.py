@@ -169,6 +169,12 @@ def test_a_replay_compresses_its_inbox_and_its_output(spark, warehouse, tmp_path
     assert [footer.row_group(0).column(0).compression for footer in footers] == ["ZSTD", "ZSTD"]
 
 
+def test_the_daily_stream_keeps_no_state_for_each_trip(spark, warehouse, tmp_path):
+    days = JOBS["stream_daily_metrics"](spark, write_data_folder(tmp_path, taxi_trips=[trip()]), warehouse)
+    assert values(days, "total_trips") == [1]
+    assert not list(Path(urlparse(warehouse.path("_streams", "daily_metrics")).path).glob("*/state/*"))
+
+
 def test_restatements_do_not_shuffle_the_untouched_trips(spark, padded_dir, shuffling_little):
     changes = shuffling_little(lambda: JOBS["daily_restatements"](spark, padded_dir).toArrow())
     assert_same_table(changes, expected(padded_dir, "daily_restatements"))

@@ -190,3 +190,8 @@ def test_a_stream_logs_and_finds_trips_without_shuffling_them(spark, warehouse,
     log = TripLog(warehouse, "trips")
     assert len(shuffling_little(lambda: log.add(trips, 0)[1].toArrow())) == trips.count()
     assert values(log.add(trips.where("fare = 11"), 1)[1], "fare") == [10, 10, 10, 11, 11]
+
+
+def test_the_staging_tests_do_not_shuffle_whole_trips(warehouse, padded_dir, shuffling_little):
+    (report,) = shuffling_little(lambda: Project.of_data_folder(warehouse, padded_dir).test("stage_trips"))
+    assert (report.row_count, [outcome.failures for outcome in report.failed]) == (TRIP_COUNT + 1, [1])

@@ -195,3 +195,8 @@ def test_a_stream_logs_and_finds_trips_without_shuffling_them(spark, warehouse,
 def test_the_staging_tests_do_not_shuffle_whole_trips(warehouse, padded_dir, shuffling_little):
     (report,) = shuffling_little(lambda: Project.of_data_folder(warehouse, padded_dir).test("stage_trips"))
     assert (report.row_count, [outcome.failures for outcome in report.failed]) == (TRIP_COUNT + 1, [1])
+
+
+def test_a_full_build_never_shuffles_whole_trips(spark, padded_dir, shuffling_little):
+    summary = shuffling_little(lambda: JOBS["project"](spark, padded_dir))
+    assert_same_table(summary, expected(padded_dir, "build_summary"))

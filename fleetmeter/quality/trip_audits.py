@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from fleetmeter.functions.clock import date_of, month_of, share_of_day, whole_seconds
 from fleetmeter.functions.numbers import exact_sum, or_zero, row_total
 from fleetmeter.functions.text import trim
-from fleetmeter.models.staging import REVENUE, read_staged, stage_by_fingerprint
+from fleetmeter.models.staging import REVENUE, clean_trips, read_staged, stage_by_fingerprint
+from fleetmeter.operators.copies import drop_copies, repeats_previous
 from fleetmeter.operators.crowding import Census
 from fleetmeter.sources.schemas import END, START
 from fleetmeter.sources.tables import read_trips
@@ -62,16 +63,18 @@ def _instants(raw: DataFrame) -> DataFrame:
     both_ends = ("taxi_id", f"stack(2, {START}, 1, NULL, {END}, -1, {START}) AS (instant, change, began)")
     census = Census(raw.where(has_length).selectExpr(*both_ends), [trim("taxi_id"), date_of("instant")])
     slicing = census.plan_slices(share_of_day("instant"))
-    ends = stage_by_fingerprint(raw, where=has_length).selectExpr(*both_ends)
+    trips, hashes = clean_trips(raw).where(has_length), ("key_hash", "content_hash")
+    ends = (trips if slicing.is_even else drop_copies(trips)).selectExpr(*both_ends, *hashes)
     sliced = ends.withColumns({"day": date_of("instant"), "slice": slicing.number})
-    return (
-        (sliced.repartition(*_SLICE) if slicing.is_even else sliced)
-        .groupBy(*_SLICE, "instant")
-        .agg(
-            F.count_if(F.col("change") > 0).alias("starts"),
-            F.sum("change").alias("change"),
-            F.max("began").alias("began"),
-        )
+    if slicing.is_even:
+        # Copies meet in their slice anyway, so they need no shuffle of their own.
+        event = ("instant", "change", *hashes)
+        is_copy = repeats_previous(Window.partitionBy(*_SLICE).orderBy(*event), *event)
+        sliced = sliced.withColumn("is_copy", is_copy).where("is_copy IS NOT TRUE")
+    return sliced.groupBy(*_SLICE, "instant").agg(
+        F.count_if(F.col("change") > 0).alias("starts"),
+        F.sum("change").alias("change"),
+        F.max("began").alias("began"),
     )
 
 

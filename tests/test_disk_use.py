@@ -192,6 +192,14 @@ def test_a_stream_logs_and_finds_trips_without_shuffling_them(spark, warehouse,
     assert values(log.add(trips.where("fare = 11"), 1)[1], "fare") == [10, 10, 10, 11, 11]
 
 
+def test_overlaps_shed_copies_in_the_shuffle_of_their_sweep(spark, tmp_path, capsys):
+    trips = [trip("2023-03-01 23:55"), trip("2023-03-02 00:00")]
+    overlaps = JOBS["overlapping_trips"](spark, write_data_folder(tmp_path, taxi_trips=trips * 2))
+    assert overlaps.collect() == [("cab", 2, 2, 2, at("2023-03-02 00:00"))]
+    overlaps.explain()
+    assert capsys.readouterr().out.split("== Initial Plan ==")[0].count("- Exchange ") == 2
+
+
 def test_the_staging_tests_do_not_shuffle_whole_trips(warehouse, padded_dir, shuffling_little):
     (report,) = shuffling_little(lambda: Project.of_data_folder(warehouse, padded_dir).test("stage_trips"))
     assert (report.row_count, [outcome.failures for outcome in report.failed]) == (TRIP_COUNT + 1, [1])

@@ -13,6 +13,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,7 @@ _BLOCK_BYTES = 1 << 22
 _ENTRIES_PER_SHARD = 2_000_000
 # A block's texts lie end to end in `places`, as positions in its list of distinct words or tokens.
 _BLOCK_COLUMNS = "doc_ids array<bigint>, in_target array<boolean>, lengths array<bigint>, places binary"
-_COUNT_COLUMNS = "block bigint, shard bigint, keys array<bigint>, target array<int>, background array<int>"
+_COUNT_COLUMNS = "block bigint, shard bigint, counts binary"
 _UNIGRAM_COLUMNS = "tokens array<bigint>, target array<bigint>, background array<bigint>"
 _SCORE_COLUMNS = "doc_id bigint, n_tokens bigint, target_entropy double, background_entropy double"
 
@@ -67,10 +68,10 @@ def score_documents(documents: DataFrame, in_target: Column, smoothing: float =
     corpus = _measure(blocks)
     n_shards = _shard_count(blocks, corpus.tallies[1].sum())
     totals = settle(
-        blocks.drop(*_MODELS)
+        blocks.drop("unigrams")
         .mapInArrow(partial(_count_bigrams, token_limit=corpus.token_limit, n_shards=n_shards), _COUNT_COLUMNS)
         .groupBy("shard")
-        .applyInArrow(_add_up_shard, "to_block bigint, shard bigint, target array<float>, background array<float>")
+        .applyInArrow(_add_up_shard, "to_block bigint, shard bigint, totals binary")
     )
 
     def score_block(block: pa.Table, block_totals: pa.Table) -> pa.Table:
@@ -111,14 +112,16 @@ def _encode(texts: DataFrame) -> DataFrame:
         .groupBy("shard")
         .applyInArrow(look_up_words, f"to_block bigint, shard bigint, n_known bigint, {_UNIGRAM_COLUMNS}")
     )
-    columns = f"block bigint, n_known bigint, {_BLOCK_COLUMNS}, {_UNIGRAM_COLUMNS}, tallies array<bigint>"
-    return settle(blocks.groupBy("block").cogroup(vocabulary.groupBy("to_block")).applyInArrow(_encode_block, columns))
+    figures = "n_known bigint, last_token bigint, tallies array<bigint>"
+    columns = f"block bigint, {figures}, {_BLOCK_COLUMNS}, tokens binary, unigrams binary"
+    answered = blocks.drop("words").groupBy("block").cogroup(vocabulary.groupBy("to_block"))
+    return settle(answered.applyInArrow(_encode_block, columns))
 
 
 def _measure(blocks: DataFrame) -> _Corpus:
     shape = len(_MODELS), _FIRST_WORD + 1
     tallies = (F.sum(F.col("tallies")[i]) for i in range(math.prod(shape)))
-    figures = blocks.agg(F.sum("n_known"), F.max(F.array_max("tokens")), *tallies).first()
+    figures = blocks.agg(F.sum("n_known"), F.max("last_token"), *tallies).first()
     n_known, last_token, *counts = (figure or 0 for figure in figures)
     return _Corpus(n_known + _FIRST_WORD, last_token + 1, np.reshape(counts, shape))
 
@@ -138,7 +141,7 @@ def _split_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 "doc_ids": _one_list(batch["doc_id"]),
                 "in_target": _one_list(batch["in_target"]),
                 "lengths": _one_list(lengths),
-                "places": _packed(places),
+                "places": [_packed(places)],
                 "words": _one_list(words.view(np.int64)),
             }
         )
@@ -148,9 +151,23 @@ def _one_list(values: np.ndarray | pa.Array) -> pa.ListArray:
     return list_array(values, [0, len(values)])
 
 
-def _packed(places: np.ndarray) -> pa.Array:
-    """The places as one compressed value, since they are most of what a block takes on disk."""
-    return pa.array([pa.compress(places.astype(np.int32).tobytes(), "zstd", asbytes=True)], pa.binary())
+def _packed(numbers: np.ndarray) -> bytes:
+    """One or several equally long rows of whole numbers as one compressed value, led by its size before that.
+
+    Bytes of the same weight are put side by side, so that the upper ones of small or sorted numbers cost nothing.
+    """
+    planes = np.ascontiguousarray(numbers, np.int64).reshape(-1, 1).view(np.uint8).T.tobytes()
+    return len(planes).to_bytes(8) + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _packed_parts(rows: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.array([_packed(rows[:, start:end]) for start, end in pairwise(bounds)], pa.binary())
+
+
+def _unpacked(values: pa.Array | pa.ChunkedArray, n_rows: int = 1) -> list[np.ndarray]:
+    """The rows of numbers in each packed value."""
+    planes = (pa.decompress(value[8:], int.from_bytes(value[:8]), "zstd") for value in values.to_pylist())
+    return [np.frombuffer(part, np.uint8).reshape(8, -1).T.copy().view(np.int64).reshape(n_rows, -1) for part in planes]
 
 
 def _single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,8 +177,7 @@ def _single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _decode(block: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A block's places, the bounds of its documents, and whether each place is in the target."""
     lengths = flat_values(block["lengths"])[0]
-    places = np.frombuffer(pa.decompress(block["places"][0].as_py(), 4 * int(lengths.sum()), "zstd"), np.int32)
-    return places.astype(np.int64), bounds_of(lengths), _in_target(block, lengths)
+    return _unpacked(block["places"])[0].ravel(), bounds_of(lengths), _in_target(block, lengths)
 
 
 def _in_target(block: pa.RecordBatch | pa.Table, lengths: np.ndarray) -> np.ndarray:
@@ -173,25 +189,22 @@ def _counts_by_shard(
 ) -> pa.RecordBatch:
     """One row per shard with how often `places` names each of its keys, which lie in the order of their shards."""
     shards, sizes = np.unique(shards, return_counts=True)
-    columns = {
-        "keys": keys,
-        "target": np.bincount(places[in_target], minlength=len(keys)).astype(np.int32),
-        "background": np.bincount(places).astype(np.int32),
-    }
+    counts = np.stack([keys, np.bincount(places[in_target], minlength=len(keys)), np.bincount(places)])
     return pa.record_batch(
         {
             "block": pa.repeat(block["block"][0], len(shards)),
             "shard": shards,
-            **{name: list_array(values, bounds_of(sizes)) for name, values in columns.items()},
+            "counts": _packed_parts(counts, bounds_of(sizes)),
         }
     )
 
 
 def _add_up(counts: pa.Table) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
     """Each model's totals of a shard's distinct keys, each sent key's place among them, and the senders' bounds."""
-    keys, bounds = flat_values(counts["keys"])
+    sent = _unpacked(counts["counts"], 1 + len(_MODELS))
+    (keys, *by_model), bounds = np.hstack(sent), bounds_of(np.array([part.shape[1] for part in sent]))
     places = np.unique(keys, return_inverse=True)[1]
-    return {name: np.bincount(places, flat_values(counts[name])[0]) for name in _MODELS}, places, bounds
+    return {name: np.bincount(places, own) for name, own in zip(_MODELS, by_model)}, places, bounds
 
 
 def _count_words(batches: Iterable[pa.RecordBatch], n_shards: int) -> Iterator[pa.RecordBatch]:
@@ -233,17 +246,19 @@ def _encode_block(block: pa.Table, vocabulary: pa.Table) -> pa.Table:
     places = np.insert(token_places[places + _FIRST_WORD], bounds[1:][has_words], _EDGE)
     kinds = np.minimum(places, _FIRST_WORD)
     tallies = [np.bincount(own, minlength=_FIRST_WORD + 1) for own in (kinds[_in_target(block, lengths)], kinds)]
+    unigrams = np.stack([np.append([0, 0], flat_values(vocabulary[name])[0])[firsts] for name in _MODELS])
     return pa.table(
         {
             "block": block["block"],
             "n_known": [vocabulary["n_known"].to_numpy().sum()],
+            "last_token": tokens[-1:],
+            "tallies": _one_list(np.concatenate(tallies)),
             "doc_ids": block["doc_ids"],
             "in_target": block["in_target"],
             "lengths": _one_list(lengths),
-            "places": _packed(places),
-            "tokens": _one_list(tokens),
-            **{name: _one_list(np.append([0, 0], flat_values(vocabulary[name])[0])[firsts]) for name in _MODELS},
-            "tallies": _one_list(np.concatenate(tallies)),
+            "places": [_packed(places)],
+            "tokens": [_packed(tokens)],
+            "unigrams": [_packed(unigrams)],
         }
     )
 
@@ -262,7 +277,7 @@ def _bigrams(tokens: np.ndarray, token_limit: int, n_shards: int) -> tuple[np.nd
 def _count_bigrams(batches: Iterable[pa.RecordBatch], token_limit: int, n_shards: int) -> Iterator[pa.RecordBatch]:
     for block in _single_rows(batches):
         places, _, in_target = _decode(block)
-        tokens = flat_values(block["tokens"])[0][places]
+        tokens = _unpacked(block["tokens"])[0].ravel()[places]
         yield _counts_by_shard(block, *_bigrams(tokens, token_limit, n_shards), in_target)
 
 
@@ -273,7 +288,7 @@ def _add_up_shard(counts: pa.Table) -> pa.Table:
         {
             "to_block": counts["block"],
             "shard": counts["shard"],
-            **{name: list_array(values.astype(np.float32)[places], bounds) for name, values in totals.items()},
+            "totals": _packed_parts(np.stack([totals[name][places] for name in _MODELS]), bounds),
         }
     )
 
@@ -282,16 +297,19 @@ def _score_block(block: pa.Table, totals: pa.Table, corpus: _Corpus, n_shards: i
     size = corpus.vocabulary_size
     token_places, bounds, in_target = _decode(block)
     lengths, documents = np.diff(bounds), owners(bounds)
-    places = _bigrams(flat_values(block["tokens"])[0][token_places], corpus.token_limit, n_shards)[2]
+    places = _bigrams(_unpacked(block["tokens"])[0].ravel()[token_places], corpus.token_limit, n_shards)[2]
     own_bigrams, own_unigrams = (_counts_within(documents, values) for values in (places, token_places))
-    totals = totals.sort_by("shard")
+    unigram_totals = _unpacked(block["unigrams"], len(_MODELS))[0]
+    # A block without a word has asked no shard.
+    answers = _unpacked(totals.sort_by("shard")["totals"], len(_MODELS))
+    bigram_totals = np.hstack(answers) if answers else np.empty((len(_MODELS), 0), np.int64)
     target_size = corpus.tallies[0].sum() - in_target * lengths[documents]
 
     def entropy(model: int, name: str, is_own: np.ndarray | bool) -> pa.Array:
-        unigrams = np.append(corpus.tallies[model, :_FIRST_WORD], flat_values(block[name])[0][_FIRST_WORD:])
+        unigrams = np.append(corpus.tallies[model, :_FIRST_WORD], unigram_totals[model, _FIRST_WORD:])
         scale = target_size / np.maximum(corpus.tallies[model].sum() - is_own * lengths[documents], 1)
         words = scale * (unigrams[token_places] - is_own * own_unigrams)
-        pairs = scale * np.maximum(flat_values(totals[name])[0][places] - is_own * own_bigrams, 0)
+        pairs = scale * np.maximum(bigram_totals[model, places] - is_own * own_bigrams, 0)
         # A text's first word follows an edge, and its own last token is one.
         contexts = np.roll(words, 1)
         contexts[bounds[:-1][lengths > 0]] = words[bounds[1:][lengths > 0] - 1]

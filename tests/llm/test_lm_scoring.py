@@ -5,10 +5,11 @@ import random
 from collections import Counter
 from itertools import pairwise
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fleetmeter.llm.lm_scoring import run_cross_entropy_difference, score_documents
+from fleetmeter.llm.lm_scoring import _packed_parts, _unpacked, run_cross_entropy_difference, score_documents
 from fleetmeter.llm.tables import read_text_table
 from tests.llm.corpus import by_id, documents, words
 
@@ -58,6 +59,15 @@ def test_a_word_seen_twice_is_known_however_large_the_target(spark):
     assert found[0].target_entropy < found[1].target_entropy
 
 
+def test_counts_are_packed_without_loss_in_a_few_bytes_each():
+    chance = np.random.default_rng(0)
+    counts = np.stack([np.sort(chance.integers(1 << 36, size=5000)), *chance.geometric(0.8, (2, 5000))])
+    counts[:, 0] = [-(1 << 63), (1 << 63) - 1, (1 << 24) + 1]
+    packed = _packed_parts(counts, np.array([0, 0, 1, 5000]))
+    assert np.array_equal(np.hstack(_unpacked(packed, 3)), counts)
+    assert packed.nbytes < 5 * 5000
+
+
 def test_corpora_without_rows_words_or_a_target(spark):
     assert score_documents(documents(spark, []), F.lit(True)).collect() == []
     assert [row.score for row in score_documents(documents(spark, [None, " "]), F.lit(True)).collect()] == [None] * 2

@@ -192,6 +192,13 @@ def test_a_stream_logs_and_finds_trips_without_shuffling_them(spark, warehouse,
     assert values(log.add(trips.where("fare = 11"), 1)[1], "fare") == [10, 10, 10, 11, 11]
 
 
+def test_the_alerts_keep_a_compact_log_of_trips(spark, warehouse, tmp_path):
+    data_dir = write_data_folder(tmp_path, taxi_trips=[trip("2023-03-01 06:00", "2023-03-01 19:00")])
+    assert values(JOBS["stream_rest_alerts"](spark, data_dir, warehouse), "alert") == ["long_shift"]
+    files = Path(urlparse(warehouse.path("_streams", "rest_alerts_trip_times")).path).rglob("part-*.parquet")
+    assert [pq.read_metadata(file).row_group(0).column(0).compression for file in files] == ["ZSTD"]
+
+
 def test_overlaps_shed_copies_in_the_shuffle_of_their_sweep(spark, tmp_path, capsys):
     trips = [trip("2023-03-01 23:55"), trip("2023-03-02 00:00")]
     overlaps = JOBS["overlapping_trips"](spark, write_data_folder(tmp_path, taxi_trips=trips * 2))

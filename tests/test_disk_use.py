@@ -19,9 +19,11 @@ from fleetmeter.jobs import JOBS
 from fleetmeter.models.daily import taxi_days
 from fleetmeter.models.staging import stage_trips
 from fleetmeter.operators import joins, sieve
+from fleetmeter.operators.runs import sort_in_runs
 from fleetmeter.plans.project import Project
 from fleetmeter.sources.tables import read_table, read_trips
 from fleetmeter.storage.tables import monthly
+from fleetmeter.storage.warehouse import INTERNAL
 from fleetmeter.streaming.trip_log import TripLog
 from tests.compare import assert_same_table, expected, values
 from tests.data import at, frame, trip, update, withdrawal, write_data_folder
@@ -215,3 +217,35 @@ def test_the_staging_tests_do_not_shuffle_whole_trips(warehouse, padded_dir, shu
 def test_a_full_build_never_shuffles_whole_trips(spark, padded_dir, shuffling_little):
     summary = shuffling_little(lambda: JOBS["project"](spark, padded_dir))
     assert_same_table(summary, expected(padded_dir, "build_summary"))
+
+
+def parquet_bytes(folder) -> int:
+    return sum(file.stat().st_size for file in Path(urlparse(str(folder)).path).rglob("part-*.parquet"))
+
+
+def test_the_key_index_does_not_store_the_text_of_the_keys(spark, warehouse):
+    TripStore(warehouse, "sources", "trips").start_from(frame(spark, padded_trips("unique_key")))
+    assert 0 < parquet_bytes(warehouse.path(INTERNAL, "sources_trips_keys")) < ALL_TRIPS / 20
+
+
+def test_a_key_index_that_spells_its_keys_out_still_serves(spark, warehouse):
+    history = frame(spark, [trip(unique_key=" gone"), trip(unique_key="kept")])
+    store = TripStore(warehouse, "sources", "trips").start_from(history)
+    index = store.table.read().selectExpr("hash(trim(unique_key)) AS key_hash", "unique_key", "taxi_id", "trip_date")
+    warehouse.replace_table(INTERNAL, "sources_trips_keys", index)
+    store.merge(frame(spark, [withdrawal(1, "2023-06-01", "gone")], "trip_updates"))
+    assert values(store.table.read(), "unique_key") == ["kept"]
+
+
+def test_an_export_of_stored_trips_compresses_their_taxi_ids_without_a_dictionary(spark, warehouse, tmp_path):
+    taxis = [row["taxi_id"] for row in padded_trips("taxi_id")[: TRIP_COUNT // 10]]
+    history = frame(spark, [trip(taxi=taxi) for taxi in taxis * 10]).coalesce(1)
+    stored = TripStore(warehouse, "sources", "trips").start_from(history).table.read()
+    stored.write.option("parquet.enable.dictionary", False).parquet(str(tmp_path / "export"))
+    assert 0 < parquet_bytes(tmp_path) < ALL_TRIPS / 2
+
+
+def test_sorting_in_runs_keeps_every_row_and_holds_one_run_at_a_time(spark):
+    rows = spark.range(25_000, numPartitions=1).selectExpr("id", "nullif(id % 3, 2) AS kind")
+    found = sort_in_runs(rows, "kind", run_bytes=200_000).collect()
+    assert found == sorted(rows.collect(), key=lambda row: (row.id // 20_000, row.id % 3))

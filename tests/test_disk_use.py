@@ -249,3 +249,18 @@ def test_sorting_in_runs_keeps_every_row_and_holds_one_run_at_a_time(spark):
     rows = spark.range(25_000, numPartitions=1).selectExpr("id", "nullif(id % 3, 2) AS kind")
     found = sort_in_runs(rows, "kind", run_bytes=200_000).collect()
     assert found == sorted(rows.collect(), key=lambda row: (row.id // 20_000, row.id % 3))
+
+
+def test_a_build_adds_trips_up_before_it_shuffles_them(warehouse, tmp_path, shuffling_little):
+    taxis = [row | {"taxi_id": f"taxi-{number}"} for number, row in enumerate(padded_trips("company")[:100])]
+    trips = [row | {"unique_key": f"key-{number}"} for number, row in enumerate(taxis * 40)]
+    trips += [trips[0], trips[1] | {"fare": 11}, trips[2] | {"taxi_id": "other"}]
+    data_dir = write_data_folder(tmp_path, taxi_trips=trips)
+    project = Project.of_data_folder(warehouse, data_dir)
+    shuffling_little(lambda: project.run("holidays", "daily_metrics"), len(trips) * PADDING / 4)
+    assert_same_table(project.read("daily_metrics"), expected(data_dir, "daily_metrics"))
+
+
+def test_presummed_days_equal_those_of_one_shuffle(spark, odd_dir):
+    raw = read_trips(spark, odd_dir)
+    assert_same_table(taxi_days(raw, presum=True), taxi_days(raw))

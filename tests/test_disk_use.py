@@ -25,8 +25,9 @@ from fleetmeter.sources.tables import read_table, read_trips
 from fleetmeter.storage.tables import monthly
 from fleetmeter.storage.warehouse import INTERNAL
 from fleetmeter.streaming.trip_log import TripLog
+from fleetmeter.streaming.trips import RestAlertsStream
 from tests.compare import assert_same_table, expected, values
-from tests.data import at, frame, trip, update, withdrawal, write_data_folder
+from tests.data import arrow_table, at, frame, trip, update, withdrawal, write_data_folder
 
 TRIP_COUNT, PADDING = 1000, 4000
 # What one shuffle of all padded trips takes at least.
@@ -264,3 +265,26 @@ def test_a_build_adds_trips_up_before_it_shuffles_them(warehouse, tmp_path, shuf
 def test_presummed_days_equal_those_of_one_shuffle(spark, odd_dir):
     raw = read_trips(spark, odd_dir)
     assert_same_table(taxi_days(raw, presum=True), taxi_days(raw))
+
+
+def test_the_inbox_of_a_replay_stores_each_of_many_taxi_ids_once(spark, warehouse, tmp_path):
+    trips = [trip(taxi=row["taxi_id"], trip_seconds=0) for row in padded_trips("taxi_id") for _ in range(9)]
+    JOBS["stream_stage_trips"](spark, write_data_folder(tmp_path, taxi_trips=trips), warehouse)
+    files = Path(urlparse(warehouse.path("_streams", "stage_trips_inbox")).path).glob("part-*.parquet")
+    taxi_ids = [pq.read_metadata(file).row_group(0).column(1) for file in files if pq.read_metadata(file).num_rows]
+    assert sum(column.total_uncompressed_size for column in taxi_ids) < 1.1 * ALL_TRIPS
+
+
+def test_alerts_are_revised_without_joining_days_however_many_the_sieve_catches(warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(sieve, "SIEVE_WORDS", 1)
+    monkeypatch.delattr(TouchedDays, "only")
+    days = [(f"2023-03-0{day}", f"taxi-{number}") for day in (1, 2) for number in range(60)]
+    early = [trip(f"{day} {hour}:00", taxi=taxi) for day, taxi in days for hour in (10, 16)]
+    late = [trip(f"{day} 13:00", taxi=taxi) for day, taxi in days[:30]]
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for standing, trips in ((120, early), (90, late)):
+        pq.write_table(arrow_table("taxi_trips", trips), inbox / f"{standing}.parquet")
+        alerts = RestAlertsStream(warehouse).catch_up(inbox)
+        assert alerts.count() == standing
+    assert_same_table(alerts, expected(write_data_folder(tmp_path / "all", taxi_trips=early + late), "rest_alerts"))

@@ -21,6 +21,7 @@ from fleetmeter.models.staging import stage_trips
 from fleetmeter.operators import joins, sieve
 from fleetmeter.operators.runs import sort_in_runs
 from fleetmeter.plans.project import Project
+from fleetmeter.quality.data_tests import check_model
 from fleetmeter.sources.tables import read_table, read_trips
 from fleetmeter.storage.tables import monthly
 from fleetmeter.storage.warehouse import INTERNAL
@@ -288,3 +289,19 @@ def test_alerts_are_revised_without_joining_days_however_many_the_sieve_catches(
         alerts = RestAlertsStream(warehouse).catch_up(inbox)
         assert alerts.count() == standing
     assert_same_table(alerts, expected(write_data_folder(tmp_path / "all", taxi_trips=early + late), "rest_alerts"))
+
+
+def test_the_unique_test_shuffles_the_text_of_repeated_keys_only(warehouse, tmp_path, shuffling_little):
+    trips = padded_trips("unique_key")
+    data_dir = write_data_folder(tmp_path, taxi_trips=[*trips, trips[0], trips[1] | {"fare": 11}])
+    (report,) = shuffling_little(lambda: Project.of_data_folder(warehouse, data_dir).test("stage_trips"))
+    assert (report.row_count, [outcome.failures for outcome in report.failed]) == (TRIP_COUNT + 1, [1])
+
+
+@pytest.mark.parametrize("unique", [["a"], ["a", "b"]])
+def test_sifting_keys_changes_no_outcome(spark, unique):
+    pairs = [("x", "y"), ("x", "y"), ("x", None), (None, "x"), (None, None), ("X", "y"), ("z", None)]
+    rows = spark.createDataFrame(pairs, "a string, b string")
+    plain, sifted = (check_model("pairs", rows, ["a", "b"], unique, sift_keys) for sift_keys in (False, True))
+    assert sifted == plain
+    assert (sifted.row_count, [outcome.failures for outcome in sifted.outcomes]) == (7, [2, 3, 1])

@@ -18,7 +18,7 @@ from fleetmeter.incremental.trip_store import TripStore, apply_updates
 from fleetmeter.jobs import JOBS
 from fleetmeter.models.daily import taxi_days
 from fleetmeter.models.staging import stage_trips
-from fleetmeter.operators import joins, sieve
+from fleetmeter.operators import joins, short_ids, sieve
 from fleetmeter.operators.runs import sort_in_runs
 from fleetmeter.plans.project import Project
 from fleetmeter.quality.data_tests import check_model
@@ -305,3 +305,18 @@ def test_sifting_keys_changes_no_outcome(spark, unique):
     plain, sifted = (check_model("pairs", rows, ["a", "b"], unique, sift_keys) for sift_keys in (False, True))
     assert sifted == plain
     assert (sifted.row_count, [outcome.failures for outcome in sifted.outcomes]) == (7, [2, 3, 1])
+
+
+def test_a_build_does_not_shuffle_a_taxi_id_with_every_trip(warehouse, tmp_path, shuffling_little):
+    taxis = [row["taxi_id"] for row in padded_trips("taxi_id")[:100]]
+    trips = [trip(taxi=taxi) for taxi in [*taxis * 40, f" {taxis[0]}\t", " ", None]]
+    data_dir = write_data_folder(tmp_path, taxi_trips=trips)
+    project = Project.of_data_folder(warehouse, data_dir)
+    shuffling_little(lambda: project.run("work_sessions"), len(trips) * PADDING / 4)
+    assert_same_table(project.read("work_sessions"), expected(data_dir, "work_sessions"))
+
+
+def test_taxis_whose_short_ids_collide_stay_apart(spark, monkeypatch):
+    monkeypatch.setattr(short_ids, "_stand_in", lambda full_id: F.substring(full_id, 1, 1))
+    trips = short_ids.ShortIds(frame(spark, [trip(taxi=taxi) for taxi in ("cab", " cab", "car")]), "taxi_id")
+    assert values(trips.restore(taxi_days(trips.rows)), "taxi_id", "total_trips") == [("cab", 2), ("car", 1)]
